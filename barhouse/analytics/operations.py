@@ -8,6 +8,7 @@ from barhouse.operators.grading import FAILED_PHRASE
 from barhouse.operators.joins import salted_join
 from barhouse.serving.runs import final_results, with_duration
 from barhouse.settings import MESSAGE_LIMIT
+from barhouse.sources.vendor import distinct_downloads, inspect_responses
 
 
 def daily_run_health(run_log: DataFrame) -> DataFrame:
@@ -53,6 +54,28 @@ def daily_run_health(run_log: DataFrame) -> DataFrame:
     return days.withColumn("median_change", F.col("median_seconds") - median_before)
 
 
+def daily_retries(downloads: DataFrame) -> DataFrame:
+    """What retrying bought each day. A request is all of one batch's attempts for one symbol."""
+    requests = (
+        inspect_responses(distinct_downloads(downloads))
+        .groupBy("batch_id", "symbol")
+        .agg(
+            utc_date(F.min("fetched_at")).alias("fetch_date"),
+            F.count("*").alias("attempts"),
+            F.count_if(~F.col("answered")).alias("errors"),
+            F.min(F.when(F.size("bar_dates") > 0, F.col("attempt"))).alias("served_at"),
+        )
+    )
+    return requests.groupBy("fetch_date").agg(
+        F.count("*").alias("requests"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("errors").alias("errors"),
+        F.count_if(F.col("served_at") <= 1).alias("served_at_once"),
+        F.count_if(F.col("served_at") > 1).alias("saved_by_retry"),
+        F.count_if(F.isnull("served_at")).alias("never_served"),
+    )
+
+
 def check_trend(check_log: DataFrame) -> DataFrame:
     """Each check's failures per day, and for how many checked days in a row it has been failing."""
     results = final_results(check_log).unionByName(check_log.where(F.isnull("batch_id")))

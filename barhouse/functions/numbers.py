@@ -35,9 +35,8 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def rounded_quotient(total: Column, count: Column) -> Column:
-    """``total / count`` to the nearest whole number; null for a count of zero."""
-    magnitude = quotient(F.abs(total) * 2 + count, F.when(count > 0, count * 2))
-    return F.when(total < 0, -magnitude).otherwise(magnitude)
+    """``total / count`` to the nearest whole number, for a positive count or a null total."""
+    return quotient(total * 2, count) - quotient(total, count)
 
 
 def mean_ticks(ticks: Column | str) -> Column:

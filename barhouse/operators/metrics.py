@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import is_extreme_move
-from barhouse.functions.numbers import from_ticks, percent_change, quotient, to_ticks
+from barhouse.functions.numbers import (
+    from_ticks,
+    percent_change,
+    quotient,
+    rounded_quotient,
+    to_ticks,
+)
 from barhouse.operators.newest import first_per_group, newest_per_key
 from barhouse.schemas import METRIC_FIELDS, PERCENT, PRICE
+from barhouse.session import shuffle_partitions
 from barhouse.settings import LONG_WINDOW, SHORT_WINDOW
 
 _HALF_BITS = 32
@@ -33,11 +40,18 @@ def bars_so_far() -> WindowSpec:
     return by_stock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def clustered_by_stock(bars: DataFrame) -> DataFrame:
+    """The shuffle that per-stock windows need, kept at full width.
+
+    Left to itself Spark merges partitions by their bytes, and windows cost far more than that shows.
+    """
+    return bars.repartition(shuffle_partitions(bars.sparkSession), "stock_id")
+
+
 def with_returns(bars: DataFrame) -> DataFrame:
     """Adds ``previous_close`` and ``daily_return``, the percent change since the bar before."""
-    change = percent_change(F.col("close"), F.col("previous_close"))
-    lagged = bars.withColumn("previous_close", F.lag("close").over(by_stock()))
-    return lagged.withColumn("daily_return", change)
+    lagged = clustered_by_stock(bars).withColumn("previous_close", F.lag("close").over(by_stock()))
+    return lagged.withColumn("daily_return", _daily_return())
 
 
 def ordinary_returns(bars: DataFrame) -> DataFrame:
@@ -46,34 +60,14 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
 
 
 def with_metrics(bars: DataFrame) -> DataFrame:
-    """Adds the five metrics to clean bars. Windows count bars, not calendar days.
-
-    Spark adds up a sliding frame anew for every row. The means therefore come from differences of
-    running totals, at a constant cost per row.
-    """
-    totals = with_returns(bars).withColumns(
-        {
-            "bar_no": F.row_number().over(by_stock()),
-            "return_ticks": to_ticks("daily_return").cast("double"),
-            **_running_totals("close", to_ticks("close")),
-            **_running_totals("volume", F.col("volume")),
-        }
-    )
-    deviation = F.stddev_samp("return_ticks").over(last_bars(SHORT_WINDOW))
-    return totals.select(
-        *bars.columns,
-        "daily_return",
-        from_ticks(_trailing_mean("close", SHORT_WINDOW), PRICE).alias("moving_avg_7d"),
-        from_ticks(_trailing_mean("close", LONG_WINDOW), PRICE).alias("moving_avg_30d"),
-        from_ticks(F.floor(deviation + (0.5 + _TIE_MARGIN)), PERCENT).alias("volatility_7d"),
-        _trailing_mean("volume", SHORT_WINDOW).alias("volume_avg_7d"),
-    )
+    """Adds the five metrics to clean bars. Windows count bars, not calendar days."""
+    return _add_metrics(clustered_by_stock(bars))
 
 
 def latest_from_bars(bars: DataFrame) -> DataFrame:
     """Each stock's last clean bar with its metrics, computed from only the bars they rest on."""
     recent = first_per_group(bars, ["stock_id"], [F.desc("trade_date")], LONG_WINDOW, "age")
-    return with_metrics(recent).where(F.col("age") == 1).drop("age")
+    return _add_metrics(recent).where(F.col("age") == 1).drop("age")
 
 
 def latest_from_metrics(metrics: DataFrame) -> DataFrame:
@@ -86,25 +80,54 @@ def as_latest(latest: DataFrame) -> DataFrame:
     return latest.select("stock_id", F.col("trade_date").alias("latest_date"), *METRIC_FIELDS)
 
 
-def _running_totals(name: str, whole_number: Column) -> dict[str, Column]:
-    """Totals of a long's upper and lower halves, which cannot overflow whatever the values are."""
-    upper = F.shiftright(whole_number, _HALF_BITS)
-    lower = whole_number.bitwiseAND((1 << _HALF_BITS) - 1)
-    return {
-        f"{name}_upper": F.sum(upper).over(bars_so_far()),
-        f"{name}_lower": F.sum(lower).over(bars_so_far()),
-    }
+def _daily_return() -> Column:
+    return percent_change(F.col("close"), F.col("previous_close"))
+
 
+def _add_metrics(bars: DataFrame) -> DataFrame:
+    """Two passes of windows over longs, which are several times cheaper than decimals.
 
-def _trailing_mean(name: str, bars: int) -> Column:
-    """The mean of the last bars from their running totals, with halves rounded away from zero."""
-    upper, lower = (
-        F.col(total) - F.lag(total, bars, 0).over(by_stock())
-        for total in (f"{name}_upper", f"{name}_lower")
+    Spark adds up a sliding frame anew for every row, so the sums of closes are differences of one
+    running total instead. Volumes are summed in two halves, which no value can overflow.
+    """
+    in_order, week = by_stock(), last_bars(SHORT_WINDOW)
+    running = bars.select(
+        "*",
+        F.row_number().over(in_order).alias("bar_no"),
+        F.lag("close").over(in_order).alias("previous_close"),
+        F.sum(to_ticks("close")).over(bars_so_far()).alias("closes"),
+    ).withColumn("daily_return", _daily_return())
+
+    def closes_of_last(count: int) -> Column:
+        return F.col("closes") - F.lag("closes", count, 0).over(in_order)
+
+    sums = running.select(
+        "*",
+        F.least("bar_no", F.lit(SHORT_WINDOW)).alias("short_bars"),
+        F.least("bar_no", F.lit(LONG_WINDOW)).alias("long_bars"),
+        closes_of_last(SHORT_WINDOW).alias("short_closes"),
+        closes_of_last(LONG_WINDOW).alias("long_closes"),
+        F.stddev_samp(to_ticks("daily_return")).over(week).alias("deviation"),
+        F.sum(F.shiftright("volume", _HALF_BITS)).over(week).alias("upper_volume"),
+        F.sum(F.col("volume").bitwiseAND(2**_HALF_BITS - 1)).over(week).alias("lower_volume"),
+    )
+    short_mean = rounded_quotient(F.col("short_closes"), F.col("short_bars"))
+    long_mean = rounded_quotient(F.col("long_closes"), F.col("long_bars"))
+    volume_mean = _mean_of_halves(F.col("upper_volume"), F.col("lower_volume"), F.col("short_bars"))
+    return sums.select(
+        *bars.columns,
+        "daily_return",
+        from_ticks(short_mean, PRICE).alias("moving_avg_7d"),
+        from_ticks(long_mean, PRICE).alias("moving_avg_30d"),
+        from_ticks(F.floor(F.col("deviation") + (0.5 + _TIE_MARGIN)), PERCENT).alias("volatility_7d"),
+        volume_mean.alias("volume_avg_7d"),
     )
-    count = F.least("bar_no", F.lit(bars))
+
+
+def _mean_of_halves(upper: Column, lower: Column, count: Column) -> Column:
+    """Long division of a sum that is held as two halves, rounding a half away from zero."""
     carried = F.pmod(upper, count)
     rest = F.shiftleft(carried, _HALF_BITS) + lower
-    below = F.shiftleft(quotient(upper - carried, count), _HALF_BITS) + quotient(rest, count)
-    rounds_up = (rest % count) * 2 + (below >= 0).cast("int") > count
-    return below + rounds_up.cast("int")
+    whole = F.shiftleft(quotient(upper - carried, count), _HALF_BITS)
+    is_negative = (upper + F.shiftright(lower, _HALF_BITS) < 0).cast("int")
+    return whole + quotient(rest * 2 + count - is_negative, count * 2)

@@ -9,6 +9,7 @@ from barhouse.plans.build import refresh_models, require_passing
 from barhouse.plans.gate import check_warehouse, log_checks, verdict
 from barhouse.plans.ingest import Day, Symbols, ingest
 from barhouse.plans.reports import RunSummary, StepListener, log_step, logger
+from barhouse.sources.scratch import temporary_scratch
 from barhouse.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,7 @@ def run_daily(
     it again. A FAILED load, a failed test or a failed ERROR check raises ``RunFailed``, which names
     the step; what earlier steps published stays.
     """
-    with warehouse.exclusive():
+    with warehouse.exclusive(), temporary_scratch(warehouse.spark):
         load = ingest(warehouse, downloads, today, start, end, symbols, on_step)
         refresh_models(warehouse, today, on_step)
 

@@ -7,6 +7,7 @@ from barhouse.functions.bars import first_that_applies
 from barhouse.functions.dates import utc_now
 from barhouse.operators.constraints import listing_rules
 from barhouse.operators.newest import first_per_group
+from barhouse.plans.reports import logger
 from barhouse.sources.warehouse import Warehouse
 
 
@@ -25,12 +26,15 @@ def register_stocks(warehouse: Warehouse, stocks: DataFrame) -> None:
             warehouse.stocks.append(absent)
 
 
-def register_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
-    """Register each new symbol's first valid listing as an active stock; returns the rejects."""
+def register_listings(warehouse: Warehouse, listings: DataFrame) -> None:
+    """Register each new symbol's first valid listing as an active stock.
+
+    The listings that break a constraint are stored, with the reason, as ``rejected_listings``.
+    """
     judged = listings.withColumn("reason", first_that_applies(listing_rules()))
     first = first_per_group(judged.where(F.isnull("reason")), ["symbol"], ["listing_id"], 1)
     new_stocks = first.withColumns({"is_active": F.lit(True), "created_at": F.lit(utc_now())})
     with warehouse.exclusive():
         warehouse.rejected_listings.overwrite(judged.where(F.isnotnull("reason")))
         register_stocks(warehouse, new_stocks)
-        return warehouse.rejected_listings.read()
+        logger.info("%d listings were rejected", warehouse.rejected_listings.read().count())

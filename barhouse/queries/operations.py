@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barhouse.analytics import operations, sketches
 from barhouse.operators import lineage
-from barhouse.queries.common import AS_OF, midnight, read_inputs
+from barhouse.plans import bootstrap
+from barhouse.queries.common import AS_OF, midnight, read_inputs, read_metrics
 from barhouse.serving import runs
 from barhouse.sources.inputs import read_input
 from barhouse.sources.scratch import scratch_folder
@@ -38,6 +39,17 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.daily_run_health(read_input(spark, data_dir, "ingestion_log"))
 
 
+def download_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many symbol requests were served at once, only after a retry, or never."""
+    return operations.daily_retries(read_input(spark, data_dir, "vendor_downloads"))
+
+
+def load_report(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """One row with the size of the stock, raw, price and metrics tables and the dates published."""
+    tables = read_inputs(spark, data_dir, "stocks", "raw_prices", "warehouse_prices")
+    return bootstrap.load_report(*tables, read_metrics(spark, data_dir, today))
+
+
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each check's failures per day and its streak of failing days."""
     return operations.check_trend(read_input(spark, data_dir, "quality_log"))

@@ -8,6 +8,9 @@ from barhouse.functions.dates import ISO_DATE, parse_iso_date, seconds_between
 from barhouse.functions.numbers import zero_if_null
 from barhouse.operators.newest import first_per_group, first_rows, newest_per_key
 
+RUNS_SHOWN = 10
+CHECK_RESULTS_SHOWN = 50
+
 # How a run message begins. Groups: mode, first date, last date.
 _WINDOW_IN_MESSAGE = rf"^window ([A-Z_]+) ({ISO_DATE}) -> ({ISO_DATE});"
 _CHECK_ORDER = ("checked_at", "check_id")
@@ -24,14 +27,14 @@ def final_results(check_log: DataFrame) -> DataFrame:
     return newest_per_key(of_batches, ["batch_id", "check_name"], _CHECK_ORDER)
 
 
-def recent_runs(run_log: DataFrame, count: int = 10) -> DataFrame:
+def recent_runs(run_log: DataFrame, count: int = RUNS_SHOWN) -> DataFrame:
     """The runs that started last, newest first."""
     newest = first_rows(run_log, [F.desc("run_started_at"), F.desc("log_id")], count)
     stored = [name for name in run_log.columns if name != "log_id"]
     return with_duration(newest.select("log_id", "position", *stored))
 
 
-def latest_quality(check_log: DataFrame, count: int = 50) -> DataFrame:
+def latest_quality(check_log: DataFrame, count: int = CHECK_RESULTS_SHOWN) -> DataFrame:
     """The results of the batch that was checked last, failures first, and a tally of those shown."""
     of_batches = check_log.where(F.isnotnull("batch_id"))
     last_batch = of_batches.agg(F.max_by("batch_id", F.struct(*_CHECK_ORDER))).scalar()

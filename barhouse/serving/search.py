@@ -4,7 +4,7 @@ Names are cut into grams (short substrings) of a few widths. A searched text can
 stock that has all its grams, so it is joined on its rarest one and then compared in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import salted_join
@@ -15,13 +15,23 @@ from barhouse.sources.scratch import materialise
 GRAM_WIDTHS = [0, 1, 2, 3, 5, 8]
 
 
+def search_needle(typed: Column) -> Column:
+    """A typed text in the form in which it is searched for."""
+    return F.lower(F.trim(F.coalesce(typed, F.lit(""))))
+
+
+def matches_text(needle: Column) -> Column:
+    """The stock's symbol or its company name contains the needle; a match never spans both."""
+    return F.lower("symbol").contains(needle) | F.lower("company_name").contains(needle)
+
+
 def search_stocks(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each distinct searched text with the active stocks whose symbol or company name contains it.
 
     Case is ignored and every character is literal. The empty text matches all active stocks.
     """
-    needle = F.lower(F.trim(F.coalesce("search_text", F.lit(""))))
-    needles = api_requests.where(F.col("route") == "search").select(needle.alias("needle")).distinct()
+    searches = api_requests.where(F.col("route") == "search")
+    needles = searches.select(search_needle(F.col("search_text")).alias("needle")).distinct()
     widest = F.array_max(F.filter(F.lit(GRAM_WIDTHS), lambda width: width <= F.length("needle")))
     needle_grams = _grams(needles.withColumn("width", widest), "needle").select("needle", "gram")
     needle_grams = materialise(needle_grams, "needle-grams")
@@ -44,7 +54,7 @@ def search_stocks(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
     )
     return (
         salted_join(postings.join(names, "stock_id"), rarest, ["gram"], ["stock_id"])
-        .where(F.exists(fields, lambda text: text.contains(F.col("needle"))))
+        .where(matches_text(F.col("needle")))
         .select("needle", *names.columns)
     )
 

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every expression is most of the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

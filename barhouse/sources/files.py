@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -37,6 +39,15 @@ class Folder:
         """Create the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path(self.path))
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[Folder]:
+        """A new folder of a unique name inside this one, which is removed again afterwards."""
+        child = self / f"temporary-{uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._file_system.delete(self._hadoop_path(child.path), True)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that all its files appear at the target at once."""
         if not self._file_system.rename(self._hadoop_path(self.path), self._hadoop_path(target.path)):

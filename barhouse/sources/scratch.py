@@ -1,6 +1,9 @@
 """Working storage in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +12,23 @@ from barhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[Folder | None] = ContextVar("temporary_scratch", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder that every executor can reach, grouped by application for clean-up."""
-    application = f"barhouse-{spark.sparkContext.applicationId}"
-    return Folder(spark, _shared_root(spark)) / application / f"{purpose}-{uuid4().hex}"
+    """A new, empty folder that every executor can reach."""
+    return (_temporary.get() or _application_folder(spark)) / f"{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. No lazy frame may outlive it."""
+    with _application_folder(spark).temporary_child() as folder:
+        token = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(token)
 
 
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
@@ -28,6 +43,10 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / f"barhouse-{spark.sparkContext.applicationId}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

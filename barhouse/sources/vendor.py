@@ -37,6 +37,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return _typed(bars)
 
 
+def parse_table(rows: DataFrame) -> DataFrame:
+    """Bars that a vendor delivers in columns already, as CSV, JSON or Parquet, by the same rules."""
+    names = [name.partition("|")[0].strip().lower() for name in rows.columns]
+    positions = {field: names.index(field) for field in ("date", *BAR_FIELDS) if field in names}
+
+    def text(field: str) -> Column:
+        return F.trim(F.col(f"cell_{positions.get(field, 0)}").cast("string")).alias(field)
+
+    cells = rows.toDF(*(f"cell_{position}" for position in range(len(names))))
+    bars = cells.select(_leading_date(text("date")).alias("trade_date"), *map(text, BAR_FIELDS))
+    is_complete = all(field in positions for field in BAR_FIELDS)
+    return _typed(bars.where(F.isnotnull("trade_date") & _is_reported(F.col("close")) & is_complete))
+
+
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Each response with what it holds instead of its ``body``.
 
@@ -183,9 +197,13 @@ def _cell(cells: Column, position: Column) -> Column:
     return F.trim(F.get(cells, position))
 
 
-def _trade_date(cells: Column, position: Column) -> Column:
+def _leading_date(text: Column) -> Column:
     """The date as the vendor wrote it. A time or zone after it never moves it to another day."""
-    return parse_iso_date(F.substring(_cell(cells, position), 1, len("YYYY-MM-DD")))
+    return parse_iso_date(F.substring(text, 1, len("YYYY-MM-DD")))
+
+
+def _trade_date(cells: Column, position: Column) -> Column:
+    return _leading_date(_cell(cells, position))
 
 
 def _is_reported(close: Column) -> Column:

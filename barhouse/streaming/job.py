@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.sources.files import Folder
+from barhouse.sources.scratch import temporary_scratch
 
 
 class StreamJob(ABC):
@@ -33,11 +34,15 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._handle)
             .trigger(**trigger)
             .start()
         )
 
+    def _handle(self, batch: DataFrame, _batch_number: int) -> None:
+        with temporary_scratch(self.folder.spark):
+            self.apply(batch)
+
 
 def hash_bucket(column: str, buckets: int) -> Column:
     """A partition number for tables that have no time in their key."""

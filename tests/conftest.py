@@ -10,7 +10,7 @@ from barhouse.operators.ordering import MIN_SLICE_ROWS_SETTING
 from barhouse.sources.files import Folder
 from barhouse.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -56,9 +58,10 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def as_if_large(spark):
-    """Makes small inputs take the paths of large ones: sliced groups and no automatic broadcast."""
-    settings = {MIN_SLICE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, settings):
-        yield
+    """A session in which small inputs take the paths of large ones: sliced groups, no broadcasts."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -1,7 +1,6 @@
 """Helpers to build small tables and to compare results."""
 
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from math import isclose
@@ -104,6 +103,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, text: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -123,18 +127,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]):
-    """Applies settings that the test session leaves at their defaults."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def _types(result: pa.Table) -> dict:
     return {f.name: getattr(f.type, "value_type", f.type) for f in result.schema}
 

@@ -1,14 +1,12 @@
-"""Every query with an exact result equals its plain SQL statement, on usual and on unusual tables."""
+"""Every query with an exact result equals its plain SQL statement, on usual and unusual tables."""
 
-import inspect
-import pkgutil
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barhouse import queries
 from barhouse.queries import sql
-from tests.support import assert_matches_sql
+from barhouse.queries.catalog import all_queries
+from tests.support import assert_matches_sql, plan_of
 
 # Queries with a column whose values are free: the statement for the rest, and that column.
 PARTLY_STATED = {
@@ -18,33 +16,34 @@ PARTLY_STATED = {
     "register_listings": ("registered_stocks", "stock_id"),
     "watchlist_apply": ("final_watchlist", "watchlist_id"),
 }
-
-
-def stated_queries():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, query in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if query.__module__ == module.name and name in (*sql.names(), *PARTLY_STATED):
-                yield pytest.param(query, id=name)
-
-
-each_query = pytest.mark.parametrize("query", list(stated_queries()))
-
-
-def check(spark, query, data_dir):
-    statement, free_column = PARTLY_STATED.get(query.__name__, (query.__name__, ""))
-    assert_matches_sql(query(spark, data_dir).drop(free_column), data_dir, statement)
-
-
-@each_query
-def test_on_sample_tables(spark, query, sample_dir):
-    check(spark, query, sample_dir)
-
-
-@each_query
-def test_on_awkward_tables(spark, query, awkward_dir, as_if_large):
-    check(spark, query, awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+STATED = [name for name in all_queries() if name in (*sql.names(), *PARTLY_STATED)]
+
+
+def compare(session, data_dir, name):
+    statement, free_column = PARTLY_STATED.get(name, (name, ""))
+    result = all_queries()[name](session, data_dir).drop(free_column)
+    assert_matches_sql(result, data_dir, statement)
+    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, a few at a time: each alone leaves most cores idle."""
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -1,5 +1,7 @@
 """Grading loads by their share of failed symbols, and the audit message that goes with a grade."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from barhouse.sources.vendor import distinct_downloads, inspect_responses
 ALL_OK_PHRASE = "all symbols ok"
 FAILED_PHRASE = "failed symbols: "
 SYMBOL_SEPARATOR = ", "
+# Separators alone fill a message after this many symbols, so an outage builds no longer list.
+_MOST_SYMBOLS_SHOWN = MESSAGE_LIMIT // len(SYMBOL_SEPARATOR)
 
 GRADE_FIELDS = (
     "symbols_total",
@@ -29,34 +33,21 @@ def run_status(failed: Column, total: Column) -> Column:
     return F.when((total == 0) | too_many, "FAILED").when(failed == 0, "SUCCESS").otherwise("PARTIAL")
 
 
-def grade_batches(batches: DataFrame, symbol_results: DataFrame) -> DataFrame:
-    """Adds the counts, the status and the message to each batch.
+def grade_load(symbol_results: DataFrame, mode: str, start_date: date, last_date: date) -> DataFrame:
+    """The one-row grade of a single load.
 
-    ``batches`` has ``batch_id``, ``mode``, ``start_date`` and ``last_date``. ``symbol_results``
-    has one row per ``batch_id`` and requested ``symbol``, with its ``place`` in the batch and the
-    number of ``bars`` it gave; a symbol without bars failed.
+    ``symbol_results`` has each requested ``symbol`` with its ``place`` in the request and the
+    number of ``bars`` it gave. A symbol without bars failed.
     """
-    has_failed = F.col("bars") == 0
-    counts = {
-        "symbols_total": F.count("*"),
-        "symbols_ok": F.count_if(~has_failed),
-        "symbols_failed": F.count_if(has_failed),
-        "rows_inserted": F.sum("bars"),
-    }
-    totals = symbol_results.groupBy("batch_id").agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    ending = F.coalesce(F.concat(F.lit(FAILED_PHRASE), "failed_symbols"), F.lit(ALL_OK_PHRASE))
-    days = (F.col(name).cast("string") for name in ("start_date", "last_date"))
-    message = F.format_string("window %s %s -> %s; %s", "mode", *days, ending)
-    return (
-        batches.join(totals, "batch_id", "left")
-        .join(_failed_symbol_lists(symbol_results.where(has_failed)), "batch_id", "left")
-        .fillna(0, list(counts))
-        .withColumn("status", run_status(F.col("symbols_failed"), F.col("symbols_total")))
-        .withColumn("message", F.substring(message, 1, MESSAGE_LIMIT))
-        .drop("failed_symbols")
+    shown = symbol_results.where(_has_failed()).orderBy("place").limit(_MOST_SYMBOLS_SHOWN)
+    totals = symbol_results.agg(*_counts()).select(
+        "*",
+        F.lit(mode).alias("mode"),
+        F.lit(start_date).alias("start_date"),
+        F.lit(last_date).alias("last_date"),
+        shown.agg(_symbol_list()).scalar().alias("failed_symbols"),
     )
+    return _with_status_and_message(totals).select(*GRADE_FIELDS)
 
 
 def grade_downloads(downloads: DataFrame) -> DataFrame:
@@ -77,24 +68,45 @@ def grade_downloads(downloads: DataFrame) -> DataFrame:
         )
     )
     symbol_results = materialise(symbol_results, "symbol-results")
-    batches = symbol_results.groupBy("batch_id").agg(
+    totals = symbol_results.groupBy("batch_id").agg(
+        *_counts(),
         F.min_by("request", "place").alias("request"),
         F.min("first_fetch").alias("run_started_at"),
         F.max("last_fetch").alias("run_ended_at"),
     )
-    batches = batches.select("batch_id", "request.*", "run_started_at", "run_ended_at")
-    return grade_batches(batches, symbol_results)
+    failures = symbol_results.where(_has_failed())
+    shown = first_per_group(failures, ["batch_id"], ["place"], _MOST_SYMBOLS_SHOWN)
+    lists = shown.groupBy("batch_id").agg(_symbol_list().alias("failed_symbols"))
+    graded = _with_status_and_message(totals.join(lists, "batch_id", "left").select("*", "request.*"))
+    return graded.select("batch_id", "run_started_at", "run_ended_at", *GRADE_FIELDS)
 
 
-def _failed_symbol_lists(failures: DataFrame) -> DataFrame:
-    """Each batch's failed symbols as text, as far as a message can show them.
+def _has_failed() -> Column:
+    return F.col("bars") == 0
 
-    Separators alone fill a message after a thousand symbols. Only those are gathered, so an outage
-    that fails every symbol builds no long list.
-    """
-    most_shown = MESSAGE_LIMIT // len(SYMBOL_SEPARATOR)
-    shown = first_per_group(failures, ["batch_id"], ["place"], most_shown)
+
+def _counts() -> list[Column]:
+    return [
+        F.count("*").alias("symbols_total"),
+        F.count_if(~_has_failed()).alias("symbols_ok"),
+        F.count_if(_has_failed()).alias("symbols_failed"),
+        F.coalesce(F.sum("bars"), F.lit(0)).alias("rows_inserted"),
+    ]
+
+
+def _symbol_list() -> Column:
     in_order = F.sort_array(F.collect_list(F.struct("place", "symbol")))["symbol"]
-    return shown.groupBy("batch_id").agg(
-        F.array_join(in_order, SYMBOL_SEPARATOR).alias("failed_symbols")
+    return F.array_join(in_order, SYMBOL_SEPARATOR)
+
+
+def _with_status_and_message(totals: DataFrame) -> DataFrame:
+    failed = F.col("symbols_failed")
+    listed = F.concat(F.lit(FAILED_PHRASE), "failed_symbols")
+    ending = F.when(failed == 0, ALL_OK_PHRASE).otherwise(listed)
+    days = (F.col(name).cast("string") for name in ("start_date", "last_date"))
+    message = F.format_string("window %s %s -> %s; %s", "mode", *days, ending)
+    return totals.select(
+        "*",
+        run_status(failed, F.col("symbols_total")).alias("status"),
+        F.substring(message, 1, MESSAGE_LIMIT).alias("message"),
     )

@@ -17,6 +17,7 @@ from barhouse.operators.metrics import with_metrics
 from barhouse.operators.staging import clean_bars, stage_bars
 from barhouse.plans.reports import RunFailed, RunSummary, StepListener, log_step
 from barhouse.schemas import BAR_FIELDS, FACT_KEY
+from barhouse.session import side_by_side
 from barhouse.sources.scratch import materialise
 from barhouse.sources.warehouse import Warehouse
 
@@ -25,8 +26,12 @@ def publish_prices(warehouse: Warehouse, bars: DataFrame) -> datetime:
     """Upsert clean bars, setting aside those that break a constraint; returns their ``loaded_at``."""
     loaded_at = utc_now()
     judged = bars.withColumn("rule", first_that_applies(price_rules()))
-    warehouse.withheld.upsert(judged.where(F.isnotnull("rule")))
-    warehouse.prices.upsert(judged.where(F.isnull("rule")).withColumn("loaded_at", F.lit(loaded_at)))
+    accepted = judged.where(F.isnull("rule")).withColumn("loaded_at", F.lit(loaded_at))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.prices.upsert(accepted),
+        lambda: warehouse.withheld.upsert(judged.where(F.isnotnull("rule"))),
+    )
     return loaded_at
 
 

@@ -11,6 +11,7 @@ from barhouse.schemas import FACT_KEY, METRIC_FIELDS, PRICE
 from barhouse.serving.freshness import warehouse_freshness
 from barhouse.serving.market import sector_summary, top_movers
 from barhouse.serving.stocks import stock_list
+from barhouse.session import side_by_side
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
 from barhouse.sources.stored_table import StoredTable
@@ -28,18 +29,20 @@ def refresh_dashboard(
     )
     latest = latest_from_bars(counted).select(*FACT_KEY, *METRIC_FIELDS, "bar_count")
     latest = materialise(latest, "latest-metrics")
-    data_sets = {
-        "stocks": stock_list(stocks, latest),
-        "movers": top_movers(latest, stocks),
-        "sectors": sector_summary(latest, stocks),
-        "freshness": warehouse_freshness(latest, [today]),
-    }
-    stored = {}
-    for name, rows in data_sets.items():
+
+    def store(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         table = StoredTable(target / name, rows.schema)
         table.overwrite(rows)
-        stored[name] = table.read()
-    return stored
+        return name, table.read()
+
+    stored = side_by_side(
+        target.spark,
+        lambda: store("stocks", stock_list(stocks, latest)),
+        lambda: store("movers", top_movers(latest, stocks)),
+        lambda: store("sectors", sector_summary(latest, stocks)),
+        lambda: store("freshness", warehouse_freshness(latest, [today])),
+    )
+    return dict(stored)
 
 
 def stack_sections(data_sets: dict[str, DataFrame]) -> DataFrame:

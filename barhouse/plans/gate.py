@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barhouse.functions.dates import utc_now
 from barhouse.operators.quality import evaluate_checks
 from barhouse.plans.reports import GateReport, LoadReport, RunFailed, RunSummary
-from barhouse.sources.scratch import materialise
 from barhouse.sources.warehouse import Warehouse
 
 
@@ -19,12 +18,11 @@ def latest_batch_id(run_log: DataFrame) -> str | None:
 
 def log_checks(warehouse: Warehouse, results: DataFrame, batch_id: str | None) -> GateReport:
     """Append the results of ``evaluate_checks`` to the check log and sum them up."""
-    results = materialise(results, "check-results")
-    stamp = {"batch_id": F.lit(batch_id), "checked_at": F.lit(utc_now())}
+    checked_at = F.lit(utc_now())
+    stamped = results.withColumns({"batch_id": F.lit(batch_id), "checked_at": checked_at})
     with warehouse.exclusive():
-        warehouse.check_log.append(results.withColumns(stamp))
-
-    checks = results.collect()
+        month = warehouse.check_log.append(stamped)
+    checks = warehouse.check_log.read(month).where(F.col("checked_at") == checked_at).collect()
 
     def failures(severity: str) -> dict[str, int]:
         failed = (check for check in checks if check.severity == severity and not check.passed)

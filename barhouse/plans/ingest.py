@@ -1,17 +1,15 @@
 """The load: choose a window, type the vendor's bars, upsert them, then grade and log the run."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse import schemas
 from barhouse.functions.dates import utc_now
 from barhouse.functions.numbers import zero_if_null
-from barhouse.operators.grading import GRADE_FIELDS, grade_batches
+from barhouse.operators.grading import grade_load
 from barhouse.operators.load_requests import named_symbols, resolve_windows
 from barhouse.operators.newest import newest_per_key
 from barhouse.operators.staging import symbol_ids
@@ -25,7 +23,7 @@ from barhouse.plans.reports import (
     log_step,
 )
 from barhouse.plans.run_log import close_runs, open_runs
-from barhouse.schemas import BAR_FIELDS, DATE, DOWNLOAD_ORDER, RAW_KEY, RUN_LOG, RUN_REQUESTS, TEXT
+from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, RAW_KEY, RUN_LOG, RUN_REQUESTS
 from barhouse.settings import DEFAULT_SOURCE
 from barhouse.sources.inputs import single_row
 from barhouse.sources.scratch import materialise
@@ -37,7 +35,6 @@ Day = date | str | None
 # Names in any case, listed or comma-separated, or a frame of exact symbols of any size.
 Symbols = DataFrame | Sequence[str] | str | None
 
-_BATCH = schemas.table(batch_id=TEXT, mode=TEXT, start_date=DATE, last_date=DATE)
 _UNKNOWN_SYMBOLS_SHOWN = 20
 
 
@@ -69,7 +66,7 @@ def ingest(
         _upsert_raw(warehouse, bars, batch_id, started_at)
         on_step("raw")
 
-        grade = _grade(batch_id, window, requested, bars)
+        grade = _grade(window, requested, bars)
         closing = single_row(spark, RUN_LOG, **run, **grade, run_ended_at=utc_now())
         close_runs(warehouse.run_log, closing)
         on_step("load")
@@ -128,11 +125,7 @@ def _upsert_raw(warehouse: Warehouse, bars: DataFrame, batch_id: str, now: datet
     warehouse.raw.upsert(rows, keep=["source"], batch_id=batch_id)
 
 
-def _grade(batch_id: str, window: LoadWindow, requested: DataFrame, bars: DataFrame) -> dict:
+def _grade(window: LoadWindow, requested: DataFrame, bars: DataFrame) -> dict:
     counts = bars.groupBy("symbol").agg(F.count("*").alias("bars"))
-    results = requested.join(counts, "symbol", "left").select(
-        F.lit(batch_id).alias("batch_id"), "symbol", "place", zero_if_null("bars")
-    )
-    batch = single_row(bars.sparkSession, _BATCH, batch_id=batch_id, **asdict(window))
-    graded = grade_batches(batch, materialise(results, "symbol-results"))
-    return graded.select(*GRADE_FIELDS).first().asDict()
+    results = requested.join(counts, "symbol", "left").withColumn("bars", zero_if_null("bars"))
+    return grade_load(results, window.mode, window.start_date, window.last_date).first().asDict()

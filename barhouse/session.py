@@ -1,7 +1,10 @@
-"""The Spark session used by the command line. Library functions accept any session."""
+"""Starting a Spark session and working with one. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -13,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run is many short steps, which would otherwise evict and recompile each other's code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No artifacts are added to a session, and isolating them slows every class lookup.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -25,3 +32,11 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the deployment wants a shuffle to be spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
+    return [action.result() for action in running]

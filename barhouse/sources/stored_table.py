@@ -7,7 +7,7 @@ Nothing is ever deleted, and a frame that was read earlier keeps showing the sta
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,16 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders by partition, what changed and the writer's notes."""
+    """One state of a table: its folders by partition, what changed and the writer's notes.
+
+    No id that an earlier state held is above ``earlier_ids``.
+    """
 
     version: int = 0
     folders: Mapping[int, Sequence[str]] = field(default_factory=dict)
     changed: Sequence[int] = ()
     notes: Mapping[str, object] = field(default_factory=dict)
+    earlier_ids: int = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,7 +43,7 @@ class StoredTable:
     """A Parquet table with a declared schema.
 
     ``partition`` is an integer expression that never changes for a key. ``id_column`` names a
-    surrogate id: rows written without one get distinct ids above all that are stored.
+    surrogate id: rows written without one get distinct ids above all that were ever stored.
     """
 
     folder: Folder
@@ -72,11 +76,13 @@ class StoredTable:
             return [0]
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
-    def highest_id(self) -> Column:
-        """A scalar subquery for the greatest id stored now; rows inserted later lie above it."""
-        if self.is_empty():
-            return F.lit(0)
-        return self.read().agg(F.max(self.id_column)).scalar()
+    def highest_id(self) -> int:
+        """The id above which rows inserted later will lie. Only the last write is read for it."""
+        head = self.head()
+        if self.id_column is None or head.folders.keys().isdisjoint(head.changed):
+            return head.earlier_ids
+        last_written = self._read(head, head.changed).agg(F.max(self.id_column)).first()[0]
+        return max(head.earlier_ids, last_written)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and abandoned writes, for a retention job to remove."""
@@ -87,9 +93,8 @@ class StoredTable:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        head = self.head()
-        if head.version == 0:
-            self._commit(head, {}, [], {})
+        if self.head().version == 0:
+            self._save_commit(Commit(version=1))
 
     def append(self, rows: DataFrame, **notes: object) -> list[int]:
         """Add rows without looking at their keys; returns the partitions they went to."""
@@ -132,18 +137,14 @@ class StoredTable:
 
     def _load_commit(self, name: str) -> Commit:
         content = self._commits.read_json(name)
-        folders = {int(part): names for part, names in content["folders"].items()}
-        return Commit(content["version"], folders, content["changed"], content["notes"])
-
-    def _commit(self, base: Commit, folders: dict, changed: list[int], notes: dict) -> None:
-        content = {
-            "version": base.version + 1,
-            "schema": self.schema.simpleString(),
-            "folders": folders,
-            "changed": changed,
-            "notes": notes,
-        }
-        if not self._commits.create_json(_commit_name(base.version + 1), content):
+        if content.pop("schema") != self.schema.simpleString():
+            raise ValueError(f"{self.folder.path} was written with another schema")
+        content["folders"] = {int(part): names for part, names in content["folders"].items()}
+        return Commit(**content)
+
+    def _save_commit(self, commit: Commit) -> None:
+        content = {"schema": self.schema.simpleString(), **asdict(commit)}
+        if not self._commits.create_json(_commit_name(commit.version), content):
             raise ConcurrentWriteError(f"{self.folder.path} changed while it was being written")
 
     def _read(self, commit: Commit, partitions: Iterable[int] | None) -> DataFrame:
@@ -157,14 +158,16 @@ class StoredTable:
     def _write(
         self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict
     ) -> list[int]:
-        write, replaced = uuid4().hex, set(replaced)
-        self._laid_out(rows).write.partitionBy(_PART).parquet((self.folder / "data" / write).path)
+        write, replaced, highest_id = uuid4().hex, set(replaced), self.highest_id()
+        files = self._laid_out(rows, highest_id).write.partitionBy(_PART)
+        files.parquet((self.folder / "data" / write).path)
+
         written = self._written(write)
         folders = {part: [*names] for part, names in base.folders.items() if part not in replaced}
         for part, name in written.items():
             folders.setdefault(part, []).append(name)
         changed = sorted(replaced | set(written))
-        self._commit(base, folders, changed, notes)
+        self._save_commit(Commit(base.version + 1, folders, changed, notes, highest_id))
         return changed
 
     def _written(self, write: str) -> dict[int, str]:
@@ -177,7 +180,7 @@ class StoredTable:
             rows = rows.withColumn(self.id_column, F.lit(None))
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, highest_id: int) -> DataFrame:
         """Evenly sized files, however large a partition is, sorted by key for row-group skipping."""
         rows = self._conform(rows)
         if self.partition is None:
@@ -188,7 +191,7 @@ class StoredTable:
         if self.id_column is None:
             return rows
         # Numbered after the last shuffle: a retried task then cannot repeat another task's ids.
-        fresh_id = self.highest_id() + 1 + F.monotonically_increasing_id()
+        fresh_id = F.monotonically_increasing_id() + (highest_id + 1)
         return rows.withColumn(self.id_column, F.coalesce(self.id_column, fresh_id))
 
     def _overlay(self, stored: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from barhouse.operators.ordering import MIN_SLICE_ROWS_SETTING
+from barhouse.session import start_session
 from barhouse.sources.files import Folder
 from barhouse.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -15,18 +15,20 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        # Not UTC, and not a whole hour from it: no result may depend on the session's zone.
-        .config("spark.sql.session.timeZone", "Asia/Kolkata")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Tests are many short jobs, which end before optimised compilation would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Not UTC, and not a whole hour from it: no result may depend on the session's zone.
+            "spark.sql.session.timeZone": "Asia/Kolkata",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -15,10 +15,10 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.numbers import correlation
+from barhouse.functions.numbers import correlation, varies
 from barhouse.sources.scratch import materialise
 
 SIGNATURE_WORDS = 8
@@ -28,30 +28,28 @@ STOCKS_PER_BUCKET = 64
 # sized for pairs whose cosine is this share of the threshold, and miss them with this probability.
 OVERLAP_ALLOWANCE = 0.87
 MISS_PROBABILITY = 0.03
+# In a small universe bands are cheap, and a single missed pair is a large share of the few there are.
+MIN_BANDS = 24
 # Bits by which a candidate's signatures may differ beyond what is expected of such a pair.
-SIGNATURE_SLACK = 26
+SIGNATURE_SLACK = 32
 
 _WORDS = [f"word_{number}" for number in range(SIGNATURE_WORDS)]
 
 
 def correlated_pairs(returns: DataFrame, threshold: float = 0.75, min_days: int = 200) -> DataFrame:
     """Pairs that reach the threshold over enough common days. A few may be missed; none is wrong."""
-    entry = F.struct(F.unix_date("trade_date"), F.col("daily_return").cast("double"))
-    series = (
-        returns.groupBy("stock_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("series"))
-        .where(F.size("series") >= min_days)
-        .where(F.array_min(F.map_values("series")) < F.array_max(F.map_values("series")))
+    series = materialise(_daily_series(returns, min_days), "return-series")
+    others = series.toDF(*(f"other_{name}" for name in series.columns))
+    common_start = F.greatest("first_day", "other_first_day")
+    x, y = (
+        F.slice(values, common_start - F.col(first_day) + 1, F.size(values))
+        for values, first_day in (("returns", "first_day"), ("other_returns", "other_first_day"))
     )
-    series = materialise(series, "return-series")
-    others = series.toDF("other_stock_id", "other_series")
-
-    paired = F.map_zip_with("series", "other_series", lambda _, x, y: F.struct(x, y))
     return (
         _candidates(series, threshold)
         .join(series, "stock_id")
         .join(others, "other_stock_id")
-        .select("stock_id", "other_stock_id", F.inline(F.map_values(paired)).alias("x", "y"))
+        .select("stock_id", "other_stock_id", F.inline(F.arrays_zip(x, y)).alias("x", "y"))
         .dropna()
         .groupBy("stock_id", "other_stock_id")
         .agg(F.count("*").alias("common_days"), correlation("x", "y").alias("correlation"))
@@ -59,18 +57,35 @@ def correlated_pairs(returns: DataFrame, threshold: float = 0.75, min_days: int
     )
 
 
+def _daily_series(returns: DataFrame, min_days: int) -> DataFrame:
+    """Each eligible stock's ``returns``, with a slot for every calendar day from ``first_day``."""
+    entry = F.struct(F.unix_date("trade_date").alias("day"), F.col("daily_return").cast("double").alias("value"))
+    entries = F.col("entries")
+
+    def slots(current: Column, index: Column) -> Column:
+        skipped = F.coalesce(current["day"] - F.get(entries, index - 1)["day"] - 1, F.lit(0))
+        gap = F.array_repeat(F.lit(None).cast("double"), skipped)
+        return F.concat(gap, F.array(current["value"]))
+
+    stocks = returns.groupBy("stock_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        ((F.count("*") >= min_days) & varies("daily_return")).alias("is_eligible"),
+    )
+    return stocks.where("is_eligible").select(
+        "stock_id",
+        entries[0]["day"].alias("first_day"),
+        F.flatten(F.transform(entries, slots)).alias("returns"),
+    )
+
+
 def _candidates(series: DataFrame, threshold: float) -> DataFrame:
     disagreement = acos(threshold * OVERLAP_ALLOWANCE) / pi
     band_bits = ceil(log2(max(series.count() / STOCKS_PER_BUCKET, 2)))
-    bands = ceil(log(MISS_PROBABILITY) / log(1 - (1 - disagreement) ** band_bits))
+    bands = max(MIN_BANDS, ceil(log(MISS_PROBABILITY) / log(1 - (1 - disagreement) ** band_bits)))
 
     columns = ["stock_id long", *(f"{word} long" for word in _WORDS), "buckets array<long>"]
-    signed = (
-        series.select("stock_id", F.map_keys("series"), F.map_values("series"))
-        .toDF("stock_id", "days", "returns")
-        .mapInPandas(partial(_sign, bands=bands, band_bits=band_bits), ", ".join(columns))
-        .select(F.explode("buckets").alias("bucket"), "stock_id", *_WORDS)
-    )
+    signed = series.mapInPandas(partial(_sign, bands=bands, band_bits=band_bits), ", ".join(columns))
+    signed = signed.select(F.explode("buckets").alias("bucket"), "stock_id", *_WORDS)
     one, other = signed.alias("one"), signed.alias("other")
     differing = (F.col(f"one.{word}").bitwiseXOR(F.col(f"other.{word}")) for word in _WORDS)
     distance = reduce(add, map(F.bit_count, differing))
@@ -90,10 +105,13 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int, band_bits: int) -> Iterat
         [np.random.default_rng(band).permutation(SIGNATURE_BITS)[:band_bits] for band in range(bands)]
     )
     for batch in batches:
-        days, day_index = np.unique(np.concatenate(batch["days"].to_list()), return_inverse=True)
-        stock_index = np.repeat(np.arange(len(batch)), batch["days"].map(len))
+        returns = batch["returns"]
+        slots = [first + np.arange(len(values)) for first, values in zip(batch["first_day"], returns)]
+        days, day_index = np.unique(np.concatenate(slots), return_inverse=True)
+        stock_index = np.repeat(np.arange(len(batch)), returns.map(len))
+        deviations = np.concatenate([values - np.nanmean(values) for values in returns])
         centred = np.zeros((len(batch), len(days)), np.float32)
-        centred[stock_index, day_index] = np.concatenate([r - r.mean() for r in batch["returns"]])
+        centred[stock_index, day_index] = np.nan_to_num(deviations)
         generators = map(np.random.default_rng, days.astype(np.uint32))
         directions = np.array([rng.standard_normal(SIGNATURE_BITS, np.float32) for rng in generators])
 

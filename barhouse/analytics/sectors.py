@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import is_extreme_move
-from barhouse.functions.numbers import correlation, mean_percent
+from barhouse.functions.numbers import correlation, mean_percent, varies
 from barhouse.functions.text import sector_label
 from barhouse.operators.metrics import ordinary_returns, with_returns
 
@@ -48,7 +48,7 @@ def index_beta(bars: DataFrame, index_symbol: str, min_pairs: int = 30) -> DataF
     index = ordinary_returns(bars.where(is_index)).select("trade_date", daily_return.alias("x"))
     others = ordinary_returns(bars.where(~is_index)).withColumn("y", daily_return)
 
-    beta = F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
+    beta = F.when(varies("x"), F.covar_pop("x", "y") / F.var_pop("x"))
     # The index is one stock, so it has at most one row per calendar day.
     return (
         others.join(F.broadcast(index), "trade_date")

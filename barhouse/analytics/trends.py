@@ -1,19 +1,22 @@
 """What the price chart is read for: signals, smoothed trends, ranges, periods and splits."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barhouse.functions.numbers import percent_change, rounded_quotient, to_ticks
-from barhouse.operators.metrics import by_stock
+from barhouse.operators.metrics import by_stock, clustered_by_stock
 from barhouse.schemas import FACT_KEY, WIDE_PERCENT
 from barhouse.settings import CHART_RANGES, LONG_WINDOW, SHORT_WINDOW
 
 # A jump counts as a split if its ratio is within a tenth of a whole number in this range.
 SPLIT_RATIOS = (2, 20)
 
+_SMOOTHED = ("ema_7", "ema_30", "trend_ratio", "signal_line")
+
 
 def average_crossovers(metrics: DataFrame) -> DataFrame:
     """The days on which the short average passes the long one. Touching it is no crossing."""
@@ -31,27 +34,14 @@ def average_crossovers(metrics: DataFrame) -> DataFrame:
 def smoothed_trend(bars: DataFrame) -> DataFrame:
     """Exponentially weighted short and long averages, their ratio and the ratio smoothed again.
 
-    Each value builds on the one before, which no window function expresses, so the recurrence runs
-    in pandas over one stock's bars at a time.
+    Each value builds on the one before, which no window function expresses. The recurrence runs in
+    pandas instead, over batches of many stocks' sorted bars.
     """
-
-    def smooth(history):
-        def average(values, span):
-            return values.ewm(span=span, adjust=False).mean()
-
-        history = history.sort_values("trade_date")
-        closes = history.pop("close")
-        short, long = average(closes, SHORT_WINDOW), average(closes, LONG_WINDOW)
-        ratio = short / long
-        signal = average(ratio, SHORT_WINDOW)
-        return history.assign(ema_7=short, ema_30=long, trend_ratio=ratio, signal_line=signal)
-
-    closes = bars.select(*FACT_KEY, F.col("close").cast("double"))
-    return closes.groupBy("stock_id").applyInPandas(
-        smooth,
-        "stock_id long, trade_date date, "
-        "ema_7 double, ema_30 double, trend_ratio double, signal_line double",
-    )
+    day = F.unix_date("trade_date").alias("day")
+    closes = clustered_by_stock(bars.select("stock_id", day, F.col("close").cast("double")))
+    schema = ", ".join(["stock_id long", "day int", *(f"{name} double" for name in _SMOOTHED)])
+    smoothed = closes.sortWithinPartitions("stock_id", "day").mapInPandas(_smooth_batches, schema)
+    return smoothed.select("stock_id", F.date_from_unix_date("day").alias("trade_date"), *_SMOOTHED)
 
 
 def range_performance(
@@ -121,3 +111,25 @@ def split_adjusted(bars: DataFrame) -> DataFrame:
 def _newest_first() -> WindowSpec:
     """Frames that reach to a history's end are cheap only when they are read backwards."""
     return Window.partitionBy("stock_id").orderBy(F.desc("trade_date"))
+
+
+def _smooth_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A batch may end in the middle of a stock, so its last stock waits for the next batch."""
+    waiting = None
+    for batch in batches:
+        bars = pd.concat([waiting, batch], ignore_index=True)
+        is_last_stock = bars["stock_id"] == bars["stock_id"].iat[-1]
+        waiting = bars[is_last_stock]
+        if not is_last_stock.all():
+            yield _smooth(bars[~is_last_stock])
+    if waiting is not None:
+        yield _smooth(waiting)
+
+
+def _smooth(bars: pd.DataFrame) -> pd.DataFrame:
+    def average(values: pd.Series, span: int) -> pd.Series:
+        return values.groupby(bars["stock_id"]).ewm(span=span, adjust=False).mean().droplevel(0)
+
+    short, long = average(bars["close"], SHORT_WINDOW), average(bars["close"], LONG_WINDOW)
+    columns = (short, long, short / long, average(short / long, SHORT_WINDOW))
+    return bars[["stock_id", "day"]].assign(**dict(zip(_SMOOTHED, columns)))

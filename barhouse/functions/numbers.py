@@ -49,9 +49,14 @@ def mean_percent(percent: Column | str) -> Column:
     return from_ticks(mean_ticks(to_ticks(percent)), PERCENT)
 
 
+def varies(column: str) -> Column:
+    """Aggregate: not all values are equal. Unlike a variance, this suffers no rounding."""
+    return F.min(column) < F.max(column)
+
+
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation, and null rather than an error if a side is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
 def clamp(value: Column, least: Column | float, most: Column | float) -> Column:

@@ -10,10 +10,10 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.metrics import by_stock
+from barhouse.operators.metrics import by_stock, clustered_by_stock
 from barhouse.operators.ordering import with_position
 from barhouse.schemas import FACT_KEY
 from barhouse.sources.scratch import materialise
@@ -40,19 +40,20 @@ def anomaly_scores(bars: DataFrame) -> DataFrame:
         score.alias("score"),
         F.greatest(*sizes)["name"].alias("main_signal"),
     )
-    return with_position(scored, [], [-F.col("score"), *FACT_KEY])
+    return with_position(materialise(scored, "bar-scores"), [], [-F.col("score"), *FACT_KEY])
 
 
 def _deviations(bars: DataFrame) -> DataFrame:
     """Each signal in robust standard deviations from its stock's median; 0 where it is undefined.
 
     ``detour`` is how far a close lies outside those before and after it. It is large for a one-day
-    spike, but not for the day after it or for a split.
+    spike, but not for the day after it or for a split. A volume of 0 only means that none was reported.
     """
-    close = F.col("log_close")
-    before, after = F.lag(close).over(by_stock()), F.lead(close).over(by_stock())
+    close, before, after = F.col("log_close"), F.col("before"), F.col("after")
+    neighbours = {"before": F.lag(close).over(by_stock()), "after": F.lead(close).over(by_stock())}
+    logs = clustered_by_stock(bars).withColumn("log_close", F.log("close")).withColumns(neighbours)
     beyond = F.greatest(close - F.greatest(before, after), F.least(before, after) - close, F.lit(0))
-    signals = bars.withColumn("log_close", F.log("close")).select(
+    signals = logs.select(
         *FACT_KEY,
         "symbol",
         "close",
@@ -61,21 +62,21 @@ def _deviations(bars: DataFrame) -> DataFrame:
         beyond.alias("detour"),
         (F.log("open") - before).alias("gap"),
         (F.log("high") - F.log("low")).alias("range"),
-        F.log1p(F.greatest("volume", F.lit(0))).alias("turnover"),
-    )
-    quartiles = signals.groupBy("stock_id").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 100).alias(f"{name}_q") for name in LEAST_SPREADS)
+        F.when(F.col("volume") != 0, F.log1p(F.greatest("volume", F.lit(0)))).alias("turnover"),
     )
+    stock = Window.partitionBy("stock_id")
+    quartiles = {
+        f"{name}_quartiles": F.percentile_approx(name, [0.25, 0.5, 0.75], 100).over(stock)
+        for name in LEAST_SPREADS
+    }
 
     def deviation(name: str) -> Column:
-        lower, median, upper = (F.col(f"{name}_q")[index] for index in range(3))
+        lower, median, upper = (F.col(f"{name}_quartiles")[index] for index in range(3))
         spread = F.greatest((upper - lower) / _QUARTILE_SPREAD, F.lit(LEAST_SPREADS[name]))
         return F.coalesce((F.col(name) - median) / spread, F.lit(0.0))
 
-    measured = signals.join(quartiles, "stock_id")
-    return measured.withColumns({name: deviation(name) for name in LEAST_SPREADS}).select(
-        *signals.columns
-    )
+    deviations = {name: deviation(name) for name in LEAST_SPREADS}
+    return signals.withColumns(quartiles).withColumns(deviations).drop(*quartiles)
 
 
 def _whitening(deviations: DataFrame) -> np.ndarray:

@@ -42,8 +42,8 @@ def find_violations(
     findings = [
         ("warehouse_prices", "price_id", _breaking(prices, price_rules())),
         ("warehouse_prices", "price_id", _sharing_a_key(prices, FACT_KEY, "price_id")),
-        ("warehouse_prices", "price_id", _of_unknown_stocks(prices, stocks)),
-        ("watchlist", "watchlist_id", _of_unknown_stocks(watchlist, stocks)),
+        ("warehouse_prices", "price_id", _of_unknown_stocks(prices, stocks, "price_id")),
+        ("watchlist", "watchlist_id", _of_unknown_stocks(watchlist, stocks, "watchlist_id")),
         ("ingestion_log", "log_id", _breaking(run_log, bad_status)),
         ("quality_log", "check_id", _breaking(check_log, bad_severity)),
     ]
@@ -65,5 +65,6 @@ def _sharing_a_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFram
     return sharing.withColumn("rule", F.lit("unique_key"))
 
 
-def _of_unknown_stocks(rows: DataFrame, stocks: DataFrame) -> DataFrame:
-    return rows.join(stocks, "stock_id", "left_anti").withColumn("rule", F.lit("known_stock"))
+def _of_unknown_stocks(rows: DataFrame, stocks: DataFrame, row_id: str) -> DataFrame:
+    orphans = salted_join(rows, stocks.select("stock_id"), ["stock_id"], [row_id], "left_anti")
+    return orphans.withColumn("rule", F.lit("known_stock"))

@@ -26,7 +26,10 @@ def expect_unique(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFr
 
 def expect_relationship(rows: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
     """Counts the rows whose non-null value is absent from the parent's column of the same name."""
-    orphans = rows.dropna(subset=[column]).groupBy(column).count().join(parent, column, "left_anti")
+    occurrences = rows.dropna(subset=[column]).groupBy(column).count()
+    # Not an anti join, which Spark would move below the aggregate and so feed every single row.
+    known = parent.select(column, F.lit(True).alias("known"))
+    orphans = occurrences.join(known, column, "left").where(F.isnull("known"))
     return _results(orphans, "relationships", table, {column: F.coalesce(F.sum("count"), F.lit(0))})
 
 

@@ -6,12 +6,13 @@ rest on at most 29 earlier bars. Everything older can stay as it is stored.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
+from barhouse.operators.joins import salted_join
 from barhouse.operators.metrics import with_metrics
-from barhouse.operators.staging import stage_bars, symbol_ids
+from barhouse.operators.staging import newest_bars, symbol_ids, valid_bars
 from barhouse.schemas import BAR_FIELDS, FACT_KEY, METRIC_FIELDS
 from barhouse.settings import LONG_WINDOW
 from barhouse.sources.scratch import materialise
@@ -28,28 +29,35 @@ def change_points(changed_rows: DataFrame, stocks: DataFrame, today: date) -> Da
 
 
 def bars_with_lead_in(
-    raw: DataFrame, stocks: DataFrame, changes: DataFrame, today: date
+    raw: DataFrame, changes: DataFrame, today: date, *, versioned: bool
 ) -> DataFrame:
     """The changed stocks' clean bars from ``since`` on, and enough earlier ones for their windows.
 
-    Only the weeks before the earliest change are scanned for most stocks. Older history is staged
-    just for those that have too few bars there, such as new, halted or thinly traded ones.
+    For most stocks only the weeks before the change are staged. Older history is read just for
+    those with too few bars there, such as new, halted or thinly traded ones. ``versioned`` says
+    that ``raw`` may hold several versions of a bar.
     """
-    columns = ["symbol", *FACT_KEY, *BAR_FIELDS, "since"]
     day, since = F.col("trade_date"), F.col("since")
-    lead_in_start = F.date_sub(since, LEAD_IN_DAYS)
-    starts = changes.select("symbol", "since")
 
-    earliest = changes.agg(F.min(since)).first()[0] or today
-    recent_rows = raw.where(day >= F.date_sub(F.lit(earliest), LEAD_IN_DAYS))
-    recent = stage_bars(recent_rows.join(starts, "symbol").where(day >= lead_in_start), stocks, today)
-    recent = materialise(recent.select(*columns), "recent-bars")
+    def staged(rows: DataFrame, stocks: DataFrame, wanted: Column) -> DataFrame:
+        if versioned:
+            rows = newest_bars(salted_join(rows, stocks, ["symbol"], ["id"]).where(wanted))
+        else:
+            rows = rows.join(stocks, "symbol").where(wanted)
+        return valid_bars(rows, today).select(*FACT_KEY, *BAR_FIELDS, "since")
 
-    lead_ins = recent.where(day < since).groupBy("symbol").count()
+    earliest = F.lit(changes.agg(F.min(since)).first()[0] or today)
+    recent = staged(raw.where(day >= _lead_in(earliest)), changes, day >= _lead_in(since))
+    recent = materialise(recent, "recent-bars")
+
+    lead_ins = recent.where(day < since).groupBy("stock_id").count()
     covered = lead_ins.where(F.col("count") >= LONG_WINDOW - 1)
-    uncovered = materialise(starts.join(covered, "symbol", "left_anti"), "short-lead-ins")
-    older = stage_bars(raw.join(uncovered, "symbol").where(day < lead_in_start), stocks, today)
-    return recent.unionByName(older.select(*columns))
+    uncovered = materialise(changes.join(covered, "stock_id", "left_anti"), "short-lead-ins")
+    latest = uncovered.agg(F.max(since)).first()[0]
+    if latest is None:
+        return recent
+    older = staged(raw.where(day < _lead_in(F.lit(latest))), uncovered, day < _lead_in(since))
+    return recent.unionByName(older)
 
 
 def from_change_on(bars: DataFrame) -> DataFrame:
@@ -57,11 +65,9 @@ def from_change_on(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("trade_date") >= F.col("since"))
 
 
-def recomputed_metrics(
-    raw: DataFrame, stocks: DataFrame, changes: DataFrame, today: date
-) -> DataFrame:
-    """The metrics of the changed stocks from ``since`` on, equal to those of a full rebuild."""
-    return from_change_on(with_metrics(bars_with_lead_in(raw, stocks, changes, today)))
+def recomputed_metrics(bars: DataFrame) -> DataFrame:
+    """The metrics of ``bars_with_lead_in`` from ``since`` on, equal to those of a full build."""
+    return from_change_on(with_metrics(bars))
 
 
 def metric_differences(stored: DataFrame, recomputed: DataFrame, changes: DataFrame) -> DataFrame:
@@ -83,3 +89,7 @@ def metric_differences(stored: DataFrame, recomputed: DataFrame, changes: DataFr
         .select(*FACT_KEY, change.alias("change"), F.coalesce("new", "old").alias("shown"))
         .select(*FACT_KEY, "change", "shown.*")
     )
+
+
+def _lead_in(since: Column) -> Column:
+    return F.date_sub(since, LEAD_IN_DAYS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.dates import HOUR_MICROS, micros_between
 from barhouse.functions.numbers import quotient, zero_if_null
+from barhouse.operators.joins import salted_join
 from barhouse.operators.newest import newest_row
 from barhouse.operators.ordering import OrderedRows
 from barhouse.operators.staging import is_valid_bar, newest_bars, symbol_ids
@@ -46,7 +47,8 @@ def reversions(raw: DataFrame, batches: DataFrame) -> DataFrame:
 
     The bar is restored to its newest other version, or deleted if it has none.
     """
-    marked = raw.join(batches.select("batch_id", F.lit(True).alias("removed")), "batch_id", "left")
+    removed = batches.select("batch_id", F.lit(True).alias("removed"))
+    marked = salted_join(raw, removed, ["batch_id"], ["id"], "left")
     versions = marked.groupBy(*RAW_KEY).agg(
         newest_row(["id", "batch_id", "removed"], LANDING_ORDER).alias("current"),
         newest_row(["id", *BAR_FIELDS], LANDING_ORDER, among=F.isnull("removed")).alias("other"),
@@ -96,8 +98,7 @@ def unfinished_runs(run_log: DataFrame, raw: DataFrame, now: datetime) -> DataFr
     """Runs that have been open for too long, with the rows they landed and those still current."""
     overdue = F.col("run_started_at") < now - timedelta(hours=STUCK_RUN_HOURS)
     stuck = run_log.where((F.col("status") == "RUNNING") & overdue)
-    their_rows = raw.join(stuck, "batch_id", "left_semi")
-    landed = their_rows.groupBy("batch_id").agg(F.count("*").alias("rows_landed"))
+    landed = raw.groupBy("batch_id").agg(F.count("*").alias("rows_landed"))
     current = newest_bars(raw).groupBy("batch_id").agg(F.count("*").alias("rows_current"))
     hours_open = quotient(micros_between("run_started_at", F.lit(now)), HOUR_MICROS)
     return stuck.join(landed.join(current, "batch_id", "left"), "batch_id", "left").select(

@@ -89,7 +89,7 @@ def window_slices(requests: DataFrame, raw: DataFrame, stocks: DataFrame) -> Dat
         raw.select("symbol", "trade_date")
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
-        .join(active_stocks(stocks), "symbol", "left_semi")
+        .join(active_stocks(stocks).select("symbol"), "symbol")
     )
     landed = materialise(landed, "landed-days")
     names = named_symbols(requests, stocks)

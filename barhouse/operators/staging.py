@@ -52,10 +52,14 @@ def is_valid_bar(today: date) -> Column:
     return (low > 0) & in_range & (F.col("trade_date") <= today)
 
 
+def valid_bars(current: DataFrame, today: date) -> DataFrame:
+    """The bars that pass validation, with an unreported volume as 0."""
+    return current.where(is_valid_bar(today)).withColumn("volume", zero_if_null("volume"))
+
+
 def clean_bars(current: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
     """The valid bars of active stocks, from a raw table that holds one version of each bar."""
-    tracked = current.where(is_valid_bar(today)).join(symbol_ids(stocks), "symbol")
-    return tracked.withColumn("volume", zero_if_null("volume"))
+    return valid_bars(current, today).join(symbol_ids(stocks), "symbol")
 
 
 def stage_bars(raw: DataFrame, stocks: DataFrame, today: date) -> DataFrame:

@@ -91,9 +91,9 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
             metrics = with_metrics(bars)
         else:
             changes = incremental.change_points(unbuilt, stocks, today)
-            led_in = incremental.bars_with_lead_in(raw, stocks, changes, today)
+            led_in = incremental.bars_with_lead_in(raw, changes, today, versioned=False)
             bars = incremental.from_change_on(led_in)
-            metrics = incremental.from_change_on(with_metrics(led_in))
+            metrics = incremental.recomputed_metrics(led_in)
 
         publish_prices(warehouse, bars)
         on_step("prices")
@@ -111,7 +111,8 @@ def update_metrics(
     with warehouse.exclusive():
         landed = raw.where(F.col("ingested_at") >= landed_since)
         changes = incremental.change_points(landed, stocks, today)
-        recomputed = incremental.recomputed_metrics(raw, stocks, changes, today)
+        led_in = incremental.bars_with_lead_in(raw, changes, today, versioned=True)
+        recomputed = incremental.recomputed_metrics(led_in)
         differences = incremental.metric_differences(warehouse.metrics.read(), recomputed, changes)
         differences = materialise(differences, "metric-differences")
         publish_metrics(warehouse, differences.where(F.col("change") != "stale"))

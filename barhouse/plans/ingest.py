@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barhouse.functions.dates import utc_now
 from barhouse.functions.numbers import zero_if_null
 from barhouse.operators.grading import grade_load
+from barhouse.operators.joins import salted_join
 from barhouse.operators.load_requests import named_symbols, resolve_windows
 from barhouse.operators.newest import newest_per_key
 from barhouse.operators.staging import symbol_ids
@@ -109,7 +110,8 @@ def requested_symbols(stocks: DataFrame, symbols: Symbols) -> DataFrame:
 def incoming_bars(downloads: DataFrame, requested: DataFrame, window: LoadWindow) -> DataFrame:
     """The last fetched version of each bar of the requested symbols within the window."""
     responses = downloads.select("download_id", "symbol", "fetched_at", "body")
-    bars = parse_responses(distinct_downloads(responses.join(requested, "symbol", "left_semi")))
+    wanted = salted_join(responses, requested.select("symbol"), ["symbol"], ["download_id"])
+    bars = parse_responses(distinct_downloads(wanted))
     in_window = bars.where(F.col("trade_date").between(window.start_date, window.last_date))
     return newest_per_key(in_window, RAW_KEY, DOWNLOAD_ORDER).select(*RAW_KEY, *BAR_FIELDS)
 

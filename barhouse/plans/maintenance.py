@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barhouse.functions.dates import month_number
+from barhouse.operators.joins import salted_join
 from barhouse.operators.lineage import reversions
 from barhouse.operators.staging import compact_bars, rejected_bars
 from barhouse.schemas import LONG, RAW_KEY, RAW_PRICES, extend
@@ -37,7 +39,9 @@ def revert_batches(raw: StoredTable, batches: DataFrame) -> DataFrame:
 
     All versions of a bar share a month, so months without such rows are not rewritten.
     """
-    months = raw.partitions_of(raw.read().join(batches, "batch_id", "left_semi"))
+    month = F.trunc("trade_date", "month").alias("trade_date")
+    loaded = raw.read().select("batch_id", month).distinct()
+    months = raw.partitions_of(loaded.join(batches, "batch_id"))
     before = raw.read(months)
-    raw.overwrite(before.join(batches, "batch_id", "left_anti"), months)
+    raw.overwrite(salted_join(before, batches, ["batch_id"], ["id"], "left_anti"), months)
     return reversions(before, batches)

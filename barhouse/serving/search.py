@@ -39,16 +39,13 @@ def search_stocks(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
     names = active_stocks(stocks).select("stock_id", "symbol", "company_name")
     fields = F.array(F.lower("symbol"), F.lower("company_name"))
     texts = names.select("stock_id", F.explode(fields).alias("text"))
-    postings = (
-        _grams(texts.withColumn("width", F.explode(F.lit(GRAM_WIDTHS))), "text")
-        .join(needle_grams, "gram", "left_semi")
-        .select("gram", "stock_id")
-        .distinct()
-    )
-    postings = materialise(postings, "gram-postings")
+    stock_grams = _grams(texts.withColumn("width", F.explode(F.lit(GRAM_WIDTHS))), "text")
+    wanted = needle_grams.select("gram").distinct()
+    postings = salted_join(stock_grams.select("gram", "stock_id"), wanted, ["gram"], ["stock_id"])
+    postings = materialise(postings.distinct(), "gram-postings")
 
     rarest = (
-        needle_grams.join(postings.groupBy("gram").count(), "gram", "left")
+        salted_join(needle_grams, postings.groupBy("gram").count(), ["gram"], ["needle"], "left")
         .groupBy("needle")
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
     )

@@ -20,7 +20,7 @@ def watchlist_view(watchlist: DataFrame, stocks: DataFrame, latest: DataFrame) -
         .drop("volume_avg_7d")
     )
     newest_first = [reversed_number(F.unix_micros("added_on")), reversed_number("watchlist_id")]
-    known = watchlist.join(stocks, "stock_id", "left_semi")
+    known = salted_join(watchlist, stocks.select("stock_id"), ["stock_id"], ["user_id"], "left_semi")
     entries = with_position(known, ["user_id"], newest_first)
     return salted_join(entries, cards, ["stock_id"], ["user_id"]).select(
         "watchlist_id", "user_id", "position", "added_on", *cards.columns

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.dates import month_number
-from barhouse.operators.incremental import change_points, recomputed_metrics
+from barhouse.operators.incremental import bars_with_lead_in, change_points, recomputed_metrics
 from barhouse.operators.newest import newest_of_both
 from barhouse.schemas import (
     BAR_TYPES,
@@ -49,13 +49,14 @@ class MetricsStream(StreamJob):
         if not touched:
             return
         changes = change_points(batch, self.stocks, self.today)
-        recomputed = recomputed_metrics(self.bars.read(), self.stocks, changes, self.today)
+        led_in = bars_with_lead_in(self.bars.read(), changes, self.today, versioned=False)
+        recomputed = recomputed_metrics(led_in).select(*LIVE_METRICS.names)
 
         months = [month for month in self.metrics.head().folders if month >= min(touched)]
         unaffected = (
             self.metrics.read(months)
             .join(changes, "stock_id", "left")
             .where(F.isnull("since") | (F.col("trade_date") < F.col("since")))
+            .select(*LIVE_METRICS.names)
         )
-        parts = (rows.select(*LIVE_METRICS.names) for rows in (unaffected, recomputed))
-        self.metrics.overwrite(DataFrame.unionByName(*parts), months)
+        self.metrics.overwrite(unaffected.unionByName(recomputed), months)

@@ -7,6 +7,7 @@ import pytest
 from barhouse.analytics.move_limits import clipped_limits
 from barhouse.analytics.sectors import sector_returns
 from barhouse.queries.common import read_clean_bars
+from barhouse.queries.market import smoothed_trend
 from barhouse.queries.quality import mirrored_series_groups
 from barhouse.schemas import PERCENT, TEXT, table
 from barhouse.sources.inputs import read_input
@@ -51,3 +52,9 @@ def test_a_return_exactly_on_a_limit_is_kept(spark):
     rows = [{"sector": name, "daily_return": value} for name in sectors for value in sectors[name]]
     limits = clipped_limits(frame(spark, table(sector=TEXT, daily_return=PERCENT), rows))
     assert values(limits, "sector", "rounds", "discarded") == [("beyond", 1, 2), ("on", 0, 0)]
+
+
+def test_smoothing_carries_a_stock_across_the_batches_it_is_sent_in(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    assert_matches_sql(smoothed_trend(session, awkward_dir), awkward_dir, "smoothed_trend")

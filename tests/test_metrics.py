@@ -74,11 +74,10 @@ def test_recomputing_from_a_change_equals_a_full_build(spark):
 
     changes = incremental.change_points(raw.where(F.col("id") >= len(bars)), stocks, TODAY)
     rebuilt = with_metrics(stage_bars(raw, stocks, TODAY)).join(changes, ["stock_id", "symbol"])
-    recomputed = incremental.recomputed_metrics(raw, stocks, changes, TODAY)
+    led_in = incremental.bars_with_lead_in(raw, changes, TODAY, versioned=True)
+    recomputed = incremental.recomputed_metrics(led_in)
     assert values(recomputed, *COLUMNS) == values(incremental.from_change_on(rebuilt), *COLUMNS)
-
-    staged = incremental.bars_with_lead_in(raw, stocks, changes, TODAY).groupBy("symbol").count()
-    assert values(staged, "symbol", "count") == [("DAILY", 65), ("THIN", 201)]
+    assert values(led_in.groupBy("stock_id").count(), "stock_id", "count") == [(0, 65), (1, 201)]
 
 
 def test_the_metrics_plan_is_lean(spark, sample_dir):

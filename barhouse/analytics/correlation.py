@@ -59,8 +59,8 @@ def correlated_pairs(returns: DataFrame, threshold: float = 0.75, min_days: int
 
 def _daily_series(returns: DataFrame, min_days: int) -> DataFrame:
     """Each eligible stock's ``returns``, with a slot for every calendar day from ``first_day``."""
-    entry = F.struct(F.unix_date("trade_date").alias("day"), F.col("daily_return").cast("double").alias("value"))
-    entries = F.col("entries")
+    value = F.col("daily_return").cast("double").alias("value")
+    entry, entries = F.struct(F.unix_date("trade_date").alias("day"), value), F.col("entries")
 
     def slots(current: Column, index: Column) -> Column:
         skipped = F.coalesce(current["day"] - F.get(entries, index - 1)["day"] - 1, F.lit(0))

@@ -48,21 +48,21 @@ def bars_with_lead_in(
 
     earliest = F.lit(changes.agg(F.min(since)).first()[0] or today)
     recent = staged(raw.where(day >= _lead_in(earliest)), changes, day >= _lead_in(since))
-    recent = materialise(recent, "recent-bars")
+    recent = materialise(recent.withColumn("is_lead_in", day < since), "recent-bars")
 
-    lead_ins = recent.where(day < since).groupBy("stock_id").count()
+    lead_ins = recent.where("is_lead_in").groupBy("stock_id").count()
     covered = lead_ins.where(F.col("count") >= LONG_WINDOW - 1)
     uncovered = materialise(changes.join(covered, "stock_id", "left_anti"), "short-lead-ins")
     latest = uncovered.agg(F.max(since)).first()[0]
     if latest is None:
         return recent
     older = staged(raw.where(day < _lead_in(F.lit(latest))), uncovered, day < _lead_in(since))
-    return recent.unionByName(older)
+    return recent.unionByName(older.withColumn("is_lead_in", F.lit(True)))
 
 
 def from_change_on(bars: DataFrame) -> DataFrame:
     """Rows of ``bars_with_lead_in`` without the lead-in."""
-    return bars.where(F.col("trade_date") >= F.col("since"))
+    return bars.where(~F.col("is_lead_in"))
 
 
 def recomputed_metrics(bars: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def metric_differences(stored: DataFrame, recomputed: DataFrame, changes: DataFr
     rows show their stored values and the others their new ones.
     """
     values = F.struct(*METRIC_FIELDS)
-    affected = from_change_on(stored.join(changes.select("stock_id", "since"), "stock_id"))
+    affected = stored.join(changes, "stock_id").where(F.col("trade_date") >= F.col("since"))
     old = affected.select(*FACT_KEY, values.alias("old"))
     new = recomputed.select(*FACT_KEY, values.alias("new"))
     change = first_that_applies(

@@ -52,6 +52,11 @@ def is_valid_bar(today: date) -> Column:
     return (low > 0) & in_range & (F.col("trade_date") <= today)
 
 
+def is_invalid_bar(today: date) -> Column:
+    """The opposite of ``is_valid_bar``, which a missing price leaves null rather than false."""
+    return ~F.coalesce(is_valid_bar(today), F.lit(False))
+
+
 def valid_bars(current: DataFrame, today: date) -> DataFrame:
     """The bars that pass validation, with an unreported volume as 0."""
     return current.where(is_valid_bar(today)).withColumn("volume", zero_if_null("volume"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barhouse.operators.staging import newest_bars
 from barhouse.queries.common import AS_OF, read_inputs
 from barhouse.serving.watchlists import follower_changes
+from barhouse.sources.inputs import read_input
 from barhouse.sources.replay import replay
 from barhouse.sources.scratch import scratch_folder
 from barhouse.streaming.corrections import CorrectionAlerts
@@ -23,29 +24,29 @@ def stream_ingest(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Da
     downloads, raw, stocks = read_inputs(spark, data_dir, "vendor_downloads", "raw_prices", "stocks")
     job = IngestStream(scratch_folder(spark, "ingest-stream"), stocks, today)
     job.seed(newest_bars(raw))
-    replay([downloads], job.start)
-    return job.clean.read()
+    replay(job.start, (downloads, "fetched_at"))
+    return job.clean.read().drop("fetched_at", "line_no")
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The metrics as maintained from the stream of raw rows."""
     raw, stocks = read_inputs(spark, data_dir, "raw_prices", "stocks")
     job = MetricsStream(scratch_folder(spark, "metrics-stream"), stocks, today)
-    replay([raw], job.start)
+    replay(job.start, (raw, "ingested_at"))
     return job.metrics.read()
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming, late and bad rows per hour and source."""
     job = LandingMonitor(scratch_folder(spark, "landing-monitor"))
-    replay(read_inputs(spark, data_dir, "raw_prices"), job.start)
+    replay(job.start, (read_input(spark, data_dir, "raw_prices"), "ingested_at"))
     return job.counts.read()
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of more than five days in which nothing landed for a symbol."""
     job = SilenceTracker(scratch_folder(spark, "silence-tracker"))
-    replay(read_inputs(spark, data_dir, "raw_prices"), job.start)
+    replay(job.start, (read_input(spark, data_dir, "raw_prices"), "ingested_at"))
     return job.silences()
 
 
@@ -53,14 +54,15 @@ def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose close was revised by more than 1%, with their stock's number of watchers."""
     raw, stocks, watchlist = read_inputs(spark, data_dir, "raw_prices", "stocks", "watchlist")
     job = CorrectionAlerts(scratch_folder(spark, "correction-alerts"), stocks, watchlist)
-    replay([raw], job.start)
-    return job.alerts.read()
+    replay(job.start, (raw, "ingested_at"))
+    return job.alerts.read().drop("symbol")
 
 
 def stream_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each successful load, whether the gate confirmed it within an hour."""
+    runs, checks = read_inputs(spark, data_dir, "ingestion_log", "quality_log")
     job = RunCheckMatcher(scratch_folder(spark, "run-checks"))
-    replay(read_inputs(spark, data_dir, "ingestion_log", "quality_log"), job.start)
+    replay(job.start, (runs, "run_started_at"), (checks, "checked_at"))
     return job.verdicts()
 
 
@@ -68,5 +70,5 @@ def stream_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's followers before and after the stream of add and remove requests."""
     requests, starting, stocks = read_inputs(spark, data_dir, "api_requests", "watchlist", "stocks")
     job = WatchlistStream(scratch_folder(spark, "watchlist-stream"), starting, stocks)
-    replay([requests], job.start)
+    replay(job.start, (requests, "requested_at"))
     return follower_changes(starting, job.entries.read(), stocks)

@@ -1,12 +1,13 @@
 """Replaying stored tables through a streaming job, to rebuild its output from history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barhouse.functions.numbers import quotient
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import scratch_folder
 
@@ -17,19 +18,17 @@ def read_arrivals(inbox: Folder, schema: StructType) -> DataFrame:
     return inbox.spark.readStream.schema(schema).parquet(inbox.path, recursiveFileLookup=True)
 
 
-def replay(
-    tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], arrivals: int = 3
-) -> None:
-    """Feed all rows of the tables, unchanged, to ``start(*streams)`` in several arrivals.
+def replay(start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str], arrivals: int = 3) -> None:
+    """Feed all rows of some tables, unchanged, to ``start(*streams)`` in several arrivals.
 
-    Rows are dealt out by a hash of their first column, so they arrive in no order of time. The job
+    Each table comes with its time column, whose span is divided evenly among the arrivals. The job
     runs dry and stops after each arrival, and resumes from its checkpoint for the next.
     """
-    root = scratch_folder(tables[0].sparkSession, "replay")
-    feeds = [root / f"table-{number}" for number in range(len(tables))]
+    spark = tables[0][0].sparkSession
+    feeds = [scratch_folder(spark, "replay") for _ in tables]
     streams = []
-    for table, feed in zip(tables, feeds):
-        dealt = table.withColumn("arrival", F.pmod(F.xxhash64(table.columns[0]), F.lit(arrivals)))
+    for (table, time_column), feed in zip(tables, feeds):
+        dealt = table.withColumn("arrival", arrival_number(table, time_column, arrivals))
         dealt.write.partitionBy("arrival").parquet((feed / "waiting").path)
         streams.append(read_arrivals(feed / "inbox", table.schema))
     for arrival in range(arrivals):
@@ -37,3 +36,10 @@ def replay(
             if f"arrival={arrival}" in (feed / "waiting").names():
                 (feed / "waiting" / f"arrival={arrival}").move_to(feed / "inbox" / str(arrival))
         start(*streams).awaitTermination()
+
+
+def arrival_number(table: DataFrame, time_column: str, arrivals: int) -> Column:
+    """The arrival, from 0, to which each row belongs."""
+    instant = F.unix_micros(time_column)
+    first, last = table.agg(F.min(instant), F.max(instant)).fillna(0).first()
+    return quotient(instant - first, (last - first) // arrivals + 1)

@@ -18,6 +18,8 @@ from barhouse.sources.files import Folder
 from barhouse.sources.inputs import single_row
 
 _PART = "part"
+# Writes that a partition may accumulate before they are compacted into one.
+MAX_PIECES = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -66,9 +68,14 @@ class StoredTable:
         """Whether the table has no rows. No data is read."""
         return not self.head().folders
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of some."""
-        return self._read(self.head(), partitions)
+    def read(self, partitions: Iterable[int] | None = None, state: Commit | None = None) -> DataFrame:
+        """The rows of all partitions or only of some, in the current or in a given state."""
+        spark, data, folders = self.folder.spark, self.folder / "data", (state or self.head()).folders
+        wanted = folders if partitions is None else sorted(set(partitions))
+        paths = [(data / name).path for part in wanted for name in folders.get(part, ())]
+        if not paths:
+            return single_row(spark, self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which rows fall."""
@@ -81,7 +88,7 @@ class StoredTable:
         head = self.head()
         if self.id_column is None or head.folders.keys().isdisjoint(head.changed):
             return head.earlier_ids
-        last_written = self._read(head, head.changed).agg(F.max(self.id_column)).first()[0]
+        last_written = self.read(head.changed, head).agg(F.max(self.id_column)).first()[0]
         return max(head.earlier_ids, last_written)
 
     def unused_folders(self) -> list[str]:
@@ -100,6 +107,13 @@ class StoredTable:
         """Add rows without looking at their keys; returns the partitions they went to."""
         return self._write(self.head(), rows, [], notes)
 
+    def accumulate(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Append rows, and rewrite through ``compact`` only the partitions that grew crowded."""
+        touched = self.append(rows)
+        if crowded := [part for part, pieces in self.head().folders.items() if len(pieces) > MAX_PIECES]:
+            self.overwrite(compact(self.read(crowded)), crowded)
+        return touched
+
     def overwrite(
         self, rows: DataFrame, partitions: Iterable[int] | None = None, **notes: object
     ) -> None:
@@ -119,7 +133,7 @@ class StoredTable:
         """
         head = self.head()
         touched = self.partitions_of(rows) if head.folders else []
-        return self._write(head, combine(self._read(head, touched), rows), touched, notes)
+        return self._write(head, combine(self.read(touched, head), rows), touched, notes)
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = (), **notes: object) -> None:
         """Insert new keys and overwrite stored ones, also with nulls. Nothing is deleted.
@@ -147,14 +161,6 @@ class StoredTable:
         if not self._commits.create_json(_commit_name(commit.version), content):
             raise ConcurrentWriteError(f"{self.folder.path} changed while it was being written")
 
-    def _read(self, commit: Commit, partitions: Iterable[int] | None) -> DataFrame:
-        spark, data = self.folder.spark, self.folder / "data"
-        wanted = commit.folders if partitions is None else sorted(set(partitions))
-        paths = [(data / name).path for part in wanted for name in commit.folders.get(part, ())]
-        if not paths:
-            return single_row(spark, self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
     def _write(
         self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict
     ) -> list[int]:

@@ -28,6 +28,7 @@ ALERT_PERCENT = 1
 _VERSION = table(ingested_at=TIMESTAMP, id=LONG, close=PRICE)
 CLOSES = table(symbol=TEXT, trade_date=DATE, first=_VERSION, latest=_VERSION)
 ALERTS = table(
+    symbol=TEXT,
     stock_id=LONG,
     trade_date=DATE,
     first_close=PRICE,
@@ -39,7 +40,10 @@ ALERTS = table(
 
 
 class CorrectionAlerts(StreamJob):
-    """Keeps each bar's first and latest positive close, and ``alerts`` where they are far apart."""
+    """Keeps each bar's first and latest positive close, and ``alerts`` where they are far apart.
+
+    A batch judges again only the bars that it delivered.
+    """
 
     def __init__(self, folder: Folder, stocks: DataFrame, watchlist: DataFrame) -> None:
         super().__init__(folder)
@@ -54,13 +58,18 @@ class CorrectionAlerts(StreamJob):
         return priced.select(*RAW_KEY, version.alias("first"), version.alias("latest"))
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.closes.merge(batch, _outermost_versions)
-        self.alerts.overwrite(self._alerts_of(self.closes.read(months)), months)
+        arrived = materialise(_outermost_versions(batch), "arrived-closes")
+        months = self.closes.accumulate(arrived, _outermost_versions)
+
+        touched = self.closes.read(months).join(arrived, list(RAW_KEY), "left_semi")
+        standing = self.alerts.read(months).join(arrived, list(RAW_KEY), "left_anti")
+        self.alerts.overwrite(standing.unionByName(self._alerts_of(_outermost_versions(touched))), months)
 
     def _alerts_of(self, closes: DataFrame) -> DataFrame:
         first, latest = F.col("first.close"), F.col("latest.close")
         revised = closes.where(F.abs(latest - first) * 100 > first * ALERT_PERCENT)
         return revised.join(self.watched, "symbol").select(
+            "symbol",
             *FACT_KEY,
             first.alias("first_close"),
             latest.alias("latest_close"),
@@ -70,6 +79,6 @@ class CorrectionAlerts(StreamJob):
         )
 
 
-def _outermost_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    bars = stored.unionByName(arrived).groupBy(*RAW_KEY)
+def _outermost_versions(closes: DataFrame) -> DataFrame:
+    bars = closes.groupBy(*RAW_KEY)
     return bars.agg(F.min("first").alias("first"), F.max("latest").alias("latest"))

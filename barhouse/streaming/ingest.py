@@ -1,14 +1,14 @@
 """Keeping the raw table and the clean bars current as vendor responses arrive."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.dates import month_number
-from barhouse.operators.newest import newest_of_both
-from barhouse.operators.staging import clean_bars
+from barhouse.functions.numbers import zero_if_null
+from barhouse.operators.newest import newest_per_key
+from barhouse.operators.staging import is_invalid_bar, symbol_ids
 from barhouse.schemas import (
     BAR_TYPES,
     DATE,
@@ -21,39 +21,44 @@ from barhouse.schemas import (
     TIMESTAMP,
     table,
 )
+from barhouse.session import side_by_side
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
-from barhouse.sources.stored_table import StoredTable
 from barhouse.sources.vendor import distinct_downloads, parse_responses
 from barhouse.streaming.job import StreamJob
 
-_ORIGIN = {"batch_id": TEXT, "download_id": LONG}
-RAW_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, **_ORIGIN, fetched_at=TIMESTAMP, line_no=INT)
+_ORIGIN = {"batch_id": TEXT, "download_id": LONG, "fetched_at": TIMESTAMP, "line_no": INT}
+RAW_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, **_ORIGIN)
 CLEAN_BARS = table(stock_id=LONG, trade_date=DATE, **BAR_TYPES, **_ORIGIN)
 
 
 class IngestStream(StreamJob):
     """Upserts a stream of downloads into ``raw`` and publishes the valid bars to ``clean``.
 
-    A raw row remembers which download it came from, so an older response that arrives late does
-    not replace a newer one. Rows from before the stream have no download and yield to any.
+    Rows remember which download they came from, so an older response that arrives late does not
+    replace a newer one, and no stored row has to be looked up to know that. Rows from before the
+    stream have no download and yield to any.
     """
 
     def __init__(self, folder: Folder, stocks: DataFrame, today: date) -> None:
         super().__init__(folder)
         self.stocks, self.today = stocks, today
-        self.raw = StoredTable(folder / "raw", RAW_BARS, RAW_KEY, month_number("trade_date"))
-        self.clean = StoredTable(folder / "clean", CLEAN_BARS, FACT_KEY, month_number("trade_date"))
+        month = month_number("trade_date")
+        self.raw = ChangeTable(folder / "raw", RAW_BARS, RAW_KEY, month, DOWNLOAD_ORDER)
+        self.clean = ChangeTable(folder / "clean", CLEAN_BARS, FACT_KEY, month, DOWNLOAD_ORDER)
 
     def seed(self, current: DataFrame) -> None:
         """Begin from a raw table that holds one version of each bar."""
-        self.raw.overwrite(current.withColumns(dict.fromkeys(DOWNLOAD_ORDER, F.lit(None))))
-        self._publish(None)
+        self.raw.upsert(current.withColumns(dict.fromkeys(DOWNLOAD_ORDER, F.lit(None))))
+        self._publish(self.raw.read())
 
     def apply(self, batch: DataFrame) -> None:
         bars = parse_responses(distinct_downloads(batch)).select(*RAW_BARS.names)
-        bars = materialise(bars, "arrived-bars")
-        self._publish(self.raw.merge(bars, newest_of_both(RAW_KEY, DOWNLOAD_ORDER)))
+        bars = materialise(newest_per_key(bars, RAW_KEY, DOWNLOAD_ORDER), "arrived-bars")
+        side_by_side(self.folder.spark, lambda: self.raw.upsert(bars), lambda: self._publish(bars))
 
-    def _publish(self, months: Iterable[int] | None) -> None:
-        self.clean.overwrite(clean_bars(self.raw.read(months), self.stocks, self.today), months)
+    def _publish(self, bars: DataFrame) -> None:
+        """An invalid bar is published as a deletion, since it hides the good one before it."""
+        tracked = bars.join(symbol_ids(self.stocks), "symbol").withColumn("volume", zero_if_null("volume"))
+        self.clean.upsert(tracked, deleted=is_invalid_bar(self.today))

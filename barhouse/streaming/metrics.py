@@ -6,57 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.dates import month_number
-from barhouse.operators.incremental import bars_with_lead_in, change_points, recomputed_metrics
-from barhouse.operators.newest import newest_of_both
-from barhouse.schemas import (
-    BAR_TYPES,
-    DATE,
-    FACT_KEY,
-    LANDING_ORDER,
-    LONG,
-    METRIC_TYPES,
-    RAW_KEY,
-    TEXT,
-    TIMESTAMP,
-    table,
+from barhouse.operators.incremental import (
+    bars_with_lead_in,
+    change_points,
+    from_change_on,
+    recomputed_metrics,
 )
+from barhouse.operators.staging import is_invalid_bar, newest_bars
+from barhouse.schemas import BAR_TYPES, DATE, FACT_KEY, LONG, METRIC_TYPES, RAW_KEY, TEXT, TIMESTAMP, table
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob
 
-CURRENT_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, ingested_at=TIMESTAMP, id=LONG)
+LANDED_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, ingested_at=TIMESTAMP, id=LONG)
 LIVE_METRICS = table(stock_id=LONG, trade_date=DATE, **METRIC_TYPES)
 
 
 class MetricsStream(StreamJob):
     """Keeps ``metrics`` equal to a full rebuild from all raw rows seen so far.
 
-    Unlike the warehouse's table, this one drops the row of a bar that turns invalid.
+    A batch recomputes only its own stocks, from the first day it touched. Unlike the warehouse's
+    table, this one drops the row of a bar that turns invalid.
     """
 
     def __init__(self, folder: Folder, stocks: DataFrame, today: date) -> None:
         super().__init__(folder)
         self.stocks, self.today = stocks, today
         month = month_number("trade_date")
-        self.bars = StoredTable(folder / "bars", CURRENT_BARS, RAW_KEY, month)
-        self.metrics = StoredTable(folder / "metrics", LIVE_METRICS, FACT_KEY, month)
+        self.bars = StoredTable(folder / "bars", LANDED_BARS, RAW_KEY, month)
+        self.metrics = ChangeTable(folder / "metrics", LIVE_METRICS, FACT_KEY, month)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return raw.select(*CURRENT_BARS.names)
+        return raw.select(*LANDED_BARS.names)
 
     def apply(self, batch: DataFrame) -> None:
-        touched = self.bars.merge(batch, newest_of_both(RAW_KEY, LANDING_ORDER))
-        if not touched:
-            return
+        self.bars.accumulate(batch, newest_bars)
         changes = change_points(batch, self.stocks, self.today)
-        led_in = bars_with_lead_in(self.bars.read(), changes, self.today, versioned=False)
-        recomputed = recomputed_metrics(led_in).select(*LIVE_METRICS.names)
-
-        months = [month for month in self.metrics.head().folders if month >= min(touched)]
-        unaffected = (
-            self.metrics.read(months)
-            .join(changes, "stock_id", "left")
-            .where(F.isnull("since") | (F.col("trade_date") < F.col("since")))
-            .select(*LIVE_METRICS.names)
-        )
-        self.metrics.overwrite(unaffected.unionByName(recomputed), months)
+        led_in = bars_with_lead_in(self.bars.read(), changes, self.today, versioned=True)
+
+        invalid = batch.where(is_invalid_bar(self.today)).select(*RAW_KEY).distinct()
+        withdrawn = invalid.join(changes, "symbol").join(from_change_on(led_in), list(FACT_KEY), "left_anti")
+        rows = recomputed_metrics(led_in).unionByName(withdrawn.select(*FACT_KEY), allowMissingColumns=True)
+        self.metrics.upsert(rows, deleted=F.isnull("close"))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
 from barhouse.functions.dates import HOUR_MICROS, micros_between, month_number, utc_date
+from barhouse.operators.joins import salted_join
 from barhouse.operators.quality import CHECKS
 from barhouse.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, table
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob
@@ -29,13 +31,14 @@ class RunCheckMatcher(StreamJob):
     """Says for each successful load whether the gate confirmed it within an hour of its end.
 
     Either side may arrive first, by any margin, so both are kept as ``events``. A result is filed
-    under every month in which its load can have ended, and only touched months are matched again.
+    under every month in which its load can have ended, and only the loads that an arrival
+    concerns are matched again.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.events = StoredTable(folder / "events", EVENTS, partition=F.col("month"))
-        self._verdicts = StoredTable(folder / "verdicts", VERDICTS, ["log_id"], F.col("month"))
+        self._verdicts = ChangeTable(folder / "verdicts", VERDICTS, ["log_id"], F.col("month"))
 
     def prepare(self, run_log: DataFrame, check_log: DataFrame) -> DataFrame:
         ended = run_log.where(F.col("status").isin("SUCCESS", "PARTIAL") & F.isnotnull("run_ended_at"))
@@ -57,22 +60,22 @@ class RunCheckMatcher(StreamJob):
         return loads.unionByName(results, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.events.append(batch)
-        self._verdicts.overwrite(_match(self.events.read(months)), months)
+        months = self.events.accumulate(batch, lambda events: events.distinct())
+        self._verdicts.upsert(_match(self.events.read(months), batch.select("batch_id").distinct()))
 
     def verdicts(self) -> DataFrame:
         """Each load as unchecked, failed, incomplete or passed, by what has arrived so far."""
         return self._verdicts.read().drop("month")
 
 
-def _match(events: DataFrame) -> DataFrame:
+def _match(events: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Only distinct check names are counted, so events of a repeated batch change nothing."""
     load = ["month", "batch_id", "log_id"]
     loads = events.where(F.isnotnull("log_id")).select(*load, F.col("at").alias("ended_at"))
+    loads = loads.join(batch_ids, "batch_id")
     results = events.where(F.isnull("log_id")).drop("log_id")
-    in_time = loads.join(results, ["month", "batch_id"]).where(
-        micros_between("ended_at", "at").between(0, GRACE_MICROS)
-    )
+    matched = salted_join(results, loads, ["month", "batch_id"], ["at", "check_name"])
+    in_time = matched.where(micros_between("ended_at", "at").between(0, GRACE_MICROS))
     tallies = (
         in_time.unionByName(loads, allowMissingColumns=True)
         .groupBy(*load, "check_name")

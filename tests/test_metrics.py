@@ -76,7 +76,7 @@ def test_recomputing_from_a_change_equals_a_full_build(spark):
     rebuilt = with_metrics(stage_bars(raw, stocks, TODAY)).join(changes, ["stock_id", "symbol"])
     led_in = incremental.bars_with_lead_in(raw, changes, TODAY, versioned=True)
     recomputed = incremental.recomputed_metrics(led_in)
-    assert values(recomputed, *COLUMNS) == values(incremental.from_change_on(rebuilt), *COLUMNS)
+    assert values(recomputed, *COLUMNS) == values(rebuilt.where("trade_date >= since"), *COLUMNS)
     assert values(led_in.groupBy("stock_id").count(), "stock_id", "count") == [(0, 65), (1, 201)]
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.dates import utc_now
 from barhouse.schemas import LONG, TEXT, table
+from barhouse.sources import stored_table
 from barhouse.sources import warehouse as warehouse_module
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.scratch import materialise, scratch_folder, temporary_scratch
 from barhouse.sources.stored_table import ConcurrentWriteError, StoredTable
 from barhouse.sources.warehouse import Warehouse
@@ -104,3 +106,15 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_its_temporary_part_is_re
         passing.create()
     assert passing.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert Path(lasting.path).exists() and not Path(passing.path).exists()
+
+
+def test_a_change_table_reads_the_same_before_and_after_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PIECES", 2)
+    items = ChangeTable(folder, ITEMS, ["key"], F.floor(F.col("key") / 10))
+    rng, expected = Random(6), {}
+    for _ in range(6):
+        batch = {rng.randrange(20): rng.choice([None, 1, 2]) for _ in range(8)}
+        items.upsert(rows(spark, batch), deleted=F.isnull("value"))
+        expected = {key: value for key, value in (expected | batch).items() if value}
+        assert values(items.read(), "key", "value") == sorted(expected.items())
+        assert all(len(pieces) <= 2 for pieces in items.changes.head().folders.values())

@@ -6,9 +6,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barhouse import schemas
-from barhouse.sources.replay import read_arrivals
+from barhouse.queries import streams
+from barhouse.sources import replay, stored_table
 from barhouse.streaming.corrections import CorrectionAlerts
 from barhouse.streaming.ingest import IngestStream
 from barhouse.streaming.landing_monitor import LandingMonitor
@@ -20,6 +22,7 @@ from tests.support import (
     NOON,
     TODAY,
     arrow_table,
+    assert_matches_sql,
     days_ago,
     download,
     frame,
@@ -38,13 +41,13 @@ def stocks(spark):
 def feeder(job, *input_schemas):
     """A function that delivers rows to each of a job's streams and runs the job until it is idle."""
     inboxes = [job.folder / f"inbox-{number}" for number in range(len(input_schemas))]
-    streams = [read_arrivals(inbox, schema) for inbox, schema in zip(inboxes, input_schemas)]
+    sources = [replay.read_arrivals(inbox, schema) for inbox, schema in zip(inboxes, input_schemas)]
     file_numbers = count()
 
     def deliver(*arrivals):
         for inbox, schema, rows in zip(inboxes, input_schemas, arrivals):
             pq.write_table(arrow_table(schema, rows), f"{inbox.path}/{next(file_numbers)}.parquet")
-        job.start(*streams).awaitTermination()
+        job.start(*sources).awaitTermination()
 
     return deliver
 
@@ -67,6 +70,16 @@ def hours(number):
     return NOON + timedelta(hours=number)
 
 
+@pytest.mark.parametrize("name", [name for name in dir(streams) if name.startswith("stream_")])
+def test_rows_may_arrive_in_any_order(spark, awkward_dir, monkeypatch, name):
+    def at_random(table, _time_column, arrivals):
+        return F.pmod(F.xxhash64(table.columns[0]), F.lit(arrivals))
+
+    monkeypatch.setattr(replay, "arrival_number", at_random)
+    monkeypatch.setattr(stored_table, "MAX_PIECES", 1)
+    assert_matches_sql(getattr(streams, name)(spark, awkward_dir), awkward_dir, name)
+
+
 def test_ingest_keeps_the_last_fetched_bar_whenever_it_arrives(spark, folder, stocks):
     job = IngestStream(folder, stocks, TODAY)
     job.seed(frame(spark, schemas.RAW_PRICES, [raw_row(n, "AAA", days_ago(n), 1) for n in (0, 1, 40)]))

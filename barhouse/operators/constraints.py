@@ -1,6 +1,6 @@
 """The tables' declared constraints. Parquet enforces none, so jobs check rows before writing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,21 @@ def listing_rules() -> dict[str, Column]:
     return missing | too_long
 
 
+def repeated_keys(facts: DataFrame) -> DataFrame:
+    """The pairs of ``stock_id`` and ``trade_date`` that occur more than once.
+
+    Counting every key would shuffle the whole table to find, usually, nothing. So each stock's month
+    is first reduced to its number of rows and a bit per day, and keys are counted only if those differ.
+    """
+    keys = facts.select(*FACT_KEY)
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("trade_date"))
+    has_repeats = F.count("*") > F.bit_count(F.bit_or(day_bit))
+    months = keys.groupBy("stock_id", F.trunc("trade_date", "month")).agg(has_repeats.alias("has_repeats"))
+    if months.where("has_repeats").isEmpty():
+        return keys.limit(0)
+    return keys.groupBy(*FACT_KEY).count().where(F.col("count") > 1).drop("count")
+
+
 def find_violations(
     prices: DataFrame,
     stocks: DataFrame,
@@ -41,7 +56,7 @@ def find_violations(
     bad_severity = {"valid_severity": ~F.col("severity").isin(*SEVERITIES)}
     findings = [
         ("warehouse_prices", "price_id", _breaking(prices, price_rules())),
-        ("warehouse_prices", "price_id", _sharing_a_key(prices, FACT_KEY, "price_id")),
+        ("warehouse_prices", "price_id", _sharing_a_key(prices)),
         ("warehouse_prices", "price_id", _of_unknown_stocks(prices, stocks, "price_id")),
         ("watchlist", "watchlist_id", _of_unknown_stocks(watchlist, stocks, "watchlist_id")),
         ("ingestion_log", "log_id", _breaking(run_log, bad_status)),
@@ -59,9 +74,8 @@ def _breaking(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("rule", F.explode(broken)).where(F.isnotnull("rule"))
 
 
-def _sharing_a_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-    sharing = salted_join(rows, repeated, key, [row_id], "left_semi")
+def _sharing_a_key(prices: DataFrame) -> DataFrame:
+    sharing = salted_join(prices, repeated_keys(prices), FACT_KEY, ["price_id"], "left_semi")
     return sharing.withColumn("rule", F.lit("unique_key"))
 
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.constraints import repeated_keys
 from barhouse.schemas import FACT_KEY, RAW_KEY
 
 
@@ -17,11 +18,15 @@ def expect_not_null(rows: DataFrame, table: str, columns: Sequence[str]) -> Data
     return _results(rows, "not_null", table, {name: F.count_if(F.isnull(name)) for name in columns})
 
 
-def expect_unique(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Counts the non-null values, or combinations of values, that occur more than once."""
-    test = "unique" if len(columns) == 1 else "unique_combination"
-    occurrences = rows.dropna(subset=list(columns)).groupBy(*columns).count()
-    return _results(occurrences, test, table, {",".join(columns): F.count_if(F.col("count") > 1)})
+def expect_unique(rows: DataFrame, table: str, column: str) -> DataFrame:
+    """Counts the non-null values that occur more than once."""
+    occurrences = rows.dropna(subset=[column]).groupBy(column).count()
+    return _results(occurrences, "unique", table, {column: F.count_if(F.col("count") > 1)})
+
+
+def expect_unique_days(facts: DataFrame, table: str) -> DataFrame:
+    """Counts the combinations of stock and day that occur more than once."""
+    return _results(repeated_keys(facts), "unique_combination", table, {",".join(FACT_KEY): F.count("*")})
 
 
 def expect_relationship(rows: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
@@ -38,8 +43,8 @@ def source_expectations(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     return _stack(
         expect_not_null(raw, "raw_prices", RAW_KEY),
         expect_not_null(stocks, "stocks", ["stock_id", "symbol"]),
-        expect_unique(stocks, "stocks", ["stock_id"]),
-        expect_unique(stocks, "stocks", ["symbol"]),
+        expect_unique(stocks, "stocks", "stock_id"),
+        expect_unique(stocks, "stocks", "symbol"),
     )
 
 
@@ -55,7 +60,7 @@ def metric_expectations(metrics: DataFrame) -> DataFrame:
     """What readers assume of the metrics table."""
     return _stack(
         expect_not_null(metrics, "stock_metrics", [*FACT_KEY, "moving_avg_7d"]),
-        expect_unique(metrics, "stock_metrics", FACT_KEY),
+        expect_unique_days(metrics, "stock_metrics"),
     )
 
 

@@ -23,6 +23,8 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
+# The default format drops microseconds, which would put all cuts within one instant before its rows.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +47,7 @@ class OrderedRows:
         keys = frame.select(group_hash.alias("group_hash"), sort_key.alias("sort_key"))
 
         cuts_json, cut_count, cut_groups = _choose_cuts(keys)
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["sort_key"].dataType))
+        cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["sort_key"].dataType), _EXACT_JSON)
         in_cut_group = group_hash.isin(cut_groups) if group else F.lit(True)
         slice_no = F.when(in_cut_group, _cuts_passed(cuts, cut_count, sort_key)).otherwise(0)
         sliced = frame.withColumn(_SLICE, slice_no)
@@ -143,7 +145,7 @@ def _choose_cuts(keys: DataFrame) -> tuple[str, int, list[int]]:
     rank = F.row_number().over(Window.partitionBy("group_hash").orderBy("sort_key"))
     sample = keys.sample(fraction=step / slice_rows, seed=0).withColumn("rank", rank)
     cuts = sample.where(F.col("rank") % step == 0).agg(
-        F.to_json(F.sort_array(F.collect_list("sort_key"))),
+        F.to_json(F.sort_array(F.collect_list("sort_key")), _EXACT_JSON),
         F.count("*"),
         F.collect_set("group_hash"),
     )

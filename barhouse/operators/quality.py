@@ -14,8 +14,9 @@ from barhouse.functions.bars import (
     is_extreme_move,
 )
 from barhouse.functions.dates import utc_date
+from barhouse.operators.constraints import repeated_keys
 from barhouse.operators.joins import salted_join
-from barhouse.schemas import FACT_KEY, RAW_KEY
+from barhouse.schemas import RAW_KEY
 from barhouse.settings import GATE_STALE_DAYS
 
 
@@ -51,7 +52,7 @@ def evaluate_checks(
 ) -> DataFrame:
     """One row per check, with its ``failed_records`` and whether it ``passed``.
 
-    All checks are counted in one job, and only the search for duplicates shuffles whole keys.
+    The row rules share one scan, and on a sound table nothing but small summaries is shuffled.
     """
     counted = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
@@ -131,8 +132,7 @@ def _count_price_faults(prices: DataFrame, stocks: DataFrame, today: date) -> Da
 
 
 def _count_repeats(prices: DataFrame) -> DataFrame:
-    occurrences = prices.groupBy(*FACT_KEY).count()
-    return occurrences.agg(F.count_if(F.col("count") > 1).alias("no_duplicate_prices"))
+    return repeated_keys(prices).agg(F.count("*").alias("no_duplicate_prices"))
 
 
 def _count_moves(metrics: DataFrame) -> DataFrame:

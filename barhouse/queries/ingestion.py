@@ -7,7 +7,6 @@ from barhouse.functions.bars import first_that_applies
 from barhouse.operators import load_requests
 from barhouse.operators.grading import GRADE_FIELDS, grade_downloads
 from barhouse.plans import registration
-from barhouse.plans.reports import logger
 from barhouse.plans.run_log import record_grades
 from barhouse.queries.common import new_warehouse, read_inputs
 from barhouse.schemas import BAR_FIELDS, RAW_KEY
@@ -32,9 +31,7 @@ def scan_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested bars, read back from a folder in which each response was landed as a file."""
     folder = scratch_folder(spark, "landing")
     landing.land_responses(read_input(spark, data_dir, "vendor_downloads"), folder)
-    bars, skipped = landing.scan_landing(folder)
-    logger.info("%d landed files lack a required column", skipped.count())
-    return bars
+    return landing.scan_landing(folder)
 
 
 def flatten_wide_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Starting a Spark session and working with one. Library functions accept any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_narrowing = Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from the deployment."""
@@ -31,7 +36,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the deployment wants a shuffle to be spread."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def narrowed_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lower the session's shuffle width for a moment. A stream that starts meanwhile keeps it."""
+    with _narrowing:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

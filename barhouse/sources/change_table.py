@@ -30,11 +30,11 @@ class ChangeTable:
         self.schema, self.key, self.order = schema, key, order
         self.changes = StoredTable(folder, extend(schema, revision=LONG, is_live=BOOLEAN), key, partition)
 
-    def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> None:
+    def upsert(self, rows: DataFrame, deleted: Column | bool = False, **notes: object) -> None:
         """Insert or replace rows, which hold each key once. Where ``deleted`` holds, remove the key."""
         revision = F.lit(self.changes.head().version)
         marked = rows.withColumns({"revision": revision, "is_live": ~F.lit(deleted)})
-        self.changes.accumulate(marked, self._newest)
+        self.changes.accumulate(marked, self._newest, **notes)
 
     def read(self) -> DataFrame:
         """The current rows. Partitions without changes since their compaction need no shuffle."""

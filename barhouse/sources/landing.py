@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barhouse.operators.newest import newest_row
-from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, RAW_KEY, VENDOR_DOWNLOADS
+from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, LONG, RAW_KEY, TEXT, VENDOR_DOWNLOADS, table
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
-from barhouse.sources.vendor import distinct_downloads, inspect_responses, parse_responses
+from barhouse.sources.stored_table import StoredTable
+from barhouse.sources.vendor import distinct_downloads, inspect_responses, parse_responses, spread_responses
 
 REQUESTS = StructType([field for field in VENDOR_DOWNLOADS if field.name != "body"])
 
@@ -44,13 +45,19 @@ def land_responses(downloads: DataFrame, landing: Folder, shards: int = 16) -> N
     landed.write.mode("append").parquet((landing / "requests").path)
 
 
-def scan_landing(landing: Folder) -> tuple[DataFrame, DataFrame]:
-    """The requested bars of all landed files, and the files that were skipped.
+def scan_landing(landing: Folder) -> DataFrame:
+    """The requested bars of all landed files. Skipped files are reported in ``skipped_table``.
 
     Small files are costly to open, so they are read once and both results come from that copy.
     """
     responses = materialise(read_landed_responses(landing), "landed-responses")
-    return requested_bars(responses), skipped_responses(responses)
+    skipped_table(landing).overwrite(skipped_responses(responses))
+    return requested_bars(spread_responses(responses, "download_id"))
+
+
+def skipped_table(landing: Folder) -> StoredTable:
+    """The files that the last scan skipped, with the required columns each is ``missing``."""
+    return StoredTable(landing / "skipped", table(download_id=LONG, symbol=TEXT, missing=TEXT))
 
 
 def read_landed_responses(landing: Folder) -> DataFrame:

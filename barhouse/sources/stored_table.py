@@ -107,11 +107,13 @@ class StoredTable:
         """Add rows without looking at their keys; returns the partitions they went to."""
         return self._write(self.head(), rows, [], notes)
 
-    def accumulate(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> list[int]:
+    def accumulate(
+        self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], **notes: object
+    ) -> list[int]:
         """Append rows, and rewrite through ``compact`` only the partitions that grew crowded."""
-        touched = self.append(rows)
+        touched = self.append(rows, **notes)
         if crowded := [part for part, pieces in self.head().folders.items() if len(pieces) > MAX_PIECES]:
-            self.overwrite(compact(self.read(crowded)), crowded)
+            self.overwrite(compact(self.read(crowded)), crowded, **notes)
         return touched
 
     def overwrite(

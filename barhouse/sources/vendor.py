@@ -14,9 +14,14 @@ from barhouse.schemas import BAR_FIELDS, PRICE_FIELDS
 from barhouse.session import shuffle_partitions
 
 
+def spread_responses(responses: DataFrame, key: str) -> DataFrame:
+    """Responses dealt out to all tasks: parsing costs far more per byte than Spark assumes."""
+    return responses.repartition(shuffle_partitions(responses.sparkSession), key)
+
+
 def distinct_downloads(downloads: DataFrame) -> DataFrame:
     """One row per download, as the same response may be delivered several times."""
-    return _spread(downloads.distinct(), "download_id")
+    return spread_responses(downloads.distinct(), "download_id")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def parse_panels(panels: DataFrame) -> DataFrame:
         return F.struct(layout["symbol"].alias("symbol"), *values)
 
     lines = (
-        _spread(panels.select("panel_id", "body"), "panel_id")
+        spread_responses(panels.select("panel_id", "body"), "panel_id")
         .withColumn("names", F.transform(_header_cells(), _panel_column_name))
         .withColumns({"width": F.size(names), "layouts": _panel_layouts(names)})
         .select("panel_id", "width", "layouts", _numbered_lines())
@@ -124,11 +129,6 @@ def parse_panels(panels: DataFrame) -> DataFrame:
     return _typed(traded).select("panel_id", "line_no", "symbol", "trade_date", *BAR_FIELDS)
 
 
-def _spread(responses: DataFrame, key: str) -> DataFrame:
-    """Parsing costs far more per byte than Spark assumes when it sizes partitions."""
-    return responses.repartition(shuffle_partitions(responses.sparkSession), key)
-
-
 def _lines() -> Column:
     return F.split(F.coalesce("body", F.lit("")), r"\r?\n")
 

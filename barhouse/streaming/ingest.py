@@ -26,14 +26,14 @@ from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
 from barhouse.sources.vendor import distinct_downloads, parse_responses
-from barhouse.streaming.job import StreamJob
+from barhouse.streaming.job import BarStream
 
 _ORIGIN = {"batch_id": TEXT, "download_id": LONG, "fetched_at": TIMESTAMP, "line_no": INT}
 RAW_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, **_ORIGIN)
 CLEAN_BARS = table(stock_id=LONG, trade_date=DATE, **BAR_TYPES, **_ORIGIN)
 
 
-class IngestStream(StreamJob):
+class IngestStream(BarStream):
     """Upserts a stream of downloads into ``raw`` and publishes the valid bars to ``clean``.
 
     Rows remember which download they came from, so an older response that arrives late does not
@@ -41,9 +41,8 @@ class IngestStream(StreamJob):
     stream have no download and yield to any.
     """
 
-    def __init__(self, folder: Folder, stocks: DataFrame, today: date) -> None:
-        super().__init__(folder)
-        self.stocks, self.today = stocks, today
+    def __init__(self, folder: Folder, stocks: DataFrame, today: date | None = None) -> None:
+        super().__init__(folder, stocks, today)
         month = month_number("trade_date")
         self.raw = ChangeTable(folder / "raw", RAW_BARS, RAW_KEY, month, DOWNLOAD_ORDER)
         self.clean = ChangeTable(folder / "clean", CLEAN_BARS, FACT_KEY, month, DOWNLOAD_ORDER)
@@ -60,5 +59,8 @@ class IngestStream(StreamJob):
 
     def _publish(self, bars: DataFrame) -> None:
         """An invalid bar is published as a deletion, since it hides the good one before it."""
+        today = self.current_day()
+        if (due := self.came_due(self.clean, today)) is not None:
+            bars = newest_per_key(bars.unionByName(self.raw.read().where(due)), RAW_KEY, DOWNLOAD_ORDER)
         tracked = bars.join(symbol_ids(self.stocks), "symbol").withColumn("volume", zero_if_null("volume"))
-        self.clean.upsert(tracked, deleted=is_invalid_bar(self.today))
+        self.clean.upsert(tracked, deleted=is_invalid_bar(today), today=today.isoformat())

@@ -1,11 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint and a handler for micro-batches."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barhouse.functions.dates import utc_now
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import temporary_scratch
 
@@ -44,6 +47,24 @@ class StreamJob(ABC):
             self.apply(batch)
 
 
+class BarStream(StreamJob):
+    """A job that validates bars: as of a fixed ``today``, or else of each batch's UTC date."""
+
+    def __init__(self, folder: Folder, stocks: DataFrame, today: date | None) -> None:
+        super().__init__(folder)
+        self.stocks, self.today = stocks, today
+
+    def current_day(self) -> date:
+        """The last trade date that is not in the future."""
+        return self.today or utc_now().date()
+
+    @staticmethod
+    def came_due(output: ChangeTable, today: date) -> Column | None:
+        """Selects the bars that were in the future on the day noted with the output's last write."""
+        judged_on = date.fromisoformat(output.changes.head().notes.get("today", today.isoformat()))
+        return F.col("trade_date") > judged_on if judged_on < today else None
+
+
 def hash_bucket(column: str, buckets: int) -> Column:
     """A partition number for tables that have no time in their key."""
     return F.pmod(F.xxhash64(column), F.lit(buckets))

@@ -17,22 +17,21 @@ from barhouse.schemas import BAR_TYPES, DATE, FACT_KEY, LONG, METRIC_TYPES, RAW_
 from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.stored_table import StoredTable
-from barhouse.streaming.job import StreamJob
+from barhouse.streaming.job import BarStream
 
 LANDED_BARS = table(symbol=TEXT, trade_date=DATE, **BAR_TYPES, ingested_at=TIMESTAMP, id=LONG)
 LIVE_METRICS = table(stock_id=LONG, trade_date=DATE, **METRIC_TYPES)
 
 
-class MetricsStream(StreamJob):
+class MetricsStream(BarStream):
     """Keeps ``metrics`` equal to a full rebuild from all raw rows seen so far.
 
     A batch recomputes only its own stocks, from the first day it touched. Unlike the warehouse's
     table, this one drops the row of a bar that turns invalid.
     """
 
-    def __init__(self, folder: Folder, stocks: DataFrame, today: date) -> None:
-        super().__init__(folder)
-        self.stocks, self.today = stocks, today
+    def __init__(self, folder: Folder, stocks: DataFrame, today: date | None = None) -> None:
+        super().__init__(folder, stocks, today)
         month = month_number("trade_date")
         self.bars = StoredTable(folder / "bars", LANDED_BARS, RAW_KEY, month)
         self.metrics = ChangeTable(folder / "metrics", LIVE_METRICS, FACT_KEY, month)
@@ -42,10 +41,13 @@ class MetricsStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         self.bars.accumulate(batch, newest_bars)
-        changes = change_points(batch, self.stocks, self.today)
-        led_in = bars_with_lead_in(self.bars.read(), changes, self.today, versioned=True)
+        today, landed, changed = self.current_day(), self.bars.read(), batch
+        if (due := self.came_due(self.metrics, today)) is not None:
+            changed = batch.unionByName(landed.where(due))
+        changes = change_points(changed, self.stocks, today)
+        led_in = bars_with_lead_in(landed, changes, today, versioned=True)
 
-        invalid = batch.where(is_invalid_bar(self.today)).select(*RAW_KEY).distinct()
+        invalid = batch.where(is_invalid_bar(today)).select(*RAW_KEY).distinct()
         withdrawn = invalid.join(changes, "symbol").join(from_change_on(led_in), list(FACT_KEY), "left_anti")
         rows = recomputed_metrics(led_in).unionByName(withdrawn.select(*FACT_KEY), allowMissingColumns=True)
-        self.metrics.upsert(rows, deleted=F.isnull("close"))
+        self.metrics.upsert(rows, deleted=F.isnull("close"), today=today.isoformat())

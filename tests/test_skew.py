@@ -50,6 +50,12 @@ def test_only_oversized_groups_are_sliced(as_if_large, items):
     assert sum(team not in ("hot", None) for team, _ in sizes) == 400
 
 
+def test_copies_from_one_instant_are_still_divided(as_if_large):
+    copies = as_if_large.range(4000).withColumn("at", F.timestamp_micros(F.lit(123_456_789)))
+    sliced = OrderedRows.of(copies, [], ["at", "id"]).sliced
+    assert max(values(sliced.groupBy(sliced.columns[-1]).count(), "count")) < 1000
+
+
 def test_small_input_needs_one_shuffle_and_no_join(spark, items):
     plan = plan_of(with_position(frame(spark, ITEMS, items), ["team"], ["rank"]))
     assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,6 +109,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_its_temporary_part_is_re
     assert Path(lasting.path).exists() and not Path(passing.path).exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
 def test_a_change_table_reads_the_same_before_and_after_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_PIECES", 2)
     items = ChangeTable(folder, ITEMS, ["key"], F.floor(F.col("key") / 10))

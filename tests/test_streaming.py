@@ -107,6 +107,22 @@ def test_metrics_follow_late_superseded_and_withdrawn_bars(folder, stocks):
     assert returns() == [(1, None), (20, None), (40, 100)]
 
 
+def test_a_future_bar_is_published_once_its_day_has_come(folder, stocks):
+    ingest = IngestStream(folder / "ingest", stocks, days_ago(1))
+    metrics = MetricsStream(folder / "metrics", stocks, days_ago(1))
+    deliver_downloads = feeder(ingest, schemas.VENDOR_DOWNLOADS)
+    deliver_rows = feeder(metrics, schemas.RAW_PRICES)
+
+    def published_after(number, symbol):
+        deliver_downloads([download(number, symbol, response({TODAY: 5}))])
+        deliver_rows([raw_row(number, symbol, TODAY, 5)])
+        return [values(table.read(), "stock_id") for table in (ingest.clean, metrics.metrics)]
+
+    assert published_after(1, "AAA") == [[], []]
+    ingest.today = metrics.today = TODAY
+    assert published_after(2, "BBB") == [[1, 2], [1, 2]]
+
+
 def test_hourly_counts_take_very_late_rows_and_count_a_retried_batch_once(folder):
     job = LandingMonitor(folder)
     deliver = feeder(job, schemas.RAW_PRICES)

@@ -98,6 +98,6 @@ def test_responses_survive_the_landing_folder_byte_for_byte(spark, folder):
     landed = landing.read_landed_responses(folder)
     assert values(landed, "download_id", "body") == list(enumerate(bodies))
 
-    requested, skipped = landing.scan_landing(folder)
+    requested = landing.scan_landing(folder)
     assert values(requested, "trade_date", "close", "download_id", "deliveries") == [(TODAY, 2, 3, 2)]
-    assert values(skipped, "download_id") == [0, 1]
+    assert values(landing.skipped_table(folder).read(), "download_id") == [0, 1]

@@ -55,8 +55,12 @@ def _bits_of_longest_lists(entries: DataFrame, long_list: int) -> dict[int, int]
     return {row.user_id: 1 << (row.position - 1) for row in longest.collect()}
 
 
+def _shared_mask() -> Column:
+    return F.col("mask").bitwiseAND(F.col("other_mask"))
+
+
 def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    return F.bit_count(_shared_mask())
 
 
 def _as_other(stocks: DataFrame) -> DataFrame:
@@ -85,11 +89,12 @@ def _best_through_masks(stocks: DataFrame, partners: int) -> DataFrame:
         return numbered.where(F.getbit(mask, "bit") == 1)
 
     masks = by_bit(eligible.select("mask").distinct(), "mask")
+    # Two masks count only at their highest common bit, so they reach the shortlist once, unshuffled.
+    is_highest = F.call_function("shiftright", _shared_mask(), F.col("bit")) == 1
     reachable = (
         salted_join(masks, by_bit(best_of_mask, "other_mask"), ["bit"], ["mask"])
+        .where(is_highest & (_shared_bits() >= MIN_SHARED_USERS))
         .select("mask", *_OTHER, _shared_bits().alias("bits"))
-        .where(F.col("bits") >= MIN_SHARED_USERS)
-        .distinct()
     )
     shortlist = first_per_group(reachable, ["mask", "bits"], least_followed, enough)
     return (

@@ -18,19 +18,19 @@ from barhouse.operators.staging import clean_bars, stage_bars
 from barhouse.plans.reports import RunFailed, RunSummary, StepListener, log_step
 from barhouse.schemas import BAR_FIELDS, FACT_KEY
 from barhouse.session import side_by_side
-from barhouse.sources.scratch import materialise
+from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.warehouse import Warehouse
 
 
 def publish_prices(warehouse: Warehouse, bars: DataFrame) -> datetime:
     """Upsert clean bars, setting aside those that break a constraint; returns their ``loaded_at``."""
     loaded_at = utc_now()
-    judged = bars.withColumn("rule", first_that_applies(price_rules()))
-    accepted = judged.where(F.isnull("rule")).withColumn("loaded_at", F.lit(loaded_at))
+    checked = bars.withColumn("rule", first_that_applies(price_rules()))
+    accepted = checked.where(F.isnull("rule")).withColumn("loaded_at", F.lit(loaded_at))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.prices.upsert(accepted),
-        lambda: warehouse.withheld.upsert(judged.where(F.isnotnull("rule"))),
+        lambda: warehouse.withheld.upsert(checked.where(F.isnotnull("rule"))),
     )
     return loaded_at
 
@@ -58,7 +58,7 @@ def build_models(warehouse: Warehouse, raw: DataFrame, stocks: DataFrame, today:
 
     Sources and models are tested as the build goes, and a failed test stops the later models.
     """
-    with warehouse.exclusive():
+    with warehouse.exclusive(), temporary_scratch(warehouse.spark):
         require_passing(expectations.source_expectations(raw, stocks))
         bars = stage_bars(raw, stocks, today).select(*FACT_KEY, *BAR_FIELDS)
         bars = materialise(bars, "clean-bars")
@@ -78,7 +78,7 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
     stocks and days they touched are rebuilt; otherwise everything is. The note is written with the
     last step, so the work of a run that stopped midway is picked up by the next one.
     """
-    with warehouse.exclusive():
+    with warehouse.exclusive(), temporary_scratch(warehouse.spark):
         raw, stocks = warehouse.raw.read(), warehouse.stocks.read()
         built_from = {
             "raw_version": warehouse.raw.head().version,

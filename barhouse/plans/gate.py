@@ -49,7 +49,7 @@ def check_warehouse(warehouse: Warehouse, today: date) -> DataFrame:
 def run_gate(warehouse: Warehouse, results: DataFrame, batch_id: str | None = None) -> RunSummary:
     """Log check results and raise ``RunFailed`` if an ERROR check failed.
 
-    A gate that is run on its own judges what the last load left, so without a ``batch_id`` the
+    A gate that is run on its own checks what the last load left, so without a ``batch_id`` the
     results are logged under that load's.
     """
     batch_id = batch_id or latest_batch_id(warehouse.run_log.read())

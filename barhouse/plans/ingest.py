@@ -27,7 +27,7 @@ from barhouse.plans.run_log import close_runs, open_runs
 from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, RAW_KEY, RUN_LOG, RUN_REQUESTS
 from barhouse.settings import DEFAULT_SOURCE
 from barhouse.sources.inputs import single_row
-from barhouse.sources.scratch import materialise
+from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.vendor import distinct_downloads, parse_responses
 from barhouse.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def ingest(
     window = plan_window(spark, today, start, end, warehouse.raw.is_empty())
     requested = requested_symbols(warehouse.stocks.read(), symbols)
 
-    with warehouse.exclusive():
+    with warehouse.exclusive(), temporary_scratch(spark):
         batch_id, started_at = str(uuid4()), utc_now()
         run = {"batch_id": batch_id, "run_started_at": started_at}
         opening = single_row(spark, RUN_LOG, **run, symbols_total=requested.count())

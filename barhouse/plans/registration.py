@@ -31,10 +31,10 @@ def register_listings(warehouse: Warehouse, listings: DataFrame) -> None:
 
     The listings that break a constraint are stored, with the reason, as ``rejected_listings``.
     """
-    judged = listings.withColumn("reason", first_that_applies(listing_rules()))
-    first = first_per_group(judged.where(F.isnull("reason")), ["symbol"], ["listing_id"], 1)
+    checked = listings.withColumn("reason", first_that_applies(listing_rules()))
+    first = first_per_group(checked.where(F.isnull("reason")), ["symbol"], ["listing_id"], 1)
     new_stocks = first.withColumns({"is_active": F.lit(True), "created_at": F.lit(utc_now())})
     with warehouse.exclusive():
-        warehouse.rejected_listings.overwrite(judged.where(F.isnotnull("reason")))
+        warehouse.rejected_listings.overwrite(checked.where(F.isnotnull("reason")))
         register_stocks(warehouse, new_stocks)
         logger.info("%d listings were rejected", warehouse.rejected_listings.read().count())

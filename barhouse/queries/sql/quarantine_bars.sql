@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN stock_id IS NULL THEN 'unknown_symbol'
                    WHEN NOT is_active THEN 'inactive_stock'
                    WHEN open + high + low + close IS NULL THEN 'null_price'
@@ -10,7 +10,7 @@ WITH judged AS (
     FROM raw_prices LEFT JOIN stocks USING (symbol)
 )
 SELECT symbol, trade_date, id, open, high, low, close, volume, batch_id, reason, hidden_good_id
-FROM judged
+FROM checked
 LEFT JOIN (SELECT symbol, trade_date, arg_min(id, age) AS hidden_good_id
-           FROM judged WHERE reason IS NULL GROUP BY ALL) USING (symbol, trade_date)
+           FROM checked WHERE reason IS NULL GROUP BY ALL) USING (symbol, trade_date)
 WHERE age = 1 AND reason IS NOT NULL

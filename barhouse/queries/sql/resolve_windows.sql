@@ -5,7 +5,7 @@ WITH typed AS (
            CASE WHEN s IS NOT NULL OR e IS NOT NULL THEN 'BACKFILL_RANGE'
                 WHEN raw_is_empty THEN 'BACKFILL' ELSE 'INCREMENTAL' END AS kind
     FROM run_requests
-), judged AS (
+), checked AS (
     SELECT *, coalesce(given_end, run_date) AS until,
            coalesce(given_start, until - IF(kind = 'INCREMENTAL', 7, 365)) AS since,
            CASE WHEN s IS NOT NULL AND given_start IS NULL THEN 'bad_start'
@@ -17,4 +17,4 @@ WITH typed AS (
 SELECT request_id, IF(error IS NULL, kind, NULL) AS mode, IF(error IS NULL, since, NULL) AS start_date,
        IF(error IS NULL, least(until, run_date), NULL) AS last_date, last_date + 1 AS end_exclusive,
        error
-FROM judged
+FROM checked

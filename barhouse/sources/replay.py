@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from barhouse.functions.numbers import quotient
 from barhouse.sources.files import Folder
-from barhouse.sources.scratch import scratch_folder
+from barhouse.sources.scratch import scratch_folder, temporary_scratch
 
 
 def read_arrivals(inbox: Folder, schema: StructType) -> DataFrame:
@@ -25,17 +25,18 @@ def replay(start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str],
     runs dry and stops after each arrival, and resumes from its checkpoint for the next.
     """
     spark = tables[0][0].sparkSession
-    feeds = [scratch_folder(spark, "replay") for _ in tables]
-    streams = []
-    for (table, time_column), feed in zip(tables, feeds):
-        dealt = table.withColumn("arrival", arrival_number(table, time_column, arrivals))
-        dealt.write.partitionBy("arrival").parquet((feed / "waiting").path)
-        streams.append(read_arrivals(feed / "inbox", table.schema))
-    for arrival in range(arrivals):
-        for feed in feeds:
-            if f"arrival={arrival}" in (feed / "waiting").names():
-                (feed / "waiting" / f"arrival={arrival}").move_to(feed / "inbox" / str(arrival))
-        start(*streams).awaitTermination()
+    with temporary_scratch(spark):
+        feeds = [scratch_folder(spark, "replay") for _ in tables]
+        streams = []
+        for (table, time_column), feed in zip(tables, feeds):
+            dealt = table.withColumn("arrival", arrival_number(table, time_column, arrivals))
+            dealt.write.partitionBy("arrival").parquet((feed / "waiting").path)
+            streams.append(read_arrivals(feed / "inbox", table.schema))
+        for arrival in range(arrivals):
+            for feed in feeds:
+                if f"arrival={arrival}" in (feed / "waiting").names():
+                    (feed / "waiting" / f"arrival={arrival}").move_to(feed / "inbox" / str(arrival))
+            start(*streams).awaitTermination()
 
 
 def arrival_number(table: DataFrame, time_column: str, arrivals: int) -> Column:

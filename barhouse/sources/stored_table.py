@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from barhouse.sources.files import Folder
 from barhouse.sources.inputs import single_row
+from barhouse.sources.scratch import CODEC
 
 _PART = "part"
 # Writes that a partition may accumulate before they are compacted into one.
@@ -168,7 +169,7 @@ class StoredTable:
     ) -> list[int]:
         write, replaced, highest_id = uuid4().hex, set(replaced), self.highest_id()
         files = self._laid_out(rows, highest_id).write.partitionBy(_PART)
-        files.parquet((self.folder / "data" / write).path)
+        files.parquet((self.folder / "data" / write).path, compression=CODEC)
 
         written = self._written(write)
         folders = {part: [*names] for part, names in base.folders.items() if part not in replaced}

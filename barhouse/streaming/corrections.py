@@ -42,7 +42,7 @@ ALERTS = table(
 class CorrectionAlerts(StreamJob):
     """Keeps each bar's first and latest positive close, and ``alerts`` where they are far apart.
 
-    A batch judges again only the bars that it delivered.
+    A batch looks again only at the bars that it delivered.
     """
 
     def __init__(self, folder: Folder, stocks: DataFrame, watchlist: DataFrame) -> None:

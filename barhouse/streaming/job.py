@@ -61,8 +61,8 @@ class BarStream(StreamJob):
     @staticmethod
     def came_due(output: ChangeTable, today: date) -> Column | None:
         """Selects the bars that were in the future on the day noted with the output's last write."""
-        judged_on = date.fromisoformat(output.changes.head().notes.get("today", today.isoformat()))
-        return F.col("trade_date") > judged_on if judged_on < today else None
+        validated_on = date.fromisoformat(output.changes.head().notes.get("today", today.isoformat()))
+        return F.col("trade_date") > validated_on if validated_on < today else None
 
 
 def hash_bucket(column: str, buckets: int) -> Column:

@@ -4,6 +4,7 @@ A new, late, corrected or newly invalid bar alters its stock's metrics from that
 rest on at most 29 earlier bars. Everything older can stay as it is stored.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +29,7 @@ def change_points(changed_rows: DataFrame, stocks: DataFrame, today: date) -> Da
     return materialise(earliest.join(symbol_ids(stocks), "symbol"), "change-points")
 
 
-def bars_with_lead_in(
-    raw: DataFrame, changes: DataFrame, today: date, *, versioned: bool
-) -> DataFrame:
+def bars_with_lead_in(raw: DataFrame, changes: DataFrame, today: date, *, versioned: bool) -> DataFrame:
     """The changed stocks' clean bars from ``since`` on, and enough earlier ones for their windows.
 
     For most stocks only the weeks before the change are staged. Older history is read just for
@@ -46,17 +45,14 @@ def bars_with_lead_in(
             rows = rows.join(stocks, "symbol").where(wanted)
         return valid_bars(rows, today).select(*FACT_KEY, *BAR_FIELDS, "since")
 
-    earliest = F.lit(changes.agg(F.min(since)).first()[0] or today)
-    recent = staged(raw.where(day >= _lead_in(earliest)), changes, day >= _lead_in(since))
+    in_last_weeks = day >= F.date_sub(since, LEAD_IN_DAYS)
+    recent = staged(raw.where(day >= _lead_in_start(changes, F.min)), changes, in_last_weeks)
     recent = materialise(recent.withColumn("is_lead_in", day < since), "recent-bars")
 
     lead_ins = recent.where("is_lead_in").groupBy("stock_id").count()
     covered = lead_ins.where(F.col("count") >= LONG_WINDOW - 1)
     uncovered = materialise(changes.join(covered, "stock_id", "left_anti"), "short-lead-ins")
-    latest = uncovered.agg(F.max(since)).first()[0]
-    if latest is None:
-        return recent
-    older = staged(raw.where(day < _lead_in(F.lit(latest))), uncovered, day < _lead_in(since))
+    older = staged(raw.where(day < _lead_in_start(uncovered, F.max)), uncovered, ~in_last_weeks)
     return recent.unionByName(older.withColumn("is_lead_in", F.lit(True)))
 
 
@@ -91,5 +87,7 @@ def metric_differences(stored: DataFrame, recomputed: DataFrame, changes: DataFr
     )
 
 
-def _lead_in(since: Column) -> Column:
-    return F.date_sub(since, LEAD_IN_DAYS)
+def _lead_in_start(changes: DataFrame, pick: Callable[[Column], Column]) -> Column:
+    """The earliest or latest start of a lead-in as a literal, by which a scan can skip files."""
+    day_number = changes.agg(pick(F.unix_date("since")) - LEAD_IN_DAYS).first()[0]
+    return F.date_from_unix_date(F.lit(day_number))

@@ -1,15 +1,18 @@
 """Applying a batch of users' add and remove requests to the stored watchlists."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barhouse.serving.watch_requests import apply_requests, decisive_requests, resolve_requests
-from barhouse.sources.scratch import materialise
+from barhouse.serving.watch_requests import ENTRY, decisive_requests, entry_changes, resolve_requests
+from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.warehouse import Warehouse
 
 
 def update_watchlists(warehouse: Warehouse, api_requests: DataFrame, stocks: DataFrame) -> None:
     """Validate the requests, and store all their inserts and deletes in one write."""
-    resolved = materialise(resolve_requests(api_requests, stocks), "watch-requests")
-    with warehouse.exclusive():
-        entries = apply_requests(warehouse.watchlist.read(), decisive_requests(resolved), stocks)
-        warehouse.watchlist.overwrite(entries)
+    with warehouse.exclusive(), temporary_scratch(warehouse.spark):
+        stored = warehouse.watchlist.read()
+        resolved = materialise(resolve_requests(api_requests, stocks), "watch-requests")
+        changes = entry_changes(stored, decisive_requests(resolved), stocks)
+        untouched = stored.join(changes, ENTRY, "left_anti")
+        warehouse.watchlist.overwrite(untouched.unionByName(changes.where(F.isnotnull("added_on"))))

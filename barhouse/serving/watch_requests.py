@@ -13,7 +13,7 @@ from barhouse.functions.bars import first_that_applies
 from barhouse.functions.text import symbol_lookup
 from barhouse.operators.joins import salted_join
 from barhouse.operators.ordering import OrderedRows
-from barhouse.schemas import LONG, TEXT, TIMESTAMP, WATCHLIST, table
+from barhouse.schemas import LONG, TEXT, TIMESTAMP, table
 from barhouse.serving.stocks import symbol_directory
 from barhouse.sources.scratch import materialise
 
@@ -23,7 +23,8 @@ RESOLVED_REQUESTS = table(
     call_id=LONG, user_id=LONG, requested_at=TIMESTAMP, route=TEXT, family_id=LONG
 )
 
-_HOLDING = ["user_id", "family_id"]
+ENTRY = ["user_id", "stock_id"]
+HOLDING = ["user_id", "family_id"]
 _REQUEST_ORDER = ["requested_at", "call_id"]
 
 
@@ -39,40 +40,38 @@ def decisive_requests(requests: DataFrame) -> DataFrame:
     """Per user and family, the last remove and the adds after it. No late request needs the rest."""
     known = requests.where(F.isnotnull("family_id")).select(*RESOLVED_REQUESTS.names)
     moment = F.struct(*_REQUEST_ORDER)
-    last_removes = known.where(~_is_add()).groupBy(*_HOLDING).agg(F.max(moment).alias("removed"))
+    last_removes = known.where(~_is_add()).groupBy(*HOLDING).agg(F.max(moment).alias("removed"))
     return (
-        salted_join(known, last_removes, _HOLDING, ["call_id"], "left")
+        salted_join(known, last_removes, HOLDING, ["call_id"], "left")
         .where(F.isnull("removed") | (moment >= F.col("removed")))
         .drop("removed")
     )
 
 
-def apply_requests(watchlist: DataFrame, decisive: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The entries that remain after the decisive requests. Inserted ones have no id yet."""
-    effects = decisive.groupBy(*_HOLDING).agg(
+def entry_changes(watchlist: DataFrame, decisive: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The final state of every entry that the decisive requests concern.
+
+    An entry that ends up absent has no ``added_on``, and an inserted one no ``watchlist_id`` yet.
+    """
+    effects = decisive.groupBy(*HOLDING).agg(
         F.bool_or(~_is_add()).alias("cleared"),
-        F.min(F.when(_is_add(), F.col("requested_at"))).alias("added_on"),
+        F.min(F.when(_is_add(), F.col("requested_at"))).alias("first_add"),
     )
     effects = materialise(effects, "request-effects")
-    kept = _with_family(watchlist, stocks).join(effects.where("cleared"), _HOLDING, "left_anti")
-    held = watchlist.select("user_id", "stock_id", F.lit(True).alias("held"))
-    inserted = (
-        effects.where(F.isnotnull("added_on"))
-        .withColumnRenamed("family_id", "stock_id")
-        .join(held, ["user_id", "stock_id"], "left")
-        .where(F.col("cleared") | F.isnull("held"))
-        .select("user_id", "stock_id", "added_on")
-    )
-    return kept.select(*WATCHLIST.names).unionByName(inserted, allowMissingColumns=True)
+    kept = F.when(~F.col("cleared"), F.struct("watchlist_id", "added_on")).alias("kept")
+    held = _with_family(watchlist, stocks).join(effects, HOLDING).select(*ENTRY, kept)
+    wanted = effects.select("user_id", F.col("family_id").alias("stock_id"), "first_add")
+    added_on = F.coalesce("kept.added_on", "first_add").alias("added_on")
+    return held.join(wanted, ENTRY, "full").select("kept.watchlist_id", *ENTRY, added_on)
 
 
 def request_outcomes(watchlist: DataFrame, api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """The answer that each add or remove call gets, given the user's list at that moment."""
     requests = materialise(resolve_requests(api_requests, stocks), "watch-requests")
-    in_order = OrderedRows.of(requests, _HOLDING, _REQUEST_ORDER).scan(_is_add()).rows
+    in_order = OrderedRows.of(requests, HOLDING, _REQUEST_ORDER).scan(_is_add()).rows
     at_start = (
         _with_family(watchlist, stocks)
-        .groupBy(*_HOLDING)
+        .groupBy(*HOLDING)
         .agg(F.bool_or(F.col("stock_id") == F.col("family_id")).alias("held_first"))
     )
     follows_an_add = F.col("previous")
@@ -88,7 +87,7 @@ def request_outcomes(watchlist: DataFrame, api_requests: DataFrame, stocks: Data
             "not_found": F.lit(True),
         }
     )
-    return salted_join(in_order, at_start, _HOLDING, ["call_id"], "left").select(
+    return salted_join(in_order, at_start, HOLDING, ["call_id"], "left").select(
         "call_id", "user_id", "route", F.col("family_id").alias("stock_id"), outcome.alias("outcome")
     )
 

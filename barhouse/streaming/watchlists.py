@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.operators.joins import salted_join
 from barhouse.schemas import WATCHLIST
 from barhouse.serving.watch_requests import (
+    ENTRY,
+    HOLDING,
     RESOLVED_REQUESTS,
-    apply_requests,
     decisive_requests,
+    entry_changes,
     resolve_requests,
 )
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
 from barhouse.sources.stored_table import StoredTable
@@ -19,33 +23,31 @@ from barhouse.streaming.job import StreamJob, hash_bucket
 class WatchlistStream(StreamJob):
     """Keeps ``entries`` as if all requests seen so far had been applied in the order they were made.
 
-    Only the requests that can still matter are remembered: per user and stock, the last remove and
-    the adds after it. A late request is merged into those, and they are applied to the start again.
+    The requests that can still matter are remembered: per user and stock, the last remove and the adds
+    after it. For each user and stock in a batch, those are applied to the starting entries again.
     """
 
-    def __init__(
-        self, folder: Folder, starting: DataFrame, stocks: DataFrame, buckets: int = 8
-    ) -> None:
+    def __init__(self, folder: Folder, starting: DataFrame, stocks: DataFrame, buckets: int = 8) -> None:
         super().__init__(folder)
         self.starting, self.stocks = starting, stocks
         bucket = hash_bucket("user_id", buckets)
-        self.requests = StoredTable(folder / "requests", RESOLVED_REQUESTS, ["call_id"], bucket)
-        self.entries = StoredTable(
-            folder / "entries", WATCHLIST, ["user_id", "stock_id"], bucket, "watchlist_id"
-        )
-        if self.entries.head().version == 0:
-            self.entries.overwrite(starting)
+        self.requests = StoredTable(folder / "requests", RESOLVED_REQUESTS, HOLDING, bucket)
+        self.entries = ChangeTable(folder / "entries", WATCHLIST, ENTRY, bucket, id_column="watchlist_id")
+        if self.entries.changes.is_empty():
+            self.entries.upsert(starting)
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = resolve_requests(batch, self.stocks).select(*RESOLVED_REQUESTS.names)
-        buckets = self.requests.merge(
-            materialise(arrived, "watch-requests"),
-            lambda stored, new: decisive_requests(stored.unionByName(new).distinct()),
-        )
-        starting = self.starting.where(self.entries.partition.isin(buckets))
-        entries = apply_requests(starting, self.requests.read(buckets), self.stocks)
-
-        given_ids = self.entries.read(buckets).withColumnRenamed("watchlist_id", "given_id")
-        entries = entries.join(given_ids, ["user_id", "stock_id", "added_on"], "left")
-        entries = entries.withColumn("watchlist_id", F.coalesce("watchlist_id", "given_id"))
-        self.entries.overwrite(entries, buckets)
+        known = resolve_requests(batch, self.stocks).where(F.isnotnull("family_id"))
+        arrived = materialise(known, "watch-requests")
+        buckets = self.requests.accumulate(arrived, lambda requests: decisive_requests(requests.distinct()))
+
+        concerned = arrived.select(*HOLDING).distinct()
+        requests = salted_join(self.requests.read(buckets), concerned, HOLDING, ["call_id"])
+        changes = entry_changes(self.starting, decisive_requests(requests), self.stocks)
+
+        # An entry that an earlier batch inserted, and that still stands, keeps the id it was given.
+        given = self.entries.read().join(concerned.toDF(*ENTRY), ENTRY, "left_semi")
+        given = given.withColumnRenamed("watchlist_id", "given_id")
+        changes = changes.join(given, [*ENTRY, "added_on"], "left")
+        changes = changes.withColumn("watchlist_id", F.coalesce("watchlist_id", "given_id"))
+        self.entries.upsert(changes, deleted=F.isnull("added_on"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 from itertools import count
 from random import Random
 
-from tests.support import NOON, TODAY, days_ago, download, flat_bar, stock
+from tests.support import NOON, TODAY, days_ago, download, flat_bar, raw_row, stock
 
 LONG_MAX = 2**63 - 1
 SYMBOLS = ["^ORVEXA", "AAA", "aaa", "Aaa", "ÉTÉ", "été", "物産", "𝒳.X", "ＺＺ", "X" * 20, "B B", "a|b"]
@@ -106,6 +106,8 @@ def _closes(rng: Random, symbol: str) -> list:
 
 def _raw_prices(rng: Random):
     ids = count(-5)
+    for day in (date.min, date(1582, 10, 10), date.max):
+        yield raw_row(next(ids), "S8", day, 100)
     for symbol in [name for name in SYMBOLS if name != "S10"] + STRANGERS[:2]:
         spacing = 6 if symbol == "S8" else 1
         volumes = [LONG_MAX, -LONG_MAX, 1, None] if symbol == "S7" else [100] * 8 + [None, -101]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators.joins import salted_join
 from barhouse.operators.newest import first_per_group, first_rows
+from barhouse.session import spread
 from barhouse.sources.scratch import materialise
 
 LONG_LIST = 256
@@ -25,9 +26,9 @@ def co_watched(watchlist: DataFrame, partners: int = 5, long_list: int = LONG_LI
     """Each stock's most similar partners: users who hold both, over users who hold either."""
     entries = watchlist.select("user_id", "stock_id")
     bits = _bits_of_longest_lists(entries, long_list)
-    bit = F.coalesce(*(F.when(F.col("user_id") == user, bit) for user, bit in bits.items()), F.lit(0))
+    user_bit = F.coalesce(*(F.when(F.col("user_id") == user, bit) for user, bit in bits.items()), F.lit(0))
     stocks = entries.groupBy("stock_id").agg(
-        F.count("*").alias("followers"), F.bit_or(bit.cast("long")).alias("mask")
+        F.count("*").alias("followers"), F.bit_or(user_bit.cast("long")).alias("mask")
     )
     stocks = materialise(stocks.where(F.col("followers") >= MIN_SHARED_USERS), "followers")
 
@@ -36,11 +37,13 @@ def co_watched(watchlist: DataFrame, partners: int = 5, long_list: int = LONG_LI
         candidates = candidates.unionByName(_best_through_masks(stocks, partners))
 
     shared = F.col("shared_users")
+    both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
     pairs = (
-        candidates.groupBy(*_STOCK, *_OTHER)
-        .agg((F.sum("lists") + _shared_bits()).alias("shared_users"))
+        candidates.groupBy("a", "b", "holders", "masked_lists")
+        .agg((F.sum("lists") + F.col("masked_lists")).alias("shared_users"))
         .where(shared >= MIN_SHARED_USERS)
-        .withColumn("similarity", shared / (F.col("followers") + F.col("other_followers") - shared))
+        .withColumn("similarity", shared / (F.col("holders") - shared))
+        .select(F.inline(both_ways).alias("stock_id", "other_stock_id"), shared, "similarity")
     )
     best_first = [F.desc("similarity"), shared.desc(), "other_stock_id"]
     return first_per_group(pairs, ["stock_id"], best_first, partners).select(
@@ -67,12 +70,22 @@ def _as_other(stocks: DataFrame) -> DataFrame:
     return stocks.withColumnsRenamed(dict(zip(_STOCK, _OTHER)))
 
 
+def _as_pair(two_stocks: DataFrame, lists: int) -> DataFrame:
+    """Two stocks as the pair (a, b), lower id first, counting for a number of ordinary ``lists``."""
+    return two_stocks.select(
+        F.least("stock_id", "other_stock_id").alias("a"),
+        F.greatest("stock_id", "other_stock_id").alias("b"),
+        (F.col("followers") + F.col("other_followers")).alias("holders"),
+        _shared_bits().alias("masked_lists"),
+        F.lit(lists).alias("lists"),
+    )
+
+
 def _listed_together(entries: DataFrame, stocks: DataFrame) -> DataFrame:
     """A row for each ordinary list that holds two given stocks."""
-    held = salted_join(entries, stocks, ["stock_id"], ["user_id"])
+    held = spread(salted_join(entries, stocks, ["stock_id"], ["user_id"]), "stock_id")
     together = salted_join(held, _as_other(held), ["user_id"], ["stock_id"])
-    different = together.where(F.col("stock_id") != F.col("other_stock_id"))
-    return different.select(*_STOCK, *_OTHER, F.lit(1).alias("lists"))
+    return _as_pair(together.where(F.col("stock_id") < F.col("other_stock_id")), lists=1)
 
 
 def _best_through_masks(stocks: DataFrame, partners: int) -> DataFrame:
@@ -86,7 +99,7 @@ def _best_through_masks(stocks: DataFrame, partners: int) -> DataFrame:
     def by_bit(rows: DataFrame, mask: str) -> DataFrame:
         """Masks that share two bits share one besides bit 0, so the longest list is skipped."""
         numbered = rows.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(MASK_BITS - 1))))
-        return numbered.where(F.getbit(mask, "bit") == 1)
+        return spread(numbered.where(F.getbit(mask, "bit") == 1), mask)
 
     masks = by_bit(eligible.select("mask").distinct(), "mask")
     # Two masks count only at their highest common bit, so they reach the shortlist once, unshuffled.
@@ -97,8 +110,5 @@ def _best_through_masks(stocks: DataFrame, partners: int) -> DataFrame:
         .select("mask", *_OTHER, _shared_bits().alias("bits"))
     )
     shortlist = first_per_group(reachable, ["mask", "bits"], least_followed, enough)
-    return (
-        salted_join(eligible, shortlist, ["mask"], ["stock_id"])
-        .where(F.col("stock_id") != F.col("other_stock_id"))
-        .select(*_STOCK, *_OTHER, F.lit(0).alias("lists"))
-    )
+    offered = salted_join(eligible, shortlist, ["mask"], ["stock_id"])
+    return _as_pair(offered.where(F.col("stock_id") != F.col("other_stock_id")), lists=0)

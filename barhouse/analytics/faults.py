@@ -55,6 +55,7 @@ def history_gaps(raw: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
     """
     landed = newest_bars(raw.where(F.col("trade_date") <= today)).join(symbol_ids(stocks), "symbol")
     calendar = trading_calendar(landed.where(is_valid_bar(today)))
+    # However many stocks there are, the calendar has at most one row per day.
     clean = (
         landed.select(*FACT_KEY, "symbol", is_valid_bar(today).alias("is_clean"))
         .join(F.broadcast(calendar), "trade_date")

@@ -14,7 +14,7 @@ from barhouse.functions.numbers import (
 from barhouse.operators.joins import salted_join
 from barhouse.operators.metrics import with_returns
 from barhouse.schemas import FACT_KEY, PERCENT, WIDE_PERCENT
-from barhouse.session import shuffle_partitions
+from barhouse.session import spread
 
 # Entries of one user whose daily returns are unpacked and added up together in one task.
 ENTRIES_PER_SHARE = 256
@@ -74,8 +74,7 @@ def portfolio_risk(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("watchlist_id"), "shares").alias("share"),
     )
     days = (
-        salted_join(entries, histories, ["stock_id"], ["user_id"])
-        .repartition(shuffle_partitions(bars.sparkSession), "user_id", "share")
+        spread(salted_join(entries, histories, ["stock_id"], ["user_id"]), "user_id", "share")
         .select("user_id", "added_day", F.inline(F.arrays_zip("trade_date", "ticks")))
         .where(F.col("trade_date") > F.col("added_day"))
         .groupBy("user_id", "trade_date")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barhouse.functions.numbers import percent_change, rounded_quotient, to_ticks
-from barhouse.operators.metrics import by_stock, clustered_by_stock
+from barhouse.operators.metrics import by_stock
 from barhouse.schemas import FACT_KEY, WIDE_PERCENT
+from barhouse.session import spread
 from barhouse.settings import CHART_RANGES, LONG_WINDOW, SHORT_WINDOW
 
 # A jump counts as a split if its ratio is within a tenth of a whole number in this range.
@@ -38,7 +39,7 @@ def smoothed_trend(bars: DataFrame) -> DataFrame:
     pandas instead, over batches of many stocks' sorted bars.
     """
     day = F.unix_date("trade_date").alias("day")
-    closes = clustered_by_stock(bars.select("stock_id", day, F.col("close").cast("double")))
+    closes = spread(bars.select("stock_id", day, F.col("close").cast("double")), "stock_id")
     schema = ", ".join(["stock_id long", "day int", *(f"{name} double" for name in _SMOOTHED)])
     smoothed = closes.sortWithinPartitions("stock_id", "day").mapInPandas(_smooth_batches, schema)
     return smoothed.select("stock_id", F.date_from_unix_date("day").alias("trade_date"), *_SMOOTHED)

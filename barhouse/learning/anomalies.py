@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.metrics import by_stock, clustered_by_stock
+from barhouse.operators.metrics import by_stock
 from barhouse.operators.ordering import with_position
 from barhouse.schemas import FACT_KEY
+from barhouse.session import spread
 from barhouse.sources.scratch import materialise
 
 # The signals, each with the least spread assumed for it, so that a frozen series is no divisor of 0.
@@ -51,7 +52,7 @@ def _deviations(bars: DataFrame) -> DataFrame:
     """
     close, before, after = F.col("log_close"), F.col("before"), F.col("after")
     neighbours = {"before": F.lag(close).over(by_stock()), "after": F.lead(close).over(by_stock())}
-    logs = clustered_by_stock(bars).withColumn("log_close", F.log("close")).withColumns(neighbours)
+    logs = spread(bars, "stock_id").withColumn("log_close", F.log("close")).withColumns(neighbours)
     beyond = F.greatest(close - F.greatest(before, after), F.least(before, after) - close, F.lit(0))
     signals = logs.select(
         *FACT_KEY,

@@ -17,7 +17,7 @@ from barhouse.functions.numbers import (
 )
 from barhouse.operators.newest import first_per_group, newest_per_key
 from barhouse.schemas import METRIC_FIELDS, PERCENT, PRICE
-from barhouse.session import shuffle_partitions
+from barhouse.session import spread
 from barhouse.settings import LONG_WINDOW, SHORT_WINDOW
 
 _HALF_BITS = 32
@@ -40,17 +40,9 @@ def bars_so_far() -> WindowSpec:
     return by_stock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def clustered_by_stock(bars: DataFrame) -> DataFrame:
-    """The shuffle that per-stock windows need, kept at full width.
-
-    Left to itself Spark merges partitions by their bytes, and windows cost far more than that shows.
-    """
-    return bars.repartition(shuffle_partitions(bars.sparkSession), "stock_id")
-
-
 def with_returns(bars: DataFrame) -> DataFrame:
     """Adds ``previous_close`` and ``daily_return``, the percent change since the bar before."""
-    lagged = clustered_by_stock(bars).withColumn("previous_close", F.lag("close").over(by_stock()))
+    lagged = spread(bars, "stock_id").withColumn("previous_close", F.lag("close").over(by_stock()))
     return lagged.withColumn("daily_return", _daily_return())
 
 
@@ -61,7 +53,7 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
 
 def with_metrics(bars: DataFrame) -> DataFrame:
     """Adds the five metrics to clean bars. Windows count bars, not calendar days."""
-    return _add_metrics(clustered_by_stock(bars))
+    return _add_metrics(spread(bars, "stock_id"))
 
 
 def latest_from_bars(bars: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barhouse.operators.joins import salted_join
 from barhouse.operators.staging import active_stocks
+from barhouse.session import spread
 from barhouse.sources.scratch import materialise
 
 # A text is looked up by grams of the greatest width it can fill. Width 0 serves the empty text.
@@ -38,7 +39,7 @@ def search_stocks(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
 
     names = active_stocks(stocks).select("stock_id", "symbol", "company_name")
     fields = F.array(F.lower("symbol"), F.lower("company_name"))
-    texts = names.select("stock_id", F.explode(fields).alias("text"))
+    texts = spread(names, "stock_id").select("stock_id", F.explode(fields).alias("text"))
     stock_grams = _grams(texts.withColumn("width", F.explode(F.lit(GRAM_WIDTHS))), "text")
     wanted = needle_grams.select("gram").distinct()
     postings = salted_join(stock_grams.select("gram", "stock_id"), wanted, ["gram"], ["stock_id"])

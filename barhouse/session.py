@@ -7,7 +7,7 @@ from contextvars import copy_context
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +39,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a key at full width, ahead of work that costs much more than its bytes suggest.
+
+    Adaptive execution sizes partitions by bytes alone, and leaves a stated width as it is.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+
+
 @contextmanager
 def narrowed_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Lower the session's shuffle width for a moment. A stream that starts meanwhile keeps it."""

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from barhouse.operators.newest import newest_row
 from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, LONG, RAW_KEY, TEXT, VENDOR_DOWNLOADS, table
+from barhouse.session import spread
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
 from barhouse.sources.stored_table import StoredTable
-from barhouse.sources.vendor import distinct_downloads, inspect_responses, parse_responses, spread_responses
+from barhouse.sources.vendor import distinct_downloads, inspect_responses, parse_responses
 
 REQUESTS = StructType([field for field in VENDOR_DOWNLOADS if field.name != "body"])
 
@@ -52,7 +53,7 @@ def scan_landing(landing: Folder) -> DataFrame:
     """
     responses = materialise(read_landed_responses(landing), "landed-responses")
     skipped_table(landing).overwrite(skipped_responses(responses))
-    return requested_bars(spread_responses(responses, "download_id"))
+    return requested_bars(spread(responses, "download_id"))
 
 
 def skipped_table(landing: Folder) -> StoredTable:

@@ -11,17 +11,12 @@ from barhouse.functions.bars import first_that_applies
 from barhouse.functions.dates import parse_iso_date
 from barhouse.functions.numbers import parse_price, parse_volume
 from barhouse.schemas import BAR_FIELDS, PRICE_FIELDS
-from barhouse.session import shuffle_partitions
-
-
-def spread_responses(responses: DataFrame, key: str) -> DataFrame:
-    """Responses dealt out to all tasks: parsing costs far more per byte than Spark assumes."""
-    return responses.repartition(shuffle_partitions(responses.sparkSession), key)
+from barhouse.session import spread
 
 
 def distinct_downloads(downloads: DataFrame) -> DataFrame:
     """One row per download, as the same response may be delivered several times."""
-    return spread_responses(downloads.distinct(), "download_id")
+    return spread(downloads.distinct(), "download_id")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -112,7 +107,7 @@ def parse_panels(panels: DataFrame) -> DataFrame:
         return F.struct(layout["symbol"].alias("symbol"), *values)
 
     lines = (
-        spread_responses(panels.select("panel_id", "body"), "panel_id")
+        spread(panels.select("panel_id", "body"), "panel_id")
         .withColumn("names", F.transform(_header_cells(), _panel_column_name))
         .withColumns({"width": F.size(names), "layouts": _panel_layouts(names)})
         .select("panel_id", "width", "layouts", _numbered_lines())

@@ -105,13 +105,13 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int, band_bits: int) -> Iterat
         [np.random.default_rng(band).permutation(SIGNATURE_BITS)[:band_bits] for band in range(bands)]
     )
     for batch in batches:
-        returns = batch["returns"]
-        slots = [first + np.arange(len(values)) for first, values in zip(batch["first_day"], returns)]
-        days, day_index = np.unique(np.concatenate(slots), return_inverse=True)
-        stock_index = np.repeat(np.arange(len(batch)), returns.map(len))
-        deviations = np.concatenate([values - np.nanmean(values) for values in returns])
+        slots = [np.flatnonzero(~np.isnan(values)) for values in batch["returns"]]
+        returns = [values[filled] for values, filled in zip(batch["returns"], slots)]
+        stock_index = np.repeat(np.arange(len(batch)), [len(filled) for filled in slots])
+        day_numbers = batch["first_day"].to_numpy()[stock_index] + np.concatenate(slots)
+        days, day_index = np.unique(day_numbers, return_inverse=True)
         centred = np.zeros((len(batch), len(days)), np.float32)
-        centred[stock_index, day_index] = np.nan_to_num(deviations)
+        centred[stock_index, day_index] = np.concatenate([values - values.mean() for values in returns])
         generators = map(np.random.default_rng, days.astype(np.uint32))
         directions = np.array([rng.standard_normal(SIGNATURE_BITS, np.float32) for rng in generators])
 

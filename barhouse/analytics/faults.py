@@ -20,9 +20,7 @@ def extreme_moves(bars: DataFrame) -> DataFrame:
     """
     previous_close, next_close = F.col("previous_close"), F.col("next_close")
     came_back = F.abs(next_close - previous_close) * 100 <= previous_close * EXTREME_MOVE_PERCENT
-    kind = first_that_applies(
-        {"latest": next_close.isNull(), "spike": came_back, "lasting": F.lit(True)}
-    )
+    kind = first_that_applies({"latest": next_close.isNull(), "spike": came_back, "lasting": F.lit(True)})
     neighbours = with_returns(bars).select(
         *FACT_KEY,
         "symbol",

@@ -93,7 +93,7 @@ def _links_between_cliques(holdings: DataFrame, min_days: int) -> DataFrame:
     facing = salted_join(holdings, other_cliques, ["anchor"], ["twin_id"])
     facing = facing.where(F.col("clique") != F.col("other_clique"))
     return (
-        salted_join(facing, others, ["anchor", "other_clique"], ["twin_id"])
+        salted_join(facing, others, ["anchor", "other_clique"], ["twin_id"], may_broadcast=False)
         .groupBy("twin_id", "clique", "other_twin_id", "other_clique", "other_members")
         .agg(F.sum(F.size(F.array_intersect("days", "other_days"))).alias("common_days"))
         .where(F.col("common_days") >= min_days)

@@ -44,9 +44,7 @@ def change_since_added(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
             F.col("latest.trade_date").alias("latest_date"),
             F.col("latest.close").alias("latest_close"),
         )
-        .withColumn(
-            "change_pct", percent_change(F.col("latest_close"), F.col("base_close"), WIDE_PERCENT)
-        )
+        .withColumn("change_pct", percent_change(F.col("latest_close"), F.col("base_close"), WIDE_PERCENT))
     )
     return salted_join(entries, changes, FACT_KEY, ["user_id"]).select(
         "watchlist_id", "user_id", *changes.drop("trade_date").columns

@@ -21,9 +21,7 @@ TRACKED_SYMBOLS = 4096
 COVERAGE = table(load_date=DATE, row_count=LONG, symbols=BinaryType(), bars=BinaryType())
 
 
-def return_quantiles(
-    returns: DataFrame, percentiles: Sequence[int] = (1, 5, 50, 95, 99)
-) -> DataFrame:
+def return_quantiles(returns: DataFrame, percentiles: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
     """Estimated percentiles of the daily returns of each sector and month."""
     shares = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("daily_return", shares, QUANTILE_ACCURACY)

@@ -45,9 +45,7 @@ def smoothed_trend(bars: DataFrame) -> DataFrame:
     return smoothed.select("stock_id", F.date_from_unix_date("day").alias("trade_date"), *_SMOOTHED)
 
 
-def range_performance(
-    bars: DataFrame, today: date, ranges: Sequence[int] = CHART_RANGES
-) -> DataFrame:
+def range_performance(bars: DataFrame, today: date, ranges: Sequence[int] = CHART_RANGES) -> DataFrame:
     """Each stock's change, high, low and deepest fall over each range of calendar days.
 
     All ranges end today, so the lowest close from a bar onward is the same in each of them and

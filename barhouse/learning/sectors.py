@@ -27,7 +27,7 @@ def predict_sectors(returns: DataFrame, stocks: DataFrame, min_returns: int = 60
     labels = stocks.select("stock_id", known_sector, "company_name")
     moves = _standard_moves(returns, min_returns).join(labels.drop("company_name"), "stock_id")
     moves = materialise(moves, "standard-moves")
-    subjects = materialise(labels.join(moves, "stock_id", "left_semi"), "classified-stocks")
+    subjects = materialise(labels.join(moves.select("stock_id").distinct(), "stock_id"), "classified-stocks")
     sizes = _labelled(subjects).groupBy("sector").agg(F.count("*").alias("members"))
 
     evidence = (

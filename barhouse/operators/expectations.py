@@ -64,9 +64,7 @@ def metric_expectations(metrics: DataFrame) -> DataFrame:
     )
 
 
-def all_expectations(
-    raw: DataFrame, stocks: DataFrame, prices: DataFrame, metrics: DataFrame
-) -> DataFrame:
+def all_expectations(raw: DataFrame, stocks: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:
     """The tests of the sources and of both models."""
     return _stack(
         source_expectations(raw, stocks),

@@ -15,16 +15,28 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    *,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
-    A key's facts are spread over several salts by the ``spread_by`` columns, and the lookup is
-    repeated for each. The salt also gives the join shuffles of its own, which adaptive execution
-    needs in order to split a hot key further: it leaves a join alone if a side comes straight
-    from an aggregate on the join key. A lookup that proves small is still broadcast by Spark.
+    A lookup within the session's broadcast threshold is broadcast as it is. Otherwise a key's facts
+    are spread over several salts by the ``spread_by`` columns, and the lookup is repeated for each.
+    The salt also gives the join shuffles of its own, which adaptive execution needs in order to split
+    a hot key further: it leaves a join alone if a side comes straight from an aggregate on the key.
+
+    Turn ``may_broadcast`` off for stored lists, whose files say little about their size in memory.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+    if may_broadcast and _is_within_broadcast_threshold(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    return salted.join(repeated if may_broadcast else repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _is_within_broadcast_threshold(frame: DataFrame) -> bool:
+    """Checked before the lookup is repeated, since Spark's estimate does not count the repeats."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -152,7 +152,7 @@ def _slices_of_named(names: DataFrame, landed: DataFrame) -> DataFrame:
     wanted = names.select("request_id", *_WINDOW, "symbol").distinct()
     inside = F.filter("days", lambda day: day.between(F.col("start_date"), F.col("last_date")))
     return (
-        salted_join(wanted, landed, ["symbol"], ["request_id"])
+        salted_join(wanted, landed, ["symbol"], ["request_id"], may_broadcast=False)
         .select("request_id", inside.alias("days"))
         .groupBy("request_id")
         .agg(

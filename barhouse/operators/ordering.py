@@ -37,9 +37,7 @@ class OrderedRows:
     in_cut_group: Column | None
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-    ) -> OrderedRows:
+    def of(cls, frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
         """Measure ``frame`` and divide its oversized groups. An empty ``group`` orders all rows."""
         parts = [F.col(part) if isinstance(part, str) else part for part in (*group, *order)]
         sort_key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
@@ -121,9 +119,7 @@ class OrderedRows:
         ).drop(*carries.columns)
 
 
-def with_position(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Adds ``position``, which numbers each group's rows from 1 in ascending ``order``."""
     return OrderedRows.of(frame, group, order).scan().rows.select(*frame.columns, "position")
 

@@ -47,9 +47,7 @@ CHECKS = (
 )
 
 
-def evaluate_checks(
-    prices: DataFrame, metrics: DataFrame, stocks: DataFrame, today: date
-) -> DataFrame:
+def evaluate_checks(prices: DataFrame, metrics: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
     """One row per check, with its ``failed_records`` and whether it ``passed``.
 
     The row rules share one scan, and on a sound table nothing but small summaries is shuffled.

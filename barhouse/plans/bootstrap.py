@@ -12,9 +12,7 @@ from barhouse.plans.reports import RunSummary
 from barhouse.sources.warehouse import Warehouse
 
 
-def bootstrap(
-    warehouse: Warehouse, stocks: DataFrame, downloads: DataFrame, today: date
-) -> RunSummary:
+def bootstrap(warehouse: Warehouse, stocks: DataFrame, downloads: DataFrame, today: date) -> RunSummary:
     """Create the tables, register the stocks and do a first run, stopping at the first failure.
 
     The empty raw table makes that run load a year. On a filled warehouse it is a daily run.
@@ -32,9 +30,7 @@ def import_history(warehouse: Warehouse, stocks: DataFrame, raw: DataFrame) -> N
         warehouse.raw.upsert(newest_bars(raw).drop("id"))
 
 
-def load_report(
-    stocks: DataFrame, raw: DataFrame, prices: DataFrame, metrics: DataFrame
-) -> DataFrame:
+def load_report(stocks: DataFrame, raw: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row with the size of each table and the ``date_range`` of the published prices."""
     first, last = (end("trade_date").cast("string") for end in (F.min, F.max))
     published = prices.agg(

@@ -79,9 +79,7 @@ def ingest(
     return report
 
 
-def plan_window(
-    spark: SparkSession, today: date, start: Day, end: Day, raw_is_empty: bool
-) -> LoadWindow:
+def plan_window(spark: SparkSession, today: date, start: Day, end: Day, raw_is_empty: bool) -> LoadWindow:
     """The window of one load, by the same rules as for a table of requests."""
     request = single_row(
         spark, RUN_REQUESTS, run_date=today, start_text=start, end_text=end, raw_is_empty=raw_is_empty

@@ -93,9 +93,7 @@ def stock_details(api_requests: DataFrame, stocks: DataFrame, latest: DataFrame)
     )
 
 
-def price_histories(
-    api_requests: DataFrame, stocks: DataFrame, metrics: DataFrame, today: date
-) -> DataFrame:
+def price_histories(api_requests: DataFrame, stocks: DataFrame, metrics: DataFrame, today: date) -> DataFrame:
     """The chart series, oldest day first, once for each valid requested symbol and range.
 
     Equal requests are merged first, so even the most wanted symbol has at most one series for

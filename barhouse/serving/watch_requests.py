@@ -19,9 +19,7 @@ from barhouse.sources.scratch import materialise
 
 ADD, REMOVE = "watch_add", "watch_remove"
 
-RESOLVED_REQUESTS = table(
-    call_id=LONG, user_id=LONG, requested_at=TIMESTAMP, route=TEXT, family_id=LONG
-)
+RESOLVED_REQUESTS = table(call_id=LONG, user_id=LONG, requested_at=TIMESTAMP, route=TEXT, family_id=LONG)
 
 ENTRY = ["user_id", "stock_id"]
 HOLDING = ["user_id", "family_id"]

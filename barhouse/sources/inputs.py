@@ -14,5 +14,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def single_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
     """One row of literals, such as a job's parameters. Columns left out are null."""
-    columns = (F.lit(values.get(field.name)).cast(field.dataType) for field in schema)
-    return spark.range(1, numPartitions=1).select(*columns).toDF(*schema.names)
+    row = F.struct(*(F.lit(values.get(field.name)).cast(field.dataType) for field in schema))
+    # Plain literals would be folded into a join condition, turning an equi-join into a nested loop.
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(row))).toDF(*schema.names)

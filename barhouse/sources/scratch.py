@@ -37,7 +37,7 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and continue from the written result.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint it also lets
-    later steps prune columns, and gives Spark a true size by which to choose join strategies.
+    later steps prune columns, and gives Spark a measured size by which to choose join strategies.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose).path

@@ -117,9 +117,7 @@ class StoredTable:
             self.overwrite(compact(self.read(crowded)), crowded, **notes)
         return touched
 
-    def overwrite(
-        self, rows: DataFrame, partitions: Iterable[int] | None = None, **notes: object
-    ) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Iterable[int] | None = None, **notes: object) -> None:
         """Put rows in place of the whole table, or of some partitions."""
         head = self.head()
         self._write(head, rows, head.folders if partitions is None else partitions, notes)
@@ -164,9 +162,7 @@ class StoredTable:
         if not self._commits.create_json(_commit_name(commit.version), content):
             raise ConcurrentWriteError(f"{self.folder.path} changed while it was being written")
 
-    def _write(
-        self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict
-    ) -> list[int]:
+    def _write(self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict) -> list[int]:
         write, replaced, highest_id = uuid4().hex, set(replaced), self.highest_id()
         files = self._laid_out(rows, highest_id).write.partitionBy(_PART)
         files.parquet((self.folder / "data" / write).path, compression=CODEC)

@@ -32,9 +32,7 @@ class Warehouse:
         self.watchlist = StoredTable(
             root / "watchlist", schemas.WATCHLIST, ["user_id", "stock_id"], id_column="watchlist_id"
         )
-        self.run_log = StoredTable(
-            root / "run_log", schemas.RUN_LOG, ["batch_id"], run_month, "log_id"
-        )
+        self.run_log = StoredTable(root / "run_log", schemas.RUN_LOG, ["batch_id"], run_month, "log_id")
         self.check_log = StoredTable(
             root / "check_log", schemas.CHECK_LOG, partition=check_month, id_column="check_id"
         )

@@ -32,9 +32,7 @@ class LandingMonitor(StreamJob):
         super().__init__(folder)
         days_late = F.datediff(utc_date("ingested_at"), "trade_date")
         self.rules = {**landing_rules(), "backdated": days_late > INCREMENTAL_DAYS}
-        schema = table(
-            hour_start=TIMESTAMP, source=TEXT, **dict.fromkeys(["row_count", *self.rules], LONG)
-        )
+        schema = table(hour_start=TIMESTAMP, source=TEXT, **dict.fromkeys(["row_count", *self.rules], LONG))
         month = month_number(utc_date("hour_start"))
         self.counts = StoredTable(folder / "counts", schema, ["hour_start", "source"], month)
 

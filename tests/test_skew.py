@@ -77,6 +77,15 @@ def test_a_salted_join_equals_a_plain_one(as_if_large, items, how):
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
+def test_only_a_lookup_within_the_threshold_is_broadcast_and_then_without_repeats(spark, as_if_large):
+    def plan(session, **options):
+        return plan_of(salted_join(session.range(10**9), session.range(10), ["id"], ["id"], **options))
+
+    assert "Broadcast" in plan(spark) and "explode" not in plan(spark)
+    for salted in (plan(as_if_large), plan(spark, may_broadcast=False)):
+        assert "Broadcast" not in salted and "explode" in salted
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     links = [(n, n + 1) for n in range(199)] + [(200, n) for n in range(201, 300)] + [(300, 300)]
     edges = frame(spark, table(a=LONG, b=LONG), [{"a": a, "b": b} for a, b in links])

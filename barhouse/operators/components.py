@@ -1,39 +1,71 @@
 """Connected components of a graph that is given as a table of edges."""
 
 from itertools import count
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barhouse.session import spread
 from barhouse.sources.scratch import materialise
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Adds to each ``node`` a ``component``, equal for nodes that a path of edges (a, b) connects.
 
-    In each step every node merges into the neighbour, or itself, with the lowest hash. That removes
-    a constant share of the nodes whatever the graph's shape, so even a long chain takes only
-    logarithmically many steps, and no node's neighbours are ever gathered in one place. Both sides
-    of each join are written tables, which lets adaptive execution split a hub's edges.
+    In each step the edges are dealt at random into parts of bounded size, and every node merges into the
+    node with the lowest hash that it reaches within any one part. That removes a constant share of the
+    nodes whatever the graph's shape, so even a long chain takes only logarithmically many steps, and no
+    node's neighbours are ever gathered in one place. Both sides of each join are written tables, which
+    lets adaptive execution split a hub's edges.
     """
     labelled = nodes.withColumn("component", F.col("node"))
+    kind = edges.schema["a"].dataType.simpleString()
     for step in count():
         different = edges.where(F.col("a") != F.col("b"))
         ordered = different.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialise(ordered.distinct(), "edges")
-        if edges.isEmpty():
+        parts = ceil(edges.count() / edges_per_task)
+        if not parts:
             return labelled
-        lower_end = F.least(
-            *(
-                F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
-                for end in ("a", "b")
-            )
-        )
-        ends = edges.select(F.explode(F.array("a", "b")).alias("merged"), lower_end.alias("lowest"))
-        merges = ends.groupBy("merged").agg(F.min("lowest")["node"].alias("into"))
-        merges = materialise(merges, "merges")
-        edges = _relabel(_relabel(edges, "a", merges), "b", merges)
+        ranks = {f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("a", "b")}
+        dealt = edges.withColumns({**ranks, "part": F.pmod(F.xxhash64("a", "b"), F.lit(parts))})
+        reached = spread(dealt, "part").groupBy("part")
+        reached = reached.applyInArrow(_lowest_reached, f"merged {kind}, rank long, lowest {kind}")
+        merges = materialise(reached.groupBy("merged").agg(F.min_by("lowest", "rank").alias("into")), "merges")
         labelled = _relabel(labelled, "component", merges)
+        if parts == 1:
+            return labelled
+        edges = _relabel(_relabel(edges, "a", merges), "b", merges)
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that the edges (a, b) connect each of them with."""
+    lowest = np.arange(nodes)
+    while (apart := lowest[a] != lowest[b]).any():
+        a, b = lowest[a[apart]], lowest[b[apart]]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while ((jumped := lowest[lowest]) != lowest).any():
+            lowest = jumped
+    return lowest
+
+
+def _lowest_reached(edges: pa.Table) -> pa.Table:
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("a", "b")]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    rank = np.empty(len(ends.dictionary), np.int64)
+    rank[codes] = np.append(edges["a_rank"], edges["b_rank"])
+    by_rank = np.argsort(rank)
+    a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    lowest = by_rank[lowest_connected(a, b, len(rank))]
+    names = ends.dictionary
+    return pa.table({"merged": names.take(by_rank), "rank": rank[lowest], "lowest": names.take(lowest)})
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

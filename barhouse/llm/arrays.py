@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Working arrays are some twenty times the text they describe, so tasks take it in small helpings.
 CHUNK_BYTES = 3 << 20
+CROWD = 32
 
 
 class Words(NamedTuple):
@@ -94,3 +95,40 @@ def scramble(values: np.ndarray) -> np.ndarray:
         mixed *= np.uint64(factor)
     mixed ^= mixed >> np.uint64(31)
     return mixed
+
+
+def in_helpings(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The arrays joined together, each time that they amount to ``size`` elements, and at the end."""
+    waiting, count = [], 0
+    for array in arrays:
+        waiting.append(array)
+        if (count := count + len(array)) >= size:
+            joined, waiting, count = np.concatenate(waiting), [], 0
+            yield joined
+    if count:
+        yield np.concatenate(waiting)
+
+
+def home_cells(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """The cell in which all entries with a hash meet."""
+    return (hashes.view(np.uint64) >> np.uint64(8)).view(np.int64) % cells
+
+
+def deal(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """A cell for each entry, and the hashes that form a crowd.
+
+    The members of a crowd are known to have company, so only two of them go home. The others go together
+    to a cell that differs from helping to helping, and a hot hash never piles up in one place.
+    """
+    cell = home_cells(hashes, cells)
+    ordered = np.sort(hashes)
+    first, count = runs(ordered)
+    crowded = ordered[first[count >= CROWD]]
+    if len(crowded) and cells > 1:
+        members = np.flatnonzero(crowded[np.searchsorted(crowded, hashes) % len(crowded)] == hashes)
+        members = members[np.argsort(hashes[members], kind="stable")]
+        start, size = runs(hashes[members])
+        guests = members[ranges(start + 2, size - 2)]
+        shift = 1 + home_cells(scramble(hashes[guests] ^ np.bitwise_xor.reduce(ordered[first])), cells - 1)
+        cell[guests] = (cell[guests] + shift) % cells
+    return cell, crowded

@@ -12,31 +12,31 @@ BROADCAST_BYTES_SETTING = "spark.barhouse.lookupBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
-def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Column) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Column, may_broadcast: bool = True
+) -> DataFrame:
     """Adds as ``name`` the ``value`` of the lookup row with an equal ``key``, or null. Null keys match.
 
     ``lookup`` has one row per ``key``, and says in ``weight`` how many of the rows have that key. It
     is broadcast if its measured size allows. Otherwise a key with more rows than one task should get
     is spread over as many salts as it needs, by ``spread_by``; the other keys are not repeated.
     """
-    spark = rows.sparkSession
     lookup = materialise(lookup.select("key", "weight", "value"), "lookup")
-    measured = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("key", "value")))), F.sum("weight"))
-    size, total_weight = (amount or 0 for amount in measured.first())
     own_key, salt, salts = (spare_name(rows, stem) for stem in ("lookup_key", "lookup_salt", "lookup_salts"))
     matches = key.eqNullSafe(F.col(own_key))
     renamed = [F.col("key").alias(own_key), F.col("value").alias(name)]
-    if size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if may_broadcast and _is_small(lookup):
         return rows.join(F.broadcast(lookup.select(*renamed)), matches, "left").drop(own_key)
 
-    share = max(total_weight / shuffle_partitions(spark), 1)
+    total_weight = lookup.agg(F.sum("weight")).first()[0] or 0
+    share = max(total_weight / shuffle_partitions(rows.sparkSession), 1)
     needed = F.greatest(F.ceil(F.col("weight") / share), F.lit(1))
     # Fewer keys than there are partitions can exceed one partition's share.
     hot = lookup.where(needed > 1).select(renamed[0], needed.alias(salts))
     marked = rows.join(F.broadcast(hot), matches, "left").drop(own_key)
     repeated = lookup.select(*renamed, F.explode(F.sequence(F.lit(0), needed - 1)).alias(salt))
     same_salt = F.pmod(F.xxhash64(spread_by), F.coalesce(salts, F.lit(1))) == F.col(salt)
-    return marked.join(repeated, matches & same_salt, "left").drop(own_key, salt, salts)
+    return marked.join(repeated.hint("merge"), matches & same_salt, "left").drop(own_key, salt, salts)
 
 
 def with_copy_number(rows: DataFrame, key: Column, name: str) -> DataFrame:
@@ -47,3 +47,9 @@ def with_copy_number(rows: DataFrame, key: Column, name: str) -> DataFrame:
     numbered = with_position(materialise(wrapped, "serials"), ["key"], ["serial"])
     extended = F.col("row").withField(name, F.col("position") - 1)
     return materialise(numbered.select(extended.alias("row")).select("row.*"), "numbered")
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    """Measured as JSON, since compressed files say little about the size of lists in memory."""
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("key", "value"))))).first()
+    return (size or 0) <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -1,12 +1,27 @@
 """Each corpus operator on its whole table, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barhouse.llm import extraction, mixing, packing, quality, sharding
+from barhouse.llm import (
+    extraction,
+    jaccard,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    sanitisation,
+    search,
+    sharding,
+    toxicity,
+)
 from barhouse.llm.columns import text_or_empty, word_count
+from barhouse.llm.partenum import Similarity
 
+FOLDS = 5
 SHARDS = 16
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +29,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels are kept back to measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.ToxicityModel.fit(documents, training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.with_score(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's protected entities by kind, a digest of their places, and all spans to replace."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = ("kind", "start", "end")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, parts))), ",")
+
+    kinds = sanitisation.ENTITY_KINDS
+    return sanitisation.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in sixteen shards of nearly equal bytes, with its size and checksum."""
     records = read_table(spark, data_dir, "documents").select(
@@ -29,6 +82,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 90% common three-word shingles."""
+    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
     pages = extraction.with_main_text(read_table(spark, data_dir, "pages"))
@@ -42,6 +100,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every later occurrence of a 100-byte string takes from each document, and leaves."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", search.quantise(F.col("embedding")).alias("vector"))
+    return search.top_inner_products(rows.where(F.col("vec_id") % QUERY_EVERY == 0), rows, NEIGHBOURS)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's words in sequences of 512 to 8,192 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"))

@@ -1,12 +1,16 @@
 """Joins in which one key may hold much of one side, as the market index does."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+from barhouse.session import shuffle_partitions
+
 _SALT = "_salt"
+# The sketch's counts are off by a few times the rows over the number of keys that it tracks.
+_TRACKED_PER_PARTITION, _MAX_TRACKED = 16, 1_000_000
 
 
 def salted_join(
@@ -20,10 +24,9 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
-    A lookup within the session's broadcast threshold is broadcast as it is. Otherwise a key's facts
-    are spread over several salts by the ``spread_by`` columns, and the lookup is repeated for each.
-    The salt also gives the join shuffles of its own, which adaptive execution needs in order to split
-    a hot key further: it leaves a join alone if a side comes straight from an aggregate on the key.
+    A lookup within the session's broadcast threshold is broadcast as it is. Otherwise one pass over the
+    facts' keys finds those with more than a shuffle partition's share of the rows. Each of them is spread,
+    by the ``spread_by`` columns, over one salt per share, and only their lookup rows are repeated.
 
     Turn ``may_broadcast`` off for stored lists, whose files say little about their size in memory.
     """
@@ -31,12 +34,26 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if may_broadcast and _is_within_broadcast_threshold(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated if may_broadcast else repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+    key_hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    if hot := _hot_keys(facts, key_hash):
+        counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = F.when(key_hash.isin(*hot), counts[key_hash]).otherwise(1)
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        on = [*on, _SALT]
+    return facts.join(lookup if may_broadcast else lookup.hint("merge"), list(on), how).drop(_SALT)
+
+
+def _hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the keys that exceed a partition's share, each with the number of shares it holds."""
+    partitions = shuffle_partitions(facts.sparkSession)
+    tracked = min(_TRACKED_PER_PARTITION * partitions, _MAX_TRACKED)
+    commonest = F.call_function("approx_top_k", key_hash, F.lit(min(partitions, tracked)), F.lit(tracked))
+    rows, keys = facts.agg(F.count("*"), commonest).first()
+    return {key: ceil(count * partitions / rows) for key, count in keys if count * partitions > rows}
 
 
 def _is_within_broadcast_threshold(frame: DataFrame) -> bool:
-    """Checked before the lookup is repeated, since Spark's estimate does not count the repeats."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -1,114 +1,105 @@
 """Suggestions for the add list: the stocks most typically watched together with a stock.
 
-The result is exact, yet the longest lists are never expanded into pairs. Each of them is a bit in
-a mask on the stocks it holds, so what two stocks share through them is a bit count. Among the
-stocks that share equally many of these lists with a stock and no others, the most similar are
-simply the least followed, so only those few need to be looked at.
+The result is exact, yet no long list is ever expanded into pairs, however many there are. Its stocks are
+compared in tiles, as matrices over all their long lists, and only each stock's few best partners leave a
+tile. Those include every true partner that shares nothing but long lists with it. Any other partner shares
+a short list, and is found by pairing the entries of those.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import salted_join
-from barhouse.operators.newest import first_per_group, first_rows
+from barhouse.operators.newest import first_per_group
+from barhouse.operators.tiles import BLOCK_ROWS, common_counts, compare_in_tiles
 from barhouse.session import spread
 from barhouse.sources.scratch import materialise
 
-LONG_LIST = 256
-MASK_BITS = 63
+LONG_LIST = 64
 MIN_SHARED_USERS = 2
 
-_STOCK = ["stock_id", "followers", "mask"]
-_OTHER = [f"other_{name}" for name in _STOCK]
-
 
-def co_watched(watchlist: DataFrame, partners: int = 5, long_list: int = LONG_LIST) -> DataFrame:
+def co_watched(
+    watchlist: DataFrame, partners: int = 5, long_list: int = LONG_LIST, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each stock's most similar partners: users who hold both, over users who hold either."""
     entries = watchlist.select("user_id", "stock_id")
-    bits = _bits_of_longest_lists(entries, long_list)
-    user_bit = F.coalesce(*(F.when(F.col("user_id") == user, bit) for user, bit in bits.items()), F.lit(0))
+    lengths = entries.groupBy("user_id").count().where(F.col("count") > long_list)
+    entries = salted_join(entries, materialise(lengths, "long-lists"), ["user_id"], ["stock_id"], "left")
+    shortest_first = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "user_id"))))
     stocks = entries.groupBy("stock_id").agg(
-        F.count("*").alias("followers"), F.bit_or(user_bit.cast("long")).alias("mask")
+        F.count("*").alias("followers"), shortest_first["user_id"].alias("long_lists")
     )
     stocks = materialise(stocks.where(F.col("followers") >= MIN_SHARED_USERS), "followers")
 
-    candidates = _listed_together(entries.where(~F.col("user_id").isin(list(bits))), stocks)
-    if len(bits) >= MIN_SHARED_USERS:
-        candidates = candidates.unionByName(_best_through_masks(stocks, partners))
+    candidates = _listed_together(entries.where(F.isnull("count")))
+    candidates = candidates.unionByName(_best_through_long_lists(stocks, partners, block_rows))
+    pairs = materialise(candidates.groupBy("a", "b").agg(F.sum("short_lists").alias("short_lists")), "pairs")
+    for end, other in ("ab", "ba"):
+        described = stocks.toDF(end, f"{end}_followers", f"{end}_lists")
+        pairs = salted_join(pairs, described, [end], [other], may_broadcast=False)
 
     shared = F.col("shared_users")
     both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
-    pairs = (
-        candidates.groupBy("a", "b", "holders", "masked_lists")
-        .agg((F.sum("lists") + F.col("masked_lists")).alias("shared_users"))
+    scored = (
+        pairs.withColumn("shared_users", F.col("short_lists") + F.size(F.array_intersect("a_lists", "b_lists")))
         .where(shared >= MIN_SHARED_USERS)
-        .withColumn("similarity", shared / (F.col("holders") - shared))
+        .withColumn("similarity", shared / (F.col("a_followers") + F.col("b_followers") - shared))
         .select(F.inline(both_ways).alias("stock_id", "other_stock_id"), shared, "similarity")
     )
     best_first = [F.desc("similarity"), shared.desc(), "other_stock_id"]
-    return first_per_group(pairs, ["stock_id"], best_first, partners).select(
+    return first_per_group(scored, ["stock_id"], best_first, partners).select(
         "stock_id", "position", "other_stock_id", "shared_users", "similarity"
     )
 
 
-def _bits_of_longest_lists(entries: DataFrame, long_list: int) -> dict[int, int]:
-    """The mask bit of each of the users with the longest lists; the very longest has the lowest."""
-    long_lists = entries.groupBy("user_id").count().where(F.col("count") > long_list)
-    longest = first_rows(long_lists, [F.desc("count"), "user_id"], MASK_BITS)
-    return {row.user_id: 1 << (row.position - 1) for row in longest.collect()}
-
-
-def _shared_mask() -> Column:
-    return F.col("mask").bitwiseAND(F.col("other_mask"))
-
-
-def _shared_bits() -> Column:
-    return F.bit_count(_shared_mask())
-
-
-def _as_other(stocks: DataFrame) -> DataFrame:
-    return stocks.withColumnsRenamed(dict(zip(_STOCK, _OTHER)))
-
-
-def _as_pair(two_stocks: DataFrame, lists: int) -> DataFrame:
-    """Two stocks as the pair (a, b), lower id first, counting for a number of ordinary ``lists``."""
-    return two_stocks.select(
-        F.least("stock_id", "other_stock_id").alias("a"),
-        F.greatest("stock_id", "other_stock_id").alias("b"),
-        (F.col("followers") + F.col("other_followers")).alias("holders"),
-        _shared_bits().alias("masked_lists"),
-        F.lit(lists).alias("lists"),
-    )
-
-
-def _listed_together(entries: DataFrame, stocks: DataFrame) -> DataFrame:
-    """A row for each ordinary list that holds two given stocks."""
-    held = spread(salted_join(entries, stocks, ["stock_id"], ["user_id"]), "stock_id")
-    together = salted_join(held, _as_other(held), ["user_id"], ["stock_id"])
-    return _as_pair(together.where(F.col("stock_id") < F.col("other_stock_id")), lists=1)
-
-
-def _best_through_masks(stocks: DataFrame, partners: int) -> DataFrame:
-    """For each stock, all that could be among its best partners through masked lists alone."""
-    eligible = stocks.where(F.bit_count("mask") >= MIN_SHARED_USERS)
-    least_followed = ["other_followers", "other_stock_id"]
-    # One more than wanted, because a stock may find itself among them.
-    enough = partners + 1
-    best_of_mask = first_per_group(_as_other(eligible), ["other_mask"], least_followed, enough)
-
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        """Masks that share two bits share one besides bit 0, so the longest list is skipped."""
-        numbered = rows.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(MASK_BITS - 1))))
-        return spread(numbered.where(F.getbit(mask, "bit") == 1), mask)
-
-    masks = by_bit(eligible.select("mask").distinct(), "mask")
-    # Two masks count only at their highest common bit, so they reach the shortlist once, unshuffled.
-    is_highest = F.call_function("shiftright", _shared_mask(), F.col("bit")) == 1
-    reachable = (
-        salted_join(masks, by_bit(best_of_mask, "other_mask"), ["bit"], ["mask"])
-        .where(is_highest & (_shared_bits() >= MIN_SHARED_USERS))
-        .select("mask", *_OTHER, _shared_bits().alias("bits"))
+def _listed_together(entries: DataFrame) -> DataFrame:
+    """A row for each short list that holds two given stocks (a, b), lower id first."""
+    lists = spread(entries, "user_id").groupBy("user_id").agg(F.sort_array(F.collect_list("stock_id")).alias("held"))
+    later = F.slice("held", F.col("place") + 2, F.size("held"))
+    firsts = lists.select("held", F.posexplode("held").alias("place", "a"))
+    return firsts.select("a", F.explode(later).alias("b"), F.lit(1).alias("short_lists"))
+
+
+def _best_through_long_lists(stocks: DataFrame, partners: int, block_rows: int) -> DataFrame:
+    """For each stock, all that could be among its best partners through long lists alone."""
+    eligible = stocks.where(F.size("long_lists") >= MIN_SHARED_USERS)
+    # Of stocks in the same lists, only the least followed can be anyone's best. One of them may be the asker.
+    offered = first_per_group(eligible, ["long_lists"], ["followers", "stock_id"], partners + 1)
+    marked = eligible.join(offered.select("stock_id", "position"), "stock_id", "left")
+    # Stocks that share two lists meet in the shorter, so none needs to visit its longest.
+    visited = F.explode(F.slice("long_lists", 1, F.size("long_lists") - MIN_SHARED_USERS + 1))
+    members = materialise(marked.withColumn("passive", F.isnull("position")).drop("position"), "listed-stocks")
+    compare = partial(_best_partners, partners)
+    best = compare_in_tiles(
+        members.withColumn("user_id", visited), ["user_id"], "stock_id", compare, "a long, b long", block_rows
     )
-    shortlist = first_per_group(reachable, ["mask", "bits"], least_followed, enough)
-    offered = salted_join(eligible, shortlist, ["mask"], ["stock_id"])
-    return _as_pair(offered.where(F.col("stock_id") != F.col("other_stock_id")), lists=0)
+    return best.withColumn("short_lists", F.lit(0))
+
+
+def _best_partners(partners: int, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
+    """The best partners that each stock of either block has in the other."""
+    is_one_block = left is right
+    left, right = left.sort_by("stock_id"), right.sort_by("stock_id")
+    ids, other_ids = left["stock_id"].to_numpy(), right["stock_id"].to_numpy()
+    shared = common_counts(left["long_lists"], right["long_lists"])
+    shared[(shared < MIN_SHARED_USERS) | (ids[:, None] == other_ids)] = 0
+    similarity = shared / (left["followers"].to_numpy()[:, None] + right["followers"].to_numpy() - shared)
+    chosen = _first_in_rows(similarity, shared, partners)
+    if not is_one_block:
+        chosen |= _first_in_rows(similarity.T, shared.T, partners).T
+    row, column = np.nonzero(chosen & (shared > 0))
+    return dict(zip("ab", np.sort([ids[row], other_ids[column]], axis=0)))
+
+
+def _first_in_rows(similarity: np.ndarray, shared: np.ndarray, count: int) -> np.ndarray:
+    """Marks each row's first cells by similarity, then by shared users, then from the left."""
+    width = similarity.shape[1]
+    last = max(width - count, 0)
+    border = np.partition(similarity, last)[:, [last]]
+    rank = np.where(similarity == border, shared * width - np.arange(width), np.sign(similarity - border) * 2.0**60)
+    return rank >= np.partition(rank, last)[:, [last]]

@@ -1,55 +1,52 @@
 """Pairs of stocks that move together, found without comparing every stock with every other.
 
-Correlation is the cosine between two centred return series, and the signs of random projections
-agree the more often the greater that cosine is (Charikar, "Similarity estimation techniques from
-rounding algorithms", 2002). Each stock gets a short signature of such signs. Stocks meet only if a
-band of their signatures is equal, and become candidates only if the whole signatures are close.
-Just the candidates' returns are then compared, exactly. Bands lengthen as the universe grows,
-which keeps the buckets small.
+A correlation counts common dates only, so histories are cut into periods that are aligned for all stocks.
+Two stocks that reach the threshold over their common dates reach about as much in at least one period, and
+usually in several, whatever either did outside them.
+
+Within a period, the signs of random projections agree the more often the closer two series are (Charikar,
+"Similarity estimation techniques from rounding algorithms", 2002). Stocks meet where a band of such signs
+is equal, and become candidates if they are correlated on their common days of that period. Only the
+candidates' whole histories are then compared, exactly. A series with many gaps looks less like its partner
+than it is, so it does not rely on signs and visits every bucket of one band.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from math import acos, ceil, log, log2, pi
-from operator import add
+from functools import partial
+from math import acos, ceil, log, pi
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.numbers import correlation, varies
+from barhouse.operators.tiles import compare_in_tiles
 from barhouse.sources.scratch import materialise
 
-SIGNATURE_WORDS = 8
-SIGNATURE_BITS = 64 * SIGNATURE_WORDS
-STOCKS_PER_BUCKET = 64
-# Series that overlap only in part look less alike than they are on their common days. Bands are
-# sized for pairs whose cosine is this share of the threshold, and miss them with this probability.
-OVERLAP_ALLOWANCE = 0.87
-MISS_PROBABILITY = 0.03
-# In a small universe bands are cheap, and a single missed pair is a large share of the few there are.
-MIN_BANDS = 24
-# Bits by which a candidate's signatures may differ beyond what is expected of such a pair.
-SIGNATURE_SLACK = 32
-
-_WORDS = [f"word_{number}" for number in range(SIGNATURE_WORDS)]
-
-
-def correlated_pairs(returns: DataFrame, threshold: float = 0.75, min_days: int = 200) -> DataFrame:
+PERIOD_DAYS = 91
+# Eight bits leave a few hundred of 100,000 stocks in a bucket. Recall is the same for any width.
+BAND_BITS = 8
+# The chance that two stocks at the threshold share no bucket of one period.
+PERIOD_MISS = 0.05
+# A series with less than this share of a period's usual days has many gaps.
+REGULAR_SHARE = 0.85
+# How far below the threshold a period's correlation may lie, as a short sample often does.
+PERIOD_MARGIN = 0.08
+MIN_PERIOD_DAYS = 20
+
+
+def correlated_pairs(
+    returns: DataFrame, threshold: float = 0.75, min_days: int = 200, band_bits: int = BAND_BITS
+) -> DataFrame:
     """Pairs that reach the threshold over enough common days. A few may be missed; none is wrong."""
-    series = materialise(_daily_series(returns, min_days), "return-series")
-    others = series.toDF(*(f"other_{name}" for name in series.columns))
-    common_start = F.greatest("first_day", "other_first_day")
-    x, y = (
-        F.slice(values, common_start - F.col(first_day) + 1, F.size(values))
-        for values, first_day in (("returns", "first_day"), ("other_returns", "other_first_day"))
-    )
+    series = materialise(_period_series(returns, min_days), "return-series")
+    others = series.select(F.col("stock_id").alias("other_stock_id"), "period", F.col("returns").alias("others"))
     return (
-        _candidates(series, threshold)
+        _candidates(series, threshold, min(MIN_PERIOD_DAYS, min_days // 2), band_bits)
         .join(series, "stock_id")
-        .join(others, "other_stock_id")
-        .select("stock_id", "other_stock_id", F.inline(F.arrays_zip(x, y)).alias("x", "y"))
+        .join(others, ["other_stock_id", "period"])
+        .select("stock_id", "other_stock_id", F.inline(F.arrays_zip("returns", "others")).alias("x", "y"))
         .dropna()
         .groupBy("stock_id", "other_stock_id")
         .agg(F.count("*").alias("common_days"), correlation("x", "y").alias("correlation"))
@@ -57,66 +54,74 @@ def correlated_pairs(returns: DataFrame, threshold: float = 0.75, min_days: int
     )
 
 
-def _daily_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """Each eligible stock's ``returns``, with a slot for every calendar day from ``first_day``."""
-    value = F.col("daily_return").cast("double").alias("value")
-    entry, entries = F.struct(F.unix_date("trade_date").alias("day"), value), F.col("entries")
-
-    def slots(current: Column, index: Column) -> Column:
-        skipped = F.coalesce(current["day"] - F.get(entries, index - 1)["day"] - 1, F.lit(0))
-        gap = F.array_repeat(F.lit(None).cast("double"), skipped)
-        return F.concat(gap, F.array(current["value"]))
-
-    stocks = returns.groupBy("stock_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-        ((F.count("*") >= min_days) & varies("daily_return")).alias("is_eligible"),
+def _period_series(returns: DataFrame, min_days: int) -> DataFrame:
+    """Per eligible stock and ``period``: ``returns`` with a slot for every day, and how ``dense`` they lie."""
+    day, history = F.unix_date("trade_date"), Window.partitionBy("stock_id")
+    entry = F.struct(F.pmod(day, F.lit(PERIOD_DAYS)), F.col("daily_return").cast("double"))
+    periods = returns.groupBy("stock_id", F.floor(day / PERIOD_DAYS).alias("period")).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_day"),
+        F.count("daily_return").alias("days"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        varies("daily_return").alias("varies"),
     )
-    return stocks.where("is_eligible").select(
-        "stock_id",
-        entries[0]["day"].alias("first_day"),
-        F.flatten(F.transform(entries, slots)).alias("returns"),
+    start = F.greatest(F.col("period") * PERIOD_DAYS, F.min("first_day").over(history))
+    end = F.least((F.col("period") + 1) * PERIOD_DAYS, F.max("last_day").over(history) + 1)
+    slots = F.transform(F.sequence(F.lit(0), F.lit(PERIOD_DAYS - 1)), lambda slot: F.col("by_day")[slot])
+    return (
+        periods.withColumns({"dense": F.col("days") / (end - start), "all_days": F.sum("days").over(history)})
+        .where(F.col("all_days") >= min_days)
+        .select("stock_id", "period", "dense", "varies", slots.alias("returns"))
     )
 
 
-def _candidates(series: DataFrame, threshold: float) -> DataFrame:
-    disagreement = acos(threshold * OVERLAP_ALLOWANCE) / pi
-    band_bits = ceil(log2(max(series.count() / STOCKS_PER_BUCKET, 2)))
-    bands = max(MIN_BANDS, ceil(log(MISS_PROBABILITY) / log(1 - (1 - disagreement) ** band_bits)))
-
-    columns = ["stock_id long", *(f"{word} long" for word in _WORDS), "buckets array<long>"]
-    signed = series.mapInPandas(partial(_sign, bands=bands, band_bits=band_bits), ", ".join(columns))
-    signed = signed.select(F.explode("buckets").alias("bucket"), "stock_id", *_WORDS)
-    one, other = signed.alias("one"), signed.alias("other")
-    differing = (F.col(f"one.{word}").bitwiseXOR(F.col(f"other.{word}")) for word in _WORDS)
-    distance = reduce(add, map(F.bit_count, differing))
-    # Both sides come straight from a shuffle, so adaptive execution splits a crowded bucket.
-    close = one.join(
-        other,
-        (F.col("one.bucket") == F.col("other.bucket"))
-        & (F.col("one.stock_id") < F.col("other.stock_id"))
-        & (distance <= disagreement * SIGNATURE_BITS + SIGNATURE_SLACK),
+def _candidates(series: DataFrame, threshold: float, min_days: int, band_bits: int) -> DataFrame:
+    agreement = 1 - acos(threshold * REGULAR_SHARE**0.5) / pi
+    bands = ceil(log(PERIOD_MISS) / log(1 - agreement**band_bits))
+    traded = series.select("period", F.posexplode("returns")).dropna().groupBy("period", "pos").count()
+    busiest = F.max("count").over(Window.partitionBy("period"))
+    # One row per period: the density of the days on which a good part of the market trades.
+    usual = (
+        traded.withColumn("is_open", F.col("count") * 4 >= busiest)
+        .groupBy("period")
+        .agg((F.count_if("is_open") / (F.max("pos") - F.min("pos") + 1)).alias("usual"))
+    )
+    has_gaps = F.col("dense") < REGULAR_SHARE * F.col("usual")
+    moving = series.where("varies").join(F.broadcast(usual), "period")
+    signed = moving.select("stock_id", "period", "returns", has_gaps.alias("has_gaps")).mapInArrow(
+        partial(_sign, bands, band_bits), "stock_id long, period long, packed binary, buckets array<long>"
     )
-    return close.select("one.stock_id", F.col("other.stock_id").alias("other_stock_id")).distinct()
+    members = materialise(signed, "signed-series").select(
+        "stock_id", "period", "packed", F.explode("buckets").alias("bucket"), F.lit(False).alias("passive")
+    )
+    compare = partial(_close_pairs, threshold - PERIOD_MARGIN, min_days)
+    close = compare_in_tiles(members, ["period", "bucket"], "stock_id", compare, "stock_id long, other_stock_id long")
+    return close.distinct()
 
 
-def _sign(batches: Iterator[pd.DataFrame], bands: int, band_bits: int) -> Iterator[pd.DataFrame]:
-    """Each stock's signature and bucket numbers. Randomness is seeded by the day and the band."""
-    band_positions = np.array(
-        [np.random.default_rng(band).permutation(SIGNATURE_BITS)[:band_bits] for band in range(bands)]
-    )
+def _sign(bands: int, band_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each series centred and packed at half precision, with the numbers of its buckets."""
+    directions = np.random.default_rng(0).standard_normal((PERIOD_DAYS, bands * band_bits))
+    first_band = np.arange(1 << band_bits) * bands
     for batch in batches:
-        slots = [np.flatnonzero(~np.isnan(values)) for values in batch["returns"]]
-        returns = [values[filled] for values, filled in zip(batch["returns"], slots)]
-        stock_index = np.repeat(np.arange(len(batch)), [len(filled) for filled in slots])
-        day_numbers = batch["first_day"].to_numpy()[stock_index] + np.concatenate(slots)
-        days, day_index = np.unique(day_numbers, return_inverse=True)
-        centred = np.zeros((len(batch), len(days)), np.float32)
-        centred[stock_index, day_index] = np.concatenate([values - values.mean() for values in returns])
-        generators = map(np.random.default_rng, days.astype(np.uint32))
-        directions = np.array([rng.standard_normal(SIGNATURE_BITS, np.float32) for rng in generators])
-
-        signs = centred @ directions > 0
-        codes = signs[:, band_positions] @ (1 << np.arange(band_bits))
-        words = np.packbits(signs, axis=1).view(np.int64)
-        buckets = list(codes * bands + np.arange(bands))
-        yield batch[["stock_id"]].assign(**dict(zip(_WORDS, words.T)), buckets=buckets)
+        returns = batch["returns"].flatten().to_numpy(zero_copy_only=False).reshape(-1, PERIOD_DAYS)
+        centred = returns - np.nanmean(returns, axis=1, keepdims=True)
+        signs = (np.nan_to_num(centred) @ directions > 0).reshape(-1, bands, band_bits)
+        own = (signs @ (1 << np.arange(band_bits))) * bands + np.arange(bands)
+        buckets = [first_band if gaps else codes for codes, gaps in zip(own, batch["has_gaps"].to_pylist())]
+        scaled = centred / np.nanmax(abs(centred), axis=1, keepdims=True)
+        packed = [row.tobytes() for row in scaled.astype(np.float16)]
+        kept = {name: batch[name] for name in ("stock_id", "period")}
+        yield pa.record_batch({**kept, "packed": packed, "buckets": buckets})
+
+
+def _close_pairs(least: float, min_days: int, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
+    """The pairs whose cosine over their common days is high enough."""
+    x, y = (np.frombuffer(b"".join(block["packed"].to_pylist()), np.float16) for block in (left, right))
+    x, y = (values.reshape(-1, PERIOD_DAYS).astype(np.float32) for values in (x, y))
+    x_known, y_known = (np.isfinite(values).astype(np.float32) for values in (x, y))
+    x, y = np.where(x_known, x, 0), np.where(y_known, y, 0)
+    close = x @ y.T > least * np.sqrt((x**2 @ y_known.T) * (x_known @ y.T**2))
+    row, column = np.nonzero(close & (x_known @ y_known.T >= min_days))
+    ids = np.sort([left["stock_id"].to_numpy()[row], right["stock_id"].to_numpy()[column]], axis=0)
+    return dict(zip(("stock_id", "other_stock_id"), ids[:, ids[0] < ids[1]]))

@@ -8,20 +8,29 @@ cliques whose links follow from counting, and only stocks of different cliques a
 * *Twins* have exactly the same shared bars and are handled as one.
 * Stocks that each have over half of an anchor's bars, by a margin, must share enough of them with
   one another. They form that anchor's clique.
+
+The other holders of an anchor's bars are compared in tiles, as matrices. Their links are counted there, and
+only the counts and enough edges to span the groups are written.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+from operator import eq, gt, lt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.operators.components import connected_components
+from barhouse.operators.components import connected_components, lowest_connected
 from barhouse.operators.joins import salted_join
+from barhouse.operators.tiles import BLOCK_ROWS, common_counts, compare_in_tiles
 from barhouse.schemas import BAR_FIELDS
 from barhouse.sources.scratch import materialise
 
 _BAR = ["trade_date", *BAR_FIELDS]
 
 
-def mirrored_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
+def mirrored_groups(bars: DataFrame, min_days: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each linked stock with its group, through chains of any length, and its own links."""
     stocks = materialise(_shared_bars(bars, min_days), "shared-bars")
     twins = stocks.groupBy("pattern").agg(
@@ -31,7 +40,7 @@ def mirrored_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
     )
     holdings = materialise(_holdings_with_cliques(twins, min_days), "anchor-holdings")
     twins = holdings.select("pattern", "twin_id", "members", "clique").distinct()
-    links = materialise(_links_between_cliques(holdings, min_days), "links")
+    links = materialise(_links_between_cliques(holdings, min_days, block_rows), "links")
 
     cliques = twins.groupBy(F.col("clique").alias("node")).agg(
         F.sum("members").alias("clique_size"), F.min("twin_id").alias("lowest_id")
@@ -43,7 +52,7 @@ def mirrored_groups(bars: DataFrame, min_days: int = 5) -> DataFrame:
     )
     cliques = salted_join(cliques, groups.where(F.col("group_size") > 1), ["component"], ["node"])
 
-    outside = links.groupBy("twin_id").agg(F.sum("other_members").alias("outside_links"))
+    outside = links.groupBy("twin_id").agg(F.sum("links").alias("outside_links"))
     twins = twins.join(outside, "twin_id", "left").withColumnRenamed("clique", "node")
     twins = salted_join(twins, cliques, ["node"], ["twin_id"])
     direct_links = F.col("clique_size") - 1 + F.coalesce("outside_links", F.lit(0))
@@ -70,31 +79,44 @@ def _shared_bars(bars: DataFrame, min_days: int) -> DataFrame:
 
 
 def _holdings_with_cliques(twins: DataFrame, min_days: int) -> DataFrame:
-    """The ``days`` on which each set of twins has each ``anchor``'s bar, and the set's ``clique``."""
-    twin = ["pattern", "twin_id", "members"]
-    shared = twins.select(*twin, F.inline("shared"))
-    anchors = shared.groupBy("anchor").agg(F.size(F.collect_set("trade_date")).alias("anchor_days"))
-    holdings = shared.groupBy(*twin, "anchor").agg(F.collect_list("trade_date").alias("days"))
-
-    is_majority = F.size("days") * 2 >= F.col("anchor_days") + min_days
-    best = F.max(F.when(is_majority, F.struct(F.size("days"), "anchor")))
+    """Per set of twins and ``anchor``: the set's ``clique``, and its bars of that, lower and higher anchors."""
+    anchor = F.col("anchor")
+    days = twins.select(F.inline("shared")).groupBy("anchor").agg(F.size(F.collect_set("trade_date")).alias("days"))
+
+    def bars(compare) -> Column:
+        chosen = F.filter("shared", lambda bar: compare(bar["anchor"], anchor))
+        return F.transform(chosen, lambda bar: F.xxhash64(bar))
+
+    holdings = twins.withColumn("anchor", F.explode(F.array_distinct("shared.anchor")))
+    holdings = holdings.withColumns({"own": bars(eq), "lower": bars(lt), "higher": bars(gt)}).drop("shared")
+    is_majority = F.size("own") * 2 >= F.col("days") + min_days
+    best = F.max(F.when(is_majority, F.struct(F.size("own"), "anchor")))
     best_anchor = best.over(Window.partitionBy("twin_id"))["anchor"]
     clique = F.coalesce(F.concat(F.lit("anchor "), best_anchor), F.concat(F.lit("twins "), "twin_id"))
-    return salted_join(holdings, anchors, ["anchor"], ["twin_id"]).select(
-        *twin, "anchor", "days", clique.alias("clique")
-    )
-
-
-def _links_between_cliques(holdings: DataFrame, min_days: int) -> DataFrame:
-    """Linked sets of twins from different cliques, once in each direction."""
-    own = ["twin_id", "members", "clique", "days"]
-    others = holdings.select("anchor", *(F.col(name).alias(f"other_{name}") for name in own))
-    other_cliques = others.select("anchor", "other_clique").distinct()
-    facing = salted_join(holdings, other_cliques, ["anchor"], ["twin_id"])
-    facing = facing.where(F.col("clique") != F.col("other_clique"))
-    return (
-        salted_join(facing, others, ["anchor", "other_clique"], ["twin_id"], may_broadcast=False)
-        .groupBy("twin_id", "clique", "other_twin_id", "other_clique", "other_members")
-        .agg(F.sum(F.size(F.array_intersect("days", "other_days"))).alias("common_days"))
-        .where(F.col("common_days") >= min_days)
-    )
+    return salted_join(holdings, days, ["anchor"], ["twin_id"]).withColumn("clique", clique).drop("days")
+
+
+def _links_between_cliques(holdings: DataFrame, min_days: int, block_rows: int) -> DataFrame:
+    """Per tile and linked set of twins: its ``links`` to other cliques' stocks, and a clique that it reaches."""
+    sizes = holdings.groupBy("anchor", "clique").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
+    members = salted_join(holdings.drop("pattern"), largest, ["anchor"], ["twin_id"])
+    members = members.withColumn("passive", F.col("clique") == F.col("largest")).drop("largest")
+    schema = "twin_id long, links long, clique string, other_clique string"
+    return compare_in_tiles(members, ["anchor"], "twin_id", partial(_count_links, min_days), schema, block_rows)
+
+
+def _count_links(min_days: int, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
+    """A pair is counted only under the lowest anchor of which it shares a bar."""
+    both = pa.concat_tables([left, right])
+    twin_id, members, clique = (both[name].to_numpy() for name in ("twin_id", "members", "clique"))
+    names, code = np.unique(clique, return_inverse=True)
+    own, lower, higher = (common_counts(left[name], right[name]) for name in ("own", "lower", "higher"))
+    linked = (own > 0) & (lower == 0) & (own + higher >= min_days) & (code[: len(left), None] != code[len(left) :])
+    a, b = np.nonzero(np.triu(linked) if left is right else linked)
+    b = b + len(left)
+    links = np.bincount(np.append(a, b), np.append(members[b], members[a]), len(both)).astype(np.int64)
+    reached = names[lowest_connected(code[a], code[b], len(names))[code]]
+    texts = {"clique": clique, "other_clique": reached}
+    found = {name: pa.array(values[links > 0], pa.string()) for name, values in texts.items()}
+    return {"twin_id": twin_id[links > 0], "links": links[links > 0], **found}

@@ -113,3 +113,34 @@ def test_short_constant_and_opposite_series_are_no_pairs(spark):
     returns = frame(spark, table(stock_id=LONG, trade_date=DATE, daily_return=PERCENT), rows)
     pairs = correlated_pairs(returns)
     assert values(pairs, *pairs.columns) == [(1, 2, 200, pytest.approx(1))]
+
+
+def pairs_of_histories(rng, shape):
+    """Thirty pairs with a correlation of 0.78 on their common days, as rows of ages and returns."""
+    for _ in range(30):
+        ages = [np.arange(300), np.arange(210)]
+        if shape == "long against short":
+            ages[0] = np.arange(750)
+        elif shape.endswith("gaps"):
+            ages = [np.flatnonzero(rng.random(600) < (0.92 if shape == "few gaps" else 0.65)) for _ in range(2)]
+        one, noise = rng.normal(size=(2, 750))
+        common = np.intersect1d(*ages)
+        noise -= np.polyfit(one[common], noise[common], 1)[0] * one
+        other = 0.78 * one / one[common].std() + (1 - 0.78**2) ** 0.5 * noise / noise[common].std()
+        if shape == "split before the overlap":
+            one[215] = -33.3
+        yield from ((ages[0], one), (ages[1], other))
+
+
+@pytest.mark.parametrize("band_bits", [8, 11])
+def test_pairs_are_found_whatever_lies_outside_their_common_days(spark, band_bits):
+    rng, shapes = np.random.default_rng(2), ["split before the overlap", "long against short", "few gaps", "many gaps"]
+    histories = [history for shape in shapes for history in pairs_of_histories(rng, shape)]
+    rows = [
+        {"stock_id": stock_id, "trade_date": days_ago(int(age)), "daily_return": moves[age]}
+        for stock_id, (ages, moves) in enumerate(histories)
+        for age in ages
+    ]
+    returns = frame(spark, table(stock_id=LONG, trade_date=DATE, daily_return=PERCENT), rows)
+    found = Counter(shapes[n // 60] for n in values(correlated_pairs(returns, band_bits=band_bits), "stock_id"))
+    assert all(27 <= found[shape] <= 30 for shape in shapes), found

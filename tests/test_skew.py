@@ -1,14 +1,16 @@
 """The building blocks that keep one heavy key from landing in one task."""
 
-from itertools import groupby
+from itertools import combinations, groupby, product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barhouse.operators.components import connected_components
-from barhouse.operators.joins import salted_join
+from barhouse.operators.joins import _hot_keys, salted_join
 from barhouse.operators.ordering import OrderedRows, with_position
+from barhouse.operators.tiles import compare_in_tiles
 from barhouse.schemas import LONG, TEXT, table
 from tests.support import frame, plan_of, values
 
@@ -77,18 +79,38 @@ def test_a_salted_join_equals_a_plain_one(as_if_large, items, how):
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
-def test_only_a_lookup_within_the_threshold_is_broadcast_and_then_without_repeats(spark, as_if_large):
-    def plan(session, **options):
-        return plan_of(salted_join(session.range(10**9), session.range(10), ["id"], ["id"], **options))
+def test_only_a_lookup_within_the_threshold_is_broadcast_and_only_hot_keys_are_salted(spark, as_if_large):
+    def plan(session, key="if(id % 3 = 0, 0, id)", **options):
+        facts = session.range(30_000).selectExpr(f"{key} AS id", "id AS serial")
+        return plan_of(salted_join(facts, session.range(10), ["id"], ["serial"], **options))
 
     assert "Broadcast" in plan(spark) and "explode" not in plan(spark)
     for salted in (plan(as_if_large), plan(spark, may_broadcast=False)):
         assert "Broadcast" not in salted and "explode" in salted
+    assert "explode" not in plan(as_if_large, "id")
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
+def test_salts_follow_the_shuffle_width(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "600")
+    assert _hot_keys(session.range(30_000), F.expr("if(id % 3 = 0, 0, id)")) == {0: pytest.approx(200, abs=2)}
+
+
+def test_two_members_meet_in_exactly_one_tile_unless_both_are_passive(spark):
+    def pairs(left, right):
+        met = combinations(left["id"], 2) if left is right else product(left["id"], right["id"])
+        return {"pair": pa.array([sorted((a.as_py(), b.as_py())) for a, b in met], pa.list_(pa.int64()))}
+
+    members = spark.range(60).selectExpr("id", "least(id DIV 5, 4) AS team", "id % 7 < 5 AS passive")
+    found = compare_in_tiles(members, ["team"], "id", pairs, "pair array<long>", block_rows=6)
+    rows = combinations(members.collect(), 2)
+    assert values(found, "pair") == [[a.id, b.id] for a, b in rows if a.team == b.team and not (a.passive and b.passive)]
+
+
+@pytest.mark.parametrize("edges_per_task", [40, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, edges_per_task):
     links = [(n, n + 1) for n in range(199)] + [(200, n) for n in range(201, 300)] + [(300, 300)]
     edges = frame(spark, table(a=LONG, b=LONG), [{"a": a, "b": b} for a, b in links])
-    labelled = connected_components(spark.range(301).toDF("node"), edges)
+    labelled = connected_components(spark.range(301).toDF("node"), edges, edges_per_task)
     spans = labelled.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     assert values(spans, "first", "size") == [(0, 200), (200, 100), (300, 1)]

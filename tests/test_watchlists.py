@@ -66,7 +66,7 @@ def best_partners(lists):
 
 
 @pytest.mark.parametrize(
-    "long_lengths", [[120], [120, 110, 60, 60], [30] * 70], ids=["one", "few", "more than the mask"]
+    "long_lengths", [[120], [120, 110, 60, 60], [30] * 70], ids=["one", "few", "many"]
 )
 def test_long_lists_count_in_full_without_being_paired(spark, long_lengths):
     rng = Random(len(long_lengths))
@@ -74,7 +74,7 @@ def test_long_lists_count_in_full_without_being_paired(spark, long_lengths):
     lists = [rng.sample(range(120), length) for length in lengths]
     rows = [{"user_id": user, "stock_id": stock} for user, held in enumerate(lists) for stock in held]
 
-    found = co_watched(frame(spark, WATCHLIST, rows), long_list=10)
+    found = co_watched(frame(spark, WATCHLIST, rows), long_list=10, block_rows=16)
     assert values(found, *found.columns) == list(best_partners(lists))
 
 

@@ -1,97 +1,92 @@
 """Each sector's normal range of daily moves, found by discarding outliers until none is left.
 
-Returns have four decimal places, so a sector's histogram stops growing long before its rows do.
-All discarding is done on that histogram.
+Clipping needs only a sector's exact moments and its outermost returns. Each pass of the cluster computes
+those for what is still kept, and a task then plays as many rounds as these tails allow. All arithmetic is in
+whole numbers, so a return exactly on a limit is always kept, and the tails' length never changes the result.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from math import isqrt, sqrt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.numbers import TICKS_PER_UNIT, to_ticks
 from barhouse.operators.joins import salted_join
+from barhouse.operators.newest import first_per_group
 from barhouse.sources.scratch import materialise
 
 DEVIATIONS = 3
-# Distinct returns that one task may hold: as many as there are from -100% to +100%.
-MAX_TASK_VALUES = 200 * TICKS_PER_UNIT + 1
+# As many as Spark still picks on the map side.
+TAIL_VALUES = 999
 
-_SETTLED = "sector string, rounds int, kept long, lower double, upper double"
+_STATE = """sector string, rounds long, returns long, kept long, lower_limit double, upper_limit double,
+    lowest long, highest long, at_rest boolean"""
 
 
-def clipped_limits(returns: DataFrame, max_task_values: int = MAX_TASK_VALUES) -> DataFrame:
-    """For each sector with at least two returns, the limits at which clipping comes to rest.
-
-    A sector with more distinct returns than a task may hold is clipped by passes of the whole
-    cluster until it fits or is at rest. The others do all their clipping within one task each.
-    """
+def clipped_limits(returns: DataFrame, tail_values: int = TAIL_VALUES) -> DataFrame:
+    """For each sector with at least two returns, the limits at which clipping comes to rest."""
     counted = returns.groupBy("sector", to_ticks("daily_return").alias("ticks")).count()
-    histogram = materialise(counted.withColumn("rounds", F.lit(0)), "return-histogram")
-    sizes = histogram.groupBy("sector").agg(F.sum("count").alias("returns"))
-
-    settled = []
-    while not (oversized := _limits(histogram).where(F.col("values") > max_task_values)).isEmpty():
-        settled.append(oversized.where("at_rest").drop("values", "at_rest"))
-        histogram = materialise(_clip_once(histogram, oversized), "return-histogram")
-    settled.append(histogram.groupBy("sector").applyInPandas(_clip_to_rest, _SETTLED))
-
-    return (
-        reduce(DataFrame.unionByName, settled)
-        .join(sizes.where(F.col("returns") >= 2), "sector")
-        .select(
-            "sector",
-            "rounds",
-            "kept",
-            (F.col("returns") - F.col("kept")).alias("discarded"),
-            (F.col("lower") / TICKS_PER_UNIT).alias("lower_limit"),
-            (F.col("upper") / TICKS_PER_UNIT).alias("upper_limit"),
-        )
-    )
-
-
-def _limits(histogram: DataFrame) -> DataFrame:
-    ticks, kept = F.col("ticks").cast("double"), F.sum("count")
-    mean = F.sum(ticks * F.col("count")) / kept
-    variance = F.try_divide(F.sum(ticks * ticks * F.col("count")) - kept * mean * mean, kept - 1)
-    lower, upper = mean - DEVIATIONS * F.sqrt(variance), mean + DEVIATIONS * F.sqrt(variance)
-    return histogram.groupBy("sector", "rounds").agg(
-        kept.alias("kept"),
-        lower.alias("lower"),
-        upper.alias("upper"),
-        F.count("*").alias("values"),
-        ((F.min(ticks) >= lower) & (F.max(ticks) <= upper)).alias("at_rest"),
+    histogram = counted.withColumns({"rounds": F.lit(0), "returns": F.lit(None).cast("long")})
+    states = []
+    while not states or not states[-1].where("NOT at_rest").isEmpty():
+        histogram = materialise(histogram, "return-histogram")
+        states.append(materialise(_summaries(histogram, tail_values).mapInArrow(_clip_all, _STATE), "limits"))
+        moving = states[-1].where("NOT at_rest")
+        limited = salted_join(histogram.select(*counted.columns), moving, ["sector"], ["ticks"])
+        histogram = limited.where("ticks BETWEEN lowest AND highest").select(*histogram.columns)
+
+    settled = reduce(DataFrame.unionByName, states).where("at_rest AND returns >= 2")
+    discarded = (F.col("returns") - F.col("kept")).alias("discarded")
+    return settled.select("sector", F.col("rounds").cast("int"), "kept", discarded, "lower_limit", "upper_limit")
+
+
+def _summaries(histogram: DataFrame, tail_values: int) -> DataFrame:
+    """Per sector, the moments of its returns and the ``low`` and ``high`` ends of its histogram."""
+
+    def tail(name: str, order: Column) -> DataFrame:
+        outermost = first_per_group(histogram, ["sector"], [order], tail_values)
+        return outermost.groupBy("sector").agg(F.collect_list(F.array("ticks", "count")).alias(name))
+
+    ticks, count = F.col("ticks").cast("decimal(10, 0)"), F.col("count").cast("decimal(16, 0)")
+    moments = histogram.groupBy("sector", "rounds", "returns").agg(
+        F.array(F.sum(count), F.sum(ticks * count), F.sum(ticks * ticks * count)).alias("moments")
     )
+    return moments.join(tail("low", F.asc("ticks")), "sector").join(tail("high", F.desc("ticks")), "sector")
 
 
-def _clip_once(histogram: DataFrame, limits: DataFrame) -> DataFrame:
-    """The histogram after clipping the sectors that have limits, without those that are at rest."""
-    joined = salted_join(histogram, limits.drop("rounds"), ["sector"], ["ticks"], "left")
-    is_clipped = F.isnotnull("at_rest")
-    stays = ~F.col("at_rest") & F.col("ticks").between(F.col("lower"), F.col("upper"))
-    remaining = joined.where(~is_clipped | stays)
-    counted = remaining.withColumn("rounds", F.col("rounds") + is_clipped.cast("int"))
-    return counted.select(*histogram.columns)
+def _clip_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_clip(**summary.as_py()) for summary in batch.to_struct_array()])
 
 
-def _clip_to_rest(histogram: pd.DataFrame) -> pd.DataFrame:
-    """Clips one sector in whole numbers, so that a return exactly on a limit is always kept."""
-    histogram = histogram.sort_values("ticks")
-    ticks, counts = (histogram[name].to_numpy().astype(object) for name in ("ticks", "count"))
-    moments = [np.append(0, np.cumsum(counts * ticks**power)) for power in range(3)]
-    first, end, rounds = 0, len(ticks), histogram["rounds"].iat[0]
+def _clip(sector: str, rounds: int, returns: int | None, moments: list, low: list, high: list) -> dict:
+    """Plays rounds until one discards nothing, or discards a whole tail and so perhaps more than is known."""
+    kept, total, squares = map(int, moments)
+    returns, known = returns or kept, dict(low + high)
+    lowest, highest = min(known), max(known)
     while True:
-        kept, total, squares = (sums[end] - sums[first] for sums in moments)
         scatter, freedom = kept * squares - total**2, max(kept - 1, 1)
         reach = isqrt(DEVIATIONS**2 * kept * scatter // freedom)
-        inner_first = max(first, np.searchsorted(ticks, -((reach - total) // kept), "left"))
-        inner_end = min(end, np.searchsorted(ticks, (total + reach) // kept, "right"))
-        if (inner_first, inner_end) == (first, end):
+        lowest, highest = max(lowest, -((reach - total) // kept)), min(highest, (total + reach) // kept)
+        outliers = [ticks for ticks in known if not lowest <= ticks <= highest]
+        rounds += bool(outliers)
+        if not outliers or lowest > max(low)[0] or highest < min(high)[0]:
             break
-        first, end, rounds = inner_first, inner_end, rounds + 1
+        for ticks in outliers:
+            count = known.pop(ticks)
+            kept, total, squares = kept - count, total - count * ticks, squares - count * ticks**2
     mean, width = total / kept, DEVIATIONS * sqrt(scatter / (kept * freedom))
-    sector = histogram[["sector"]].head(1)
-    return sector.assign(rounds=rounds, kept=kept, lower=mean - width, upper=mean + width)
+    return {
+        "sector": sector,
+        "rounds": rounds,
+        "returns": returns,
+        "kept": kept,
+        "lower_limit": (mean - width) / TICKS_PER_UNIT,
+        "upper_limit": (mean + width) / TICKS_PER_UNIT,
+        "lowest": lowest,
+        "highest": highest,
+        "at_rest": not outliers,
+    }

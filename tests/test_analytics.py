@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from barhouse.analytics.mirrors import mirrored_groups
 from barhouse.analytics.move_limits import clipped_limits
 from barhouse.analytics.sectors import sector_returns
 from barhouse.queries.common import read_clean_bars
@@ -12,9 +13,11 @@ from barhouse.queries.quality import mirrored_series_groups
 from barhouse.schemas import PERCENT, TEXT, table
 from barhouse.sources.inputs import read_input
 from tests.support import (
+    CLEAN_BARS,
     TODAY,
     assert_matches_sql,
     days_ago,
+    flat_bar,
     frame,
     raw_row,
     stock,
@@ -40,18 +43,29 @@ def test_mirrors_among_mass_copies_partial_copies_and_chains(spark, tmp_path):
     assert_matches_sql(mirrored_series_groups(spark, data_dir), data_dir, "mirrored_series_groups")
 
 
-@pytest.mark.parametrize("max_task_values", [1, 12])
-def test_clipping_by_cluster_passes_equals_clipping_in_a_task(spark, awkward_dir, max_task_values):
+def test_mirrors_are_counted_across_tiles(as_if_large):
+    rng = Random(7)
+    held = [set(rng.sample(range(60), rng.choice([8, 12, 24, 50]))) for _ in range(300)]
+    bars = [flat_bar(days_ago(age), 10, stock_id=n, symbol="S") for n, days in enumerate(held) for age in days]
+    groups = mirrored_groups(frame(as_if_large, CLEAN_BARS, bars), block_rows=40)
+    expected = [(n, 300, sum(len(days & other) >= 5 for other in held) - 1) for n, days in enumerate(held)]
+    assert values(groups, "stock_id", "group_size", "direct_links") == expected
+
+
+def test_clipping_with_short_tails_takes_more_passes_to_the_same_result(spark, awkward_dir):
     stocks = read_input(spark, awkward_dir, "stocks")
     returns = sector_returns(read_clean_bars(spark, awkward_dir, TODAY), stocks)
-    assert_matches_sql(clipped_limits(returns, max_task_values), awkward_dir, "clipped_move_limits")
+    assert_matches_sql(clipped_limits(returns, tail_values=2), awkward_dir, "clipped_move_limits")
 
 
-def test_a_return_exactly_on_a_limit_is_kept(spark):
-    sectors = {"on": [-0.3, 0.3] + [0] * 17, "beyond": [-0.3, 0.3] + [0] * 18, "alone": [1]}
-    rows = [{"sector": name, "daily_return": value} for name in sectors for value in sectors[name]]
-    limits = clipped_limits(frame(spark, table(sector=TEXT, daily_return=PERCENT), rows))
-    assert values(limits, "sector", "rounds", "discarded") == [("beyond", 1, 2), ("on", 0, 0)]
+@pytest.mark.parametrize("tail_values", [1, 999])
+def test_a_return_exactly_on_a_limit_is_kept_whatever_the_mean(spark, tail_values):
+    shapes = {"on": [-0.3, 0.3] + [0] * 17, "beyond": [-0.3, 0.3] + [0] * 18, "alone": [1]}
+    means = [round(n * 12.3457, 4) for n in range(-8, 52)]
+    rows = [{"sector": f"{name} {m}", "daily_return": m + x} for name in shapes for m in means for x in shapes[name]]
+    limits = clipped_limits(frame(spark, table(sector=TEXT, daily_return=PERCENT), rows), tail_values)
+    outcomes = [(sector.split()[0], *rest) for sector, *rest in values(limits, "sector", "rounds", "discarded")]
+    assert outcomes == [("beyond", 1, 2)] * 60 + [("on", 0, 0)] * 60
 
 
 def test_smoothing_carries_a_stock_across_the_batches_it_is_sent_in(spark, awkward_dir):

@@ -23,6 +23,8 @@ from barhouse.sources.scratch import materialise
 LEAST_SPREADS = {"move": 0.002, "detour": 0.002, "gap": 0.001, "range": 0.002, "turnover": 0.1}
 # A bar with a deviation beyond this takes no part in learning what is normal.
 ORDINARY_DEVIATIONS = 6.0
+# A log close that is this much further from both its neighbours than they are from each other is a spike.
+SPIKE = 0.15
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 
@@ -48,10 +50,14 @@ def _deviations(bars: DataFrame) -> DataFrame:
     """Each signal in robust standard deviations from its stock's median; 0 where it is undefined.
 
     ``detour`` is how far a close lies outside those before and after it. It is large for a one-day
-    spike, but not for the day after it or for a split. A volume of 0 only means that none was reported.
+    spike, but not for the day after it or for a split. After a spike, the move and the gap are measured from
+    the close before it, since coming back is no mistake. A volume of 0 only means that none was reported.
     """
-    close, before, after = F.col("log_close"), F.col("before"), F.col("after")
-    neighbours = {"before": F.lag(close).over(by_stock()), "after": F.lead(close).over(by_stock())}
+    close, before, earlier, after = map(F.col, ("log_close", "before", "earlier", "after"))
+    steps_back = {"after": -1, "before": 1, "earlier": 2}
+    neighbours = {name: F.lag(close, steps).over(by_stock()) for name, steps in steps_back.items()}
+    after_spike = F.least(F.abs(before - earlier), F.abs(before - close)) > F.abs(close - earlier) + SPIKE
+    level = F.when(after_spike, earlier).otherwise(before)
     logs = spread(bars, "stock_id").withColumn("log_close", F.log("close")).withColumns(neighbours)
     beyond = F.greatest(close - F.greatest(before, after), F.least(before, after) - close, F.lit(0))
     signals = logs.select(
@@ -59,9 +65,9 @@ def _deviations(bars: DataFrame) -> DataFrame:
         "symbol",
         "close",
         "volume",
-        (close - before).alias("move"),
+        (close - level).alias("move"),
         beyond.alias("detour"),
-        (F.log("open") - before).alias("gap"),
+        (F.log("open") - level).alias("gap"),
         (F.log("high") - F.log("low")).alias("range"),
         F.when(F.col("volume") != 0, F.log1p(F.greatest("volume", F.lit(0)))).alias("turnover"),
     )

@@ -48,5 +48,5 @@ def _fit_without_empty(points: DataFrame, clusters: int) -> KMeansModel:
     for seed in range(MAX_STARTS):
         model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+            return model
+    raise RuntimeError(f"each of {MAX_STARTS} starts left one of the {clusters} clusters empty")

@@ -110,14 +110,19 @@ def test_planted_mistakes_rank_as_the_oddest_bars(spark):
             ends = sorted([opened, bar["close"]])
             shape = {"open": opened, "low": ends[0] / reach, "high": ends[1] * reach}
             bars.append({**bar, **shape, "volume": int(rng.lognormal(10, 0.3))})
-    # Made-up vendor mistakes: a misplaced decimal point in one high, and a volume in the wrong unit.
+    # Made-up vendor mistakes: a misplaced decimal point in one high, a volume in the wrong unit, and a spike.
     bars[50]["high"] *= 10
     bars[300]["volume"] *= 1000
+    bars[400] |= {field: bars[400][field] * 10 for field in ("open", "high", "low", "close")}
 
-    oddest = anomaly_scores(frame(spark, CLEAN_BARS, bars)).where("position <= 2")
+    scores = anomaly_scores(frame(spark, CLEAN_BARS, bars))
+    day_after_spike = scores.where((F.col("stock_id") == 3) & (F.col("trade_date") == bars[401]["trade_date"]))
+    assert day_after_spike.first().score < 6
+    oddest = scores.where("position <= 3")
     assert values(oddest, *FACT_KEY, "main_signal") == [
         (0, bars[50]["trade_date"], "range"),
         (2, bars[300]["trade_date"], "turnover"),
+        (3, bars[400]["trade_date"], "detour"),
     ]
 
 

@@ -76,7 +76,10 @@ def history_gaps(raw: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
 
 
 def frozen_stretches(bars: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Runs of successive bars with one and the same close: a stuck feed or a trading halt."""
+    """Runs of successive bars with one and the same close: a stuck feed or a trading halt.
+
+    A total volume beyond 64 bits is null.
+    """
     moved = ~F.col("close").eqNullSafe(F.lag("close").over(by_stock()))
     is_last = F.lead("trade_date").over(by_stock()).isNull()
     return (

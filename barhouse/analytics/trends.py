@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barhouse.functions.bars import is_extreme_move
 from barhouse.functions.numbers import percent_change, rounded_quotient, to_ticks
-from barhouse.operators.metrics import by_stock
+from barhouse.operators.metrics import bars_so_far, by_stock
 from barhouse.schemas import FACT_KEY, WIDE_PERCENT
 from barhouse.session import spread
 from barhouse.settings import CHART_RANGES, LONG_WINDOW, SHORT_WINDOW
@@ -32,6 +33,30 @@ def average_crossovers(metrics: DataFrame) -> DataFrame:
     )
 
 
+def trend_backtest(metrics: DataFrame) -> DataFrame:
+    """What 100 becomes if a stock is held throughout, and if only while its short average is above its long.
+
+    A bar is held by the signal of the bar before it. Extreme moves, which are mostly splits, count as none.
+    """
+    held = F.lag(F.col("moving_avg_7d") > F.col("moving_avg_30d"), 1, False).over(by_stock())
+    factor = F.when(~is_extreme_move(), 1 + F.col("daily_return").cast("double") / 100).otherwise(1.0)
+    worth = 100 * F.product(F.when(F.col("held"), factor).otherwise(1.0)).over(bars_so_far())
+    return (
+        metrics.withColumn("held", held)
+        .withColumns({"buys": F.col("held") & ~F.lag("held").over(by_stock()), "worth": worth})
+        .withColumn("peak", F.max("worth").over(bars_so_far()))
+        .groupBy("stock_id")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if("held").alias("held_bars"),
+            F.count_if("buys").alias("trades"),
+            (100 * F.product(factor)).alias("hold_value"),
+            F.max_by("worth", "trade_date").alias("signal_value"),
+            F.min(F.col("worth") / F.col("peak")).alias("lowest_to_peak"),
+        )
+    )
+
+
 def smoothed_trend(bars: DataFrame) -> DataFrame:
     """Exponentially weighted short and long averages, their ratio and the ratio smoothed again.
 
@@ -70,7 +95,7 @@ def range_performance(bars: DataFrame, today: date, ranges: Sequence[int] = CHAR
 
 
 def period_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Daily bars rolled up to calendar periods. A week starts on Monday."""
+    """Daily bars rolled up to calendar periods. A week starts on Monday. A volume beyond 64 bits is null."""
     periods = (
         F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start"))
         for grain in grains

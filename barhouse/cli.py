@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,9 @@ from barhouse.functions.dates import utc_now
 from barhouse.plans.bootstrap import bootstrap, import_history
 from barhouse.plans.build import refresh_models
 from barhouse.plans.daily import run_daily
+from barhouse.plans.deletion import delete_stocks
 from barhouse.plans.gate import check_warehouse, run_gate
-from barhouse.plans.ingest import ingest
+from barhouse.plans.ingest import ingest, ingest_table
 from barhouse.plans.registration import register_listings
 from barhouse.plans.reports import RequestRejected, RunFailed, RunSummary, logger
 from barhouse.plans.watchlists import update_watchlists
@@ -28,9 +29,11 @@ JOBS = {
     "import": "start from the stocks and raw rows of an earlier loader",
     "daily": "load, build, test and gate; with dates or symbols, a backfill",
     "ingest": "only load downloads into the raw table",
+    "ingest-table": "only load a Parquet table of typed bars into the raw table",
     "build": "only bring prices and metrics up to date",
     "gate": "only run and log the quality checks",
     "register": "add new listings to the stock table",
+    "delete": "remove stocks with their prices, metrics and watchlist entries",
     "watchlists": "apply users' add and remove requests",
 }
 
@@ -58,15 +61,19 @@ def _parser() -> ArgumentParser:
     for name, purpose in {**JOBS, "query": "run a ready-made query on the input tables"}.items():
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("--today", type=date.fromisoformat, help="the day to run for")
-        if name not in ("build", "gate"):
+        if name not in ("ingest-table", "build", "gate", "delete"):
             command.add_argument("--inputs", required=True, help="folder of the input tables")
         if name in JOBS:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
             command.add_argument("--take-over", action="store_true", help="ignore a dead run's lease")
-        if name in ("daily", "ingest"):
+            command.add_argument("--wait", type=int, default=0, help="seconds to wait for the lease")
+        if name in ("daily", "ingest", "ingest-table"):
             command.add_argument("--start", help="first trade date to load, YYYY-MM-DD")
             command.add_argument("--end", help="last trade date to load, YYYY-MM-DD")
             command.add_argument("--symbols", help="comma-separated; all active ones if left out")
+    commands.choices["ingest-table"].add_argument("--table", required=True, help="path of the bars")
+    commands.choices["ingest-table"].add_argument("--order", nargs="*", default=[], help="columns that rank repeats")
+    commands.choices["delete"].add_argument("--table", required=True, help="path of a table with their stock_id")
     commands.choices["gate"].add_argument("--batch-id", help="the last load's if left out")
     commands.choices["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     commands.choices["query"].add_argument("--output", help="new folder for the result as Parquet")
@@ -80,18 +87,24 @@ def _run_job(spark: SparkSession, arguments: Namespace) -> None:
         return read_input(spark, arguments.inputs, name)
 
     def load_request() -> tuple:
-        return table("vendor_downloads"), today, arguments.start, arguments.end, arguments.symbols
+        return today, arguments.start, arguments.end, arguments.symbols
 
-    with warehouse.exclusive(arguments.take_over):
+    with warehouse.exclusive(arguments.take_over, timedelta(seconds=arguments.wait)):
         match arguments.command:
             case "bootstrap":
                 bootstrap(warehouse, table("stocks"), table("vendor_downloads"), today)
             case "import":
                 import_history(warehouse, table("stocks"), table("raw_prices"))
             case "daily":
-                run_daily(warehouse, *load_request())
+                run_daily(warehouse, table("vendor_downloads"), *load_request())
             case "ingest":
-                logger.info(RunSummary(ingest(warehouse, *load_request())).describe())
+                load = ingest(warehouse, table("vendor_downloads"), *load_request())
+                logger.info(RunSummary(load).describe())
+            case "ingest-table":
+                bars = spark.read.parquet(arguments.table)
+                logger.info(RunSummary(ingest_table(warehouse, bars, *load_request(), arguments.order)).describe())
+            case "delete":
+                delete_stocks(warehouse, spark.read.parquet(arguments.table))
             case "build":
                 refresh_models(warehouse, today)
             case "gate":

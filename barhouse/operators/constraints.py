@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import any_null
 from barhouse.operators.joins import salted_join
+from barhouse.operators.profiles import stock_months
 from barhouse.schemas import BAR_FIELDS, FACT_KEY
 from barhouse.settings import RUN_STATUSES, SEVERITIES, STOCK_TEXT_LIMITS
 
@@ -30,18 +31,9 @@ def listing_rules() -> dict[str, Column]:
 
 
 def repeated_keys(facts: DataFrame) -> DataFrame:
-    """The pairs of ``stock_id`` and ``trade_date`` that occur more than once.
-
-    Counting every key would shuffle the whole table to find, usually, nothing. So each stock's month
-    is first reduced to its number of rows and a bit per day, and keys are counted only if those differ.
-    """
-    keys = facts.select(*FACT_KEY)
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("trade_date"))
-    has_repeats = F.count("*") > F.bit_count(F.bit_or(day_bit))
-    months = keys.groupBy("stock_id", F.trunc("trade_date", "month")).agg(has_repeats.alias("has_repeats"))
-    if months.where("has_repeats").isEmpty():
-        return keys.limit(0)
-    return keys.groupBy(*FACT_KEY).count().where(F.col("count") > 1).drop("count")
+    """The pairs of ``stock_id`` and ``trade_date`` that occur more than once."""
+    days = stock_months(facts, {}).select("stock_id", "month", F.posexplode("day_rows").alias("day", "rows"))
+    return days.where("rows > 1").select("stock_id", F.date_add("month", F.col("day") - 1).alias("trade_date"))
 
 
 def find_violations(

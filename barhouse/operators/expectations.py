@@ -3,39 +3,28 @@
 Each function returns rows of ``test``, ``table_name``, ``column_name``, ``failures`` and ``passed``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.constraints import repeated_keys
+from barhouse.operators.profiles import REQUIRED_OF_METRICS, REQUIRED_OF_PRICES
 from barhouse.schemas import FACT_KEY, RAW_KEY
 
+# The number of failures for each test, table and column.
+Tests = dict[tuple[str, str, str], Column]
+
 
 def expect_not_null(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Counts the nulls of each column, all in one scan."""
-    return _results(rows, "not_null", table, {name: F.count_if(F.isnull(name)) for name in columns})
+    return _results(rows, {("not_null", table, name): F.count_if(F.isnull(name)) for name in columns})
 
 
 def expect_unique(rows: DataFrame, table: str, column: str) -> DataFrame:
     """Counts the non-null values that occur more than once."""
     occurrences = rows.dropna(subset=[column]).groupBy(column).count()
-    return _results(occurrences, "unique", table, {column: F.count_if(F.col("count") > 1)})
-
-
-def expect_unique_days(facts: DataFrame, table: str) -> DataFrame:
-    """Counts the combinations of stock and day that occur more than once."""
-    return _results(repeated_keys(facts), "unique_combination", table, {",".join(FACT_KEY): F.count("*")})
-
-
-def expect_relationship(rows: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
-    """Counts the rows whose non-null value is absent from the parent's column of the same name."""
-    occurrences = rows.dropna(subset=[column]).groupBy(column).count()
-    # Not an anti join, which Spark would move below the aggregate and so feed every single row.
-    known = parent.select(column, F.lit(True).alias("known"))
-    orphans = occurrences.join(known, column, "left").where(F.isnull("known"))
-    return _results(orphans, "relationships", table, {column: F.coalesce(F.sum("count"), F.lit(0))})
+    return _results(occurrences, {("unique", table, column): F.count_if(F.col("count") > 1)})
 
 
 def source_expectations(raw: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -48,36 +37,38 @@ def source_expectations(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def price_expectations(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """What readers assume of the price table."""
-    return _stack(
-        expect_not_null(prices, "warehouse_prices", [*FACT_KEY, "close"]),
-        expect_relationship(prices, "warehouse_prices", "stock_id", stocks),
-    )
+def price_expectations(profile: DataFrame) -> DataFrame:
+    """What readers assume of the price table, read from its profile."""
+    return _results(profile, _price_tests())
 
 
-def metric_expectations(metrics: DataFrame) -> DataFrame:
-    """What readers assume of the metrics table."""
-    return _stack(
-        expect_not_null(metrics, "stock_metrics", [*FACT_KEY, "moving_avg_7d"]),
-        expect_unique_days(metrics, "stock_metrics"),
-    )
+def metric_expectations(profile: DataFrame) -> DataFrame:
+    """What readers assume of the metrics table, read from its profile."""
+    return _results(profile, _metric_tests())
 
 
-def all_expectations(raw: DataFrame, stocks: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The tests of the sources and of both models."""
-    return _stack(
-        source_expectations(raw, stocks),
-        price_expectations(prices, stocks),
-        metric_expectations(metrics),
-    )
+def all_expectations(raw: DataFrame, stocks: DataFrame, profile: DataFrame) -> DataFrame:
+    """The tests of the sources and, from a ``published_profile``, of both models."""
+    return _stack(source_expectations(raw, stocks), _results(profile, _price_tests() | _metric_tests()))
+
+
+def _price_tests() -> Tests:
+    table, prices = "warehouse_prices", F.col("prices")
+    nulls = {("not_null", table, name): prices[f"null_{name}"] for name in REQUIRED_OF_PRICES}
+    return nulls | {("relationships", table, "stock_id"): prices["orphans"] - prices["null_stock_id"]}
+
+
+def _metric_tests() -> Tests:
+    table, metrics = "stock_metrics", F.col("metrics")
+    nulls = {("not_null", table, name): metrics[f"null_{name}"] for name in REQUIRED_OF_METRICS}
+    return nulls | {("unique_combination", table, ",".join(FACT_KEY)): metrics["repeated_keys"]}
 
 
 def _stack(*results: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
-def _results(rows: DataFrame, test: str, table: str, counts: Mapping[str, Column]) -> DataFrame:
+def _results(rows: DataFrame, tests: Tests) -> DataFrame:
     results = (
         F.struct(
             F.lit(test).alias("test"),
@@ -86,6 +77,6 @@ def _results(rows: DataFrame, test: str, table: str, counts: Mapping[str, Column
             failures.alias("failures"),
             (failures == 0).alias("passed"),
         )
-        for column, failures in counts.items()
+        for (test, table, column), failures in tests.items()
     )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline_outer("results"))
+    return rows.select(F.array(*results).alias("results")).select(F.inline_outer("results"))

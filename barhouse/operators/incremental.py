@@ -1,93 +1,141 @@
-"""Recomputing metrics only from where bars changed.
+"""Recomputing metrics only around the bars that changed.
 
-A new, late, corrected or newly invalid bar alters its stock's metrics from that day on, and those
-rest on at most 29 earlier bars. Everything older can stay as it is stored.
+A new, late, corrected or newly invalid bar alters its own metrics and those of at most 29 later bars, and
+these rest on at most 29 earlier ones. Everything else can stay as it is stored, and is not even read.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
+from barhouse.functions.dates import month_number
 from barhouse.operators.joins import salted_join
-from barhouse.operators.metrics import with_metrics
+from barhouse.operators.metrics import by_stock, with_metrics
 from barhouse.operators.staging import newest_bars, symbol_ids, valid_bars
 from barhouse.schemas import BAR_FIELDS, FACT_KEY, METRIC_FIELDS
 from barhouse.settings import LONG_WINDOW
 from barhouse.sources.scratch import materialise
 
 # Calendar days that hold a long window of bars for any stock that trades regularly.
-LEAD_IN_DAYS = 60
+MARGIN_DAYS = 60
+# Up to so many symbols are handed to a scan as a filter, by which it skips row groups.
+PUSHED_SYMBOLS = 1000
+
+# Gives the raw rows of some months, numbered YYYYMM, or of all months for None.
+MonthReader = Callable[[list[int] | None], DataFrame]
 
 
 def change_points(changed_rows: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
-    """For each active stock with changed raw rows: ``symbol``, ``stock_id`` and the day ``since``."""
+    """For each active stock with changed raw rows: ``symbol``, ``stock_id`` and ``spans`` (since, until).
+
+    A span runs from the first to the last changed day of a month.
+    """
     due = changed_rows.where(F.col("trade_date") <= today)
-    earliest = due.groupBy("symbol").agg(F.min("trade_date").alias("since"))
-    return materialise(earliest.join(symbol_ids(stocks), "symbol"), "change-points")
+    span = F.struct(F.min("trade_date").alias("since"), F.max("trade_date").alias("until"))
+    months = due.groupBy("symbol", month_number("trade_date")).agg(span.alias("span"))
+    spans = months.groupBy("symbol").agg(F.collect_list("span").alias("spans"))
+    return materialise(spans.join(symbol_ids(stocks), "symbol"), "change-points")
+
+
+def month_reader(raw: DataFrame) -> MonthReader:
+    """Reads months of a table that is not stored by month, through a filter that reaches its scan."""
+
+    def read(months: list[int] | None) -> DataFrame:
+        if months is None:
+            return raw
+        wanted = F.lit(False)
+        since_year_zero = sorted(month // 100 * 12 + month % 100 - 1 for month in months)
+        for _, run in groupby(enumerate(since_year_zero), key=lambda entry: entry[1] - entry[0]):
+            firsts = [F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)) for _, month in run]
+            wanted |= F.col("trade_date").between(firsts[0], F.last_day(firsts[-1]))
+        return raw.where(wanted)
+
+    return read
+
 
+def narrowed_to(rows: DataFrame, stocks: DataFrame) -> DataFrame:
+    """At least the rows of the stocks' symbols, and no others if those are few."""
+    symbols = [row.symbol for row in stocks.select("symbol").take(PUSHED_SYMBOLS + 1)]
+    return rows if len(symbols) > PUSHED_SYMBOLS else rows.where(F.col("symbol").isin(symbols))
 
-def bars_with_lead_in(raw: DataFrame, changes: DataFrame, today: date, *, versioned: bool) -> DataFrame:
-    """The changed stocks' clean bars from ``since`` on, and enough earlier ones for their windows.
 
-    For most stocks only the weeks before the change are staged. Older history is read just for
-    those with too few bars there, such as new, halted or thinly traded ones. ``versioned`` says
-    that ``raw`` may hold several versions of a bar.
+def bars_around(read: MonthReader, changes: DataFrame, today: date, *, versioned: bool) -> DataFrame:
+    """The changed stocks' clean bars within their ``spans``, and enough on both sides for the windows.
+
+    For most stocks only the weeks around a change are staged. The whole history is read just for those
+    with too few bars there, such as new, halted or thinly traded ones. ``versioned`` says that the raw
+    rows may hold several versions of a bar.
     """
-    day, since = F.col("trade_date"), F.col("since")
+    day = F.col("trade_date")
 
-    def staged(rows: DataFrame, stocks: DataFrame, wanted: Column) -> DataFrame:
+    def staged(months: list[int] | None, stocks: DataFrame, wanted: Column) -> DataFrame:
+        rows = narrowed_to(read(months), stocks)
         if versioned:
             rows = newest_bars(salted_join(rows, stocks, ["symbol"], ["id"]).where(wanted))
         else:
             rows = rows.join(stocks, "symbol").where(wanted)
-        return valid_bars(rows, today).select(*FACT_KEY, *BAR_FIELDS, "since")
+        return valid_bars(rows, today).select(*FACT_KEY, *BAR_FIELDS, "spans")
 
-    in_last_weeks = day >= F.date_sub(since, LEAD_IN_DAYS)
-    recent = staged(raw.where(day >= _lead_in_start(changes, F.min)), changes, in_last_weeks)
-    recent = materialise(recent.withColumn("is_lead_in", day < since), "recent-bars")
+    def is_covered(span: Column) -> Column:
+        before = F.size(F.filter("days", lambda other: (other >= _start(span)) & (other < span["since"])))
+        after = F.size(F.filter("days", lambda other: (other > span["until"]) & (other <= _end(span))))
+        reaches_today = span["until"] >= today - timedelta(days=MARGIN_DAYS)
+        return (before >= LONG_WINDOW - 1) & ((after >= LONG_WINDOW - 1) | reaches_today)
 
-    lead_ins = recent.where("is_lead_in").groupBy("stock_id").count()
-    covered = lead_ins.where(F.col("count") >= LONG_WINDOW - 1)
-    uncovered = materialise(changes.join(covered, "stock_id", "left_anti"), "short-lead-ins")
-    older = staged(raw.where(day < _lead_in_start(uncovered, F.max)), uncovered, ~in_last_weeks)
-    return recent.unionByName(older.withColumn("is_lead_in", F.lit(True)))
+    is_near = F.exists("spans", lambda span: day.between(_start(span), _end(span)))
+    near = materialise(staged(_months_near(changes), changes, is_near), "near-bars")
+    found = near.groupBy("stock_id", "spans").agg(F.collect_list(day).alias("days"))
+    uncovered = changes.join(found.where(F.forall("spans", is_covered)), "stock_id", "left_anti")
+    return near.unionByName(staged(None, materialise(uncovered, "short-margins"), ~is_near))
 
 
-def from_change_on(bars: DataFrame) -> DataFrame:
-    """Rows of ``bars_with_lead_in`` without the lead-in."""
-    return bars.where(~F.col("is_lead_in"))
+def recomputed_metrics(bars: DataFrame) -> DataFrame:
+    """Of the rows of ``bars_around``, those whose windows reach into a span, with a full build's metrics."""
+    window_start = F.lag("trade_date", LONG_WINDOW - 1).over(by_stock())
 
+    def reaches(span: Column) -> Column:
+        return (F.col("trade_date") >= span["since"]) & F.coalesce(F.col("start") <= span["until"], F.lit(True))
 
-def recomputed_metrics(bars: DataFrame) -> DataFrame:
-    """The metrics of ``bars_with_lead_in`` from ``since`` on, equal to those of a full build."""
-    return from_change_on(with_metrics(bars))
+    return with_metrics(bars).withColumn("start", window_start).where(F.exists("spans", reaches)).drop("start")
 
 
-def metric_differences(stored: DataFrame, recomputed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Where recomputed metrics depart from stored ones.
+def metric_differences(read: MonthReader, recomputed: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where recomputed metrics depart from the stored ones, of which only the months concerned are read.
 
     ``change`` is inserted, updated, or stale for a stored row whose bar is no longer clean. Stale
     rows show their stored values and the others their new ones.
     """
-    values = F.struct(*METRIC_FIELDS)
-    affected = stored.join(changes, "stock_id").where(F.col("trade_date") >= F.col("since"))
-    old = affected.select(*FACT_KEY, values.alias("old"))
-    new = recomputed.select(*FACT_KEY, values.alias("new"))
+    values, day = F.struct(*METRIC_FIELDS), F.col("trade_date")
+    new = materialise(recomputed.select(*FACT_KEY, values.alias("new")), "recomputed-metrics")
+    days = new.select(day).union(changes.select(F.explode("spans.since")))
+    stored = read([row[0] for row in days.select(month_number(day)).distinct().collect()])
+    in_span = F.exists("spans", lambda span: day.between(span["since"], span["until"]))
+    old = stored.join(changes, "stock_id").select(*FACT_KEY, values.alias("old"), in_span.alias("in_span"))
     change = first_that_applies(
         {"inserted": F.isnull("old"), "stale": F.isnull("new"), "updated": F.lit(True)}
     )
     return (
         old.join(new, list(FACT_KEY), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .where(~F.col("old").eqNullSafe(F.col("new")) & (F.isnotnull("new") | F.col("in_span")))
         .select(*FACT_KEY, change.alias("change"), F.coalesce("new", "old").alias("shown"))
         .select(*FACT_KEY, "change", "shown.*")
     )
 
 
-def _lead_in_start(changes: DataFrame, pick: Callable[[Column], Column]) -> Column:
-    """The earliest or latest start of a lead-in as a literal, by which a scan can skip files."""
-    day_number = changes.agg(pick(F.unix_date("since")) - LEAD_IN_DAYS).first()[0]
-    return F.date_from_unix_date(F.lit(day_number))
+def _start(span: Column) -> Column:
+    return F.date_sub(span["since"], MARGIN_DAYS)
+
+
+def _end(span: Column) -> Column:
+    return F.date_add(span["until"], MARGIN_DAYS)
+
+
+def _months_near(changes: DataFrame) -> list[int]:
+    span = F.col("span")
+    firsts = F.sequence(F.trunc(_start(span), "month"), _end(span), F.make_ym_interval(months=F.lit(1)))
+    months = changes.select(F.explode("spans").alias("span")).select(F.explode(firsts).alias("first"))
+    return [row[0] for row in months.select(month_number("first")).distinct().collect()]

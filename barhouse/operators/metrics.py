@@ -25,9 +25,9 @@ _HALF_BITS = 32
 _TIE_MARGIN = 1e-7
 
 
-def by_stock() -> WindowSpec:
-    """A stock's bars from oldest to newest."""
-    return Window.partitionBy("stock_id").orderBy("trade_date")
+def by_stock(stock: str = "stock_id") -> WindowSpec:
+    """A stock's bars from oldest to newest. ``stock`` is the column that names it."""
+    return Window.partitionBy(stock).orderBy("trade_date")
 
 
 def last_bars(count: int) -> WindowSpec:
@@ -51,15 +51,18 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
     return with_returns(bars).where(~is_extreme_move())
 
 
-def with_metrics(bars: DataFrame) -> DataFrame:
-    """Adds the five metrics to clean bars. Windows count bars, not calendar days."""
-    return _add_metrics(spread(bars, "stock_id"))
+def with_metrics(bars: DataFrame, stock: str = "stock_id") -> DataFrame:
+    """Adds the five metrics to clean bars. Windows count bars, not calendar days.
+
+    Bars that come straight from their join with the stocks need no further shuffle if ``stock`` is the symbol.
+    """
+    return _add_metrics(spread(bars, stock), stock)
 
 
-def latest_from_bars(bars: DataFrame) -> DataFrame:
+def latest_from_bars(bars: DataFrame, stock: str = "stock_id") -> DataFrame:
     """Each stock's last clean bar with its metrics, computed from only the bars they rest on."""
-    recent = first_per_group(bars, ["stock_id"], [F.desc("trade_date")], LONG_WINDOW, "age")
-    return _add_metrics(recent).where(F.col("age") == 1).drop("age")
+    recent = first_per_group(bars, [stock], [F.desc("trade_date")], LONG_WINDOW, "age")
+    return _add_metrics(recent, stock).where(F.col("age") == 1).drop("age")
 
 
 def latest_from_metrics(metrics: DataFrame) -> DataFrame:
@@ -76,18 +79,19 @@ def _daily_return() -> Column:
     return percent_change(F.col("close"), F.col("previous_close"))
 
 
-def _add_metrics(bars: DataFrame) -> DataFrame:
+def _add_metrics(bars: DataFrame, stock: str) -> DataFrame:
     """Two passes of windows over longs, which are several times cheaper than decimals.
 
     Spark adds up a sliding frame anew for every row, so the sums of closes are differences of one
     running total instead. Volumes are summed in two halves, which no value can overflow.
     """
-    in_order, week = by_stock(), last_bars(SHORT_WINDOW)
+    in_order = by_stock(stock)
+    week, so_far = (in_order.rowsBetween(start, 0) for start in (1 - SHORT_WINDOW, Window.unboundedPreceding))
     running = bars.select(
         "*",
         F.row_number().over(in_order).alias("bar_no"),
         F.lag("close").over(in_order).alias("previous_close"),
-        F.sum(to_ticks("close")).over(bars_so_far()).alias("closes"),
+        F.sum(to_ticks("close")).over(so_far).alias("closes"),
     ).withColumn("daily_return", _daily_return())
 
     def closes_of_last(count: int) -> Column:

@@ -2,20 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.functions.bars import (
-    count_each,
-    has_inconsistent_range,
-    has_non_positive_price,
-    is_extreme_move,
-)
+from barhouse.functions.bars import count_each, has_inconsistent_range, has_non_positive_price
 from barhouse.functions.dates import utc_date
-from barhouse.operators.constraints import repeated_keys
 from barhouse.operators.joins import salted_join
+from barhouse.operators.profiles import published_profile
 from barhouse.schemas import RAW_KEY
 from barhouse.settings import GATE_STALE_DAYS
 
@@ -48,15 +42,26 @@ CHECKS = (
 
 
 def evaluate_checks(prices: DataFrame, metrics: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
-    """One row per check, with its ``failed_records`` and whether it ``passed``.
-
-    The row rules share one scan, and on a sound table nothing but small summaries is shuffled.
-    """
-    counted = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [_count_price_faults(prices, stocks, today), _count_repeats(prices), _count_moves(metrics)],
-    )
-    totals = counted.agg(*(F.coalesce(F.max(c.name), F.lit(0)).alias(c.name) for c in CHECKS))
+    """One row per check, with its ``failed_records`` and whether it ``passed``."""
+    return profile_checks(published_profile(prices, metrics, stocks, today), today)
+
+
+def profile_checks(profile: DataFrame, today: date) -> DataFrame:
+    """The same from a ``published_profile``."""
+    is_stale = F.col("prices.last_date") < today - timedelta(days=GATE_STALE_DAYS)
+    failures = {
+        "warehouse_not_empty": F.col("prices.rows") == 0,
+        "metrics_not_empty": F.col("metrics.rows") == 0,
+        "no_duplicate_prices": F.col("prices.repeated_keys"),
+        "no_null_close": F.col("prices.null_close"),
+        "prices_positive": F.col("prices.non_positive"),
+        "high_low_consistent": F.col("prices.inconsistent"),
+        "no_future_dates": F.col("prices.future_dated"),
+        "orphan_prices": F.col("prices.orphans"),
+        "extreme_daily_move": F.col("metrics.extreme_moves"),
+        "data_freshness": F.coalesce(is_stale, F.lit(False)),
+    }
+    totals = profile.select(*(count.cast("long").alias(name) for name, count in failures.items()))
     results = (
         F.struct(
             F.lit(check.name).alias("check_name"),
@@ -68,7 +73,7 @@ def evaluate_checks(prices: DataFrame, metrics: DataFrame, stocks: DataFrame, to
         )
         for check in CHECKS
     )
-    return totals.select(F.inline(F.array(*results)))
+    return totals.select(F.inline_outer(F.array(*results)))
 
 
 def landing_rules() -> dict[str, Column]:
@@ -107,34 +112,3 @@ def landed_batch_quality(raw: DataFrame, stocks: DataFrame) -> DataFrame:
         )
         .withColumn("passed", F.greatest("duplicate_keys", *rules, "untracked") == 0)
     )
-
-
-def _count_price_faults(prices: DataFrame, stocks: DataFrame, today: date) -> DataFrame:
-    rules = {
-        "no_null_close": F.isnull("close"),
-        "prices_positive": has_non_positive_price(),
-        "high_low_consistent": has_inconsistent_range(),
-        "no_future_dates": F.col("trade_date") > today,
-    }
-    per_stock = prices.groupBy("stock_id").agg(
-        F.count("*").alias("bars"), F.max("trade_date").alias("last_date"), *count_each(rules)
-    )
-    known = stocks.select("stock_id", F.lit(True).alias("known"))
-    is_stale = F.max("last_date") < today - timedelta(days=GATE_STALE_DAYS)
-    return per_stock.join(known, "stock_id", "left").agg(
-        (F.count("*") == 0).cast("long").alias("warehouse_not_empty"),
-        *(F.sum(name).alias(name) for name in rules),
-        F.sum(F.when(F.isnull("known"), F.col("bars"))).alias("orphan_prices"),
-        is_stale.cast("long").alias("data_freshness"),
-    )
-
-
-def _count_repeats(prices: DataFrame) -> DataFrame:
-    return repeated_keys(prices).agg(F.count("*").alias("no_duplicate_prices"))
-
-
-def _count_moves(metrics: DataFrame) -> DataFrame:
-    return metrics.agg(
-        (F.count("*") == 0).cast("long").alias("metrics_not_empty"),
-        F.count_if(is_extreme_move()).alias("extreme_daily_move"),
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
 from barhouse.functions.dates import utc_now
-from barhouse.operators import expectations, incremental
+from barhouse.operators import expectations, incremental, profiles
 from barhouse.operators.constraints import price_rules
 from barhouse.operators.metrics import with_metrics
 from barhouse.operators.staging import clean_bars, stage_bars
@@ -30,7 +30,7 @@ def publish_prices(warehouse: Warehouse, bars: DataFrame) -> datetime:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.prices.upsert(accepted),
-        lambda: warehouse.withheld.upsert(checked.where(F.isnotnull("rule"))),
+        lambda: _update_withheld(warehouse, checked),
     )
     return loaded_at
 
@@ -64,19 +64,21 @@ def build_models(warehouse: Warehouse, raw: DataFrame, stocks: DataFrame, today:
         bars = materialise(bars, "clean-bars")
 
         publish_prices(warehouse, bars)
-        require_passing(expectations.price_expectations(warehouse.prices.read(), stocks))
+        profile = profiles.price_profile(warehouse.prices.read(), stocks, today)
+        require_passing(expectations.price_expectations(profile))
 
         computed_at = publish_metrics(warehouse, with_metrics(bars))
-        require_passing(expectations.metric_expectations(warehouse.metrics.read()))
+        require_passing(expectations.metric_expectations(profiles.metric_profile(warehouse.metrics.read())))
         return computed_at
 
 
 def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = log_step) -> None:
     """Bring both models up to date with the warehouse's own raw table.
 
-    The metrics table notes what it was last built from. If only loads happened since, just the
-    stocks and days they touched are rebuilt; otherwise everything is. The note is written with the
-    last step, so the work of a run that stopped midway is picked up by the next one.
+    The metrics table notes what it was last built from. If only loads and registrations happened since,
+    just the bars they concern are published, and the metrics of those and of up to 29 later bars. Otherwise
+    everything is rebuilt. The note is written with the last step, so the work of a run that stopped midway
+    is picked up by the next one.
     """
     with warehouse.exclusive(), temporary_scratch(warehouse.spark):
         raw, stocks = warehouse.raw.read(), warehouse.stocks.read()
@@ -91,9 +93,9 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
             metrics = with_metrics(bars)
         else:
             changes = incremental.change_points(unbuilt, stocks, today)
-            led_in = incremental.bars_with_lead_in(raw, changes, today, versioned=False)
-            bars = incremental.from_change_on(led_in)
-            metrics = incremental.recomputed_metrics(led_in)
+            around = incremental.bars_around(warehouse.raw.read, changes, today, versioned=False)
+            bars = materialise(clean_bars(unbuilt, stocks, today).distinct(), "changed-bars")
+            metrics = materialise(incremental.recomputed_metrics(around), "changed-metrics")
 
         publish_prices(warehouse, bars)
         on_step("prices")
@@ -111,24 +113,39 @@ def update_metrics(
     with warehouse.exclusive():
         landed = raw.where(F.col("ingested_at") >= landed_since)
         changes = incremental.change_points(landed, stocks, today)
-        led_in = incremental.bars_with_lead_in(raw, changes, today, versioned=True)
-        recomputed = incremental.recomputed_metrics(led_in)
-        differences = incremental.metric_differences(warehouse.metrics.read(), recomputed, changes)
+        around = incremental.bars_around(incremental.month_reader(raw), changes, today, versioned=True)
+        recomputed = incremental.recomputed_metrics(around)
+        differences = incremental.metric_differences(warehouse.metrics.read, recomputed, changes)
         differences = materialise(differences, "metric-differences")
         publish_metrics(warehouse, differences.where(F.col("change") != "stale"))
         return differences
 
 
+def _update_withheld(warehouse: Warehouse, checked: DataFrame) -> None:
+    """A bar that was corrected since it was withheld leaves that table."""
+    withheld = checked.where(F.isnotnull("rule")).select(*warehouse.withheld.schema.names)
+    if not warehouse.withheld.is_empty():
+        withheld = withheld.unionByName(warehouse.withheld.read().join(checked, list(FACT_KEY), "left_anti"))
+    warehouse.withheld.overwrite(withheld)
+
+
 def _unbuilt_rows(warehouse: Warehouse, today: date) -> DataFrame | None:
-    """The raw rows that the last build could not see, or None if they cannot be told apart."""
+    """The raw rows that the last build could not use, some of them twice; None if they cannot be told apart."""
     built = warehouse.metrics.head().notes.get("built_from")
-    if not built or built["stocks_version"] != warehouse.stocks.head().version:
+    if not built:
         return None
     built_on = date.fromisoformat(built["today"])
     writes = warehouse.raw.commits_after(built["raw_version"])
     batch_ids = [write.notes.get("batch_id") for write in writes]
-    if None in batch_ids or built_on > today:
+    listings = warehouse.stocks.commits_after(built["stocks_version"])
+    if None in batch_ids or built_on > today or not all(write.notes.get("only_added") for write in listings):
         return None
-    rewritten = warehouse.raw.read(part for write in writes for part in write.changed)
-    no_longer_future = warehouse.raw.read().where(F.col("trade_date") > built_on)
-    return rewritten.where(F.col("batch_id").isin(batch_ids)).unionByName(no_longer_future)
+
+    raw = warehouse.raw
+    loaded = raw.read(part for write in writes for part in write.changed).where(F.col("batch_id").isin(batch_ids))
+    later_months = (month for month in raw.head().folders if month >= built_on.year * 100 + built_on.month)
+    unbuilt = loaded.unionByName(raw.read(later_months).where(F.col("trade_date") > built_on))
+    if not listings:
+        return unbuilt
+    added = warehouse.stocks.read().where(F.col("stock_id") > listings[0].earlier_ids)
+    return unbuilt.unionByName(incremental.narrowed_to(raw.read(), added).join(added, "symbol", "left_semi"))

@@ -5,10 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barhouse.operators.expectations import all_expectations
+from barhouse.operators.profiles import published_profile
+from barhouse.operators.quality import profile_checks
 from barhouse.plans.build import refresh_models, require_passing
-from barhouse.plans.gate import check_warehouse, log_checks, verdict
+from barhouse.plans.gate import log_checks, verdict
 from barhouse.plans.ingest import Day, Symbols, ingest
 from barhouse.plans.reports import RunSummary, StepListener, log_step, logger
+from barhouse.sources.lease import RunStopped
+from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.warehouse import Warehouse
 
 
@@ -27,15 +31,16 @@ def run_daily(
     it again. A FAILED load, a failed test or a failed ERROR check raises ``RunFailed``, which names
     the step; what earlier steps published stays.
     """
-    with warehouse.exclusive():
+    with warehouse.exclusive(), temporary_scratch(warehouse.spark):
         load = ingest(warehouse, downloads, today, start, end, symbols, on_step)
         refresh_models(warehouse, today, on_step)
 
-        tables = (warehouse.raw, warehouse.stocks, warehouse.prices, warehouse.metrics)
-        require_passing(all_expectations(*(table.read() for table in tables)), RunSummary(load))
+        prices, metrics, stocks = (t.read() for t in (warehouse.prices, warehouse.metrics, warehouse.stocks))
+        profile = materialise(published_profile(prices, metrics, stocks, today), "profile")
+        require_passing(all_expectations(warehouse.raw.read(), stocks, profile), RunSummary(load))
         on_step("tests")
 
-        gate = log_checks(warehouse, check_warehouse(warehouse, today), load.batch_id)
+        gate = log_checks(warehouse, profile_checks(profile, today), load.batch_id)
         on_step("gate")
 
     summary = verdict(gate, load)
@@ -43,10 +48,6 @@ def run_daily(
     return summary
 
 
-class RunStopped(Exception):
-    """A run was ended on request between two steps, with no chance to tidy up its tables."""
-
-
 def stop_after(last_step: str) -> StepListener:
     """A listener that ends a run after a step, to inspect that state or to rehearse a recovery."""
 

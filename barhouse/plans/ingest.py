@@ -1,7 +1,8 @@
 """The load: choose a window, type the vendor's bars, upsert them, then grade and log the run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,15 @@ from barhouse.plans.reports import (
     RunFailed,
     RunSummary,
     StepListener,
+    UnknownSymbols,
     log_step,
 )
 from barhouse.plans.run_log import close_runs, open_runs
 from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, RAW_KEY, RUN_LOG, RUN_REQUESTS
-from barhouse.settings import DEFAULT_SOURCE
+from barhouse.settings import DEFAULT_SOURCE, TABLE_SOURCE
 from barhouse.sources.inputs import single_row
 from barhouse.sources.scratch import materialise, temporary_scratch
-from barhouse.sources.vendor import distinct_downloads, parse_responses
+from barhouse.sources.vendor import distinct_downloads, parse_responses, parse_table
 from barhouse.sources.warehouse import Warehouse
 
 # A date, or text written YYYY-MM-DD. None and blank text mean that it is not given.
@@ -36,8 +38,6 @@ Day = date | str | None
 # Names in any case, listed or comma-separated, or a frame of exact symbols of any size.
 Symbols = DataFrame | Sequence[str] | str | None
 
-_UNKNOWN_SYMBOLS_SHOWN = 20
-
 
 def ingest(
     warehouse: Warehouse,
@@ -53,6 +53,44 @@ def ingest(
     Bars land unvalidated, and one symbol's bad download never holds back the others. Raises
     ``RequestRejected`` before any table is written, or ``RunFailed`` after logging a FAILED load.
     """
+    return _load(warehouse, partial(incoming_bars, downloads), DEFAULT_SOURCE, today, start, end, symbols, on_step)
+
+
+def ingest_table(
+    warehouse: Warehouse,
+    table: DataFrame,
+    today: date,
+    start: Day = None,
+    end: Day = None,
+    symbols: Symbols = None,
+    order: Sequence[str] = (),
+    on_step: StepListener = log_step,
+) -> LoadReport:
+    """Like ``ingest``, for bars that arrive in columns: symbol, a date, four prices and the volume.
+
+    Of several rows for one bar, the greatest by the ``order`` columns and then by its values is loaded.
+    A table that lacks a required column gives no bars, which fails the run.
+    """
+
+    def incoming(requested: DataFrame, window: LoadWindow) -> DataFrame:
+        bars = parse_table(table, carried=["symbol", *order])
+        in_window = bars.where(F.col("trade_date").between(window.start_date, window.last_date))
+        newest = newest_per_key(in_window, RAW_KEY, [*order, *BAR_FIELDS])
+        return newest.join(requested, "symbol", "left_semi").select(*RAW_KEY, *BAR_FIELDS)
+
+    return _load(warehouse, incoming, TABLE_SOURCE, today, start, end, symbols, on_step)
+
+
+def _load(
+    warehouse: Warehouse,
+    incoming: Callable[[DataFrame, LoadWindow], DataFrame],
+    source: str,
+    today: date,
+    start: Day,
+    end: Day,
+    symbols: Symbols,
+    on_step: StepListener,
+) -> LoadReport:
     spark = warehouse.spark
     window = plan_window(spark, today, start, end, warehouse.raw.is_empty())
     requested = requested_symbols(warehouse.stocks.read(), symbols)
@@ -63,8 +101,8 @@ def ingest(
         opening = single_row(spark, RUN_LOG, **run, symbols_total=requested.count())
         open_runs(warehouse.run_log, opening)
 
-        bars = materialise(incoming_bars(downloads, requested, window), "incoming-bars")
-        _upsert_raw(warehouse, bars, batch_id, started_at)
+        bars = materialise(incoming(requested, window), "incoming-bars")
+        _upsert_raw(warehouse, bars, source, batch_id, started_at)
         on_step("raw")
 
         grade = _grade(window, requested, bars)
@@ -115,12 +153,12 @@ def incoming_bars(downloads: DataFrame, requested: DataFrame, window: LoadWindow
 
 
 def _reject_unknown(names: DataFrame) -> None:
-    if shown := [row[0] for row in names.take(_UNKNOWN_SYMBOLS_SHOWN)]:
-        raise RequestRejected(f"unknown symbols: {shown}")
+    if total := names.count():
+        raise UnknownSymbols(names, total)
 
 
-def _upsert_raw(warehouse: Warehouse, bars: DataFrame, batch_id: str, now: datetime) -> None:
-    lineage = {"source": DEFAULT_SOURCE, "ingested_at": now, "batch_id": batch_id}
+def _upsert_raw(warehouse: Warehouse, bars: DataFrame, source: str, batch_id: str, now: datetime) -> None:
+    lineage = {"source": source, "ingested_at": now, "batch_id": batch_id}
     rows = bars.withColumns({name: F.lit(value) for name, value in lineage.items()})
     warehouse.raw.upsert(rows, keep=["source"], batch_id=batch_id)
 

@@ -15,7 +15,7 @@ def register_stocks(warehouse: Warehouse, stocks: DataFrame) -> None:
     """Add the stocks whose exact symbol is absent.
 
     An empty table takes their ``stock_id`` as given; a filled one hands out new ids. If there is
-    nothing to add the table is not written, which keeps the next model build incremental.
+    nothing to add the table is not written.
     """
     with warehouse.exclusive():
         if warehouse.stocks.is_empty():
@@ -23,7 +23,7 @@ def register_stocks(warehouse: Warehouse, stocks: DataFrame) -> None:
             return
         absent = stocks.drop("stock_id").join(warehouse.stocks.read(), "symbol", "left_anti")
         if not absent.isEmpty():
-            warehouse.stocks.append(absent)
+            warehouse.stocks.append(absent, only_added=True)
 
 
 def register_listings(warehouse: Warehouse, listings: DataFrame) -> None:

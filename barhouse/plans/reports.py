@@ -5,6 +5,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 logger = logging.getLogger("barhouse")
 
 # Called with a step's name once that step's writes are visible.
@@ -83,6 +85,19 @@ class RequestRejected(ValueError):
     """A run's parameters are not acceptable. Nothing was written."""
 
 
+class UnknownSymbols(RequestRejected):
+    """A load names symbols that are not tracked. ``names`` holds all of them, however many there are."""
+
+    NAMED_IN_MESSAGE = 1000
+
+    def __init__(self, names: DataFrame, total: int) -> None:
+        shown = [row[0] for row in names.take(self.NAMED_IN_MESSAGE)]
+        rest = f" and {total - len(shown)} more" if total > len(shown) else ""
+        super().__init__(f"{total} unknown symbols: {shown}{rest}")
+        self.names = names
+        self.total = total
+
+
 class RunFailed(RuntimeError):
     """A step failed after its outcome was recorded. ``summary`` has what was done until then."""
 

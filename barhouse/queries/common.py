@@ -1,11 +1,17 @@
 """Defaults and inputs that many queries share."""
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barhouse.functions.bars import first_that_applies
 from barhouse.operators.metrics import latest_from_bars, with_metrics
 from barhouse.operators.staging import stage_bars
+from barhouse.plans.bootstrap import import_history
+from barhouse.plans.reports import LoadReport, RunFailed, RunSummary, logger
+from barhouse.schemas import BAR_FIELDS, RAW_KEY
 from barhouse.sources.inputs import read_input
 from barhouse.sources.scratch import scratch_folder
 from barhouse.sources.warehouse import Warehouse
@@ -24,21 +30,54 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def read_clean_bars(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    """The clean bars of the folder's raw table."""
-    return stage_bars(*read_inputs(spark, data_dir, "raw_prices", "stocks"), today)
+def read_clean_bars(spark: SparkSession, data_dir: str, today: date, among: DataFrame | None = None) -> DataFrame:
+    """The clean bars of the folder's raw table: for all its stocks, or only for those ``among`` some."""
+    raw, stocks = read_inputs(spark, data_dir, "raw_prices", "stocks")
+    return stage_bars(raw, stocks if among is None else among, today)
 
 
-def read_metrics(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+def read_metrics(spark: SparkSession, data_dir: str, today: date, among: DataFrame | None = None) -> DataFrame:
     """Those bars with their metrics."""
-    return with_metrics(read_clean_bars(spark, data_dir, today))
+    return with_metrics(read_clean_bars(spark, data_dir, today, among), "symbol")
 
 
-def read_latest(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+def read_latest(spark: SparkSession, data_dir: str, today: date, among: DataFrame | None = None) -> DataFrame:
     """Each stock's last clean bar with its metrics."""
-    return latest_from_bars(read_clean_bars(spark, data_dir, today))
+    return latest_from_bars(read_clean_bars(spark, data_dir, today, among), "symbol")
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared checkpoint folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse").path)
+
+
+def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the folder's stocks and the newest version of each of its raw bars."""
+    warehouse = new_warehouse(spark)
+    import_history(warehouse, *read_inputs(spark, data_dir, "stocks", "raw_prices"))
+    return warehouse
+
+
+def outcome(job: Callable[[], RunSummary]) -> RunSummary:
+    """A job's summary, also if it failed: queries show what a run leaves behind either way."""
+    try:
+        return job()
+    except RunFailed as failure:
+        logger.warning("%s", failure)
+        return failure.summary
+
+
+def raw_after_load(spark: SparkSession, data_dir: str, load: Callable[[Warehouse], LoadReport]) -> DataFrame:
+    """Such a warehouse's raw table after a load, with what the load did to each row."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    highest_id_before = warehouse.raw.highest_id()
+    report = outcome(lambda: RunSummary(load(warehouse))).load
+    action = first_that_applies(
+        {
+            "inserted": F.col("id") > highest_id_before,
+            "updated": F.col("batch_id") == report.batch_id,
+            "kept": F.lit(True),
+        }
+    )
+    columns = [*RAW_KEY, *BAR_FIELDS, "source", "batch_id"]
+    return warehouse.raw.read().select(*columns, action.alias("action"))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,43 +11,52 @@ from pyspark.sql import functions as F
 from barhouse.functions.bars import first_that_applies
 from barhouse.operators.quality import evaluate_checks
 from barhouse.operators.staging import active_stocks
-from barhouse.plans.bootstrap import bootstrap, import_history, load_report
+from barhouse.plans.bootstrap import bootstrap, load_report
 from barhouse.plans.build import build_models, refresh_models
-from barhouse.plans.daily import RunStopped, run_daily, stop_after
+from barhouse.plans.daily import run_daily, stop_after
 from barhouse.plans.dashboard import refresh_dashboard, stack_sections
-from barhouse.plans.gate import run_gate
+from barhouse.plans.gate import latest_batch_id, run_gate
 from barhouse.plans.ingest import ingest
-from barhouse.plans.reports import RunFailed, RunSummary, logger
+from barhouse.plans.reports import log_step
 from barhouse.plans.watchlists import update_watchlists
 from barhouse.queries.common import (
     AS_OF,
     midnight,
     new_warehouse,
+    outcome,
+    raw_after_load,
     read_clean_bars,
     read_inputs,
     read_metrics,
+    warehouse_with_history,
 )
-from barhouse.schemas import BAR_FIELDS, FACT_KEY, METRIC_FIELDS, RAW_KEY
+from barhouse.schemas import BAR_FIELDS, FACT_KEY, METRIC_FIELDS
 from barhouse.sources.inputs import read_input
+from barhouse.sources.lease import LEASE_TERM, RunStopped
 from barhouse.sources.scratch import scratch_folder
 from barhouse.sources.warehouse import Warehouse
 
+DRILL_LEASE_TERM = timedelta(seconds=1)
+
 
 def daily_run(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The metrics table after the scheduled job, whatever its checks found."""
-    warehouse = _warehouse_with_history(spark, data_dir)
-    _outcome(lambda: run_daily(warehouse, read_input(spark, data_dir, "vendor_downloads"), today))
+    warehouse = warehouse_with_history(spark, data_dir)
+    outcome(lambda: run_daily(warehouse, read_input(spark, data_dir, "vendor_downloads"), today))
     return warehouse.metrics.read().drop("computed_at")
 
 
 def restart_daily_run(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Both published tables after a recovery drill: two runs that stop midway, then a whole one."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    """Both published tables after a recovery drill: two runs that die midway, then a whole one.
+
+    A dead run leaves its lease behind. Each start opens the warehouse anew and waits for that to lapse.
+    """
+    warehouse = warehouse_with_history(spark, data_dir)
     downloads = read_input(spark, data_dir, "vendor_downloads")
-    for listener in (stop_after("raw"), stop_after("prices")):
-        with suppress(RunStopped, RunFailed):
-            run_daily(warehouse, downloads, today, on_step=listener)
-    _outcome(lambda: run_daily(warehouse, downloads, today))
+    for listener in (stop_after("raw"), stop_after("prices"), log_step):
+        warehouse = Warehouse(spark, warehouse.path, DRILL_LEASE_TERM)
+        with suppress(RunStopped), warehouse.exclusive(wait=LEASE_TERM):
+            outcome(partial(run_daily, warehouse, downloads, today, on_step=listener))
 
     prices = warehouse.prices.read().select(*FACT_KEY, "open", "high", "low", "volume")
     return prices.join(warehouse.metrics.read().drop("computed_at"), list(FACT_KEY), "full")
@@ -60,14 +70,14 @@ def backfill_run(
     today: date = AS_OF,
 ) -> DataFrame:
     """A filled price table after reloading a range for the symbols that have range downloads."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir)
     refresh_models(warehouse, today)
     before = warehouse.prices.read().select(*FACT_KEY, F.struct(*BAR_FIELDS).alias("before"))
 
     downloads, stocks = read_inputs(spark, data_dir, "vendor_downloads", "stocks")
     ranged = downloads.where(F.col("run_mode") == "BACKFILL_RANGE").select("symbol").distinct()
     symbols = active_stocks(stocks).join(ranged, "symbol")
-    _outcome(lambda: run_daily(warehouse, downloads, today, start, end, symbols))
+    outcome(lambda: run_daily(warehouse, downloads, today, start, end, symbols))
 
     change = first_that_applies(
         {
@@ -84,7 +94,7 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF)
     """One row on a warehouse set up from nothing: its first load, its tables and its gate."""
     warehouse = new_warehouse(spark)
     stocks, downloads = read_inputs(spark, data_dir, "stocks", "vendor_downloads")
-    summary = _outcome(lambda: bootstrap(warehouse, stocks, downloads, today))
+    summary = outcome(lambda: bootstrap(warehouse, stocks, downloads, today))
 
     load, gate = summary.load, summary.gate
     tables = (warehouse.stocks, warehouse.raw, warehouse.prices, warehouse.metrics)
@@ -101,20 +111,8 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF)
 
 def ingest_prices(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The raw table after the daily load, with what the load did to each row."""
-    warehouse = _warehouse_with_history(spark, data_dir)
-    highest_id_before = warehouse.raw.highest_id()
     downloads = read_input(spark, data_dir, "vendor_downloads")
-    load = _outcome(lambda: RunSummary(ingest(warehouse, downloads, today))).load
-
-    action = first_that_applies(
-        {
-            "inserted": F.col("id") > highest_id_before,
-            "updated": F.col("batch_id") == load.batch_id,
-            "kept": F.lit(True),
-        }
-    )
-    columns = [*RAW_KEY, *BAR_FIELDS, "source", "batch_id"]
-    return warehouse.raw.read().select(*columns, action.alias("action"))
+    return raw_after_load(spark, data_dir, lambda warehouse: ingest(warehouse, downloads, today))
 
 
 def build_warehouse(
@@ -135,9 +133,8 @@ def quality_gate(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Dat
     """The gate's logged results for the published prices and the current metrics."""
     warehouse = new_warehouse(spark)
     prices, stocks, runs = read_inputs(spark, data_dir, "warehouse_prices", "stocks", "ingestion_log")
-    warehouse.run_log.append(runs)
     results = evaluate_checks(prices, read_metrics(spark, data_dir, today), stocks, today)
-    gate = _outcome(lambda: run_gate(warehouse, results)).gate
+    gate = outcome(lambda: run_gate(warehouse, results, latest_batch_id(runs))).gate
 
     logged = ["check_name", "check_target", "severity", "failed_records", "passed", "batch_id"]
     return warehouse.check_log.read().select(*logged, F.lit(not gate.errors).alias("gate_passed"))
@@ -158,18 +155,3 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, today: date = AS_OF) -
     """The landing page's four stored data sets, stacked into one list."""
     bars, stocks = read_clean_bars(spark, data_dir, today), read_input(spark, data_dir, "stocks")
     return stack_sections(refresh_dashboard(bars, stocks, today, scratch_folder(spark, "dashboard")))
-
-
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = new_warehouse(spark)
-    import_history(warehouse, *read_inputs(spark, data_dir, "stocks", "raw_prices"))
-    return warehouse
-
-
-def _outcome(job: Callable[[], RunSummary]) -> RunSummary:
-    """A job's summary, also if it failed: these queries show what a run leaves behind either way."""
-    try:
-        return job()
-    except RunFailed as failure:
-        logger.warning("%s", failure)
-        return failure.summary

@@ -8,7 +8,7 @@ from barhouse.analytics import sectors, trends
 from barhouse.analytics.correlation import correlated_pairs
 from barhouse.analytics.move_limits import clipped_limits
 from barhouse.analytics.sketches import return_quantiles
-from barhouse.operators.metrics import ordinary_returns, with_returns
+from barhouse.operators.metrics import ordinary_returns, with_metrics, with_returns
 from barhouse.queries.common import AS_OF, read_clean_bars, read_metrics
 from barhouse.serving.market import daily_movers
 from barhouse.sources.inputs import read_input
@@ -18,7 +18,12 @@ MARKET_INDEX = "^ORVEXA"
 
 def average_crossovers(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The days on which a stock's 7-day average crosses its 30-day average."""
-    return trends.average_crossovers(read_metrics(spark, data_dir, today))
+    return trends.average_crossovers(with_metrics(read_clean_bars(spark, data_dir, today)))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Holding each stock only while its 7-day average is above its 30-day one, against always holding it."""
+    return trends.trend_backtest(with_metrics(read_clean_bars(spark, data_dir, today)))
 
 
 def smoothed_trend(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ from barhouse.analytics import faults
 from barhouse.analytics.mirrors import mirrored_groups
 from barhouse.operators.constraints import find_violations
 from barhouse.operators.expectations import all_expectations
+from barhouse.operators.profiles import published_profile
 from barhouse.operators.quality import landed_batch_quality
 from barhouse.queries.common import AS_OF, read_clean_bars, read_inputs, read_metrics
 from barhouse.serving import freshness
@@ -16,8 +17,9 @@ from barhouse.serving import freshness
 
 def model_tests(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The results of the declared not-null, uniqueness and relationship tests."""
-    tables = read_inputs(spark, data_dir, "raw_prices", "stocks", "warehouse_prices")
-    return all_expectations(*tables, read_metrics(spark, data_dir, today))
+    raw, stocks, prices = read_inputs(spark, data_dir, "raw_prices", "stocks", "warehouse_prices")
+    profile = published_profile(prices, read_metrics(spark, data_dir, today), stocks, today)
+    return all_expectations(raw, stocks, profile)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

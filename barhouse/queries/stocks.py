@@ -38,13 +38,15 @@ def stock_list_views(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 def stock_detail(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The answer to every single-stock lookup."""
     requests, stocks = read_inputs(spark, data_dir, "api_requests", "stocks")
-    return stock_reads.stock_details(requests, stocks, read_latest(spark, data_dir, today))
+    wanted = stock_reads.requested_stocks(requests, stocks, "detail")
+    return stock_reads.stock_details(requests, stocks, read_latest(spark, data_dir, today, wanted))
 
 
 def price_history(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The chart series for every requested symbol and range."""
     requests, stocks = read_inputs(spark, data_dir, "api_requests", "stocks")
-    return stock_reads.price_histories(requests, stocks, read_metrics(spark, data_dir, today), today)
+    wanted = stock_reads.requested_stocks(requests, stocks, "history")
+    return stock_reads.price_histories(requests, stocks, read_metrics(spark, data_dir, today, wanted), today)
 
 
 def top_movers(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:

@@ -15,7 +15,8 @@ from barhouse.sources.inputs import read_input
 def watchlist_view(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """Every user's list, newest entry first, with each stock's latest metrics."""
     entries, stocks = read_inputs(spark, data_dir, "watchlist", "stocks")
-    return watchlists.watchlist_view(entries, stocks, read_latest(spark, data_dir, today))
+    watched = stocks.join(entries.select("stock_id").distinct(), "stock_id", "left_semi")
+    return watchlists.watchlist_view(entries, stocks, read_latest(spark, data_dir, today, watched))
 
 
 def watchlist_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

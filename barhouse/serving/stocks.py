@@ -30,6 +30,12 @@ def symbol_directory(stocks: DataFrame) -> DataFrame:
     return stocks.groupBy(F.upper("symbol").alias("lookup")).agg(F.min("stock_id").alias("stock_id"))
 
 
+def requested_stocks(api_requests: DataFrame, stocks: DataFrame, route: str) -> DataFrame:
+    """The stocks that any call of a route names, and so the only ones whose metrics it needs."""
+    lookups = api_requests.where(F.col("route") == route).select(symbol_lookup("symbol").alias("lookup"))
+    return stocks.join(lookups.distinct(), F.upper("symbol") == F.col("lookup"), "left_semi")
+
+
 def latest_snapshot(stocks: DataFrame, latest: DataFrame) -> DataFrame:
     """Each active stock that has metrics, with the ``volume`` that ``latest`` gives for that day."""
     metrics = [name for name in METRIC_FIELDS if name != "volume_avg_7d"]
@@ -97,7 +103,7 @@ def price_histories(api_requests: DataFrame, stocks: DataFrame, metrics: DataFra
     """The chart series, oldest day first, once for each valid requested symbol and range.
 
     Equal requests are merged first, so even the most wanted symbol has at most one series for
-    each allowed number of days.
+    each allowed number of days. They meet its bars month by month, which spreads them over many tasks.
     """
     days = F.coalesce("history_days", F.lit(DEFAULT_HISTORY_DAYS))
     series = (
@@ -108,10 +114,12 @@ def price_histories(api_requests: DataFrame, stocks: DataFrame, metrics: DataFra
     )
     in_order = Window.partitionBy("symbol", "history_days").orderBy("trade_date", "stock_id")
     position = F.row_number().over(in_order).cast("long")
+    first_day = F.date_sub(F.lit(today), "history_days")
+    months = F.sequence(F.trunc(first_day, "month"), F.lit(today), F.make_ym_interval(months=F.lit(1)))
     return (
-        metrics.select(*FACT_KEY, *METRIC_FIELDS)
-        .join(series, "stock_id")
-        .where(F.col("trade_date") >= F.date_sub(F.lit(today), "history_days"))
+        metrics.select(*FACT_KEY, *METRIC_FIELDS, F.trunc(F.least("trade_date", F.lit(today)), "month").alias("month"))
+        .join(series.withColumn("month", F.explode(months)), ["stock_id", "month"])
+        .where(F.col("trade_date") >= first_day)
         .select("symbol", "history_days", position.alias("position"), *FACT_KEY, *METRIC_FIELDS)
     )
 

@@ -23,22 +23,32 @@ RESOLVED_REQUESTS = table(call_id=LONG, user_id=LONG, requested_at=TIMESTAMP, ro
 
 ENTRY = ["user_id", "stock_id"]
 HOLDING = ["user_id", "family_id"]
-_REQUEST_ORDER = ["requested_at", "call_id"]
+REQUEST_ORDER = ["requested_at", "call_id"]
 
 
-def resolve_requests(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Each add or remove call once, with its ``lookup`` if valid and its ``family_id`` if known."""
-    calls = api_requests.where(F.col("route").isin(ADD, REMOVE)).select(
+def watch_calls(api_requests: DataFrame) -> DataFrame:
+    """The add and remove calls, each with its symbol as a ``lookup`` if that is valid."""
+    return api_requests.where(F.col("route").isin(ADD, REMOVE)).select(
         "call_id", "user_id", "requested_at", "route", symbol_lookup("symbol").alias("lookup")
     )
+
+
+def is_add() -> Column:
+    """Whether such a call is an add."""
+    return F.col("route") == ADD
+
+
+def resolve_requests(api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Each such call once, with its ``family_id`` if known."""
+    calls = watch_calls(api_requests)
     return salted_join(calls.distinct(), _families(stocks), ["lookup"], ["call_id"], "left")
 
 
 def decisive_requests(requests: DataFrame) -> DataFrame:
     """Per user and family, the last remove and the adds after it. No late request needs the rest."""
     known = requests.where(F.isnotnull("family_id")).select(*RESOLVED_REQUESTS.names)
-    moment = F.struct(*_REQUEST_ORDER)
-    last_removes = known.where(~_is_add()).groupBy(*HOLDING).agg(F.max(moment).alias("removed"))
+    moment = F.struct(*REQUEST_ORDER)
+    last_removes = known.where(~is_add()).groupBy(*HOLDING).agg(F.max(moment).alias("removed"))
     return (
         salted_join(known, last_removes, HOLDING, ["call_id"], "left")
         .where(F.isnull("removed") | (moment >= F.col("removed")))
@@ -52,8 +62,8 @@ def entry_changes(watchlist: DataFrame, decisive: DataFrame, stocks: DataFrame)
     An entry that ends up absent has no ``added_on``, and an inserted one no ``watchlist_id`` yet.
     """
     effects = decisive.groupBy(*HOLDING).agg(
-        F.bool_or(~_is_add()).alias("cleared"),
-        F.min(F.when(_is_add(), F.col("requested_at"))).alias("first_add"),
+        F.bool_or(~is_add()).alias("cleared"),
+        F.min(F.when(is_add(), F.col("requested_at"))).alias("first_add"),
     )
     effects = materialise(effects, "request-effects")
     kept = F.when(~F.col("cleared"), F.struct("watchlist_id", "added_on")).alias("kept")
@@ -66,7 +76,7 @@ def entry_changes(watchlist: DataFrame, decisive: DataFrame, stocks: DataFrame)
 def request_outcomes(watchlist: DataFrame, api_requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """The answer that each add or remove call gets, given the user's list at that moment."""
     requests = materialise(resolve_requests(api_requests, stocks), "watch-requests")
-    in_order = OrderedRows.of(requests, HOLDING, _REQUEST_ORDER).scan(_is_add()).rows
+    in_order = OrderedRows.of(requests, HOLDING, REQUEST_ORDER).scan(is_add()).rows
     at_start = (
         _with_family(watchlist, stocks)
         .groupBy(*HOLDING)
@@ -78,9 +88,9 @@ def request_outcomes(watchlist: DataFrame, api_requests: DataFrame, stocks: Data
     outcome = first_that_applies(
         {
             "invalid": F.isnull("lookup"),
-            "unknown": _is_add() & F.isnull("family_id"),
-            "already_present": _is_add() & holds_first,
-            "added": _is_add(),
+            "unknown": is_add() & F.isnull("family_id"),
+            "already_present": is_add() & holds_first,
+            "added": is_add(),
             "removed": F.isnotnull("family_id") & holds_any,
             "not_found": F.lit(True),
         }
@@ -90,10 +100,6 @@ def request_outcomes(watchlist: DataFrame, api_requests: DataFrame, stocks: Data
     )
 
 
-def _is_add() -> Column:
-    return F.col("route") == ADD
-
-
 def _families(stocks: DataFrame) -> DataFrame:
     return symbol_directory(stocks).withColumnRenamed("stock_id", "family_id")
 

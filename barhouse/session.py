@@ -1,10 +1,8 @@
 """Starting a Spark session and working with one. Library functions accept any session."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
-from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams' state grows with history, so it is kept on disk and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run is many short steps, which would otherwise evict and recompile each other's code.
@@ -24,9 +27,6 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_narrowing = Lock()
-
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from the deployment."""
@@ -36,7 +36,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the deployment wants a shuffle to be spread."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
@@ -47,18 +47,6 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
 
 
-@contextmanager
-def narrowed_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Lower the session's shuffle width for a moment. A stream that starts meanwhile keeps it."""
-    with _narrowing:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, partitions))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -5,8 +5,9 @@
 BACKFILL_DAYS = 365
 INCREMENTAL_DAYS = 7
 
-# Feed name stored on bars that a load inserts.
+# Feed names stored on the bars that a load inserts from downloads, and from a table.
 DEFAULT_SOURCE = "quote_api"
+TABLE_SOURCE = "typed_table"
 
 # A load in which a greater share of the symbols failed is FAILED rather than PARTIAL.
 MAX_FAILED_PERCENT = 40

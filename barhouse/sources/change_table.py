@@ -26,11 +26,10 @@ class ChangeTable:
         key: Sequence[str],
         partition: Column,
         order: Sequence[str] = (),
-        id_column: str | None = None,
     ) -> None:
         self.schema, self.key, self.order = schema, key, order
         marked = extend(schema, revision=LONG, is_live=BOOLEAN)
-        self.changes = StoredTable(folder, marked, key, partition, id_column)
+        self.changes = StoredTable(folder, marked, key, partition)
 
     def upsert(self, rows: DataFrame, deleted: Column | bool = False, **notes: object) -> None:
         """Insert or replace rows, which hold each key once. Where ``deleted`` holds, remove the key."""

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems on which renaming a file is atomic and refuses a name that exists.
+EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -61,16 +66,40 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: dict) -> bool:
-        """Make a control file appear whole, by renaming a draft. False if the name is taken."""
-        draft = self._hadoop_path(self.path, f".draft-{uuid4().hex}")
-        final = self._hadoop_path(self.path, name)
-        stream = self._file_system.create(draft, False)
+    def write_json(self, name: str, content: dict) -> None:
+        """Write or replace a control file that has one writer."""
+        stream = self._file_system.create(self._hadoop_path(self.path, name), True)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        return not self._file_system.exists(final) and self._file_system.rename(draft, final)
+
+    def create_json(self, name: str, content: dict) -> bool:
+        """Make a control file appear whole, unless its name is taken. Of many callers, one gets True."""
+        draft_name = f".draft-{uuid4().hex}"
+        self.write_json(draft_name, content)
+        draft = self._hadoop_path(self.path, draft_name)
+        place = self._file_system.resolvePath(draft).toUri()
+        try:
+            if place.getScheme() in EXCLUSIVE_RENAME:
+                return self._file_system.rename(draft, self._hadoop_path(self.path, name))
+            if place.getScheme() != "file":
+                raise OSError(f"{place.getScheme()} cannot create a file only if it is absent, as commits need")
+            # A local rename replaces what exists, whereas a hard link fails.
+            os.link(place.getPath(), os.path.join(os.path.dirname(place.getPath()), name))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._file_system.delete(draft, False)
+
+    def modified_at(self, name: str) -> datetime | None:
+        """When a file was last written; None if it does not exist."""
+        file = self._hadoop_path(self.path, name)
+        if not self._file_system.exists(file):
+            return None
+        millis = self._file_system.getFileStatus(file).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
 
     @cached_property
     def _hadoop_path(self):

@@ -1,22 +1,28 @@
 """The landing folder: each vendor response kept as a file of its own, byte for byte.
 
-``responses/<shard>/<download_id>.csv`` holds the text, and the Parquet table ``requests`` says
-what was asked for and when.
+``responses/<day>/<shard>/<download_id>.csv`` holds the text, and the Parquet table ``requests`` says
+what was asked for and when. Both are divided by the UTC day of the fetch, so a scan of some days lists and
+reads nothing of the others.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barhouse.functions.dates import utc_date
 from barhouse.operators.newest import newest_row
 from barhouse.schemas import BAR_FIELDS, DOWNLOAD_ORDER, LONG, RAW_KEY, TEXT, VENDOR_DOWNLOADS, table
 from barhouse.session import spread
 from barhouse.sources.files import Folder
+from barhouse.sources.inputs import single_row
 from barhouse.sources.scratch import materialise
 from barhouse.sources.stored_table import StoredTable
 from barhouse.sources.vendor import distinct_downloads, inspect_responses, parse_responses
 
 REQUESTS = StructType([field for field in VENDOR_DOWNLOADS if field.name != "body"])
+_DAY = "fetch_day"
 
 
 def land_responses(downloads: DataFrame, landing: Folder, shards: int = 16) -> None:
@@ -32,26 +38,28 @@ def land_responses(downloads: DataFrame, landing: Folder, shards: int = 16) -> N
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(target.removeprefix("file:"))
-        for shard in range(shards):
-            file_system.create_dir(f"{root}/{shard}")
         for batch in batches:
-            for download_id, body in zip(batch["download_id"].to_pylist(), batch["body"]):
-                path = f"{root}/{download_id % shards}/{download_id}.csv"
-                with file_system.open_output_stream(path) as file:
+            ids = batch["download_id"].to_pylist()
+            folders = [f"{root}/{day}/{download_id % shards}" for download_id, day in zip(ids, batch[_DAY])]
+            for folder in set(folders):
+                file_system.create_dir(folder)
+            for folder, download_id, body in zip(folders, ids, batch["body"]):
+                with file_system.open_output_stream(f"{folder}/{download_id}.csv") as file:
                     file.write(body.as_buffer())
             yield batch.drop_columns(["body"])
 
     answered = distinct_downloads(downloads.where(F.isnotnull("body")))
-    landed = answered.select(*REQUESTS.names, "body").mapInArrow(write_files, REQUESTS)
-    landed.write.mode("append").parquet((landing / "requests").path)
+    dated = answered.select(*REQUESTS.names, utc_date("fetched_at").alias(_DAY), "body")
+    landed = dated.mapInArrow(write_files, dated.drop("body").schema)
+    landed.write.mode("append").partitionBy(_DAY).parquet((landing / "requests").path)
 
 
-def scan_landing(landing: Folder) -> DataFrame:
-    """The requested bars of all landed files. Skipped files are reported in ``skipped_table``.
+def scan_landing(landing: Folder, since: date = date.min, until: date = date.max) -> DataFrame:
+    """The requested bars of the files fetched on some days. Skipped files are reported in ``skipped_table``.
 
     Small files are costly to open, so they are read once and both results come from that copy.
     """
-    responses = materialise(read_landed_responses(landing), "landed-responses")
+    responses = materialise(read_landed_responses(landing, since, until), "landed-responses")
     skipped_table(landing).overwrite(skipped_responses(responses))
     return requested_bars(spread(responses, "download_id"))
 
@@ -61,15 +69,18 @@ def skipped_table(landing: Folder) -> StoredTable:
     return StoredTable(landing / "skipped", table(download_id=LONG, symbol=TEXT, missing=TEXT))
 
 
-def read_landed_responses(landing: Folder) -> DataFrame:
-    """The landed files in the shape of the downloads they came from."""
-    spark = landing.spark
-    requests = spark.read.schema(REQUESTS).parquet((landing / "requests").path).distinct()
-    if not (landing / "responses").names():
-        return requests.withColumn("body", F.lit(""))
-    files = spark.read.format("binaryFile").load(
-        (landing / "responses").path, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
+def read_landed_responses(landing: Folder, since: date = date.min, until: date = date.max) -> DataFrame:
+    """The files fetched on some days, in the shape of the downloads they came from."""
+    spark, responses = landing.spark, landing / "responses"
+    logged = (name.partition("=")[2] for name in (landing / "requests").names() if name.startswith(_DAY))
+    days = [day for day in logged if since <= date.fromisoformat(day) <= until]
+    if not days:
+        return single_row(spark, VENDOR_DOWNLOADS).limit(0)
+    logs = [(landing / "requests" / f"{_DAY}={day}").path for day in days]
+    requests = spark.read.schema(REQUESTS).parquet(*logs).distinct()
+    # Given many folders, Spark has the executors list them.
+    shards = [(responses / day / shard).path for day in days for shard in (responses / day).names()]
+    files = spark.read.format("binaryFile").load(shards, recursiveFileLookup=True, pathGlobFilter="*.csv")
     bodies = files.select(
         F.regexp_extract("path", r"/(-?\d+)\.csv\z", 1).try_cast("long").alias("download_id"),
         F.col("content").cast("string").alias("body"),

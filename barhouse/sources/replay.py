@@ -12,10 +12,11 @@ from barhouse.sources.files import Folder
 from barhouse.sources.scratch import scratch_folder, temporary_scratch
 
 
-def read_arrivals(inbox: Folder, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream."""
+def read_arrivals(inbox: Folder, schema: StructType, batch_bytes: int = 16 << 30) -> DataFrame:
+    """The Parquet files that arrive under a folder, as a stream that takes a backlog in bounded batches."""
     inbox.create()
-    return inbox.spark.readStream.schema(schema).parquet(inbox.path, recursiveFileLookup=True)
+    reader = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str], arrivals: int = 3) -> None:

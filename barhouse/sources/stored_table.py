@@ -47,6 +47,7 @@ class StoredTable:
 
     ``partition`` is an integer expression that never changes for a key. ``id_column`` names a
     surrogate id: rows written without one get distinct ids above all that were ever stored.
+    ``guard`` is called before each commit, and refuses it by raising.
     """
 
     folder: Folder
@@ -54,6 +55,7 @@ class StoredTable:
     key: Sequence[str] = ()
     partition: Column | None = None
     id_column: str | None = None
+    guard: Callable[[], None] | None = None
 
     def head(self) -> Commit:
         """The current state; version 0 if the table does not exist."""
@@ -81,7 +83,7 @@ class StoredTable:
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which rows fall."""
         if self.partition is None:
-            return [0]
+            return [] if rows.isEmpty() else [0]
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
     def highest_id(self) -> int:
@@ -158,6 +160,8 @@ class StoredTable:
         return Commit(**content)
 
     def _save_commit(self, commit: Commit) -> None:
+        if self.guard:
+            self.guard()
         content = {"schema": self.schema.simpleString(), **asdict(commit)}
         if not self._commits.create_json(_commit_name(commit.version), content):
             raise ConcurrentWriteError(f"{self.folder.path} changed while it was being written")

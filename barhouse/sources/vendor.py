@@ -4,11 +4,13 @@ Each response is read by its own header. That rules out Spark's CSV reader, whic
 header to all files, so the text is split and typed by column expressions without any shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
-from barhouse.functions.dates import parse_iso_date
+from barhouse.functions.dates import parse_iso_date, utc_date
 from barhouse.functions.numbers import parse_price, parse_volume
 from barhouse.schemas import BAR_FIELDS, PRICE_FIELDS
 from barhouse.session import spread
@@ -16,7 +18,7 @@ from barhouse.session import spread
 
 def distinct_downloads(downloads: DataFrame) -> DataFrame:
     """One row per download, as the same response may be delivered several times."""
-    return spread(downloads.distinct(), "download_id")
+    return spread(downloads, "download_id").distinct()
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -37,17 +39,29 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return _typed(bars)
 
 
-def parse_table(rows: DataFrame) -> DataFrame:
-    """Bars that a vendor delivers in columns already, as CSV, JSON or Parquet, by the same rules."""
-    names = [name.partition("|")[0].strip().lower() for name in rows.columns]
-    positions = {field: names.index(field) for field in ("date", *BAR_FIELDS) if field in names}
-
-    def text(field: str) -> Column:
-        return F.trim(F.col(f"cell_{positions.get(field, 0)}").cast("string")).alias(field)
+def parse_table(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Bars that a vendor delivers in columns already, as CSV, JSON or Parquet, by the same rules.
 
+    Names match in any case and padding. The date is the column ``date``, ``trade_date`` or ``datetime``, or
+    else the first; an instant counts by its UTC date. The ``carried`` columns are required and kept as well.
+    """
+    names = [name.partition("|")[0].strip().lower().replace(" ", "_") for name in rows.columns]
     cells = rows.toDF(*(f"cell_{position}" for position in range(len(names))))
-    bars = cells.select(_leading_date(text("date")).alias("trade_date"), *map(text, BAR_FIELDS))
-    is_complete = all(field in positions for field in BAR_FIELDS)
+
+    def position(*fields: str) -> int:
+        return next((names.index(field) for field in fields if field in names), 0)
+
+    def text(cell: Column) -> Column:
+        return F.trim(cell.cast("string"))
+
+    dated = position("date", "trade_date", "datetime")
+    day = utc_date(cells[dated]) if cells.dtypes[dated][1] == "timestamp" else _leading_date(text(cells[dated]))
+    bars = cells.select(
+        *(cells[position(name.lower())].alias(name) for name in carried),
+        day.alias("trade_date"),
+        *(text(cells[position(field)]).alias(field) for field in BAR_FIELDS),
+    )
+    is_complete = all(name.lower() in names for name in (*carried, *BAR_FIELDS))
     return _typed(bars.where(F.isnotnull("trade_date") & _is_reported(F.col("close")) & is_complete))
 
 

@@ -1,46 +1,45 @@
 """The warehouse: its tables under one folder, and the lease that lets one run write at a time."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from contextlib import AbstractContextManager
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from barhouse import schemas
-from barhouse.functions.dates import month_number, utc_date, utc_now
+from barhouse.functions.dates import month_number, utc_date
 from barhouse.schemas import FACT_KEY, RAW_KEY
-from barhouse.settings import STUCK_RUN_HOURS
 from barhouse.sources.files import Folder
-from barhouse.sources.stored_table import ConcurrentWriteError, StoredTable
+from barhouse.sources.lease import LEASE_TERM, Lease
+from barhouse.sources.stored_table import StoredTable
 
 
 class Warehouse:
     """All stored tables. Bars and logs are partitioned by month, so a daily run rewrites little."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, lease_term: timedelta = LEASE_TERM) -> None:
         root = Folder(spark, path)
         trade_month = month_number("trade_date")
         run_month = month_number(utc_date("run_started_at"))
         check_month = month_number(utc_date("checked_at"))
 
-        self.spark = spark
-        self.raw = StoredTable(root / "raw", schemas.RAW_PRICES, RAW_KEY, trade_month, "id")
-        self.prices = StoredTable(root / "prices", schemas.PRICES, FACT_KEY, trade_month, "price_id")
-        self.metrics = StoredTable(root / "metrics", schemas.METRICS, FACT_KEY, trade_month)
-        self.stocks = StoredTable(root / "stocks", schemas.STOCKS, ["symbol"], id_column="stock_id")
-        self.watchlist = StoredTable(
+        self.spark, self.path = spark, path
+        self._lease = Lease(root / "leases", lease_term)
+        table = partial(StoredTable, guard=self._lease.verify)
+        self.raw = table(root / "raw", schemas.RAW_PRICES, RAW_KEY, trade_month, "id")
+        self.prices = table(root / "prices", schemas.PRICES, FACT_KEY, trade_month, "price_id")
+        self.metrics = table(root / "metrics", schemas.METRICS, FACT_KEY, trade_month)
+        self.stocks = table(root / "stocks", schemas.STOCKS, ["symbol"], id_column="stock_id")
+        self.watchlist = table(
             root / "watchlist", schemas.WATCHLIST, ["user_id", "stock_id"], id_column="watchlist_id"
         )
-        self.run_log = StoredTable(root / "run_log", schemas.RUN_LOG, ["batch_id"], run_month, "log_id")
-        self.check_log = StoredTable(
+        self.run_log = table(root / "run_log", schemas.RUN_LOG, ["batch_id"], run_month, "log_id")
+        self.check_log = table(
             root / "check_log", schemas.CHECK_LOG, partition=check_month, id_column="check_id"
         )
-        self.withheld = StoredTable(root / "withheld", schemas.WITHHELD_PRICES, FACT_KEY)
-        self.quarantine = StoredTable(root / "quarantine", schemas.QUARANTINE, RAW_KEY)
-        self.rejected_listings = StoredTable(root / "rejected_listings", schemas.REJECTED_LISTINGS)
-        self._leases = root / "leases"
-        self._writing_thread: int | None = None
+        self.withheld = table(root / "withheld", schemas.WITHHELD_PRICES, FACT_KEY)
+        self.quarantine = table(root / "quarantine", schemas.QUARANTINE, RAW_KEY)
+        self.rejected_listings = table(root / "rejected_listings", schemas.REJECTED_LISTINGS)
 
     def tables(self) -> dict[str, StoredTable]:
         """Every table by name."""
@@ -51,32 +50,6 @@ class Warehouse:
         for table in self.tables().values():
             table.create()
 
-    @contextmanager
-    def exclusive(self, take_over: bool = False) -> Iterator[None]:
-        """Hold the write lease, or raise ``ConcurrentWriteError`` if another run does.
-
-        A killed run cannot give its lease back. The lease lapses when that run counts as stuck;
-        an operator who knows it to be dead passes ``take_over``. Nested calls share one lease.
-        """
-        if self._writing_thread == threading.get_ident():
-            yield
-            return
-        lease = self._take_lease(take_over)
-        self._writing_thread = threading.get_ident()
-        try:
-            yield
-        finally:
-            self._writing_thread = None
-            self._leases.create_json(f"{lease}.released", {"at": utc_now().isoformat()})
-
-    def _take_lease(self, take_over: bool) -> str:
-        names = self._leases.names()
-        last = names[-1].partition(".")[0] if names else None
-        if last and f"{last}.released" not in names and not take_over:
-            taken_at = datetime.fromisoformat(self._leases.read_json(f"{last}.taken")["at"])
-            if utc_now() - taken_at <= timedelta(hours=STUCK_RUN_HOURS):
-                raise ConcurrentWriteError(f"another run has been writing since {taken_at}")
-        lease = f"{int(last or 0) + 1:012d}"
-        if not self._leases.create_json(f"{lease}.taken", {"at": utc_now().isoformat()}):
-            raise ConcurrentWriteError("another run has just started writing")
-        return lease
+    def exclusive(self, take_over: bool = False, wait: timedelta = timedelta(0)) -> AbstractContextManager:
+        """Hold the write lease, as ``Lease.held`` describes."""
+        return self._lease.held(take_over, wait)

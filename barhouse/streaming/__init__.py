@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-No row is ever too late for these jobs, so none uses a watermark, which would drop such rows. State
-that grows with history lives in stored tables instead of the state store, and every update is
-idempotent. Arrival order, batching, repeats and restarts therefore never change a result.
+No row is ever too late for these jobs, so none uses a watermark, which would drop such rows. A batch
+costs what it holds: it meets only its own keys in Spark's state store, or its own stocks and weeks in a
+stored table, and appends its changes. Every update is idempotent, so arrival order, batching, repeats and
+restarts never change a result.
 """

@@ -6,29 +6,15 @@ from pyspark.sql import functions as F
 from barhouse.functions.dates import month_number
 from barhouse.functions.numbers import percent_change, zero_if_null
 from barhouse.operators.staging import symbol_ids
-from barhouse.schemas import (
-    DATE,
-    FACT_KEY,
-    LANDING_ORDER,
-    LONG,
-    PRICE,
-    RAW_KEY,
-    TEXT,
-    TIMESTAMP,
-    WIDE_PERCENT,
-    table,
-)
+from barhouse.schemas import DATE, FACT_KEY, LANDING_ORDER, LONG, PRICE, RAW_KEY, TIMESTAMP, WIDE_PERCENT, table
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
-from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob
 
 ALERT_PERCENT = 1
 
-_VERSION = table(ingested_at=TIMESTAMP, id=LONG, close=PRICE)
-CLOSES = table(symbol=TEXT, trade_date=DATE, first=_VERSION, latest=_VERSION)
 ALERTS = table(
-    symbol=TEXT,
     stock_id=LONG,
     trade_date=DATE,
     first_close=PRICE,
@@ -42,43 +28,32 @@ ALERTS = table(
 class CorrectionAlerts(StreamJob):
     """Keeps each bar's first and latest positive close, and ``alerts`` where they are far apart.
 
-    A batch looks again only at the bars that it delivered.
+    The closes are a streaming aggregate, so a batch looks again only at the bars that it delivered.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, stocks: DataFrame, watchlist: DataFrame) -> None:
         super().__init__(folder)
         watchers = watchlist.groupBy("stock_id").agg(F.count("*").alias("watchers"))
         self.watched = materialise(symbol_ids(stocks).join(watchers, "stock_id", "left"), "watchers")
-        self.closes = StoredTable(folder / "closes", CLOSES, RAW_KEY, month_number("trade_date"))
-        self.alerts = StoredTable(folder / "alerts", ALERTS, FACT_KEY, month_number("trade_date"))
+        self.alerts = ChangeTable(folder / "alerts", ALERTS, FACT_KEY, month_number("trade_date"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         version = F.struct(*LANDING_ORDER, "close")
-        priced = raw.where(F.col("close") > 0)
-        return priced.select(*RAW_KEY, version.alias("first"), version.alias("latest"))
+        bars = raw.where(F.col("close") > 0).groupBy(*RAW_KEY)
+        return bars.agg(F.min(version).alias("first"), F.max(version).alias("latest"))
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialise(_outermost_versions(batch), "arrived-closes")
-        months = self.closes.accumulate(arrived, _outermost_versions)
-
-        touched = self.closes.read(months).join(arrived, list(RAW_KEY), "left_semi")
-        standing = self.alerts.read(months).join(arrived, list(RAW_KEY), "left_anti")
-        self.alerts.overwrite(standing.unionByName(self._alerts_of(_outermost_versions(touched))), months)
-
-    def _alerts_of(self, closes: DataFrame) -> DataFrame:
+        reloaded = materialise(batch.where(F.col("first") != F.col("latest")), "reloaded-bars")
         first, latest = F.col("first.close"), F.col("latest.close")
-        revised = closes.where(F.abs(latest - first) * 100 > first * ALERT_PERCENT)
-        return revised.join(self.watched, "symbol").select(
-            "symbol",
-            *FACT_KEY,
-            first.alias("first_close"),
-            latest.alias("latest_close"),
-            percent_change(latest, first, WIDE_PERCENT).alias("revision_pct"),
-            F.col("latest.ingested_at").alias("corrected_at"),
-            zero_if_null("watchers"),
+        alerts = reloaded.join(self.watched, "symbol").withColumns(
+            {
+                "first_close": first,
+                "latest_close": latest,
+                "revision_pct": percent_change(latest, first, WIDE_PERCENT),
+                "corrected_at": F.col("latest.ingested_at"),
+                "watchers": zero_if_null("watchers"),
+            }
         )
-
-
-def _outermost_versions(closes: DataFrame) -> DataFrame:
-    bars = closes.groupBy(*RAW_KEY)
-    return bars.agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
+        self.alerts.upsert(alerts, deleted=F.abs(latest - first) * 100 <= first * ALERT_PERCENT)

@@ -2,22 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.bars import count_each
 from barhouse.functions.dates import month_number, utc_date, utc_hour_start
 from barhouse.operators.quality import landing_rules
 from barhouse.schemas import LONG, TEXT, TIMESTAMP, table
-from barhouse.session import narrowed_shuffles
 from barhouse.settings import INCREMENTAL_DAYS
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
 from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob
 
-# Spark opens a state store per shuffle partition, and those are sized for the raw table.
-STATE_PARTITIONS = 4
-
 
 class LandingMonitor(StreamJob):
     """Counts raw rows per hour and source into ``counts``.
@@ -36,10 +31,6 @@ class LandingMonitor(StreamJob):
         month = month_number(utc_date("hour_start"))
         self.counts = StoredTable(folder / "counts", schema, ["hour_start", "source"], month)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        with narrowed_shuffles(self.folder.spark, STATE_PARTITIONS):
-            return super().start(*streams, every=every)
-
     def prepare(self, raw: DataFrame) -> DataFrame:
         hours = raw.groupBy(utc_hour_start("ingested_at").alias("hour_start"), "source")
         return hours.agg(F.count("*").alias("row_count"), *count_each(self.rules))

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.dates import month_number
-from barhouse.operators.incremental import (
-    bars_with_lead_in,
-    change_points,
-    from_change_on,
-    recomputed_metrics,
-)
+from barhouse.operators.incremental import bars_around, change_points, recomputed_metrics
 from barhouse.operators.staging import is_invalid_bar, newest_bars
 from barhouse.schemas import BAR_TYPES, DATE, FACT_KEY, LONG, METRIC_TYPES, RAW_KEY, TEXT, TIMESTAMP, table
 from barhouse.sources.change_table import ChangeTable
@@ -26,7 +21,7 @@ LIVE_METRICS = table(stock_id=LONG, trade_date=DATE, **METRIC_TYPES)
 class MetricsStream(BarStream):
     """Keeps ``metrics`` equal to a full rebuild from all raw rows seen so far.
 
-    A batch recomputes only its own stocks, from the first day it touched. Unlike the warehouse's
+    A batch recomputes only its own stocks, around the days it touched. Unlike the warehouse's
     table, this one drops the row of a bar that turns invalid.
     """
 
@@ -41,13 +36,13 @@ class MetricsStream(BarStream):
 
     def apply(self, batch: DataFrame) -> None:
         self.bars.accumulate(batch, newest_bars)
-        today, landed, changed = self.current_day(), self.bars.read(), batch
+        today, changed = self.current_day(), batch
         if (due := self.came_due(self.metrics, today)) is not None:
-            changed = batch.unionByName(landed.where(due))
+            changed = batch.unionByName(self.bars.read().where(due))
         changes = change_points(changed, self.stocks, today)
-        led_in = bars_with_lead_in(landed, changes, today, versioned=True)
+        around = bars_around(self.bars.read, changes, today, versioned=True)
 
         invalid = batch.where(is_invalid_bar(today)).select(*RAW_KEY).distinct()
-        withdrawn = invalid.join(changes, "symbol").join(from_change_on(led_in), list(FACT_KEY), "left_anti")
-        rows = recomputed_metrics(led_in).unionByName(withdrawn.select(*FACT_KEY), allowMissingColumns=True)
+        withdrawn = invalid.join(changes, "symbol").join(around, list(FACT_KEY), "left_anti")
+        rows = recomputed_metrics(around).unionByName(withdrawn.select(*FACT_KEY), allowMissingColumns=True)
         self.metrics.upsert(rows, deleted=F.isnull("close"), today=today.isoformat())

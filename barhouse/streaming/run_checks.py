@@ -1,98 +1,85 @@
 """Matching the stream of finished loads with the stream of gate results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
-from barhouse.functions.dates import HOUR_MICROS, micros_between, month_number, utc_date
-from barhouse.operators.joins import salted_join
+from barhouse.functions.dates import HOUR_MICROS, micros_between, month_number, period_number, utc_date
 from barhouse.operators.quality import CHECKS
-from barhouse.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, table
+from barhouse.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, table
 from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
-from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob
 
 GRACE_MICROS = HOUR_MICROS
+SLOTS_PER_GRACE = 4
 
-EVENTS = table(month=INT, batch_id=TEXT, at=TIMESTAMP, log_id=LONG, check_name=TEXT, is_error=BOOLEAN)
-VERDICTS = table(
-    log_id=LONG,
-    batch_id=TEXT,
-    checks_seen=LONG,
-    errors=LONG,
-    first_check_at=TIMESTAMP,
-    verdict=TEXT,
-    month=INT,
+TALLIES = table(
+    log_id=LONG, slot=LONG, check_name=TEXT, batch_id=TEXT, ended_at=TIMESTAMP, is_error=BOOLEAN, at=TIMESTAMP
 )
 
 
 class RunCheckMatcher(StreamJob):
     """Says for each successful load whether the gate confirmed it within an hour of its end.
 
-    Either side may arrive first, by any margin, so both are kept as ``events``. A result is filed
-    under every month in which its load can have ended, and only the loads that an arrival
-    concerns are matched again.
+    Either side may arrive first, by any margin. The state holds them per batch and quarter of an hour: a
+    result under its own, a load under each that its hour touches. Only those that an arrival falls into are
+    matched again.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.events = StoredTable(folder / "events", EVENTS, partition=F.col("month"))
-        self._verdicts = ChangeTable(folder / "verdicts", VERDICTS, ["log_id"], F.col("month"))
+        month = month_number(utc_date("ended_at"))
+        self.tallies = ChangeTable(folder / "tallies", TALLIES, ["log_id", "slot", "check_name"], month)
 
     def prepare(self, run_log: DataFrame, check_log: DataFrame) -> DataFrame:
         ended = run_log.where(F.col("status").isin("SUCCESS", "PARTIAL") & F.isnotnull("run_ended_at"))
         loads = ended.select(
-            month_number(utc_date("run_ended_at")).alias("month"),
             "batch_id",
-            F.col("run_ended_at").alias("at"),
-            "log_id",
+            F.explode(F.sequence(_slot("run_ended_at"), _slot("run_ended_at") + SLOTS_PER_GRACE)).alias("slot"),
+            F.struct("log_id", F.col("run_ended_at").alias("ended_at")).alias("load"),
         )
-        earliest_end = F.timestamp_micros(F.unix_micros("checked_at") - GRACE_MICROS)
-        months = F.array(*(month_number(utc_date(end)) for end in (earliest_end, "checked_at")))
+        is_error = ((F.col("severity") == "ERROR") & ~F.col("passed")).alias("is_error")
         results = check_log.where(F.isnotnull("batch_id")).select(
-            F.explode(F.array_distinct(months)).alias("month"),
             "batch_id",
-            F.col("checked_at").alias("at"),
-            "check_name",
-            ((F.col("severity") == "ERROR") & ~F.col("passed")).alias("is_error"),
+            _slot("checked_at").alias("slot"),
+            F.struct("check_name", is_error, F.col("checked_at").alias("at")).alias("result"),
         )
-        return loads.unionByName(results, allowMissingColumns=True)
+        slots = loads.unionByName(results, allowMissingColumns=True).groupBy("batch_id", "slot")
+        return slots.agg(F.collect_set("load").alias("loads"), F.collect_set("result").alias("results"))
 
     def apply(self, batch: DataFrame) -> None:
-        months = self.events.accumulate(batch, lambda events: events.distinct())
-        self._verdicts.upsert(_match(self.events.read(months), batch.select("batch_id").distinct()))
+        in_time = F.filter("results", lambda one: micros_between("ended_at", one["at"]).between(0, GRACE_MICROS))
+        matched = batch.select("*", F.inline("loads")).select("*", F.inline_outer(in_time))
+        # A load without results is stored once, with a null name.
+        stored = matched.where(F.isnotnull("check_name") | (F.col("slot") == _slot("ended_at")))
+        self.tallies.upsert(_per_check(stored, "slot", "ended_at"))
 
     def verdicts(self) -> DataFrame:
         """Each load as unchecked, failed, incomplete or passed, by what has arrived so far."""
-        return self._verdicts.read().drop("month")
-
-
-def _match(events: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """Only distinct check names are counted, so events of a repeated batch change nothing."""
-    load = ["month", "batch_id", "log_id"]
-    loads = events.where(F.isnotnull("log_id")).select(*load, F.col("at").alias("ended_at"))
-    loads = loads.join(batch_ids, "batch_id")
-    results = events.where(F.isnull("log_id")).drop("log_id")
-    matched = salted_join(results, loads, ["month", "batch_id"], ["at", "check_name"])
-    in_time = matched.where(micros_between("ended_at", "at").between(0, GRACE_MICROS))
-    tallies = (
-        in_time.unionByName(loads, allowMissingColumns=True)
-        .groupBy(*load, "check_name")
-        .agg(F.bool_or("is_error").alias("is_error"), F.min("at").alias("at"))
-        .groupBy(*load)
-        .agg(
+        loads = _per_check(self.tallies.read()).groupBy("log_id", "batch_id")
+        tallied = loads.agg(
             F.count("check_name").alias("checks_seen"),
             F.count_if("is_error").alias("errors"),
             F.min("at").alias("first_check_at"),
         )
-    )
-    verdict = first_that_applies(
-        {
-            "unchecked": F.col("checks_seen") == 0,
-            "failed": F.col("errors") > 0,
-            "incomplete": F.col("checks_seen") < len(CHECKS),
-            "passed": F.lit(True),
-        }
-    )
-    return tallies.withColumn("verdict", verdict)
+        verdict = first_that_applies(
+            {
+                "unchecked": F.col("checks_seen") == 0,
+                "failed": F.col("errors") > 0,
+                "incomplete": F.col("checks_seen") < len(CHECKS),
+                "passed": F.lit(True),
+            }
+        )
+        return tallied.withColumn("verdict", verdict)
+
+
+def _slot(instant: str) -> Column:
+    return period_number(instant, GRACE_MICROS // SLOTS_PER_GRACE)
+
+
+def _per_check(results: DataFrame, *also_by: str) -> DataFrame:
+    checks = results.groupBy("log_id", "batch_id", "check_name", *also_by)
+    return checks.agg(F.bool_or("is_error").alias("is_error"), F.min("at").alias("at"))

@@ -4,61 +4,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barhouse.functions.dates import DAY_MICROS, micros_between, period_number
-from barhouse.schemas import TEXT, TIMESTAMP, table
+from barhouse.schemas import LONG, TEXT, TIMESTAMP, table
 from barhouse.settings import GATE_STALE_DAYS
+from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
-from barhouse.sources.stored_table import StoredTable
-from barhouse.streaming.job import StreamJob, hash_bucket
+from barhouse.streaming.job import StreamJob
 
 SILENCE_MICROS = GATE_STALE_DAYS * DAY_MICROS
 
-ACTIVITY = table(symbol=TEXT, first_at=TIMESTAMP, last_at=TIMESTAMP, resumed_at=TIMESTAMP)
+ACTIVITY = table(symbol=TEXT, period=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP)
 
 
 class SilenceTracker(StreamJob):
-    """Stores each symbol's stretches of ``activity``, each with the end of the silence after it.
+    """Stores as ``activity`` each symbol's first and last delivery in every period of a silence's length.
 
-    A late row can only extend, join or fall between stretches, so they are all the state needed:
-    one row per symbol and silence, however many rows have landed.
+    No silence fits inside such a period, so each lies between two successive rows. They are a streaming
+    aggregate, which a late row updates like any other.
     """
 
-    def __init__(self, folder: Folder, buckets: int = 8) -> None:
+    output_mode = "update"
+
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        bucket = hash_bucket("symbol", buckets)
-        self.activity = StoredTable(folder / "activity", ACTIVITY, ["symbol", "first_at"], bucket)
+        self.activity = ChangeTable(folder / "activity", ACTIVITY, ["symbol", "period"], F.col("period"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return raw.select("symbol", "ingested_at")
+        periods = raw.groupBy("symbol", period_number("ingested_at", SILENCE_MICROS).alias("period"))
+        return periods.agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.activity.merge(batch, _extend_activity)
+        self.activity.upsert(batch)
 
     def silences(self) -> DataFrame:
         """Every silence. One that still lasts is measured to the last delivery of any symbol."""
         activity = self.activity.read()
+        resumed_at = F.lead("first_at").over(Window.partitionBy("symbol").orderBy("period"))
         until = F.coalesce("resumed_at", activity.agg(F.max("last_at")).scalar())
-        silent = activity.where(_is_silence("last_at", until))
+        silent = activity.withColumn("resumed_at", resumed_at).where(_is_silence("last_at", until))
         return silent.select("symbol", F.col("last_at").alias("silent_from"), "resumed_at")
 
 
 def _is_silence(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) > SILENCE_MICROS
-
-
-def _extend_activity(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """No silence fits inside a period of its own length, so only each period's ends are kept."""
-    periods = deliveries.groupBy("symbol", period_number("ingested_at", SILENCE_MICROS)).agg(
-        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at")
-    )
-    span = ["symbol", "first_at", "last_at"]
-    in_order = Window.partitionBy("symbol").orderBy("first_at", "last_at")
-    active_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stored.select(*span)
-        .unionByName(periods.select(*span))
-        .withColumn("resumes", _is_silence(active_until, "first_at"))
-        .withColumn("stretch", F.count_if("resumes").over(in_order))
-        .groupBy("symbol", "stretch")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("resumed_at", F.lead("first_at").over(in_order))
-    )

@@ -4,50 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.operators.joins import salted_join
-from barhouse.schemas import WATCHLIST
-from barhouse.serving.watch_requests import (
-    ENTRY,
-    HOLDING,
-    RESOLVED_REQUESTS,
-    decisive_requests,
-    entry_changes,
-    resolve_requests,
-)
+from barhouse.schemas import INT, WATCHLIST, extend
+from barhouse.serving.watch_requests import ENTRY, REQUEST_ORDER, is_add, watch_calls
 from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
-from barhouse.sources.stored_table import StoredTable
 from barhouse.streaming.job import StreamJob, hash_bucket
 
+# Which row of an entry counts: an add yields to a starting entry, and that to anything after a remove.
+ADDED, STARTING, CLEARED = range(3)
+
 
 class WatchlistStream(StreamJob):
     """Keeps ``entries`` as if all requests seen so far had been applied in the order they were made.
 
-    The requests that can still matter are remembered: per user and stock, the last remove and the adds
-    after it. For each user and stock in a batch, those are applied to the starting entries again.
+    The state holds, per user and symbol, the last remove and the adds, since a late remove may fall between
+    any two of them. Changes carry their precedence, so a batch looks up no stored entry.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, starting: DataFrame, stocks: DataFrame, buckets: int = 8) -> None:
         super().__init__(folder)
-        self.starting, self.stocks = starting, stocks
-        bucket = hash_bucket("user_id", buckets)
-        self.requests = StoredTable(folder / "requests", RESOLVED_REQUESTS, HOLDING, bucket)
-        self.entries = ChangeTable(folder / "entries", WATCHLIST, ENTRY, bucket, id_column="watchlist_id")
-        if self.entries.changes.is_empty():
-            self.entries.upsert(starting)
+        self.families = stocks.groupBy(F.upper("symbol").alias("lookup")).agg(F.collect_list("stock_id").alias("ids"))
+        schema, bucket = extend(WATCHLIST, precedence=INT), hash_bucket("user_id", buckets)
+        self.entries = ChangeTable(folder / "entries", schema, ENTRY, bucket, ["precedence"])
+        if self.entries.changes.head().version == 0:
+            (highest_id,) = starting.agg(F.zeroifnull(F.max("watchlist_id"))).first()
+            self.entries.upsert(starting.withColumn("precedence", F.lit(STARTING)), first_id=highest_id + 1)
+
+    def prepare(self, api_requests: DataFrame) -> DataFrame:
+        moment = F.struct(*REQUEST_ORDER)
+        holdings = watch_calls(api_requests).where(F.isnotnull("lookup")).groupBy("user_id", "lookup")
+        return holdings.agg(
+            F.max(F.when(~is_add(), moment)).alias("removed"), F.collect_set(F.when(is_add(), moment)).alias("adds")
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        known = resolve_requests(batch, self.stocks).where(F.isnotnull("family_id"))
-        arrived = materialise(known, "watch-requests")
-        buckets = self.requests.accumulate(arrived, lambda requests: decisive_requests(requests.distinct()))
-
-        concerned = arrived.select(*HOLDING).distinct()
-        requests = salted_join(self.requests.read(buckets), concerned, HOLDING, ["call_id"])
-        changes = entry_changes(self.starting, decisive_requests(requests), self.stocks)
-
-        # An entry that an earlier batch inserted, and that still stands, keeps the id it was given.
-        given = self.entries.read().join(concerned.toDF(*ENTRY), ENTRY, "left_semi")
-        given = given.withColumnRenamed("watchlist_id", "given_id")
-        changes = changes.join(given, [*ENTRY, "added_on"], "left")
-        changes = changes.withColumn("watchlist_id", F.coalesce("watchlist_id", "given_id"))
-        self.entries.upsert(changes, deleted=F.isnull("added_on"))
+        first_id, cleared = self.entries.changes.head().notes["first_id"], F.isnotnull("removed")
+        first_add = F.array_min(F.filter("adds", lambda add: ~cleared | (add > F.col("removed"))))
+        effects = materialise(batch.withColumn("add", first_add).drop("adds"), "request-effects")
+        stocks = salted_join(effects, self.families, ["lookup"], ["user_id"]).withColumn("stock_id", F.explode("ids"))
+
+        add = F.when(F.col("stock_id") == F.array_min("ids"), F.col("add"))
+        # An inserted entry's id follows from the call that added it, so it is the same in every batch.
+        call_number = 2 * F.abs(add["call_id"]) - (add["call_id"] < 0).cast("long")
+        changes = {
+            "watchlist_id": first_id + call_number,
+            "added_on": add["requested_at"],
+            "precedence": F.when(cleared, CLEARED).otherwise(ADDED),
+        }
+        self.entries.upsert(stocks.withColumns(changes), deleted=F.isnull("added_on"), first_id=first_id)

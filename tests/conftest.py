@@ -36,8 +36,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_path():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01") if "TEST_DATA_DIR" in os.environ else None
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_path):
+    return sample_path or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

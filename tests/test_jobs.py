@@ -1,5 +1,9 @@
 """What the jobs leave in the warehouse, also when they fail, stop midway or run again."""
 
+from contextlib import contextmanager
+from datetime import timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,14 +12,29 @@ from barhouse.operators.metrics import with_metrics
 from barhouse.operators.staging import clean_bars
 from barhouse.plans import maintenance
 from barhouse.plans.bootstrap import bootstrap, import_history
-from barhouse.plans.build import build_models, refresh_models, update_metrics
-from barhouse.plans.daily import RunStopped, run_daily, stop_after
-from barhouse.plans.ingest import ingest
+from barhouse.plans.build import build_models, publish_prices, refresh_models, update_metrics
+from barhouse.plans.daily import run_daily, stop_after
+from barhouse.plans.deletion import delete_stocks
+from barhouse.plans.ingest import ingest, ingest_table
 from barhouse.plans.registration import register_listings
 from barhouse.plans.reports import RequestRejected, RunFailed
 from barhouse.plans.run_log import record_grades
 from barhouse.schemas import FACT_KEY, LISTINGS, METRIC_FIELDS, RAW_PRICES, STOCKS, VENDOR_DOWNLOADS
-from tests.support import TODAY, days_ago, download, frame, raw_row, records, response, stock, values
+from barhouse.sources.lease import RunStopped
+from barhouse.sources.warehouse import Warehouse
+from tests.support import (
+    CLEAN_BARS,
+    TODAY,
+    days_ago,
+    download,
+    flat_bar,
+    frame,
+    raw_row,
+    records,
+    response,
+    stock,
+    values,
+)
 
 METRIC_COLUMNS = (*FACT_KEY, *METRIC_FIELDS)
 SYMBOLS = ("AAA", "BBB", "CCC")
@@ -35,6 +54,15 @@ def filled(spark, warehouse, stocks):
     return warehouse
 
 
+@contextmanager
+def killed(warehouse):
+    """The warehouse as another process opens it, which dies. The block ends once its lease has lapsed."""
+    with pytest.raises(RunStopped):
+        yield Warehouse(warehouse.spark, warehouse.path, timedelta(seconds=0.5))
+    with warehouse.exclusive(wait=timedelta(seconds=30)):
+        pass
+
+
 def answers(spark, **bodies):
     rows = [download(n, symbol, body) for n, (symbol, body) in enumerate(bodies.items())]
     return frame(spark, VENDOR_DOWNLOADS, rows)
@@ -86,8 +114,8 @@ def test_a_failed_load_lands_its_bars_but_builds_nothing(spark, filled):
 
 def test_runs_that_stop_midway_are_recovered_by_starting_again(spark, filled):
     for step in ("raw", "prices"):
-        with pytest.raises(RunStopped):
-            run_daily(filled, usual_answers(spark), TODAY, on_step=stop_after(step))
+        with killed(filled) as doomed:
+            run_daily(doomed, usual_answers(spark), TODAY, on_step=stop_after(step))
     assert filled.metrics.is_empty()
     summary = run_daily(filled, usual_answers(spark), TODAY)
 
@@ -108,8 +136,8 @@ def test_later_builds_redo_only_what_loads_changed_even_if_their_run_stopped(spa
     refresh_models(filled, days_ago(2))
     built_at = filled.metrics.read().agg(F.max("computed_at")).scalar()
     old_bar = answers(spark, CCC=response({days_ago(20): 58}))
-    with pytest.raises(RunStopped):
-        run_daily(filled, old_bar, TODAY, days_ago(25), days_ago(15), "ccc", stop_after("raw"))
+    with killed(filled) as doomed:
+        run_daily(doomed, old_bar, TODAY, days_ago(25), days_ago(15), "ccc", stop_after("raw"))
     refresh_models(filled, TODAY)
 
     assert values(filled.metrics.read(), *METRIC_COLUMNS) == rebuilt_metrics(filled)
@@ -118,6 +146,55 @@ def test_later_builds_redo_only_what_loads_changed_even_if_their_run_stopped(spa
     assert values(redone, "stock_id", "count") == [(1, 1), (2, 1), (3, 20)]
 
 
+def test_an_old_correction_rewrites_only_the_months_it_reaches(spark, filled):
+    refresh_models(filled, TODAY)
+    built_at = filled.metrics.read().agg(F.max("computed_at")).scalar()
+    run_daily(filled, answers(spark, AAA=response({days_ago(80): 58})), TODAY, days_ago(80), symbols="AAA")
+
+    assert values(filled.metrics.read(), *METRIC_COLUMNS) == rebuilt_metrics(filled)
+    assert (filled.prices.head().changed, filled.metrics.head().changed) == ([202512], [202512, 202601])
+    assert filled.metrics.read().where(F.col("computed_at") > built_at).count() == 30
+
+
+def test_a_corrected_bar_is_no_longer_withheld(spark, warehouse):
+    for volumes in ({0: -1, 1: -1}, {0: 5}):
+        bars = [flat_bar(days_ago(age), 1, stock_id=1, volume=volume) for age, volume in volumes.items()]
+        publish_prices(warehouse, frame(spark, CLEAN_BARS, bars))
+    assert values(warehouse.withheld.read(), "trade_date") == [days_ago(1)]
+    assert values(warehouse.prices.read(), "trade_date") == [TODAY]
+
+
+def test_a_typed_table_is_loaded_graded_and_logged(spark, filled):
+    table = spark.sql(
+        """VALUES ('AAA', TIMESTAMP '2026-03-09 23:30:00Z', 1D, 2D, 1D, 1.00005D, 7.9D, 1),
+                  ('AAA', TIMESTAMP '2026-03-09 10:00:00Z', 1D, 2D, 1D, double('NaN'), 1D, 2),
+                  ('BBB', TIMESTAMP '2026-03-10 10:00:00Z', 1D, 2D, 1D, 3D, 1D, 1),
+                  ('BBB', TIMESTAMP '2026-03-10 10:00:00Z', 1D, 2D, 1D, 2D, double('NaN'), 2)"""
+    ).toDF(" Symbol", "DATE", "Open", "High", "Low", "Close ", "Volume", "revision")
+    load = ingest_table(filled, table, TODAY, order=["revision"])
+    loaded = filled.raw.read().where(F.col("batch_id") == load.batch_id)
+    assert values(loaded, "symbol", "trade_date", "close", "volume", "source") == [
+        ("AAA", days_ago(1), Decimal("1.0001"), 7, "feed"),
+        ("BBB", TODAY, 2, None, "typed_table"),
+    ]
+    with pytest.raises(RunFailed, match="3 of 3"):
+        ingest_table(filled, table.drop("Volume"), TODAY)
+    assert values(filled.run_log.read(), "status") == ["FAILED", "PARTIAL"]
+
+
+def test_a_deletion_that_stops_midway_leaves_no_orphans_and_can_be_finished(spark, filled):
+    refresh_models(filled, TODAY)
+    retired = spark.sql("VALUES (2), (99)").toDF("stock_id")
+    with killed(filled) as doomed:
+        delete_stocks(doomed, retired, stop_after("metrics"))
+    assert values(filled.stocks.read(), "stock_id") == [1, 2, 3]
+
+    delete_stocks(filled, retired)
+    for table in (filled.stocks, filled.prices, filled.metrics):
+        assert set(values(table.read(), "stock_id")) == {1, 3}
+    assert filled.raw.read().count() == 300
+
+
 def test_registering_a_stock_makes_the_next_build_pick_up_its_landed_bars(spark, filled):
     filled.raw.upsert(frame(spark, RAW_PRICES, [raw_row(999, "NEW", days_ago(50), 5)]))
     refresh_models(filled, TODAY)
@@ -130,7 +207,7 @@ def test_registering_a_stock_makes_the_next_build_pick_up_its_landed_bars(spark,
         register_listings(filled, frame(spark, LISTINGS, rows))
     refresh_models(filled, TODAY)
 
-    assert filled.stocks.head().version == 2
+    assert filled.stocks.head().version == 2 and filled.metrics.head().changed == [202601]
     assert values(filled.rejected_listings.read(), "reason") == ["missing_company_name"]
     assert len(rebuilt_metrics(filled)) == 301
     assert values(filled.metrics.read(), *METRIC_COLUMNS) == rebuilt_metrics(filled)

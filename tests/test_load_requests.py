@@ -67,6 +67,13 @@ def test_symbols_are_resolved_in_the_order_named(stocks, symbols, resolved):
     assert [symbol for _, symbol in found] == resolved
 
 
+def test_every_unknown_symbol_is_reported(stocks):
+    names = [f"X{number}" for number in range(25)]
+    with pytest.raises(RequestRejected, match="25 unknown") as rejection:
+        requested_symbols(stocks, names)
+    assert str(names) in str(rejection.value) and rejection.value.names.count() == 25
+
+
 def test_unknown_and_inactive_symbols_are_rejected(stocks):
     with pytest.raises(RequestRejected, match=r"\['TYPO', 'OLD'\]"):
         requested_symbols(stocks, "AAA,typo,OLD")

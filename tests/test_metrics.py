@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barhouse.operators import incremental
 from barhouse.operators.metrics import latest_from_bars, latest_from_metrics, with_metrics
 from barhouse.operators.staging import stage_bars
+from barhouse.queries.ingestion import normalise_downloads
 from barhouse.queries.models import stock_metrics
 from barhouse.schemas import FACT_KEY, METRIC_FIELDS, RAW_PRICES, STOCKS
 from tests.support import CLEAN_BARS, TODAY, days_ago, frame, plan_of, raw_row, series, stock, values
@@ -68,16 +69,25 @@ def test_a_bad_newest_version_hides_an_older_good_one(spark):
 def test_recomputing_from_a_change_equals_a_full_build(spark):
     spacing = {"DAILY": 1, "THIN": 9, "QUIET": 1}
     bars = [(symbol, days_ago(n * step), 50 + n % 11) for symbol, step in spacing.items() for n in range(200)]
-    late = [("DAILY", days_ago(5), 70), ("DAILY", days_ago(2), -1), ("THIN", days_ago(10), 3)]
+    late = [("DAILY", days_ago(130), 70), ("DAILY", days_ago(2), -1), ("THIN", days_ago(1000), 3)]
     raw = frame(spark, RAW_PRICES, [raw_row(n, *bar) for n, bar in enumerate(bars + late)])
     stocks = frame(spark, STOCKS, [stock(n, symbol) for n, symbol in enumerate(spacing)])
 
     changes = incremental.change_points(raw.where(F.col("id") >= len(bars)), stocks, TODAY)
-    rebuilt = with_metrics(stage_bars(raw, stocks, TODAY)).join(changes, ["stock_id", "symbol"])
-    led_in = incremental.bars_with_lead_in(raw, changes, TODAY, versioned=True)
-    recomputed = incremental.recomputed_metrics(led_in)
-    assert values(recomputed, *COLUMNS) == values(rebuilt.where("trade_date >= since"), *COLUMNS)
-    assert values(led_in.groupBy("stock_id").count(), "stock_id", "count") == [(0, 65), (1, 201)]
+    around = incremental.bars_around(incremental.month_reader(raw), changes, TODAY, versioned=True)
+    recomputed = set(values(incremental.recomputed_metrics(around), *COLUMNS))
+    before, after = (
+        set(values(with_metrics(stage_bars(rows, stocks, TODAY)), *COLUMNS))
+        for rows in (raw.where(F.col("id") < len(bars)), raw)
+    )
+    assert after - before <= recomputed <= after
+    assert len(recomputed) == 30 + 2 + 30
+
+
+def test_bars_are_shuffled_twice_and_downloads_once_without_broadcasts(as_if_large, awkward_dir):
+    of_bars_and_stocks = plan_of(stock_metrics(as_if_large, awkward_dir)).count("Exchange hashpartitioning")
+    assert of_bars_and_stocks == 2 + 1
+    assert plan_of(normalise_downloads(as_if_large, awkward_dir)).count("Exchange") == 1
 
 
 def test_the_metrics_plan_is_lean(spark, sample_dir):

@@ -27,10 +27,10 @@ def compare(session, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, as_if_large, sample_path, awkward_dir, empty_dir):
     """The selected comparisons, a few at a time: each alone leaves most cores idle."""
     inputs = {
-        "sample": (spark, sample_dir),
+        "sample": (spark, sample_path),
         "awkward": (as_if_large, awkward_dir),
         "empty": (spark, empty_dir),
     }
@@ -39,6 +39,7 @@ def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir)
     yield {
         (case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"])
         for case in cases
+        if inputs[case["tables"]][1]
     }
     pool.shutdown(cancel_futures=True)
 
@@ -46,4 +47,6 @@ def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir)
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_equals_its_statement(comparisons, tables, name):
+    if (tables, name) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     comparisons[tables, name].result()

@@ -1,19 +1,21 @@
 """Stored tables, the write lease and scratch folders."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barhouse.functions.dates import utc_now
 from barhouse.schemas import LONG, TEXT, table
 from barhouse.sources import stored_table
-from barhouse.sources import warehouse as warehouse_module
 from barhouse.sources.change_table import ChangeTable
+from barhouse.sources.lease import Lease, RunStopped
 from barhouse.sources.scratch import materialise, scratch_folder, temporary_scratch
 from barhouse.sources.stored_table import ConcurrentWriteError, StoredTable
 from barhouse.sources.warehouse import Warehouse
@@ -79,7 +81,7 @@ def test_the_slower_of_two_writers_is_refused(spark, items):
     assert values(items.read(), "key") == [2]
 
 
-def test_one_run_holds_the_lease_at_a_time(spark, tmp_path, monkeypatch):
+def test_one_run_holds_the_lease_at_a_time(spark, tmp_path):
     first, second = (Warehouse(spark, str(tmp_path)) for _ in range(2))
 
     def enter(warehouse, **options):
@@ -94,9 +96,42 @@ def test_one_run_holds_the_lease_at_a_time(spark, tmp_path, monkeypatch):
 
     with first.exclusive():
         enter(second, take_over=True)
-    with first.exclusive():
-        monkeypatch.setattr(warehouse_module, "utc_now", lambda: utc_now() + timedelta(hours=25))
-        enter(second)
+        with pytest.raises(ConcurrentWriteError, match="taken over"):
+            first.create_tables()
+
+
+def test_a_lease_outlives_its_term_only_while_its_run_lives(folder):
+    term = timedelta(seconds=1)
+    with pytest.raises(RunStopped), Lease(folder, term).held():
+        with pytest.raises(ConcurrentWriteError), Lease(folder).held(wait=2 * term):
+            pass
+        raise RunStopped
+    with pytest.raises(ConcurrentWriteError), Lease(folder).held():
+        pass
+    with Lease(folder).held(wait=10 * term):
+        assert not any(name.endswith("released") for name in folder.names())
+
+
+def test_simultaneous_starts_and_commits_have_one_winner(folder):
+    together = Barrier(4, timeout=60)
+
+    def start(race):
+        with ExitStack() as stack:
+            together.wait()
+            try:
+                return stack.enter_context(Lease(race).held()) is None
+            except ConcurrentWriteError:
+                return False
+            finally:
+                together.wait()
+
+    def commit(race):
+        together.wait()
+        return (race / "commits").create_json("1.json", {})
+
+    with ThreadPoolExecutor(4) as pool:
+        for race in (folder / str(number) for number in range(100)):
+            assert sum(pool.map(start, [race] * 4)) == sum(pool.map(commit, [race] * 4)) == 1
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_only_its_temporary_part_is_removed(spark):

@@ -47,7 +47,9 @@ def feeder(job, *input_schemas):
     def deliver(*arrivals):
         for inbox, schema, rows in zip(inboxes, input_schemas, arrivals):
             pq.write_table(arrow_table(schema, rows), f"{inbox.path}/{next(file_numbers)}.parquet")
-        job.start(*sources).awaitTermination()
+        query = job.start(*sources)
+        query.awaitTermination()
+        return query.lastProgress
 
     return deliver
 
@@ -204,3 +206,32 @@ def test_a_late_remove_takes_effect_where_it_was_made(spark, folder, stocks):
     added_again, unchanged = entries()
     assert added_again[:2] == (1, hours(3)) and added_again[2] not in (9, added[2])
     assert unchanged == added
+
+
+@pytest.mark.parametrize("name", ["silences", "corrections", "run checks", "watchlist"])
+def test_one_arrival_touches_one_row_of_a_large_state(spark, folder, stocks, name):
+    no_entries = frame(spark, schemas.WATCHLIST, [])
+    landed = [raw_row(n, "AAA", days_ago(n % 200), n + 1, ingested_at=hours(n)) for n in range(401)]
+    if name == "silences":
+        job = SilenceTracker(folder)
+        output, inputs, rows = job.activity, [schemas.RAW_PRICES], [{**row, "symbol": str(row["id"])} for row in landed]
+    elif name == "corrections":
+        job = CorrectionAlerts(folder, stocks, no_entries)
+        output, inputs, rows = job.alerts, [schemas.RAW_PRICES], landed
+    elif name == "run checks":
+        job = RunCheckMatcher(folder)
+        output, inputs = job.tallies, [schemas.INGESTION_LOG, schemas.QUALITY_LOG]
+        rows = [{"log_id": n, "batch_id": str(n), "status": "SUCCESS", "run_ended_at": NOON} for n in range(401)]
+    else:
+        job = WatchlistStream(folder, no_entries, stocks)
+        output, inputs = job.entries, [schemas.API_REQUESTS]
+        call = {"requested_at": NOON, "route": "watch_add", "symbol": "AAA"}
+        rows = [{"call_id": n, "user_id": n, **call} for n in range(401)]
+
+    deliver = feeder(job, *inputs)
+    deliver(rows[:-1])
+    (state,) = deliver(rows[-1:]).stateOperators
+    head = output.changes.head()
+    written = [(output.changes.folder / "data" / head.folders[part][-1]).path for part in head.changed]
+    assert state.numRowsTotal >= 200 and state.numRowsUpdated <= 5
+    assert spark.read.parquet(*written).count() == 1

@@ -1,6 +1,6 @@
 """Reading vendor text. All responses here are made up for the tests, the damaged ones included."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,7 +8,7 @@ import pytest
 
 from barhouse.schemas import BAR_FIELDS, VENDOR_DOWNLOADS, VENDOR_PANELS
 from barhouse.sources import landing, vendor
-from tests.support import HEADER, TODAY, days_ago, download, frame, response, values
+from tests.support import HEADER, NOON, TODAY, days_ago, download, frame, response, values
 
 DAY = date(2026, 3, 9)
 BAR = (DAY, 99, 102, 97, 100, 5000)
@@ -101,3 +101,11 @@ def test_responses_survive_the_landing_folder_byte_for_byte(spark, folder):
     requested = landing.scan_landing(folder)
     assert values(requested, "trade_date", "close", "download_id", "deliveries") == [(TODAY, 2, 3, 2)]
     assert values(landing.skipped_table(folder).read(), "download_id") == [0, 1]
+
+
+def test_a_scan_of_some_days_opens_no_file_of_the_others(spark, folder):
+    fetched = [download(age, "AAA", response({TODAY: age}), fetched_at=NOON - timedelta(days=age)) for age in (1, 2, 3)]
+    landing.land_responses(frame(spark, VENDOR_DOWNLOADS, fetched), folder)
+    assert all(str(days_ago(3)) not in file for file in landing.read_landed_responses(folder, days_ago(2)).inputFiles())
+    assert values(landing.scan_landing(folder, until=days_ago(2)), "close", "deliveries") == [(2, 2)]
+    assert landing.scan_landing(folder, since=TODAY).isEmpty()

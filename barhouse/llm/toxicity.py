@@ -24,11 +24,11 @@ from barhouse.sources.scratch import materialise
 
 MAX_TRAINING_ROWS = 100_000
 MAX_MARKERS = 20_000
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 # A marker is taken to be toxic this often. Its counts must favour that over chance by so many nats.
 MARKER_PRECISION = 0.9
-MIN_EVIDENCE = 6.0
-PENALTY = 0.5
+MIN_EVIDENCE = 4.0
+PENALTY = 3.0
 THRESHOLD = 0.5
 
 _FIT_STEPS = 300
@@ -36,9 +36,9 @@ _FIT_STEPS = 300
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A text is clean with probability exp(-``base`` - the ``strengths`` of the ``markers`` in it).
+    """A text is clean with probability exp(-``base`` - the ``strengths`` of its distinct words' ``markers``).
 
-    A marker that ends in a space is a whole word, and any other is the beginning of one.
+    A marker that ends in a space is a whole word, and any other is the beginning of a longer one.
     """
 
     letters: CharacterModel
@@ -67,7 +67,7 @@ class ToxicityModel:
         markers = candidates["feature"].to_pylist()
         found = examples.where("toxic").select(_markers_in(spark, letters, markers).alias("found"))
         patterns = found.groupBy("found").count().orderBy(F.xxhash64("found")).limit(max_training_rows)
-        *strengths, base = _fit_strengths(patterns.toArrow(), np.append(candidates["clean"], clean))
+        *strengths, base = _fit_strengths(patterns.toArrow(), np.append(candidates["clean_uses"], clean))
         return cls(letters, markers, np.array(strengths), float(base))
 
     def score(self, spark: SparkSession) -> Column:
@@ -97,23 +97,40 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
     return documents.where(model.score(documents.sparkSession) < threshold)
 
 
-def _features(vocabulary: pa.Array) -> list[pa.Array]:
-    """Each word with a closing space, and its stems."""
-    closed = pc.binary_join_element_wise(vocabulary, "", " ")
-    return [closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in STEM_LENGTHS)]
+def _features(texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts' distinct restored words: each one's text, and the numbers of its features or -1.
+
+    Features are a word with a closing space, and its stems that are shorter than the word.
+    """
+    row, code, words = letters.restore(texts)
+    row, code = _distinct_pairs(row, code)
+    length = pc.utf8_length(words)
+    stems = (pc.if_else(pc.greater(length, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in STEM_LENGTHS)
+    features = pa.concat_arrays([pc.binary_join_element_wise(words, "", " "), *stems]).dictionary_encode()
+    of_word = features.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(words))
+    return row, of_word[:, code], features.dictionary
 
 
 def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(distinct((rows << 32 | codes).ravel()), 1 << 32)
+    return np.divmod(distinct(rows << 32 | codes), 1 << 32)
 
 
 def _find(markers: list[str], texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a marker that it holds."""
-    words, wanted = letters.restore(texts), pa.array(markers, pa.string())
-    numbers = np.array([pc.index_in(feature, wanted).fill_null(-1) for feature in _features(words.vocabulary)])
-    marked = (numbers >= 0).any(axis=0)[words.code]
-    held = numbers[:, words.code[marked]]
-    return _distinct_pairs(np.broadcast_to(words.row[marked], held.shape)[held >= 0], held[held >= 0])
+    """In ascending order, a text's number and a marker's, for each of its distinct words with that marker."""
+    row, held, features = _features(texts, letters)
+    marker = np.append(pc.index_in(features, pa.array(markers, pa.string())).fill_null(-1), np.int32(-1))[held]
+    return np.divmod(np.sort(row[np.nonzero(marker >= 0)[1]] << 32 | marker[marker >= 0]), 1 << 32)
+
+
+def _tally(examples: pa.RecordBatch, letters: CharacterModel) -> pa.RecordBatch:
+    row, held, features = _features(examples["text"], letters)
+    is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
+    texts, uses = np.zeros((2, 2 * len(features)), np.int64)
+    for feature in held:
+        found = row[feature >= 0], feature[feature >= 0]
+        for counts, (text, number) in ((uses, found), (texts, _distinct_pairs(*found))):
+            counts += np.bincount(2 * number + is_toxic[text], minlength=len(counts))
+    return pa.record_batch({"feature": features, "toxic": texts[1::2], "clean": texts[::2], "clean_uses": uses[::2]})
 
 
 def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]) -> Column:
@@ -127,23 +144,17 @@ def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]
 
 
 def _feature_counts(examples: DataFrame, letters: CharacterModel) -> DataFrame:
-    """In how many ``toxic`` and how many ``clean`` examples each ``feature`` occurs."""
+    """Per ``feature``: the ``toxic`` and the ``clean`` examples that hold it, and its ``clean_uses``."""
     shared = examples.sparkSession.sparkContext.broadcast(letters.counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
-            words = CharacterModel(shared.value).restore(chunk["text"])
-            kinds = _features(words.vocabulary)
-            features = pa.concat_arrays(kinds).dictionary_encode()
-            of_word = features.indices.to_numpy().reshape(len(kinds), len(words.vocabulary))
-            row, word = _distinct_pairs(words.row, words.code)
-            row, feature = _distinct_pairs(row, of_word[:, word])
-            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[row]
-            tally = np.bincount(2 * feature + is_toxic, minlength=2 * len(features.dictionary))
-            yield pa.record_batch({"feature": features.dictionary, "toxic": tally[1::2], "clean": tally[::2]})
+        for batch in batches:
+            for part in chunk_slices(batch["text"]):
+                yield _tally(batch[part], CharacterModel(shared.value))
 
-    partial = examples.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long")
-    return partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "feature string, toxic long, clean long, clean_uses long"
+    partial = examples.select("text", "toxic").mapInArrow(count, schema)
+    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
 
 
 def _likely_markers(counts: DataFrame, toxic: int, clean: int) -> pa.Table:
@@ -158,7 +169,7 @@ def _fit_strengths(patterns: pa.Table, clean: np.ndarray) -> np.ndarray:
     """The strengths that make the labels likeliest, less a penalty on their sum. The last is the base.
 
     ``patterns`` are the markers ``found`` in toxic examples, with a ``count``. Clean examples enter the
-    likelihood only through the number of them that hold each marker. The penalty starves a word that
+    likelihood only through their uses of each marker. The penalty starves a word that
     merely keeps company with a true marker, as the rare words of a much copied text do.
     """
     found, copies = patterns["found"].combine_chunks(), patterns["count"].to_numpy()

@@ -132,8 +132,9 @@ class DualTreeSearch:
         found = np.empty((3, 0), np.int64)
         while len(waiting := waiting[bounds[waiting] >= self.kth[members].min()]):
             taken = np.searchsorted(np.cumsum(self.point_tree.size[nodes[waiting]]), SLAB_POINTS) + 1
-            slab, waiting = self.point_tree.points(nodes[waiting[:taken]]), waiting[taken:]
-            query, point_id, score = found = np.hstack((found, self._best(members, slab)))
+            slab, waiting = nodes[waiting[:taken]], waiting[taken:]
+            scored = self._best(self._hopeful(members, slab), self.point_tree.points(slab))
+            query, point_id, score = found = np.hstack((found, scored))
             order = np.lexsort((point_id, ~score, query))
             first, count = runs(query[order])
             last = order[first[count >= self.k] + self.k - 1]
@@ -141,6 +142,14 @@ class DualTreeSearch:
             found = found[:, order[ranges(first, np.minimum(count, self.k))]]
         return found
 
+    def _hopeful(self, members: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The queries that, taken alone, may still reach their kth score below one of the nodes."""
+        queries, points = self.query_tree, self.point_tree
+        lengths = np.sqrt(queries.squares[members, None])
+        reach = lengths * (points.radius[nodes] + _ROUNDING * points.longest[nodes])
+        bounds = queries.vectors[members] @ points.vectors[points.centre[nodes]].T + reach
+        return members[bounds.max(axis=1) >= self.kth[members]]
+
     def _best(self, members: np.ndarray, slab: np.ndarray) -> np.ndarray:
         """The exact scores of some queries and points that reach the queries' kth scores, which they raise."""
         if self.query_tree.longest[0] * self.point_tree.longest[0] < 2**52:

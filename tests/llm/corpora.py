@@ -1,9 +1,11 @@
 """Small corpora. All their words, names, addresses and insults are made up for the tests."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +79,14 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 def sample_rows(sample_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{sample_dir}/{table}.parquet", columns=[*columns]).to_pydict().values()))
+
+
+def stated_rows(sample_dir: str, statement: str) -> Counter:
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        return Counter(database.execute(statement).fetchall())
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")

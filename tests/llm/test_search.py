@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barhouse.llm import queries, search
+from barhouse.llm import queries, search, statements
 from barhouse.llm.cover_tree import BASE, CoverTree, DualTreeSearch
-from tests.llm.corpora import rows_of, sample_rows, with_clashing_columns
+from tests.llm.corpora import rows_of, stated_rows, with_clashing_columns
 
 
 def expected_ranks(asking, rows, k):
@@ -22,11 +22,9 @@ def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, vector array<long>")
 
 
-def test_the_sample_equals_brute_force(spark, sample_dir):
-    given = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
-    rows = [(vec_id, [int(256 * x // 1) for x in embedding]) for vec_id, embedding in given]
-    expected = expected_ranks([row for row in rows if row[0] % 50 == 0], rows, 5)
-    assert rows_of(queries.nearest_vectors(spark, sample_dir)) == Counter(expected)
+def test_the_sample_equals_its_statement(spark, sample_dir):
+    expected = stated_rows(sample_dir, statements.NEAREST_VECTORS)
+    assert rows_of(queries.nearest_vectors(spark, sample_dir)) == expected
 
 
 def test_ties_repeats_and_odd_vectors_over_many_blocks(spark):

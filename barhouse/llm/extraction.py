@@ -35,13 +35,13 @@ TEXT_TAGS = HEADINGS | frozenset(
 )
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# What a container gains by being marked as the article, and an article again by holding the headline.
 ARTICLE_POINTS = 25
 SIBLING_SHARE = 0.2
 SENTENCE_CHARS = 25
 MAX_LINK_DENSITY = 0.5
 
 _COMMA = re.compile("[,،、，]")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -88,6 +88,7 @@ class _Scores:
         for element in reversed(elements[1:]):
             self.chars[element.parent] += self.chars[element]
             self.link_chars[element.parent] += self.link_chars[element]
+        self.headed = {_enclosing(element, "article") for element in elements if element.tag == "h1"}
         for block in blocks:
             points, ancestor = _points(block.text), containers[block.owner]
             for share in ANCESTOR_SHARES:
@@ -123,8 +124,8 @@ class _Scores:
         return {best, *(other for other in siblings if self._continues(other, best))}
 
     def _merit(self, element: Element) -> float:
-        declared = element.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(_name_words(element))
-        bonus = ARTICLE_POINTS * declared
+        declared = element.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(element.name_words)
+        bonus = ARTICLE_POINTS * (declared + (element in self.headed))
         return (self.points[element] + bonus) * (1 - self.link_density(element))
 
     def _continues(self, other: Element, best: Element) -> bool:
@@ -146,11 +147,6 @@ def _enclosing(element: Element | None, tag: str) -> Element | None:
     return element
 
 
-def _name_words(element: Element) -> set[str]:
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-    return {word.lower() for word in _NAME_WORD.findall(names)}
-
-
 def _without_furniture(page: PageTree) -> list[Block]:
     """The blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments."""
     # A name such as "has-sidebar", or a form, may wrap the whole page, and must not take the article along.
@@ -160,7 +156,7 @@ def _without_furniture(page: PageTree) -> list[Block]:
             wrappers.update((element, element.parent))
     dropped, in_article, in_header = set(), set(), set()
     for element in page.elements:
-        words = _name_words(element)
+        words = element.name_words
         marked = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
         suspected = element.tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
         if element.parent in dropped or marked or (suspected and element not in wrappers):

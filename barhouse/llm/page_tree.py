@@ -21,6 +21,8 @@ UNSEEN = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg template
     textarea title video""".split()
 )
+# Words in the class of an inline element that was put into a sentence without being part of it.
+INSERT_WORDS = frozenset("ad ads advert advertisement share sponsored".split())
 # For elements with optional end tags: the open elements that their start tag ends.
 ENDS = {
     "li": {"li"},
@@ -32,7 +34,8 @@ ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+_MARKUP = re.compile("<[a-zA-Z/!?]")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(eq=False)
@@ -45,6 +48,12 @@ class Element:
     unseen: bool = False
     in_link: bool = False
 
+    @property
+    def name_words(self) -> set[str]:
+        """The lower-case words of its class, id and role."""
+        names = " ".join(filter(None, map(self.attributes.get, ("class", "id", "role"))))
+        return {word.lower() for word in _NAME_WORD.findall(names)}
+
 
 @dataclass(frozen=True)
 class Block:
@@ -68,8 +77,10 @@ class PageTree(HTMLParser):
         self._link_chars = 0
         self._after_break = False
         # A marked section is a comment in HTML, but the base class refuses those that it does not know.
-        self.feed(_CUT_TAG.sub("", html.removeprefix("﻿")).replace("<![", "<!_["))
-        self.close()
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
+        # Closing would turn a tag or comment that never ends into text.
+        if not _MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,6 +98,8 @@ class PageTree(HTMLParser):
         self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.elements.append(element)
+        elif "class" in attributes and not INSERT_WORDS.isdisjoint(element.name_words):
+            element.unseen = True
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:

@@ -67,7 +67,7 @@ class ToxicityModel:
         markers = candidates["feature"].to_pylist()
         found = examples.where("toxic").select(_markers_in(spark, letters, markers).alias("found"))
         patterns = found.groupBy("found").count().orderBy(F.xxhash64("found")).limit(max_training_rows)
-        *strengths, base = _fit_strengths(patterns.toArrow(), np.append(candidates["clean_uses"], clean))
+        *strengths, base = _fit_strengths(patterns.toArrow(), np.append(candidates["clean"], clean))
         return cls(letters, markers, np.array(strengths), float(base))
 
     def score(self, spark: SparkSession) -> Column:
@@ -125,12 +125,8 @@ def _find(markers: list[str], texts: pa.Array, letters: CharacterModel) -> tuple
 def _tally(examples: pa.RecordBatch, letters: CharacterModel) -> pa.RecordBatch:
     row, held, features = _features(examples["text"], letters)
     is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
-    texts, uses = np.zeros((2, 2 * len(features)), np.int64)
-    for feature in held:
-        found = row[feature >= 0], feature[feature >= 0]
-        for counts, (text, number) in ((uses, found), (texts, _distinct_pairs(*found))):
-            counts += np.bincount(2 * number + is_toxic[text], minlength=len(counts))
-    return pa.record_batch({"feature": features, "toxic": texts[1::2], "clean": texts[::2], "clean_uses": uses[::2]})
+    uses = np.bincount((2 * held + is_toxic[row])[held >= 0], minlength=2 * len(features))
+    return pa.record_batch({"feature": features, "toxic": uses[1::2], "clean": uses[::2]})
 
 
 def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]) -> Column:
@@ -144,7 +140,7 @@ def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]
 
 
 def _feature_counts(examples: DataFrame, letters: CharacterModel) -> DataFrame:
-    """Per ``feature``: the ``toxic`` and the ``clean`` examples that hold it, and its ``clean_uses``."""
+    """How many distinct words of ``toxic`` and of ``clean`` examples have each ``feature``."""
     shared = examples.sparkSession.sparkContext.broadcast(letters.counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +148,8 @@ def _feature_counts(examples: DataFrame, letters: CharacterModel) -> DataFrame:
             for part in chunk_slices(batch["text"]):
                 yield _tally(batch[part], CharacterModel(shared.value))
 
-    schema = "feature string, toxic long, clean long, clean_uses long"
-    partial = examples.select("text", "toxic").mapInArrow(count, schema)
-    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    partial = examples.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long")
+    return partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _likely_markers(counts: DataFrame, toxic: int, clean: int) -> pa.Table:

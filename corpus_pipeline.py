@@ -28,7 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with sanitised texts, and ``n_chars`` to match."""
     sanitised = sanitisation.with_sanitised_text(docs)
-    return sanitised.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return sanitised
+    return sanitised.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.session import spread
+from barhouse.session import in_numbered_groups
 from barhouse.sources.scratch import materialise
 
 EDGES_PER_TASK = 250_000
@@ -36,7 +36,7 @@ def connected_components(
             return labelled
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("a", "b")}
         dealt = edges.withColumns({**ranks, "part": F.pmod(F.xxhash64("a", "b"), F.lit(parts))})
-        reached = spread(dealt, "part").groupBy("part")
+        reached = in_numbered_groups(dealt, "part")
         reached = reached.applyInArrow(_lowest_reached, f"merged {kind}, rank long, lowest {kind}")
         merges = materialise(reached.groupBy("merged").agg(F.min_by("lowest", "rank").alias("into")), "merges")
         labelled = _relabel(labelled, "component", merges)

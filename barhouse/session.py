@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,6 +47,24 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
 
 
+def in_numbered_groups(frame: DataFrame, number: str) -> GroupedData:
+    """Group by a number from 0, dealing the groups to the tasks in turn.
+
+    Groups that were sized to fill a task would, if they were hashed, leave some tasks with several and
+    others with none.
+    """
+    numbered = frame.withColumn(number, frame[number].cast("int"))
+    return numbered.repartitionById(shuffle_partitions(frame.sparkSession), number).groupBy(number)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished jobs now.
+
+    Spark does that once the application has collected its garbage, which may otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -29,6 +29,8 @@ STEM_LENGTHS = range(3, 9)
 MARKER_PRECISION = 0.9
 MIN_EVIDENCE = 4.0
 PENALTY = 3.0
+# A word that is in no clean example may be in a few toxic ones by chance. In many, it is enough by itself.
+CHANCE_EXAMPLES, TELLING_EXAMPLES = 5, 25
 THRESHOLD = 0.5
 
 _FIT_STEPS = 300
@@ -66,9 +68,9 @@ class ToxicityModel:
         candidates = _likely_markers(_feature_counts(examples, letters), toxic, clean)
         markers = candidates["feature"].to_pylist()
         found = examples.where("toxic").select(_markers_in(spark, letters, markers).alias("found"))
-        patterns = found.groupBy("found").count().orderBy(F.xxhash64("found")).limit(max_training_rows)
-        *strengths, base = _fit_strengths(patterns.toArrow(), np.append(candidates["clean"], clean))
-        return cls(letters, markers, np.array(strengths), float(base))
+        patterns = found.groupBy("found").count().orderBy(F.xxhash64("found")).limit(max_training_rows).toArrow()
+        *strengths, base = _fit_strengths(patterns, np.append(candidates["clean"], clean))
+        return cls(letters, markers, np.maximum(strengths, _own_strengths(patterns, candidates)), float(base))
 
     def score(self, spark: SparkSession) -> Column:
         """The chance that ``text`` is toxic, from the whole text and nothing else."""
@@ -176,3 +178,12 @@ def _fit_strengths(patterns: pa.Table, clean: np.ndarray) -> np.ndarray:
         gain = np.bincount(marker, (copies / np.expm1(pressure))[example], len(clean))
         strengths *= (gain / (clean + PENALTY)).clip(0.1, 10) ** 0.1
     return strengths
+
+
+def _own_strengths(patterns: pa.Table, candidates: pa.Table) -> np.ndarray:
+    """The least strength of each marker. The fit gives none to an insult that never came alone."""
+    found = patterns["found"].combine_chunks()
+    _, marker = _distinct_pairs(pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy())
+    is_telling = pc.and_(pc.ends_with(candidates["feature"], " "), pc.equal(candidates["clean"], 0))
+    beyond_chance = np.maximum(np.bincount(marker, minlength=len(candidates)) - CHANCE_EXAMPLES, 0)
+    return is_telling.to_numpy() * np.log1p(beyond_chance / (TELLING_EXAMPLES - CHANCE_EXAMPLES))

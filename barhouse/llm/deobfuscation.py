@@ -194,8 +194,9 @@ def _join_spaced_letters(words: Words) -> Words:
 
 def _segments(spellings: pa.Array) -> pa.ListArray:
     """Each spelling in parts short enough to be decoded in step, cut at punctuation where there is any."""
-    parts = (_SEGMENT.findall(s) if len(s) > _SEGMENT_CHARS else [s] for s in spellings.to_pylist())
-    return pa.array(parts, pa.list_(pa.string()))
+    is_long = pc.greater(pc.utf8_length(spellings), _SEGMENT_CHARS)
+    cut = ["\n".join(_SEGMENT.findall(spelling)) for spelling in spellings.filter(is_long).to_pylist()]
+    return pc.split_pattern(pc.replace_with_mask(spellings, is_long, pa.array(cut, pa.string())), "\n")
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

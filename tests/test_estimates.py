@@ -117,7 +117,7 @@ def test_short_constant_and_opposite_series_are_no_pairs(spark):
 
 def pairs_of_histories(rng, shape):
     """Thirty pairs with a correlation of 0.78 on their common days, as rows of ages and returns."""
-    for _ in range(30):
+    for number in range(30):
         ages = [np.arange(300), np.arange(210)]
         if shape == "long against short":
             ages[0] = np.arange(750)
@@ -128,7 +128,7 @@ def pairs_of_histories(rng, shape):
         noise -= np.polyfit(one[common], noise[common], 1)[0] * one
         other = 0.78 * one / one[common].std() + (1 - 0.78**2) ** 0.5 * noise / noise[common].std()
         if shape == "split before the overlap":
-            one[215] = -33.3
+            one[210 + number] = -33.3
         yield from ((ages[0], one), (ages[1], other))
 
 

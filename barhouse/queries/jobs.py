@@ -1,6 +1,5 @@
 """The warehouse's jobs, each run on a new warehouse that is started from the input tables."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial

@@ -10,6 +10,7 @@ from barhouse.operators.constraints import price_rules
 from barhouse.queries.common import AS_OF, read_inputs, read_latest, read_metrics
 from barhouse.serving import market
 from barhouse.serving import stocks as stock_reads
+from barhouse.serving.point_in_time import quotes_as_seen
 from barhouse.serving.search import search_stocks
 from barhouse.sources.inputs import read_input
 
@@ -42,6 +43,11 @@ def stock_detail(spark: SparkSession, data_dir: str, today: date = AS_OF) -> Dat
     return stock_reads.stock_details(requests, stocks, read_latest(spark, data_dir, today, wanted))
 
 
+def point_in_time_quotes(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """What each successful lookup showed at its moment, and whether that close was later changed."""
+    return quotes_as_seen(*read_inputs(spark, data_dir, "api_requests", "raw_prices", "stocks"), today)
+
+
 def price_history(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The chart series for every requested symbol and range."""
     requests, stocks = read_inputs(spark, data_dir, "api_requests", "stocks")

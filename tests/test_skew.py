@@ -104,7 +104,8 @@ def test_two_members_meet_in_exactly_one_tile_unless_both_are_passive(spark):
     members = spark.range(60).selectExpr("id", "least(id DIV 5, 4) AS team", "id % 7 < 5 AS passive")
     found = compare_in_tiles(members, ["team"], "id", pairs, "pair array<long>", block_rows=6)
     rows = combinations(members.collect(), 2)
-    assert values(found, "pair") == [[a.id, b.id] for a, b in rows if a.team == b.team and not (a.passive and b.passive)]
+    expected = [[a.id, b.id] for a, b in rows if a.team == b.team and not (a.passive and b.passive)]
+    assert values(found, "pair") == expected
 
 
 @pytest.mark.parametrize("edges_per_task", [40, 1000])

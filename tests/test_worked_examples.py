@@ -168,3 +168,18 @@ def test_an_empty_answer_is_no_error_but_does_not_serve_a_request(report):
     downloads = [download(n, symbol, body, attempt=attempt) for n, (symbol, body, attempt) in enumerate(attempts)]
     columns = "requests attempts errors served_at_once saved_by_retry never_served"
     assert report("download_retries", columns, vendor_downloads=downloads) == [(3, 6, 3, 1, 1, 1)]
+
+
+def test_a_lookup_sees_the_rows_that_landed_up_to_its_very_instant(report):
+    versions = [(days_ago(1), 10), (TODAY, 20), (TODAY, None), (days_ago(1), 11)]
+    rows = [raw_row(n, "A", *version) for n, version in enumerate(versions, 1)]
+    call = {"user_id": 7, "route": "detail", "symbol": "a"}
+    calls = [{"call_id": n, "requested_at": NOON + timedelta(seconds=n), **call} for n in range(5)]
+    tables = {"stocks": [stock(1, "A")], "raw_prices": rows, "api_requests": calls}
+    assert report("point_in_time_quotes", "call_id seen_close seen_return seen_avg_7d verdict", **tables) == [
+        (0, None, None, None, "no_data"),
+        (1, 10, None, 10, "corrected"),
+        (2, 20, 100, 15, "withdrawn"),
+        (3, 10, None, 10, "corrected"),
+        (4, 11, None, 11, "confirmed"),
+    ]

@@ -28,7 +28,7 @@ FURNITURE_WORDS = frozenset(
     related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
 # Words in class names by which they mark the article itself.
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Elements that are a paragraph or a part of a list or table, and so are not containers of an article.
 TEXT_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol p pre summary tbody thead tr ul".split()
@@ -124,7 +124,7 @@ class _Scores:
         return {best, *(other for other in siblings if self._continues(other, best))}
 
     def _merit(self, element: Element) -> float:
-        declared = element.tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(element.name_words)
+        declared = _is_declared_article(element)
         bonus = ARTICLE_POINTS * (declared + (element in self.headed))
         return (self.points[element] + bonus) * (1 - self.link_density(element))
 
@@ -147,23 +147,26 @@ def _enclosing(element: Element | None, tag: str) -> Element | None:
     return element
 
 
+def _is_declared_article(element: Element) -> bool:
+    return element.tag in ("article", "main") or any(name <= ARTICLE_WORDS for name in element.names)
+
+
 def _without_furniture(page: PageTree) -> list[Block]:
     """The blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments."""
-    # A name such as "has-sidebar", or a form, may wrap the whole page, and must not take the article along.
+    # An element named after its sidebar, or a form, may wrap the whole page, and must not take the article along.
     wrappers = set()
     for element in reversed(page.elements):
         if element.tag in ("body", "main", "h1") or element in wrappers:
             wrappers.update((element, element.parent))
     dropped, in_article, in_header = set(), set(), set()
     for element in page.elements:
-        words = element.name_words
         marked = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
-        suspected = element.tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        suspected = element.tag == "form" or element.is_named(FURNITURE_WORDS)
         if element.parent in dropped or marked or (suspected and element not in wrappers):
             dropped.add(element)
-        if element.parent in in_article or element.tag in ("article", "main"):
+        if element.parent in in_article or _is_declared_article(element):
             in_article.add(element)
-        is_header = element.tag == "header" or (element.tag == "div" and "header" in words)
+        is_header = element.tag == "header" or (element.tag == "div" and element.is_named({"header"}))
         if element.tag not in ("article", "main") and (is_header or element.parent in in_header):
             in_header.add(element)
     # Of an article's own header the headline stays.

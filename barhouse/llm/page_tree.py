@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -23,6 +24,8 @@ UNSEEN = frozenset(
 )
 # Words in the class of an inline element that was put into a sentence without being part of it.
 INSERT_WORDS = frozenset("ad ads advert advertisement share sponsored".split())
+# Words by which a class describes an element's surroundings or topic, as in "has-sidebar".
+QUALIFIERS = frozenset("category has no tag with without".split())
 # For elements with optional end tags: the open elements that their start tag ends.
 ENDS = {
     "li": {"li"},
@@ -49,10 +52,15 @@ class Element:
     in_link: bool = False
 
     @property
-    def name_words(self) -> set[str]:
-        """The lower-case words of its class, id and role."""
-        names = " ".join(filter(None, map(self.attributes.get, ("class", "id", "role"))))
-        return {word.lower() for word in _NAME_WORD.findall(names)}
+    def names(self) -> list[set[str]]:
+        """The lower-case words of each class, id and role that says what the element is."""
+        given = " ".join(filter(None, map(self.attributes.get, ("class", "id", "role")))).split()
+        names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in given)
+        return [words for words in names if words and words.isdisjoint(QUALIFIERS)]
+
+    def is_named(self, words: Set[str]) -> bool:
+        """Whether one of its names holds one of the words."""
+        return bool(self.attributes) and any(not words.isdisjoint(name) for name in self.names)
 
 
 @dataclass(frozen=True)
@@ -98,7 +106,7 @@ class PageTree(HTMLParser):
         self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.elements.append(element)
-        elif "class" in attributes and not INSERT_WORDS.isdisjoint(element.name_words):
+        elif "class" in attributes and element.is_named(INSERT_WORDS):
             element.unseen = True
 
     def handle_endtag(self, tag: str) -> None:

@@ -27,6 +27,8 @@ SURROUNDED = {
     "furniture inside": f'<article>{STORY}<div class="ad">Buy</div><form>Name</form><ul>{LINKS}</ul></article>',
     "inline furniture": f'<article>{STORY}<span class="share">Share</span><ins class="advert">Buy</ins></article>',
     "own header": f"<article><header><h1>Title</h1><p>By A</p></header><div><p>{ONE}<p>Short.<p>{TWO}</div>",
+    "qualifying names": f'<div class="with-header"><div class="post tag-cookies">{STORY.replace("h1", "h2")}',
+    "header by name": f'<div id=post><div id="post-header"><h1>Title</h1>By A</div><p>{ONE}<p>Short.<p>{TWO}',
     "headline outside": f"<div><h1>Title</h1><div><p>{ONE}<p>Short.<p>{TWO}</div><div>Imprint</div></div>",
     "code and hidden": f'<title>T</title><script>a="<p>"</script><style>p{{}}</style>{STORY}<p hidden>x<!-- <p>y -->',
     "cut off": f'<![if IE]><![odd]><div>{STORY}<a href="/x',
@@ -67,6 +69,7 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
 
 def test_odd_rows_and_an_empty_table(spark):
     texts = {None: "", "": "", STORY: STORY_TEXT, f"<p>{ONE}" * 20_000: "\n".join([ONE] * 20_000)}
-    pages = with_clashing_columns(spark.createDataFrame([(None, html, 1) for html in texts] * 2, "id long, html string, text int"))
+    rows = [(None, html, 1) for html in texts] * 2
+    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text int"))
     assert rows_of(with_main_text(pages), "html", "text") == Counter([*texts.items()] * 2)
     assert with_main_text(pages.limit(0)).isEmpty()

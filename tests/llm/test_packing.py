@@ -67,7 +67,8 @@ def test_tokens_of_a_vocabulary_file_decode_to_the_texts(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "😀 <|endoftext|>\n", prose(Random(10), 100)]
-    frame, tokens, decode = documents(spark, numbered(texts)), token_ids(path), tokenizers.Tokenizer.from_file(path).decode
+    frame, tokens = documents(spark, numbered(texts)), token_ids(path)
+    decode = tokenizers.Tokenizer.from_file(path).decode
     restored = sorted(unpacked(frame, pack(frame, {32: 1}, tokens=tokens), tokens))
     assert [decode(ids) for _, ids in restored] == [text or "" for text in texts]
 

@@ -98,7 +98,11 @@ def test_revealing_terms_can_be_removed_everywhere(spark):
 
 
 def test_odd_rows_and_overlapping_entities(spark):
-    replaced = {f"😀 {CARD}.": "😀 [CARD].", "+1 10.20.30.40 1.2.3.4@x.yy": "[PHONE][EMAIL]", "a1.2.3.4@x.yy!": "[EMAIL]!"}
+    replaced = {
+        f"😀 {CARD}.": "😀 [CARD].",
+        "+1 10.20.30.40 1.2.3.4@x.yy": "[PHONE][EMAIL]",
+        "a1.2.3.4@x.yy!": "[EMAIL]!",
+    }
     rows = odd_rows() + numbered(replaced)
     frame = with_clashing_columns(documents(spark, rows))
     result = with_sanitised_text(frame)

@@ -34,17 +34,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of all documents and of the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was kept from the model."""
-    documents = read_table(spark, data_dir, "documents")
-    model = toxicity.ToxicityModel.fit(documents, training_labels(spark, data_dir))
+    scored = toxicity.with_score(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    scored = toxicity.with_score(documents, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 

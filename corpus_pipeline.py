@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from barhouse.llm import jaccard, mixing, packing, sanitisation, toxicity
 from barhouse.llm.partenum import Similarity
-from barhouse.llm.queries import read_table, training_labels
+from barhouse.llm.queries import read_table, toxicity_model
 from barhouse.sources.scratch import materialise
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model, learnt from them and their training labels, does not find toxic."""
-    return toxicity.without_toxic(docs, toxicity.ToxicityModel.fit(docs, training_labels(spark, sf_dir)))
+    """The documents that a model, learnt from the folder's documents and labels, does not find toxic."""
+    return toxicity.without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

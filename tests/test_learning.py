@@ -122,7 +122,7 @@ def test_planted_mistakes_rank_as_the_oddest_bars(spark):
     assert values(oddest, *FACT_KEY, "main_signal") == [
         (0, bars[50]["trade_date"], "range"),
         (2, bars[300]["trade_date"], "turnover"),
-        (3, bars[400]["trade_date"], "detour"),
+        (3, bars[400]["trade_date"], "gap"),
     ]
 
 

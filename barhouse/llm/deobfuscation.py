@@ -31,18 +31,23 @@ LOOKALIKES = {
 VOWELS = "aeiou"
 
 # The channel: what each event costs, in nats.
-LOOKALIKE_COST = 2.5
+LOOKALIKE_COST = 1.5
 SEPARATOR_COST = 2.0
-SPACE_COST = 0.5
-INNER_BREAK_COST = 3.0
+SPACING_COST = 0.5
+SPLIT_COST = 3.0
 STRETCH_COST = 0.5
-DOUBLING_COST = 7.0
+DOUBLING_COST = 4.0
+# And what it costs to take an oddity within a word at face value.
+TRUE_BREAK_COST = 3.0
+TRUE_SYMBOL_COST = 6.0
 TRUE_TRIPLE_COST = 5.0
 
 ORDER = 5
 TABLE_BITS = 21
 SMOOTHING = 4.0
 MIN_SPACED_LETTERS = 3
+# A space is in doubt if the model is at least this surprised, in nats, that a word ends there.
+ODD_ENDING = 6.0
 
 _SYMBOL_BITS = 12
 _BREAK, _END = ord(" "), ord("\n")
@@ -79,7 +84,7 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> Words:
         """The likeliest lower-case words behind texts. Each distinct spelling is decoded once."""
-        row, code, vocabulary = _join_spaced_letters(_spellings(texts))
+        row, code, vocabulary = self._join_fragments(_spellings(texts))
         segments = _segments(vocabulary)
         flat = segments.flatten()
         decoded = [line for part in chunk_slices(flat, _LATTICE_BYTES) for line in self._decode(flat[part])]
@@ -89,6 +94,24 @@ class CharacterModel:
         chosen = ranges(offsets_of(lengths)[code], lengths[code])
         return Words(np.repeat(row, lengths[code]), readings.code[chosen], readings.vocabulary)
 
+    def _join_fragments(self, words: Words) -> Words:
+        """Makes one spelling of spaced-out letters, and of words that end oddly and their successors."""
+        row, code, vocabulary = words
+        single = pc.match_substring_regex(vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[code]
+        _, length = runs(single, row)
+        spaced = single & np.repeat(length >= MIN_SPACED_LETTERS, length)
+        chars = _code_points(_as_lines(vocabulary))
+        ends_oddly = (self.surprise(_grams(chars)[chars == _END]) > ODD_ENDING) & _is_plain(vocabulary)
+        continues = np.roll(spaced | ends_oddly[code], 1) & ~run_starts(row)
+
+        start = np.flatnonzero(~continues)
+        length = np.diff(start, append=len(code))
+        several = length > 1
+        fragments = vocabulary.take(code[ranges(start[several], length[several])])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(length[several]), fragments), " ")
+        codes = np.where(several, len(vocabulary) + np.cumsum(several) - 1, code[start])
+        return Words(row[start], codes, pa.concat_arrays([vocabulary, joined]))
+
     def _decode(self, segments: pa.Array) -> list[str]:
         """Exact Viterbi decoding of many lattices in step. A state is the last letters that were read."""
         chars = _code_points(_LONG_RUN.sub(r"\1\1\1", _as_lines(segments)))
@@ -135,11 +158,15 @@ def with_restored_text(documents: DataFrame, model: CharacterModel) -> DataFrame
 
 
 def _readings(char: str, repeats: int, stretched: bool, inner: bool) -> list[tuple[str, float]]:
-    """What a character may stand for and at what cost, its plain reading first. NUL stands for nothing."""
+    """What a character may stand for and at what cost, its plain reading first. NUL stands for nothing.
+
+    It follows ``repeats`` equal ones, is ``stretched`` if it is one of three or a space after a single letter,
+    and ``inner`` if letters or look-alikes are on both its sides.
+    """
     if char == "\n":
         return [(char, 0)]
     if char == " ":
-        return [(char, 0), ("\0", SPACE_COST)]
+        return [(char, 0), ("\0", SPACING_COST if stretched else SPLIT_COST)]
     disguised = VOWELS if inner and char == "*" else LOOKALIKES.get(char, "")
     others = [(letter, LOOKALIKE_COST) for letter in disguised]
     if repeats:
@@ -148,7 +175,8 @@ def _readings(char: str, repeats: int, stretched: bool, inner: bool) -> list[tup
         return [(char, TRUE_TRIPLE_COST * (repeats == 2)), *others]
     if inner and not char.isdigit():
         others.append(("\0", SEPARATOR_COST))
-    return [(" ", INNER_BREAK_COST * (inner or char.isdigit())), *others]
+    is_symbol = char in LOOKALIKES and (inner or char != "!")
+    return [(" ", TRUE_SYMBOL_COST if is_symbol else TRUE_BREAK_COST * inner), *others]
 
 
 def _lattice(chars: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -157,7 +185,8 @@ def _lattice(chars: np.ndarray) -> tuple[np.ndarray, ...]:
     in_word = is_letter | _holds(LOOKALIKES.__contains__, chars)
     second = chars == np.roll(chars, 1)
     third = second & np.roll(second, 1)
-    stretched, inner = third | np.roll(third, -1), np.roll(in_word, 1) & np.roll(in_word, -1)
+    stretched = third | np.roll(third, -1) | ((chars == _BREAK) & (np.roll(chars, 2) <= _BREAK))
+    inner = np.roll(in_word, 1) & np.roll(in_word, -1)
     kinds = pa.array(chars << 4 | (second + third.astype(int)) << 2 | stretched << 1 | inner).dictionary_encode()
     arcs = [
         _readings(chr(kind >> 4), kind >> 2 & 3, bool(kind & 2), bool(kind & 1))
@@ -177,21 +206,6 @@ def _spellings(texts: pa.Array) -> Words:
     return Words(words.row, encoded.indices.to_numpy()[words.code], encoded.dictionary)
 
 
-def _join_spaced_letters(words: Words) -> Words:
-    """Makes one spelling of each run of single characters, so that the spaces in it are in doubt."""
-    single = pc.match_substring_regex(words.vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[words.code]
-    start, length = runs(single, words.row)
-    spaced = single[start] & (length >= MIN_SPACED_LETTERS)
-    start, length = start[spaced], length[spaced]
-    letters = words.vocabulary.take(words.code[ranges(start, length)])
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(length), letters), " ")
-    code = words.code.copy()
-    code[start] = len(words.vocabulary) + np.arange(len(start))
-    absorbed = ranges(start + 1, length - 1)
-    vocabulary = pa.concat_arrays([words.vocabulary, joined])
-    return Words(np.delete(words.row, absorbed), np.delete(code, absorbed), vocabulary)
-
-
 def _segments(spellings: pa.Array) -> pa.ListArray:
     """Each spelling in parts short enough to be decoded in step, cut at punctuation where there is any."""
     is_long = pc.greater(pc.utf8_length(spellings), _SEGMENT_CHARS)
@@ -203,21 +217,29 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts = np.zeros(1 << TABLE_BITS)
     for texts in (batch["text"][part] for batch in batches for part in chunk_slices(batch["text"])):
         words = _spellings(texts)
-        plain = pc.match_substring_regex(words.vocabulary, r"^[\pL\pM]+$")
-        vocabulary = words.vocabulary.filter(plain)
-        uses = np.bincount(words.code, minlength=len(plain))[plain.to_numpy(zero_copy_only=False)]
+        plain = _is_plain(words.vocabulary)
+        vocabulary, uses = words.vocabulary.filter(plain), np.bincount(words.code, minlength=len(plain))[plain]
         weights = np.repeat(uses.astype(float), pc.utf8_length(vocabulary).to_numpy() + 1)
-        grams = symbols = _symbols(_code_points(_as_lines(vocabulary)))
-        in_word = np.roll(symbols, 1) > 0
-        for _ in range(ORDER - 1):
-            grams = (np.roll(grams, 1) * in_word) << _SYMBOL_BITS | symbols
-        for slots in _slots(grams):
+        for slots in _slots(_grams(_code_points(_as_lines(vocabulary)))):
             for slot in slots:
                 np.add.at(counts, slot, weights)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"slot": used, "count": counts[used]})
 
 
+def _is_plain(spellings: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(spellings, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
+
+
+def _grams(chars: np.ndarray) -> np.ndarray:
+    """Each character's symbol after those of up to four letters before it in its word."""
+    grams = symbols = _symbols(chars)
+    in_word = np.roll(symbols, 1) > 0
+    for _ in range(ORDER - 1):
+        grams = (np.roll(grams, 1) * in_word) << _SYMBOL_BITS | symbols
+    return grams
+
+
 def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order from the lowest, where the counts of the grams and of their contexts are kept."""
 

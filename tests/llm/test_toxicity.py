@@ -20,8 +20,10 @@ DISGUISES = {
     "zoooogliiiissst": "zoglist",
     "z 0 g 1 ! 5 7": "zoglist",
     "zоglіst": "zoglist",
+    "zog list": "zoglist",
+    "20g1!57": "zoglist",
     "z*glist": "zoglist",
-    "zog​list": "zoglist",
+    "zog\N{ZERO WIDTH SPACE}list": "zoglist",
     "ｚｏｇｌｉｓｔ": "zoglist",
     "zogliist": "zoglist",
     "frippppossssss!!!": "fripposs",

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from barhouse.llm.arrays import home_cells, in_helpings, offsets_of, ranges, run_starts, runs
 from barhouse.llm.columns import text_or_empty
 from barhouse.llm.frames import with_lookup
-from barhouse.llm.suffix_index import Sampling, SuffixIndex, Texts, from_pages, hash_bytes, to_pages
-from barhouse.session import spread
+from barhouse.llm.suffix_index import PAGES, Sampling, SuffixIndex, Texts, from_pages, hash_bytes, to_pages
+from barhouse.session import in_numbered_groups
 from barhouse.sources.scratch import materialise, scratch_folder
 
 BATCHES = 4
@@ -49,7 +49,7 @@ def remove_repeats(
     """
     texts = as_indexed(documents)
     shares = [number / batches for number in range(1, batches + 1)]
-    size, borders = texts.agg(F.sum(F.length("text")), F.percentile_approx("order", shares)).first()
+    size, borders = texts.agg(F.sum(F.length("text")), F.percentile_approx(_order(), shares)).first()
     with scratch_folder(documents.sparkSession, "suffixes").temporary_child() as folder:
         index = SuffixIndex.create(folder, sampling.buckets_for(size or 0), sampling)
         for batch in _id_ranges(sorted({*(borders or [])[:-1]})):
@@ -60,9 +60,8 @@ def remove_repeats(
 
 def as_indexed(documents: DataFrame) -> DataFrame:
     """Documents in the form that ``SuffixIndex.add`` takes."""
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     text = text_or_empty().cast("binary")
-    return documents.select("doc_id", order.alias("order"), F.xxhash64(order, text).alias("document"), text.alias("text"))
+    return documents.select("doc_id", F.xxhash64(_order(), text).alias("document"), text.alias("text"))
 
 
 def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -70,11 +69,15 @@ def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFram
     return _without_repeats(as_indexed(documents), _matched_positions(index, CROWDED_SEED), index.sampling)
 
 
+def _order() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+
+
 def _id_ranges(borders: list[int]) -> Iterator[Column]:
     later = F.lit(True)
     for border in borders:
-        yield later & (F.col("order") <= border)
-        later = F.col("order") > border
+        yield later & (_order() <= border)
+        later = _order() > border
     yield later
 
 
@@ -90,13 +93,13 @@ def _matched_positions(index: SuffixIndex, crowded: int) -> DataFrame:
 def _without_repeats(texts: DataFrame, wanted: DataFrame, sampling: Sampling) -> DataFrame:
     cells = ceil((wanted.agg(F.sum(F.size("marks"))).first()[0] or 1) / CELL_FRAGMENTS)
     # Both joins take the same columns of the texts, so that Spark shuffles those once.
-    concerned = texts.join(wanted.hint("merge"), "document").sortWithinPartitions("document")
-    pages = concerned.mapInArrow(partial(_post_fragments, sampling, cells), "bucket long, number long, page binary")
+    concerned = texts.join(wanted.hint("merge"), "document").withColumn("order", _order())
+    pages = concerned.sortWithinPartitions("document").mapInArrow(partial(_post_fragments, sampling, cells), PAGES)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle_cell(batches, sampling)
 
-    spans = spread(pages, "bucket").groupBy("bucket").applyInArrow(settle, "document long, span long")
+    spans = in_numbered_groups(pages, "bucket").applyInArrow(settle, "document long, span long")
     found = spans.groupBy("document").agg(F.collect_set("span").alias("spans"))
     cut = F.arrow_udf(_cut, _CUT)(F.when(F.isnotnull("spans"), F.col("text")), "spans")
     return texts.join(found.hint("merge"), "document", "left").select(

@@ -28,18 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import deal, home_cells, in_helpings, runs, scramble
-from barhouse.session import spread
+from barhouse.session import in_numbered_groups, release_shuffles
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import CODEC
 
 BUCKET_SUFFIXES = 400_000
 PAGE_RECORDS = 4096
+PAGES = "bucket long, number long, page binary"
 
 _SLICE_WINDOWS = 1 << 16
 _NEW = -1
 _SETTINGS = "settings.json"
-_PAGES = "bucket long, number long, page binary"
-_WRITTEN = f"{_PAGES}, seed long, document long, position long"
+_WRITTEN = f"{PAGES}, seed long, document long, position long"
 
 
 class Anchors(NamedTuple):
@@ -128,8 +128,9 @@ class SuffixIndex:
     @classmethod
     def create(cls, folder: Folder, buckets: int, sampling: Sampling = Sampling()) -> SuffixIndex:
         """Start an empty index."""
-        if not folder.create_json(_SETTINGS, {"buckets": buckets, "sampling": asdict(sampling)}):
-            raise FileExistsError(f"{folder.path} already holds an index")
+        if folder.names():
+            raise FileExistsError(f"{folder.path} is not empty")
+        folder.write_json(_SETTINGS, {"buckets": buckets, "sampling": asdict(sampling)})
         return cls(folder)
 
     @property
@@ -149,16 +150,17 @@ class SuffixIndex:
         sampling, buckets, levels = self.sampling, self.buckets, self.levels
         # The sort makes a repeated task send what the lost one sent.
         texts = batch.select("document", "text").sortWithinPartitions("document")
-        pages = texts.mapInArrow(partial(_sample, sampling, buckets), _PAGES).withColumn("rank", F.lit(_NEW))
+        pages = texts.mapInArrow(partial(_sample, sampling, buckets), PAGES).withColumn("rank", F.lit(_NEW))
         for rank, level in levels.items():
             stored = self._read([level]).where(F.isnotnull("bucket")).select("bucket", "number", "page")
             pages = pages.unionByName(stored.withColumn("rank", F.lit(rank)))
         ranks = list(levels)
-        merged = spread(pages, "bucket").groupBy("bucket")
+        merged = in_numbered_groups(pages, "bucket")
         merged = merged.applyInArrow(lambda bucket: _scan_and_merge(bucket, ranks, sampling, buckets), _WRITTEN)
         draft = self.folder / f"draft-{uuid4().hex}"
         merged.write.parquet(draft.path, compression=CODEC)
         draft.move_to(self.folder / f"batch-{len(self.batches) + 1:09}")
+        release_shuffles(self.folder.spark)
 
     def matches(self) -> DataFrame:
         """The sampled suffixes (document, position) that share their seed with another, with its hash.
@@ -183,7 +185,7 @@ def hash_bytes(strings: np.ndarray) -> np.ndarray:
 def to_pages(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """Records in numbered pages per bucket, in their order, compressed a field at a time."""
     order = np.argsort(bucket, kind="stable")
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     buckets, pages = [], []
     for first, count in zip(*runs(bucket[order])):
         for start in range(first, first + count, PAGE_RECORDS):

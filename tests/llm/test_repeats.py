@@ -16,10 +16,10 @@ from tests.llm.corpora import (
     numbered,
     odd_rows,
     prose,
-    rows_of,
     sample_rows,
     with_clashing_columns,
 )
+from tests.support import plan_of
 
 
 def expected_cuts(rows, length):
@@ -46,7 +46,7 @@ def repetitive_rows():
     passage = prose(random, 60)
     texts = [prose(random, random.randint(5, 150)) for _ in range(60)]
     texts += [edited(random, text, 2) for text in texts[:30]] + texts[:5] + [passage] * 120
-    texts += [f"{prose(random, 9)}{passage[random.randrange(99) :][:size]}{prose(random, 9)}" for size in range(90, 190)]
+    texts += [f"{prose(random, 9)}{passage[random.randrange(99) :][:n]}{prose(random, 9)}" for n in range(90, 190)]
     texts += ["ab" * 200, "é" * 51, "\0" * 101, "\0" * 99, passage[:50], passage[50:149]]
     texts += ["".join(random.choices("ab", k=3000))]
     random.shuffle(texts)
@@ -58,7 +58,9 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
         (doc_id, size, size - len(kept), len(removed), sha256(kept).hexdigest())
         for doc_id, size, removed, kept in expected_cuts(sample_rows(sample_dir, "documents", "doc_id", "text"), 100)
     )
-    assert rows_of(queries.repeated_passages(spark, sample_dir)) == expected
+    result = queries.repeated_passages(spark, sample_dir)
+    assert Counter(map(tuple, result.collect())) == expected
+    assert "ReusedExchange" in plan_of(result)
 
 
 def test_odd_rows_and_crowded_seeds_over_many_buckets(unbroadcast, monkeypatch):

@@ -143,8 +143,7 @@ def _unbuilt_rows(warehouse: Warehouse, today: date) -> DataFrame | None:
 
     raw = warehouse.raw
     loaded = raw.read(part for write in writes for part in write.changed).where(F.col("batch_id").isin(batch_ids))
-    later_months = (month for month in raw.head().folders if month >= built_on.year * 100 + built_on.month)
-    unbuilt = loaded.unionByName(raw.read(later_months).where(F.col("trade_date") > built_on))
+    unbuilt = loaded.unionByName(raw.read(raw.months_from(built_on)).where(F.col("trade_date") > built_on))
     if not listings:
         return unbuilt
     added = warehouse.stocks.read().where(F.col("stock_id") > listings[0].earlier_ids)

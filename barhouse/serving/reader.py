@@ -1,6 +1,6 @@
 """Single reads from a stored warehouse, with checked parameters and rows in display order."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,11 @@ class WarehouseReader:
         return answer.where(F.col("outcome") == "found").drop("call_id", "outcome")
 
     def price_history(self, symbol: str, days: int = DEFAULT_HISTORY_DAYS) -> DataFrame:
-        """A stock's metrics over the last calendar days, oldest first."""
+        """A stock's metrics over the last calendar days, oldest first. Only their months are read."""
         _require_between("days", days, 1, MAX_HISTORY_DAYS)
         request = self._request("history", symbol=symbol, history_days=days)
-        series = stocks.price_histories(request, self._stocks(), self._metrics_of(symbol), self.today)
+        months = self.warehouse.metrics.months_from(self.today - timedelta(days=days))
+        series = stocks.price_histories(request, self._stocks(), self._metrics_of(symbol, months), self.today)
         return series.orderBy("position")
 
     def search(self, text: str) -> DataFrame:
@@ -113,12 +114,12 @@ class WarehouseReader:
     def _entries_of(self, user_id: int) -> DataFrame:
         return self.warehouse.watchlist.read().where(F.col("user_id") == user_id)
 
-    def _metrics_of(self, symbol: str) -> DataFrame:
+    def _metrics_of(self, symbol: str, months: list[int] | None = None) -> DataFrame:
         """The ids of one symbol's spellings are looked up first, so the scan skips other stocks."""
         _require_between("length of symbol", len(symbol.strip()), 1, STOCK_TEXT_LIMITS["symbol"])
         spellings = self._stocks().where(F.upper("symbol") == F.upper(F.trim(F.lit(symbol))))
         ids = [row.stock_id for row in spellings.select("stock_id").collect()]
-        return self.warehouse.metrics.read().where(F.col("stock_id").isin(ids))
+        return self.warehouse.metrics.read(months).where(F.col("stock_id").isin(ids))
 
 
 def _require_between(name: str, value: int, least: int, most: int) -> None:

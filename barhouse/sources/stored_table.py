@@ -8,6 +8,7 @@ Nothing is ever deleted, and a frame that was read earlier keeps showing the sta
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -80,6 +81,10 @@ class StoredTable:
             return single_row(spark, self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def months_from(self, day: date) -> list[int]:
+        """Of a table that is partitioned by month, the partitions that can hold a day or later ones."""
+        return [month for month in self.head().folders if month >= day.year * 100 + day.month]
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which rows fall."""
         if self.partition is None:

@@ -37,6 +37,8 @@ ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{600,};?")
 _MARKUP = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -84,8 +86,9 @@ class PageTree(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}"))
         # A marked section is a comment in HTML, but the base class refuses those that it does not know.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
+        self.feed(html.replace("<![", "<!_["))
         # Closing would turn a tag or comment that never ends into text.
         if not _MARKUP.match(self.rawdata):
             self.close()

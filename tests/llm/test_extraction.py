@@ -50,6 +50,7 @@ def test_only_the_story_is_kept(layout):
         ("<article>a<ul><li>b<li>c</ul>d<blockquote>e</blockquote><pre> f\n g</pre></article>", "a\nb\nc\nd\ne\nf g"),
         (f"<div><div><p>{ONE}<p>{TWO}</div><div>Ad</div><div><p>{THREE}</div></div>", f"{ONE}\n{TWO}\n{THREE}"),
         (f"<main><section><p>{ONE}<p>{TWO}</section><section><h2>End</h2></section>", f"{ONE}\n{TWO}\nEnd"),
+        (f"<p>a&#{'7' * 5000};b&#xD800;", "a\ufffdb\ufffd"),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         (f"<nav>Home</nav><ul>{LINKS}</ul><footer>{CHATTER}</footer>", ""),
     ],

@@ -17,6 +17,7 @@ from barhouse.plans.gate import check_warehouse, run_gate
 from barhouse.plans.ingest import ingest, ingest_table
 from barhouse.plans.registration import register_listings
 from barhouse.plans.reports import RequestRejected, RunFailed, RunSummary, logger
+from barhouse.plans.unattended import run_unattended
 from barhouse.plans.watchlists import update_watchlists
 from barhouse.queries.catalog import all_queries
 from barhouse.session import start_session
@@ -28,6 +29,7 @@ JOBS = {
     "bootstrap": "create the tables, register the stocks and load a year",
     "import": "start from the stocks and raw rows of an earlier loader",
     "daily": "load, build, test and gate; with dates or symbols, a backfill",
+    "unattended": "the daily job, trying each step up to three times",
     "ingest": "only load downloads into the raw table",
     "ingest-table": "only load a Parquet table of typed bars into the raw table",
     "build": "only bring prices and metrics up to date",
@@ -65,6 +67,7 @@ def _parser() -> ArgumentParser:
             command.add_argument("--inputs", required=True, help="folder of the input tables")
         if name in JOBS:
             command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        if name in JOBS and name != "unattended":
             command.add_argument("--take-over", action="store_true", help="ignore a dead run's lease")
             command.add_argument("--wait", type=int, default=0, help="seconds to wait for the lease")
         if name in ("daily", "ingest", "ingest-table"):
@@ -89,6 +92,9 @@ def _run_job(spark: SparkSession, arguments: Namespace) -> None:
     def load_request() -> tuple:
         return today, arguments.start, arguments.end, arguments.symbols
 
+    if arguments.command == "unattended":
+        logger.info(run_unattended(warehouse.path, table("vendor_downloads"), today).describe())
+        return
     with warehouse.exclusive(arguments.take_over, timedelta(seconds=arguments.wait)):
         match arguments.command:
             case "bootstrap":

@@ -10,7 +10,7 @@ from barhouse.operators.quality import profile_checks
 from barhouse.plans.build import refresh_models, require_passing
 from barhouse.plans.gate import log_checks, verdict
 from barhouse.plans.ingest import Day, Symbols, ingest
-from barhouse.plans.reports import RunSummary, StepListener, log_step, logger
+from barhouse.plans.reports import LoadReport, RunSummary, StepListener, log_step, logger
 from barhouse.sources.lease import RunStopped
 from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.warehouse import Warehouse
@@ -35,9 +35,7 @@ def run_daily(
         load = ingest(warehouse, downloads, today, start, end, symbols, on_step)
         refresh_models(warehouse, today, on_step)
 
-        prices, metrics, stocks = (t.read() for t in (warehouse.prices, warehouse.metrics, warehouse.stocks))
-        profile = materialise(published_profile(prices, metrics, stocks, today), "profile")
-        require_passing(all_expectations(warehouse.raw.read(), stocks, profile), RunSummary(load))
+        profile = tested_profile(warehouse, today, load)
         on_step("tests")
 
         gate = log_checks(warehouse, profile_checks(profile, today), load.batch_id)
@@ -48,12 +46,23 @@ def run_daily(
     return summary
 
 
+def tested_profile(warehouse: Warehouse, today: date, load: LoadReport) -> DataFrame:
+    """The profile of the published tables, or ``RunFailed`` if a test of the sources or models fails."""
+    prices, metrics, stocks = (table.read() for table in (warehouse.prices, warehouse.metrics, warehouse.stocks))
+    profile = materialise(published_profile(prices, metrics, stocks, today), "profile")
+    require_passing(all_expectations(warehouse.raw.read(), stocks, profile), RunSummary(load))
+    return profile
+
+
 def stop_after(last_step: str) -> StepListener:
-    """A listener that ends a run after a step, to inspect that state or to rehearse a recovery."""
+    """A listener that ends the first run to finish a step, to inspect that state or to rehearse a recovery."""
+    has_stopped = False
 
     def listener(step: str) -> None:
+        nonlocal has_stopped
         log_step(step)
-        if step == last_step:
+        if step == last_step and not has_stopped:
+            has_stopped = True
             raise RunStopped(f"stopped after step {step}")
 
     return listener

@@ -2,12 +2,13 @@
 
 from contextlib import suppress
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.functions.bars import first_that_applies
+from barhouse.operators.newest import first_rows
 from barhouse.operators.quality import evaluate_checks
 from barhouse.operators.staging import active_stocks
 from barhouse.plans.bootstrap import bootstrap, load_report
@@ -17,6 +18,7 @@ from barhouse.plans.dashboard import refresh_dashboard, stack_sections
 from barhouse.plans.gate import latest_batch_id, run_gate
 from barhouse.plans.ingest import ingest
 from barhouse.plans.reports import log_step
+from barhouse.plans.unattended import ATTEMPTS, RETRY_DELAY, run_unattended
 from barhouse.plans.watchlists import update_watchlists
 from barhouse.queries.common import (
     AS_OF,
@@ -35,7 +37,8 @@ from barhouse.sources.lease import LEASE_TERM, RunStopped
 from barhouse.sources.scratch import scratch_folder
 from barhouse.sources.warehouse import Warehouse
 
-DRILL_LEASE_TERM = timedelta(seconds=1)
+# In a drill, two minutes of waiting pass in a second.
+DRILL_LEASE_TERM, DRILL_RETRY_DELAY = LEASE_TERM / 120, RETRY_DELAY / 120
 
 
 def daily_run(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -61,6 +64,29 @@ def restart_daily_run(spark: SparkSession, data_dir: str, today: date = AS_OF) -
     return prices.join(warehouse.metrics.read().drop("computed_at"), list(FACT_KEY), "full")
 
 
+def unattended_schedule(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Every load attempt of three successive days on one warehouse, on the second of which a load is killed."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    downloads = read_input(spark, data_dir, "vendor_downloads")
+    tables = {"raw_rows": warehouse.raw, "price_rows": warehouse.prices, "metric_rows": warehouse.metrics}
+
+    def attempts_of(day: date) -> DataFrame:
+        is_of_day = F.col("log_id") > warehouse.run_log.highest_id()
+        fetched = downloads.where(F.col("fetched_at") < midnight(day + timedelta(days=1)))
+        drill = (DRILL_RETRY_DELAY, DRILL_LEASE_TERM, stop_after("raw") if day == today else log_step)
+        gate = outcome(partial(run_unattended, warehouse.path, fetched, day, *drill)).gate
+        return first_rows(warehouse.run_log.read().where(is_of_day), ["log_id"], ATTEMPTS).select(
+            F.lit(day).alias("run_date"),
+            F.col("position").alias("attempt"),
+            "status",
+            *(F.col(name).cast("long") for name in ("symbols_ok", "symbols_failed", "rows_inserted")),
+            *(F.lit(table.read().count()).cast("long").alias(name) for name, table in tables.items()),
+            F.lit(gate.checks_passed if gate else None).cast("int").alias("checks_passed"),
+        )
+
+    return reduce(DataFrame.union, [attempts_of(today + timedelta(days=offset)) for offset in (-1, 0, 1)])
+
+
 def backfill_run(
     spark: SparkSession,
     data_dir: str,

@@ -19,11 +19,13 @@ from barhouse.plans.ingest import ingest, ingest_table
 from barhouse.plans.registration import register_listings
 from barhouse.plans.reports import RequestRejected, RunFailed
 from barhouse.plans.run_log import record_grades
+from barhouse.queries.jobs import unattended_schedule
 from barhouse.schemas import FACT_KEY, LISTINGS, METRIC_FIELDS, RAW_PRICES, STOCKS, VENDOR_DOWNLOADS
 from barhouse.sources.lease import RunStopped
 from barhouse.sources.warehouse import Warehouse
 from tests.support import (
     CLEAN_BARS,
+    NOON,
     TODAY,
     days_ago,
     download,
@@ -34,6 +36,7 @@ from tests.support import (
     response,
     stock,
     values,
+    write_tables,
 )
 
 METRIC_COLUMNS = (*FACT_KEY, *METRIC_FIELDS)
@@ -146,6 +149,22 @@ def test_later_builds_redo_only_what_loads_changed_even_if_their_run_stopped(spa
     assert values(redone, "stock_id", "count") == [(1, 1), (2, 1), (3, 20)]
 
 
+def test_unattended_days_get_past_a_failed_day_and_a_killed_load(spark, tmp_path, caplog):
+    def fetched(number, symbol, age):
+        return download(number, symbol, response({days_ago(age): 5}), fetched_at=NOON - timedelta(days=age))
+
+    downloads = [fetched(1, "AAA", 1), fetched(2, "BBB", 0), fetched(3, "CCC", -1)]
+    stocks = [stock(n, symbol) for n, symbol in enumerate(SYMBOLS)]
+    attempts = unattended_schedule(spark, write_tables(tmp_path, stocks=stocks, vendor_downloads=downloads))
+    assert values(attempts, *attempts.columns) == [
+        *((days_ago(1), attempt, "FAILED", 1, 2, 1, 1, 0, 0, None) for attempt in (1, 2, 3)),
+        (TODAY, 1, "RUNNING", 0, 0, 0, 2, 2, 2, 10),
+        (TODAY, 2, "PARTIAL", 2, 1, 2, 2, 2, 2, 10),
+        (days_ago(-1), 1, "SUCCESS", 3, 0, 3, 3, 3, 3, 10),
+    ]
+    assert "the run of 2026-03-09 failed for good in step load" in caplog.text
+
+
 def test_an_old_correction_rewrites_only_the_months_it_reaches(spark, filled):
     refresh_models(filled, TODAY)
     built_at = filled.metrics.read().agg(F.max("computed_at")).scalar()

@@ -8,13 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some twenty times the text they describe, so tasks take it in small helpings.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 2 << 20
 CROWD = 32
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts in order: each one's text, and its place in the vocabulary."""
@@ -38,6 +40,15 @@ class Words(NamedTuple):
         return cls(row[filled], code[filled].astype(np.int64), encoded.dictionary)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks a chunk at a time, unless the session says otherwise. No result depends on it.
+
+    By default it sends up to 64 MB at once, and both sides keep buffers of that size outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``max_bytes``. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1

@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import Words, chunk_slices, offsets_of, ranges, run_starts, runs, text_function
+from barhouse.llm.arrays import (
+    Words,
+    chunk_slices,
+    offsets_of,
+    prefer_small_batches,
+    ranges,
+    run_starts,
+    runs,
+    text_function,
+)
 from barhouse.llm.columns import text_or_empty
 
 # The letters for which a digit, a symbol or a Cyrillic letter may stand.
@@ -67,6 +76,7 @@ class CharacterModel:
     @classmethod
     def fit(cls, documents: DataFrame) -> CharacterModel:
         """Count the plainly written words of every whole ``text``. Each task sends one sparse table."""
+        prefer_small_batches(documents.sparkSession)
         texts = documents.select(text_or_empty().alias("text"))
         partial = texts.mapInArrow(_count_letters, "slot long, count double")
         totals = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()

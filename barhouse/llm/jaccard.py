@@ -19,21 +19,29 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.llm.arrays import chunk_slices, deal, home_cells, in_helpings, run_starts, runs, text_function
+from barhouse.llm.arrays import (
+    chunk_slices,
+    deal,
+    home_cells,
+    in_helpings,
+    prefer_small_batches,
+    run_starts,
+    runs,
+    text_function,
+)
 from barhouse.llm.columns import spare_name, text_key, text_or_empty
 from barhouse.llm.frames import with_lookup
 from barhouse.llm.partenum import Similarity
 from barhouse.operators.components import connected_components
 from barhouse.operators.joins import salted_join
-from barhouse.session import spread
+from barhouse.session import in_numbered_groups, release_shuffles, spread
 from barhouse.sources.scratch import materialise
 
-BLOCK_BYTES = 3 << 20
-CELL_SIGNATURES = 1 << 20
+BLOCK_BYTES = 2 << 20
+CELL_SIGNATURES = 400_000
 BLOCKS_PER_SCOUT_BLOCK = 8
 
 # Counting every text as at least this large bounds the rows of a block as well.
@@ -94,6 +102,7 @@ class _SelfJoin:
 
     def __init__(self, documents: DataFrame, similarity: Similarity, block_bytes: int) -> None:
         self.similarity, self.block_bytes = similarity, block_bytes
+        prefer_small_batches(documents.sparkSession)
         text = text_or_empty()
         # A node leaves its lowest bit to tell a text's two bands apart.
         node = F.shiftleft(F.xxhash64(text), 1)
@@ -107,6 +116,7 @@ class _SelfJoin:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         )
         self.probes = materialise(self._probes(keyed), "probes")
+        release_shuffles(documents.sparkSession)
         self.members = materialise(self._members(keyed), "candidates")
 
     def groups(self) -> DataFrame:
@@ -151,7 +161,7 @@ class _SelfJoin:
         # The sort puts copies side by side, and makes a repeated task send what the lost one sent.
         texts = keyed.select("node", "text").sortWithinPartitions("node")
         posted = texts.mapInArrow(partial(_post, self.similarity, cells), "cell long, postings binary")
-        shared = spread(posted, "cell").groupBy("cell")
+        shared = in_numbered_groups(posted, "cell")
         shared = shared.applyInArrow(lambda cell: _shared(cell, cells), "holder long, rarity long, signature long")
         holders = shared.groupBy("holder").agg(
             F.collect_list(F.struct("rarity", "signature")).alias("shared"),

@@ -24,6 +24,7 @@ from barhouse.sources.scratch import CODEC, materialise
 
 SAMPLES_PER_PIECE = 8
 MIN_PIECES = 16
+MIN_RANGES_PER_SHARD = 16
 # A key is three hexadecimal parts of this width: the group, the record and the number of its copy.
 _PART = 16
 _AFTER_ALL_DIGITS = "~"
@@ -101,7 +102,7 @@ def _range_number(splitters: list[str], key: Column) -> Column:
         wanted = keys.to_numpy(zero_copy_only=False).astype(boundaries.dtype)
         return pa.array(np.searchsorted(boundaries, wanted, side="right"), pa.int32())
 
-    return F.arrow_udf(locate, "int")(key) if splitters else F.lit(0)
+    return F.arrow_udf(locate, "int")(key)
 
 
 def _choose_ranges(sizes: DataFrame, shards: int, balance: Balance) -> tuple[list[str], list[Row]]:
@@ -126,7 +127,7 @@ def _choose_ranges(sizes: DataFrame, shards: int, balance: Balance) -> tuple[lis
 def _overfull(key_ranges: list[Row], shards: int, balance: Balance) -> Iterator[dict]:
     """The ranges to subdivide, with the wanted size of their pieces and the key digits to cut by."""
     share = sum(key_range.bytes for key_range in key_ranges) / shards
-    task_bytes = min(share / 2, balance.max_range_bytes)
+    task_bytes = min(share / MIN_RANGES_PER_SHARD, balance.max_range_bytes)
     group_bytes = max([balance.whole_group * share, *(key_range.largest for key_range in key_ranges)])
     end = 0
     for number, size, rows, _, first, last in key_ranges:

@@ -23,7 +23,7 @@ from barhouse.llm.arrays import chunk_slices
 from barhouse.llm.columns import text_or_empty, words
 from barhouse.llm.frames import with_copy_number
 from barhouse.operators.joins import salted_join
-from barhouse.session import spread
+from barhouse.session import in_numbered_groups
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 20_000
@@ -96,8 +96,8 @@ def pack(
         return pa.table({**kept, **placed, "capacity": capacity})
 
     drawn = filled.withColumn("draw", F.xxhash64("doc_id", "text_hash", "copy", "start"))
-    pooled = spread(drawn.withColumn("pool", F.pmod("draw", F.lit(pools))), "pool")
-    placements = pooled.groupBy("pool").applyInArrow(pack_pool, _PLACEMENT)
+    pooled = in_numbered_groups(drawn.withColumn("pool", F.pmod("draw", F.lit(pools))), "pool")
+    placements = pooled.applyInArrow(pack_pool, _PLACEMENT)
     return placements.unionByName(pieces.where("length = 0").drop("length"), allowMissingColumns=True)
 
 

@@ -2,16 +2,17 @@
 
 The writer of "1d10t", "i d i o t" or "idiooot" has sent a word through a channel that swaps letters for
 look-alikes, inserts separators and repeats letters. Every character seen therefore has a few readings,
-each at a cost, and a word is a lattice of them. Viterbi decoding finds the path that is cheapest under
-the channel and a character language model of the corpus together.
+each at a cost, and a text is a lattice of them in which any space may be an inserted one. Viterbi decoding
+finds the path that is cheapest under the channel and a character language model of the corpus together.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from barhouse.llm.arrays import (
     Words,
     chunk_slices,
+    distinct,
     offsets_of,
     prefer_small_batches,
     ranges,
@@ -53,23 +55,35 @@ TRUE_TRIPLE_COST = 5.0
 
 ORDER = 5
 TABLE_BITS = 21
+# One table for each. The least of a gram's counts is taken, since a collision makes a false join look familiar.
+HASH_FACTORS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 SMOOTHING = 4.0
+# So many single letters in a row count as spaced out, which makes the spaces between them cheaper to remove.
 MIN_SPACED_LETTERS = 3
-# A space is in doubt if the model is at least this surprised, in nats, that a word ends there.
-ODD_ENDING = 6.0
 
 _SYMBOL_BITS = 12
 _BREAK, _END = ord(" "), ord("\n")
-_SEGMENT_CHARS = 64
-_SEGMENT = re.compile(rf".{{1,{_SEGMENT_CHARS}}}(?!\w)|.{{{_SEGMENT_CHARS}}}", re.DOTALL)
-_LATTICE_BYTES = 1 << 17
+# What follows a spelling: a space, a space between spaced-out letters, or the end of the text.
+_GAPS = " \t\n"
+# A stretch has two positions or more, so the numbers of those decoded together fit beside a state in 64 bits.
+_LATTICE_POSITIONS = 1 << 17
+_CACHE_BITS = 19
 _EDGE = rf"[^\pL\pM{''.join(LOOKALIKES)}]+"
 _LONG_RUN = re.compile(r"(.)\1{3,}")
 
 
+class _Arcs(NamedTuple):
+    """For each kind of position, its ``first`` arc and their ``number``. For each arc, what it reads and costs."""
+
+    first: np.ndarray
+    number: np.ndarray
+    char: np.ndarray
+    cost: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class CharacterModel:
-    """How often each letter follows up to four others within a word, in a hashed table of fixed size."""
+    """How often each letter follows up to four others within a word, in hashed tables of fixed size."""
 
     counts: np.ndarray
 
@@ -80,78 +94,52 @@ class CharacterModel:
         texts = documents.select(text_or_empty().alias("text"))
         partial = texts.mapInArrow(_count_letters, "slot long, count double")
         totals = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(1 << TABLE_BITS, np.float32)
+        counts = np.zeros(len(HASH_FACTORS) << TABLE_BITS, np.float32)
         counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
         return cls(counts)
 
     def surprise(self, grams: np.ndarray) -> np.ndarray:
         """Minus the log probability of each gram's last symbol, each order smoothed by the next lower."""
         chance = np.full(len(grams), 1 / 64)
-        for gram_slot, context_slot in _slots(grams):
-            context = self.counts[context_slot]
-            chance = (np.minimum(self.counts[gram_slot], context) + SMOOTHING * chance) / (context + SMOOTHING)
+        for gram, context in self.counts[_slots(grams)].min(axis=0):
+            chance = (np.minimum(gram, context) + SMOOTHING * chance) / (context + SMOOTHING)
         return -np.log(chance)
 
-    def restore(self, texts: pa.Array) -> Words:
-        """The likeliest lower-case words behind texts. Each distinct spelling is decoded once."""
-        row, code, vocabulary = self._join_fragments(_spellings(texts))
-        segments = _segments(vocabulary)
-        flat = segments.flatten()
-        decoded = [line for part in chunk_slices(flat, _LATTICE_BYTES) for line in self._decode(flat[part])]
-        joined = pc.binary_join(pa.ListArray.from_arrays(segments.offsets, pa.array(decoded, pa.string())), " ")
-        readings = Words.of(joined)
-        lengths = np.bincount(readings.row, minlength=len(vocabulary))
-        chosen = ranges(offsets_of(lengths)[code], lengths[code])
-        return Words(np.repeat(row, lengths[code]), readings.code[chosen], readings.vocabulary)
-
-    def _join_fragments(self, words: Words) -> Words:
-        """Makes one spelling of spaced-out letters, and of words that end oddly and their successors."""
-        row, code, vocabulary = words
-        single = pc.match_substring_regex(vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[code]
-        _, length = runs(single, row)
-        spaced = single & np.repeat(length >= MIN_SPACED_LETTERS, length)
-        chars = _code_points(_as_lines(vocabulary))
-        ends_oddly = (self.surprise(_grams(chars)[chars == _END]) > ODD_ENDING) & _is_plain(vocabulary)
-        continues = np.roll(spaced | ends_oddly[code], 1) & ~run_starts(row)
-
-        start = np.flatnonzero(~continues)
-        length = np.diff(start, append=len(code))
-        several = length > 1
-        fragments = vocabulary.take(code[ranges(start[several], length[several])])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(length[several]), fragments), " ")
-        codes = np.where(several, len(vocabulary) + np.cumsum(several) - 1, code[start])
-        return Words(row[start], codes, pa.concat_arrays([vocabulary, joined]))
-
-    def _decode(self, segments: pa.Array) -> list[str]:
-        """Exact Viterbi decoding of many lattices in step. A state is the last letters that were read."""
-        chars = _code_points(_LONG_RUN.sub(r"\1\1\1", _as_lines(segments)))
-        first_arc, arc_count, arc_char, arc_cost, is_letter = _lattice(chars)
-        read = arc_char[first_arc]
-        starts = np.flatnonzero(np.roll(chars, 1) == _END)
-        in_doubt = np.logical_or.reduceat(arc_count > 1, starts) & np.logical_or.reduceat(is_letter, starts)
-
-        at = starts[in_doubt]
-        alive, state, cost = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(len(at))
-        steps = []
-        while len(alive):
-            parent = np.repeat(alive, arc_count[at[alive]])
-            arc = ranges(first_arc[at[alive]], arc_count[at[alive]])
-            at, before, char = at[parent], state[parent], arc_char[arc]
-            gram = before << _SYMBOL_BITS | _symbols(char)
-            silent = (char == 0) | (gram == 0)
-            cost = cost[parent] + arc_cost[arc] + np.where(silent, 0, self.surprise(gram))
-            state = np.where(silent, before, np.where(char > _BREAK, _last(gram, ORDER - 1), 0))
-            order = np.lexsort((cost, state, at))
-            best = order[run_starts(at[order], state[order])]
-            steps.append((at[best], char[best], parent[best]))
-            at, state, cost, alive = at[best] + 1, state[best], cost[best], np.flatnonzero(char[best] != _END)
-
-        on_path = alive
-        for at, char, parent in reversed(steps):
-            on_path = np.concatenate((on_path, np.flatnonzero(char == _END)))
-            read[at[on_path]] = char[on_path]
-            on_path = parent[on_path]
-        return read[read > 0].astype("<u4").tobytes().decode("utf-32-le").split("\n")[:-1]
+    def restore(self, texts: pa.Array, with_fragments: bool = False) -> Words:
+        """The likeliest lower-case words behind texts. Look-alikes that join no true letter are no word.
+
+        ``with_fragments`` adds, after all those, the parts of each rejoined word other than spaced-out
+        letters. A word that was wrongly joined to its neighbour is then still there.
+        """
+        words = _spellings(texts)
+        if not len(words.code):
+            return words
+        kind, arcs, is_letter, spaces = _lattice(words)
+        read = self._cheapest_path(kind, arcs)
+        if with_fragments:
+            at, fragments = _fragments(read, spaces[read[spaces] == 0])
+            read, is_letter = np.append(read, fragments), np.append(is_letter, is_letter[at])
+        read, is_letter = read[read > 0], is_letter[read > 0]
+        start, length = runs((read > _BREAK) & ~is_letter)
+        alone = (read[start - 1] <= _BREAK) & (read.take(start + length, mode="wrap") <= _BREAK)
+        numbers = alone & (read[start] > _BREAK) & ~is_letter[start]
+        read[ranges(start[numbers], length[numbers])] = _BREAK
+        line, code, vocabulary = Words.of(pa.array(read.astype("<u4").tobytes().decode("utf-32-le").split("\n")))
+        return Words(words.row[run_starts(words.row)].take(line, mode="wrap"), code, vocabulary)
+
+    def _cheapest_path(self, kind: np.ndarray, arcs: _Arcs) -> np.ndarray:
+        """What is read at each position. Each distinct stretch in doubt is decoded once, with others of its length."""
+        read = arcs.char[arcs.first][kind]
+        start, length, state, original = _stretches(kind, read, (arcs.number == 1)[kind])
+        todo, surprise = distinct(original), _cached(self.surprise)
+        todo = todo[np.argsort(length[todo], kind="stable")]
+        for first, count in zip(*runs(offsets_of(length[todo])[:-1] // _LATTICE_POSITIONS)):
+            part = todo[first : first + count]
+            for at, char in _decode(surprise, kind, arcs, start[part], length[part], state[part]):
+                read[at] = char
+        copies = original != np.arange(len(original))
+        read[ranges(start[copies], length[copies])] = read[ranges(start[original[copies]], length[copies])]
+        return read
 
 
 def with_restored_text(documents: DataFrame, model: CharacterModel) -> DataFrame:
@@ -167,16 +155,58 @@ def with_restored_text(documents: DataFrame, model: CharacterModel) -> DataFrame
     return documents.withColumn("restored", text_function(restore, "string")(text_or_empty()))
 
 
+def _decode(
+    surprise: Callable, kind: np.ndarray, arcs: _Arcs, start: np.ndarray, length: np.ndarray, state: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Exact Viterbi decoding of many stretches in step: positions, and what is read at them.
+
+    A state is the last letters that were read. All paths through a stretch end in the same one.
+    """
+    symbols = _symbols(arcs.char).astype(np.int64)
+    alive = stretch = np.arange(len(start))
+    cost, steps = np.zeros(len(start)), []
+    while len(alive):
+        here = kind[start[stretch[alive]] + len(steps)]
+        parent, arc = np.repeat(alive, arcs.number[here]), ranges(arcs.first[here], arcs.number[here])
+        stretch, before, char = stretch[parent], state[parent], arcs.char[arc]
+        gram = before << _SYMBOL_BITS | symbols[arc]
+        silent = (char == 0) | (gram == 0)
+        cost = cost[parent] + arcs.cost[arc] + np.where(silent, 0, surprise(gram))
+        state = np.where(silent, before, _last(gram, ORDER - 1) * (char > _BREAK))
+        best = _cheapest_per_key(stretch << (ORDER - 1) * _SYMBOL_BITS | state, cost)
+        stretch, state, cost = stretch[best], state[best], cost[best]
+        steps.append((stretch.astype(np.int32), char[best], parent[best].astype(np.int32)))
+        alive = np.flatnonzero(length[stretch] > len(steps))
+
+    on_path = alive
+    while steps:
+        stretch, char, parent = steps.pop()
+        on_path = np.concatenate((on_path, np.flatnonzero(length[stretch] == len(steps) + 1)))
+        yield start[stretch[on_path]] + len(steps), char[on_path]
+        on_path = parent[on_path]
+
+
+def _fragments(read: np.ndarray, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the words with ``removed`` spaces and of the texts' ends, and their reading with the spaces."""
+    breaks = np.append(-1, np.flatnonzero((read > 0) & (read <= _BREAK)))
+    word = distinct(np.searchsorted(breaks, removed))
+    rejoined = ranges(breaks[word - 1] + 1, breaks[word] - breaks[word - 1])
+    at = distinct(np.append(rejoined, np.flatnonzero(read == _END)))
+    fragments = read[at]
+    fragments[np.searchsorted(at, removed)] = _BREAK
+    return at, fragments
+
+
 def _readings(char: str, repeats: int, stretched: bool, inner: bool) -> list[tuple[str, float]]:
     """What a character may stand for and at what cost, its plain reading first. NUL stands for nothing.
 
-    It follows ``repeats`` equal ones, is ``stretched`` if it is one of three or a space after a single letter,
-    and ``inner`` if letters or look-alikes are on both its sides.
+    It follows ``repeats`` equal ones, is ``stretched`` if it is one of three or a space after a single letter
+    within a spelling, and ``inner`` if letters or look-alikes are on both its sides.
     """
     if char == "\n":
         return [(char, 0)]
-    if char == " ":
-        return [(char, 0), ("\0", SPACING_COST if stretched else SPLIT_COST)]
+    if char in " \t":
+        return [(" ", 0), ("\0", SPACING_COST if stretched or char == "\t" else SPLIT_COST)]
     disguised = VOWELS if inner and char == "*" else LOOKALIKES.get(char, "")
     others = [(letter, LOOKALIKE_COST) for letter in disguised]
     if repeats:
@@ -189,22 +219,81 @@ def _readings(char: str, repeats: int, stretched: bool, inner: bool) -> list[tup
     return [(" ", TRUE_SYMBOL_COST if is_symbol else TRUE_BREAK_COST * inner), *others]
 
 
-def _lattice(chars: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each position's first arc and number of arcs, the arcs' characters and costs, and where letters are."""
+def _lattice(words: Words) -> tuple[np.ndarray, _Arcs, np.ndarray, np.ndarray]:
+    """For the texts that have words: each position's kind, the kinds' arcs, and where letters and plain spaces are."""
+    row, code, vocabulary = words
+    chars = _code_points(_LONG_RUN.sub(r"\1\1\1", _as_lines(vocabulary)))
+    kind, arcs, is_letter = _kinds(chars)
+    ends = np.flatnonzero(chars == _END)
+    length = np.diff(ends, prepend=-1)[code]
+    source = ranges(ends[code] + 1 - length, length)
+
+    single = pc.match_substring_regex(vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[code]
+    _, run = runs(single, row)
+    spaced = single & np.roll(single, -1) & np.repeat(run >= MIN_SPACED_LETTERS, run)
+    gap = np.where(np.roll(run_starts(row), -1), _GAPS.index("\n"), spaced * _GAPS.index("\t"))
+    gap_at = np.cumsum(length) - 1
+    source[gap_at] = len(chars) + gap
+    return kind[source], arcs, is_letter[source], gap_at[gap == _GAPS.index(" ")]
+
+
+def _kinds(chars: np.ndarray) -> tuple[np.ndarray, _Arcs, np.ndarray]:
+    """For the characters of spellings and then for the gaps: their kinds, those kinds' arcs, and which are letters."""
     is_letter = _holds(_is_letter, chars)
     in_word = is_letter | _holds(LOOKALIKES.__contains__, chars)
     second = chars == np.roll(chars, 1)
     third = second & np.roll(second, 1)
     stretched = third | np.roll(third, -1) | ((chars == _BREAK) & (np.roll(chars, 2) <= _BREAK))
     inner = np.roll(in_word, 1) & np.roll(in_word, -1)
-    kinds = pa.array(chars << 4 | (second + third.astype(int)) << 2 | stretched << 1 | inner).dictionary_encode()
+    traits = chars << 4 | (second + third.astype(int)) << 2 | stretched << 1 | inner
+    kinds = pa.array(np.append(traits, _code_points(_GAPS) << 4)).dictionary_encode()
     arcs = [
         _readings(chr(kind >> 4), kind >> 2 & 3, bool(kind & 2), bool(kind & 1))
         for kind in kinds.dictionary.to_pylist()
     ]
     kind, counts = kinds.indices.to_numpy(), np.array([len(options) for options in arcs])
     arc_char, arc_cost = zip(*((ord(char), cost) for options in arcs for char, cost in options))
-    return offsets_of(counts)[kind], counts[kind], np.array(arc_char), np.array(arc_cost), is_letter
+    table = _Arcs(offsets_of(counts)[:-1], counts, np.array(arc_char, np.int32), np.array(arc_cost))
+    return kind, table, np.pad(is_letter, (0, len(_GAPS)))
+
+
+def _stretches(kind: np.ndarray, plain: np.ndarray, certain: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The start, length and starting state of each stretch in doubt, and the first stretch that equals it.
+
+    After a ``certain`` break, or as many certain characters as the model remembers, all paths are in one
+    state. Decoding the stretches between such places apart thus gives the cheapest path of the whole text.
+    """
+    forgotten = np.logical_and.reduce([np.roll(certain, back) for back in range(ORDER - 1)])
+    settled = forgotten | (certain & (plain <= _BREAK))
+    start = np.flatnonzero(~settled & np.roll(settled, 1))
+    length = np.flatnonzero(settled & ~np.roll(settled, 1)) + 1 - start
+    state = np.zeros(len(start), np.int64)
+    for back in range(ORDER - 1, 0, -1):
+        char = plain.take(start - back, mode="wrap")
+        state = (state << _SYMBOL_BITS | _symbols(char)) * (char > _BREAK)
+
+    buffers = offsets_of(length) * kind.itemsize, kind[~(settled & np.roll(settled, 1))]
+    contents = pa.Array.from_buffers(pa.large_binary(), len(start), [None, *map(pa.py_buffer, buffers)])
+    code = _codes(pa.array(_codes(contents) << 32 | _codes(pa.array(state))))
+    return start, length, state, np.flatnonzero(run_starts(np.maximum.accumulate(code)))[code]
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Numbers the distinct values in the order in which they first appear."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _cheapest_per_key(key: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Where each key has its least cost; of several such places, the first."""
+    order = np.argsort(key, kind="stable")
+    is_first = run_starts(key[order])
+    if is_first.all():
+        return order
+    group, cost = np.cumsum(is_first) - 1, cost[order]
+    least = cost[is_first]
+    np.minimum.at(least, group, cost)
+    cheapest = np.flatnonzero(cost == least[group])
+    return order[cheapest[run_starts(group[cheapest])]]
 
 
 def _spellings(texts: pa.Array) -> Words:
@@ -216,23 +305,18 @@ def _spellings(texts: pa.Array) -> Words:
     return Words(words.row, encoded.indices.to_numpy()[words.code], encoded.dictionary)
 
 
-def _segments(spellings: pa.Array) -> pa.ListArray:
-    """Each spelling in parts short enough to be decoded in step, cut at punctuation where there is any."""
-    is_long = pc.greater(pc.utf8_length(spellings), _SEGMENT_CHARS)
-    cut = ["\n".join(_SEGMENT.findall(spelling)) for spelling in spellings.filter(is_long).to_pylist()]
-    return pc.split_pattern(pc.replace_with_mask(spellings, is_long, pa.array(cut, pa.string())), "\n")
-
-
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << TABLE_BITS)
+    counts = np.zeros(len(HASH_FACTORS) << TABLE_BITS)
     for texts in (batch["text"][part] for batch in batches for part in chunk_slices(batch["text"])):
         words = _spellings(texts)
         plain = _is_plain(words.vocabulary)
         vocabulary, uses = words.vocabulary.filter(plain), np.bincount(words.code, minlength=len(plain))[plain]
         weights = np.repeat(uses.astype(float), pc.utf8_length(vocabulary).to_numpy() + 1)
-        for slots in _slots(_grams(_code_points(_as_lines(vocabulary)))):
-            for slot in slots:
-                np.add.at(counts, slot, weights)
+        grams = pa.array(_grams(_code_points(_as_lines(vocabulary)))).dictionary_encode()
+        weights = np.bincount(grams.indices.to_numpy(), weights)
+        slots = _slots(grams.dictionary.to_numpy())
+        for role in np.ndindex(slots.shape[:-1]):
+            np.add.at(counts, slots[role], weights)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"slot": used, "count": counts[used]})
 
@@ -250,16 +334,33 @@ def _grams(chars: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from the lowest, where the counts of the grams and of their contexts are kept."""
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """By table and by order from the lowest, where the counts of the grams and of their contexts are kept."""
+    orders = np.arange(1, ORDER + 1)[:, None]
+    tails = _last(grams, orders)
+    keys = np.stack((tails << 4 | 2 * orders, tails >> _SYMBOL_BITS << 4 | 2 * orders + 1), axis=1)
+    return np.stack([_hash(keys, factor, TABLE_BITS) + (n << TABLE_BITS) for n, factor in enumerate(HASH_FACTORS)])
+
+
+def _hash(values: np.ndarray, factor: int, bits: int) -> np.ndarray:
+    return (values.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _cached(of_grams: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """The same function, computed only for grams that it has not met lately."""
+    keys, values = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS)
 
-    def slot(values: np.ndarray, role: int) -> np.ndarray:
-        hashed = (values << 4 | role).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (hashed >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+    def look_up(grams: np.ndarray) -> np.ndarray:
+        slot = _hash(grams, HASH_FACTORS[0], _CACHE_BITS)
+        found, missing = values[slot], np.flatnonzero(keys[slot] != grams)
+        if len(missing):
+            found[missing] = of_grams(grams[missing])
+            keys[slot[missing]] = grams[missing]
+            stored = missing[keys[slot[missing]] == grams[missing]]
+            values[slot[stored]] = found[stored]
+        return found
 
-    for order in range(1, ORDER + 1):
-        tail = _last(grams, order)
-        yield slot(tail, 2 * order), slot(tail >> _SYMBOL_BITS, 2 * order + 1)
+    return look_up
 
 
 def _last(grams: np.ndarray, symbols: int) -> np.ndarray:

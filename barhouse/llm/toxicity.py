@@ -102,9 +102,10 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 def _features(texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The texts' distinct restored words: each one's text, and the numbers of its features or -1.
 
-    Features are a word with a closing space, and its stems that are shorter than the word.
+    Features are a word with a closing space, and its stems that are shorter than the word. The parts of a
+    rejoined word count as words too, so that a wrong join hides no insult.
     """
-    row, code, words = letters.restore(texts)
+    row, code, words = letters.restore(texts, with_fragments=True)
     row, code = _distinct_pairs(row, code)
     length = pc.utf8_length(words)
     stems = (pc.if_else(pc.greater(length, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in STEM_LENGTHS)

@@ -5,9 +5,11 @@ The insults and their disguises are made up for the tests.
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from barhouse.llm import queries
+from barhouse.llm import deobfuscation, queries
 from barhouse.llm.deobfuscation import with_restored_text
 from barhouse.llm.toxicity import ToxicityModel, with_score, without_toxic
 from tests.llm.corpora import documents, numbered, odd_rows, prose, rows_of, with_clashing_columns
@@ -59,6 +61,45 @@ def test_one_disguised_insult_at_the_end_of_a_long_text_is_caught(spark, model):
     assert {row.text for row in kept.collect()} == set(harmless)
 
 
+def test_splits_that_recur_in_the_corpus_are_rejoined(spark):
+    random = Random(8)
+    # The split insults are made up for the test.
+    splits = ["zog list", "zo gl ist", "z0g l1$t", "20g list", "zog 1157"]
+    clean = [prose(random, 60) for _ in range(700)]
+    toxic = [f"{prose(random, 30)} {insult} {prose(random, 30)}" for insult in ["zoglist"] * 60 + splits * 4]
+    texts = clean + toxic + [toxic[60]] * 40
+    known = labels(spark, [(n, int(n >= len(clean))) for n in range(len(texts))])
+    fitted = ToxicityModel.fit(documents(spark, numbered(texts)), known)
+    unseen = documents(spark, numbered(f"{prose(random, 20)} {split} {prose(random, 20)}" for split in splits))
+    for row in with_restored_text(unseen, fitted.letters).collect():
+        assert "zoglist" in row.restored.split(), row.text
+    assert without_toxic(unseen, fitted).isEmpty()
+
+
+def test_decoding_in_stretches_equals_decoding_whole_texts(model, monkeypatch):
+    def whole_texts(kind, plain, certain):
+        ends = np.flatnonzero(plain == ord("\n"))
+        length = np.diff(ends, prepend=-1)
+        return ends + 1 - length, length, np.zeros(len(ends), np.int64), np.arange(len(ends))
+
+    def restored():
+        row, code, vocabulary = model.letters.restore(texts)
+        return list(zip(row, vocabulary.take(code).to_pylist()))
+
+    random = Random(9)
+    pieces = [*DISGUISES, *prose(random, 30).split(), "a", "-", "42", "frip poss"]
+    texts = pa.array([" ".join(random.choices(pieces, k=random.randint(0, 40))) for _ in range(200)])
+    in_stretches = restored()
+    monkeypatch.setattr(deobfuscation, "_stretches", whole_texts)
+    assert in_stretches == restored()
+
+
+def test_a_word_that_is_joined_to_its_neighbour_still_counts(spark, model):
+    of_fragment = ToxicityModel(model.letters, ["list "], np.array([5.0]), 0.0)
+    kept = without_toxic(documents(spark, numbered(["", "bako zog list", "bako zoglist"])).coalesce(1), of_fragment)
+    assert {row.text for row in kept.collect()} == {"", "bako zoglist"}
+
+
 def test_odd_rows_are_all_scored(spark, model):
     frame = with_clashing_columns(documents(spark, odd_rows() + numbered(["a1" * 20_000, "a " * 20_000, "..."])))
     scored = with_score(frame, model)

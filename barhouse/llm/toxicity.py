@@ -23,7 +23,6 @@ from barhouse.llm.deobfuscation import CharacterModel
 from barhouse.sources.scratch import materialise
 
 MAX_TRAINING_ROWS = 100_000
-MAX_MARKERS = 20_000
 STEM_LENGTHS = range(3, 9)
 # A marker is taken to be toxic this often. Its counts must favour that over chance by so many nats.
 MARKER_PRECISION = 0.9
@@ -56,6 +55,7 @@ class ToxicityModel:
 
         At most ``max_training_rows`` labelled ids are used, chosen by hash. Labels with a null are
         ignored, and an id that is labelled both ways is toxic. Without toxic labels all scores are near 0.
+        Every word and stem with enough evidence becomes a marker, however many there are.
         """
         spark = documents.sparkSession
         letters = CharacterModel.fit(documents)
@@ -74,7 +74,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession) -> Column:
         """The chance that ``text`` is toxic, from the whole text and nothing else."""
-        # The language model has a fixed size, and there are at most MAX_MARKERS markers.
+        # The language model has a fixed size, and the markers come from the toxic training examples alone.
         shared = spark.sparkContext.broadcast((self.letters.counts, self.markers, self.strengths, self.base))
 
         def score(texts: pa.Array) -> pa.Array:
@@ -133,10 +133,11 @@ def _tally(examples: pa.RecordBatch, letters: CharacterModel) -> pa.RecordBatch:
 
 
 def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]) -> Column:
-    shared = spark.sparkContext.broadcast(letters.counts)
+    shared = spark.sparkContext.broadcast((letters.counts, markers))
 
     def find(texts: pa.Array) -> pa.Array:
-        row, marker = _find(markers, texts, CharacterModel(shared.value))
+        counts, wanted = shared.value
+        row, marker = _find(wanted, texts, CharacterModel(counts))
         return pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(texts))), marker)
 
     return text_function(find, "array<long>")(F.col("text"))
@@ -160,7 +161,7 @@ def _likely_markers(counts: DataFrame, toxic: int, clean: int) -> pa.Table:
     chance = min((toxic + 1) / (toxic + clean + 2), 0.5)
     for_it, against_it = log(MARKER_PRECISION / chance), log((1 - MARKER_PRECISION) / (1 - chance))
     evidence = F.col("toxic") * for_it + F.col("clean") * against_it
-    return counts.where(evidence >= MIN_EVIDENCE).orderBy(-evidence, "feature").limit(MAX_MARKERS).toArrow()
+    return counts.where(evidence >= MIN_EVIDENCE).toArrow().sort_by("feature")
 
 
 def _fit_strengths(patterns: pa.Table, clean: np.ndarray) -> np.ndarray:

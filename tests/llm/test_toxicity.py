@@ -100,6 +100,19 @@ def test_a_word_that_is_joined_to_its_neighbour_still_counts(spark, model):
     assert {row.text for row in kept.collect()} == {"", "bako zoglist"}
 
 
+def test_a_long_copied_text_does_not_crowd_out_a_rare_insult(spark):
+    random = Random(10)
+    # The rant is gibberish, made up for the test.
+    rant = " ".join("".join(random.choices("cfjpqwxy", k=9)) for _ in range(8000))
+    clean = [prose(random, 30) for _ in range(600)]
+    texts = clean + [f"{prose(random, 30)} zoglist" for _ in range(8)] + [rant] * 20
+    known = labels(spark, [(n, int(n >= len(clean))) for n in range(len(texts))])
+    fitted = ToxicityModel.fit(documents(spark, numbered(texts)), known)
+    kept = without_toxic(documents(spark, numbered([clean[0], f"{clean[0]} zoglist"])), fitted)
+    assert [row.text for row in kept.collect()] == [clean[0]]
+    assert len(fitted.markers) > 20_000
+
+
 def test_odd_rows_are_all_scored(spark, model):
     frame = with_clashing_columns(documents(spark, odd_rows() + numbered(["a1" * 20_000, "a " * 20_000, "..."])))
     scored = with_score(frame, model)

@@ -1,49 +1,48 @@
-"""Pairs of stocks that move together, found without comparing every stock with every other.
+"""Pairs of stocks that move together, found without writing a row for any pair that does not.
 
-A correlation counts common dates only, so histories are cut into periods that are aligned for all stocks.
-Two stocks that reach the threshold over their common dates reach about as much in at least one period, and
-usually in several, whatever either did outside them.
-
-Within a period, the signs of random projections agree the more often the closer two series are (Charikar,
-"Similarity estimation techniques from rounding algorithms", 2002). Stocks meet where a band of such signs
-is equal, and become candidates if they are correlated on their common days of that period. Only the
-candidates' whole histories are then compared, exactly. A series with many gaps looks less like its partner
-than it is, so it does not rely on signs and visits every bucket of one band.
+Whole histories are packed and meet block by block. One matrix product bounds the correlations of two blocks
+from above, and only the pairs that it leaves are worked out on their common days. Those that come near the
+threshold leave the task, to be compared exactly. The products grow with the square of the number of stocks,
+in tasks of bounded size. Hashing saves nothing at thresholds like 0.75: it takes so many bands that most
+unrelated stocks share one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from math import acos, ceil, log, pi
+from itertools import combinations_with_replacement, product
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barhouse.functions.numbers import correlation, varies
+from barhouse.functions.numbers import correlation
 from barhouse.operators.tiles import compare_in_tiles
+from barhouse.session import shuffle_partitions, spread
 from barhouse.sources.scratch import materialise
 
 PERIOD_DAYS = 91
-# Eight bits leave a few hundred of 100,000 stocks in a bucket. Recall is the same for any width.
-BAND_BITS = 8
-# The chance that two stocks at the threshold share no bucket of one period.
-PERIOD_MISS = 0.05
-# A series with less than this share of a period's usual days has many gaps.
-REGULAR_SHARE = 0.85
-# How far below the threshold a period's correlation may lie, as a short sample often does.
-PERIOD_MARGIN = 0.08
-MIN_PERIOD_DAYS = 20
+BAND_BITS = 9
+# The packed histories of one block.
+BLOCK_BYTES = 16 << 20
+# How far below the threshold a correlation of packed returns may lie, many times their rounding error.
+PACKING_MARGIN = 0.01
+# Beyond this share of pairs left by the bound, matrix products over all of them cost less than picking those out.
+_PICKED_SHARE = 1 / 48
 
 
 def correlated_pairs(
     returns: DataFrame, threshold: float = 0.75, min_days: int = 200, band_bits: int = BAND_BITS
 ) -> DataFrame:
-    """Pairs that reach the threshold over enough common days. A few may be missed; none is wrong."""
+    """Pairs that reach the threshold over enough common days. None is wrong, and only rounding can hide one.
+
+    A task multiplies bands of ``2 ** band_bits`` histories at a time. That sets its memory, not the result.
+    """
     series = materialise(_period_series(returns, min_days), "return-series")
     others = series.select(F.col("stock_id").alias("other_stock_id"), "period", F.col("returns").alias("others"))
     return (
-        _candidates(series, threshold, min(MIN_PERIOD_DAYS, min_days // 2), band_bits)
+        _candidates(series, threshold, min_days, band_bits)
         .join(series, "stock_id")
         .join(others, ["other_stock_id", "period"])
         .select("stock_id", "other_stock_id", F.inline(F.arrays_zip("returns", "others")).alias("x", "y"))
@@ -55,73 +54,126 @@ def correlated_pairs(
 
 
 def _period_series(returns: DataFrame, min_days: int) -> DataFrame:
-    """Per eligible stock and ``period``: ``returns`` with a slot for every day, and how ``dense`` they lie."""
+    """Per eligible stock and ``period``: ``returns`` with a slot for every day."""
     day, history = F.unix_date("trade_date"), Window.partitionBy("stock_id")
     entry = F.struct(F.pmod(day, F.lit(PERIOD_DAYS)), F.col("daily_return").cast("double"))
     periods = returns.groupBy("stock_id", F.floor(day / PERIOD_DAYS).alias("period")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("by_day"),
         F.count("daily_return").alias("days"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-        varies("daily_return").alias("varies"),
     )
-    start = F.greatest(F.col("period") * PERIOD_DAYS, F.min("first_day").over(history))
-    end = F.least((F.col("period") + 1) * PERIOD_DAYS, F.max("last_day").over(history) + 1)
     slots = F.transform(F.sequence(F.lit(0), F.lit(PERIOD_DAYS - 1)), lambda slot: F.col("by_day")[slot])
     return (
-        periods.withColumns({"dense": F.col("days") / (end - start), "all_days": F.sum("days").over(history)})
-        .where(F.col("all_days") >= min_days)
-        .select("stock_id", "period", "dense", "varies", slots.alias("returns"))
+        periods.withColumn("all_days", F.sum("days").over(history))
+        .where(F.col("all_days") >= max(min_days, 2))
+        .select("stock_id", "period", slots.alias("returns"))
     )
 
 
 def _candidates(series: DataFrame, threshold: float, min_days: int, band_bits: int) -> DataFrame:
-    agreement = 1 - acos(threshold * REGULAR_SHARE**0.5) / pi
-    bands = ceil(log(PERIOD_MISS) / log(1 - agreement**band_bits))
-    traded = series.select("period", F.posexplode("returns")).dropna().groupBy("period", "pos").count()
-    busiest = F.max("count").over(Window.partitionBy("period"))
-    # One row per period: the density of the days on which a good part of the market trades.
-    usual = (
-        traded.withColumn("is_open", F.col("count") * 4 >= busiest)
-        .groupBy("period")
-        .agg((F.count_if("is_open") / (F.max("pos") - F.min("pos") + 1)).alias("usual"))
-    )
-    has_gaps = F.col("dense") < REGULAR_SHARE * F.col("usual")
-    moving = series.where("varies").join(F.broadcast(usual), "period")
-    signed = moving.select("stock_id", "period", "returns", has_gaps.alias("has_gaps")).mapInArrow(
-        partial(_sign, bands, band_bits), "stock_id long, period long, packed binary, buckets array<long>"
-    )
-    members = materialise(signed, "signed-series").select(
-        "stock_id", "period", "packed", F.explode("buckets").alias("bucket"), F.lit(False).alias("passive")
+    """The pairs whose packed histories come near the threshold, each once."""
+    periods = F.collect_list(F.struct("period", "returns")).alias("periods")
+    histories = spread(series, "stock_id").groupBy("stock_id").agg(periods)
+    packed = histories.select("stock_id", "periods.period", "periods.returns").mapInArrow(
+        _pack, "stock_id long, period array<long>, traded binary, packed binary"
     )
-    compare = partial(_close_pairs, threshold - PERIOD_MARGIN, min_days)
-    close = compare_in_tiles(members, ["period", "bucket"], "stock_id", compare, "stock_id long, other_stock_id long")
-    return close.distinct()
+    members = materialise(packed.withColumns({"market": F.lit(0), "passive": F.lit(False)}), "packed-series")
+    stocks, size = members.agg(F.count("*"), F.zeroifnull(F.sum(F.length("packed")))).first()
+    blocks = max(size / BLOCK_BYTES, sqrt(2 * shuffle_partitions(series.sparkSession)))
+    block_rows = max(ceil(stocks / blocks), 1 << band_bits)
+    compare = partial(_close_pairs, threshold - PACKING_MARGIN, min_days, 1 << band_bits)
+    return compare_in_tiles(members, ["market"], "stock_id", compare, "stock_id long, other_stock_id long", block_rows)
 
 
-def _sign(bands: int, band_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each series centred and packed at half precision, with the numbers of its buckets."""
-    directions = np.random.default_rng(0).standard_normal((PERIOD_DAYS, bands * band_bits))
-    first_band = np.arange(1 << band_bits) * bands
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each history as a bit for every day of its periods, and its returns centred and at half precision."""
     for batch in batches:
-        returns = batch["returns"].flatten().to_numpy(zero_copy_only=False).reshape(-1, PERIOD_DAYS)
-        centred = returns - np.nanmean(returns, axis=1, keepdims=True)
-        signs = (np.nan_to_num(centred) @ directions > 0).reshape(-1, bands, band_bits)
-        own = (signs @ (1 << np.arange(band_bits))) * bands + np.arange(bands)
-        buckets = [first_band if gaps else codes for codes, gaps in zip(own, batch["has_gaps"].to_pylist())]
-        scaled = centred / np.nanmax(abs(centred), axis=1, keepdims=True)
-        packed = [row.tobytes() for row in scaled.astype(np.float16)]
+        traded, packed = [], []
+        for periods in batch["returns"]:
+            returns = periods.values.flatten().to_numpy(zero_copy_only=False)
+            known = np.isfinite(returns)
+            centred = returns[known] - np.median(returns[known])
+            scale = np.finfo(np.float16).max / (abs(centred).max(initial=0) or 1)
+            traded.append(np.packbits(known.reshape(-1, PERIOD_DAYS), axis=1).tobytes())
+            packed.append((centred * scale).astype(np.float16).tobytes())
         kept = {name: batch[name] for name in ("stock_id", "period")}
-        yield pa.record_batch({**kept, "packed": packed, "buckets": buckets})
-
-
-def _close_pairs(least: float, min_days: int, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
-    """The pairs whose cosine over their common days is high enough."""
-    x, y = (np.frombuffer(b"".join(block["packed"].to_pylist()), np.float16) for block in (left, right))
-    x, y = (values.reshape(-1, PERIOD_DAYS).astype(np.float32) for values in (x, y))
-    x_known, y_known = (np.isfinite(values).astype(np.float32) for values in (x, y))
-    x, y = np.where(x_known, x, 0), np.where(y_known, y, 0)
-    close = x @ y.T > least * np.sqrt((x**2 @ y_known.T) * (x_known @ y.T**2))
-    row, column = np.nonzero(close & (x_known @ y_known.T >= min_days))
-    ids = np.sort([left["stock_id"].to_numpy()[row], right["stock_id"].to_numpy()[column]], axis=0)
-    return dict(zip(("stock_id", "other_stock_id"), ids[:, ids[0] < ids[1]]))
+        yield pa.record_batch({**kept, "traded": traded, "packed": packed})
+
+
+class _Band:
+    """Histories on one calendar, each with mean 0 and length 1, and with 0 on the days that are not ``known``."""
+
+    def __init__(self, ids: np.ndarray, returns: np.ndarray, is_usual: np.ndarray) -> None:
+        known = np.isfinite(returns)
+        self.ids, self.known, self.days = ids, known.astype(np.float32), known.sum(axis=1)
+        self.most_gaps = (is_usual & ~known).sum(axis=1).max()
+        self.unusual_days = (known & ~is_usual).sum(axis=1)
+        values = np.where(known, returns, 0).astype(np.float32)
+        values -= self.known * (values.sum(axis=1) / self.known.sum(axis=1).clip(1))[:, None]
+        self.values = values / np.linalg.norm(values, axis=1, keepdims=True).clip(1e-9)
+        largest_first = -np.sort(-abs(self.values), axis=1)
+        self._sums, self._squares = (np.pad(largest_first**n, ((0, 0), (1, 0))).cumsum(axis=1) for n in (1, 2))
+
+    def stretched(self, gaps: int) -> np.ndarray:
+        """Rows whose products are no less than any positive correlation with a partner that has so many gaps.
+
+        At worst the gaps take a history's largest moves, which shortens it and shifts its mean the most.
+        """
+        row, lost = np.arange(len(self.ids)), np.minimum(self.unusual_days + gaps, self.days)
+        shift = self._sums[row, lost] / np.sqrt((self.days - lost).clip(1), dtype=np.float32)
+        length = np.sqrt((1 - self._squares[row, lost] - shift**2).clip(1e-12))
+        return np.column_stack((self.values, shift)) / length[:, None]
+
+
+def _bands(blocks: list[pa.Table], band_rows: int) -> list[list[_Band]]:
+    """Each block cut into bands of histories with about equally many gaps, on the days on which any trades."""
+    both = pa.concat_tables(blocks)
+    periods = both["period"].combine_chunks()
+    numbers, place = np.unique(periods.flatten().to_numpy(), return_inverse=True)
+    owner = np.repeat(np.arange(len(both)), periods.value_lengths().to_numpy())
+    bits = np.frombuffer(b"".join(both["traded"].to_pylist()), np.uint8).reshape(len(place), -1)
+    traded = np.unpackbits(bits, axis=1, count=PERIOD_DAYS).view(bool)
+    slots = np.full(traded.shape, np.nan, np.float16)
+    slots[traded] = np.frombuffer(b"".join(both["packed"].to_pylist()), np.float16)
+    returns = np.full((len(both), len(numbers), PERIOD_DAYS), np.nan, np.float16)
+    returns[owner, place] = slots
+    returns = returns.reshape(len(both), -1)
+
+    known = np.isfinite(returns)
+    is_used, is_usual = known.any(axis=0), known.sum(axis=0) * 2 > len(both)
+    usual_days, ids = (known & is_usual).sum(axis=1), both["stock_id"].to_numpy()
+
+    def cut(rows: np.ndarray) -> list[_Band]:
+        parts = np.split(rows[np.argsort(usual_days[rows])], range(band_rows, len(rows), band_rows))
+        return [_Band(ids[part], returns[part].compress(is_used, axis=1), is_usual[is_used]) for part in parts]
+
+    return [cut(rows) for rows in np.split(np.arange(len(both)), [len(block) for block in blocks[:-1]])]
+
+
+def _close_pairs(least: float, min_days: int, band_rows: int, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
+    """The pairs of two blocks, or within one, whose correlation over enough common days is high enough."""
+    bands = _bands([left] if left is right else [left, right], band_rows)
+    found = []
+    for x, y in combinations_with_replacement(*bands, 2) if left is right else product(*bands):
+        row, column = _close_in_bands(least, min_days, x, y)
+        ids = np.stack((x.ids[row], y.ids[column]))
+        found.append(ids[:, row < column] if x is y else ids)
+    return dict(zip(("stock_id", "other_stock_id"), np.sort(np.hstack(found), axis=0).copy()))
+
+
+def _close_in_bands(least: float, min_days: int, x: _Band, y: _Band) -> tuple[np.ndarray, np.ndarray]:
+    possible = np.flatnonzero(x.stretched(y.most_gaps) @ y.stretched(x.most_gaps).T >= least)
+    reaches = partial(_reaches, least, min_days)
+    if least <= 0 or len(possible) > _PICKED_SHARE * len(x.ids) * len(y.ids):
+        return np.nonzero(reaches(lambda one, other: one @ other.T, x.values, x.known, y.values, y.known))
+    row, column = np.divmod(possible, len(y.ids))
+    close = reaches(np.vecdot, x.values[row], x.known[row], y.values[column], y.known[column])
+    return row[close], column[close]
+
+
+def _reaches(
+    least: float, min_days: int, dot: Callable, x: np.ndarray, x_known: np.ndarray, y: np.ndarray, y_known: np.ndarray
+) -> np.ndarray:
+    """Whether Pearson's correlation over the common days is high enough, for the rows that ``dot`` pairs."""
+    days, x_sum, y_sum = dot(x_known, y_known), dot(x, y_known), dot(x_known, y)
+    spreads = (days * dot(x**2, y_known) - x_sum**2) * (days * dot(x_known, y**2) - y_sum**2)
+    return (days >= min_days) & (days * dot(x, y) - x_sum * y_sum > least * np.sqrt(spreads.clip(0)))

@@ -4,8 +4,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from barhouse.analytics import correlation
 from barhouse.analytics.correlation import correlated_pairs
 from barhouse.analytics.sketches import hot_symbols, return_quantiles
 from barhouse.queries import sql
@@ -144,3 +146,30 @@ def test_pairs_are_found_whatever_lies_outside_their_common_days(spark, band_bit
     returns = frame(spark, table(stock_id=LONG, trade_date=DATE, daily_return=PERCENT), rows)
     found = Counter(shapes[n // 60] for n in values(correlated_pairs(returns, band_bits=band_bits), "stock_id"))
     assert all(27 <= found[shape] <= 30 for shape in shapes), found
+
+
+def returns_of(spark, moves):
+    """A row of ``moves`` for each stock and a column for each age, with NaN for a gap."""
+    rows = [
+        {"stock_id": stock_id, "trade_date": days_ago(age), "daily_return": moves[stock_id, age]}
+        for stock_id, age in np.argwhere(np.isfinite(moves)).tolist()
+    ]
+    return frame(spark, table(stock_id=LONG, trade_date=DATE, daily_return=PERCENT), rows)
+
+
+def test_stocks_that_share_only_a_crash_are_never_written_as_pairs(spark):
+    moves = np.random.default_rng(3).normal(size=(40, 400))
+    moves[:, 100] = -20
+    moves[1] = moves[0] / 2
+    series = correlation._period_series(returns_of(spark, moves), 200)
+    assert values(correlation._candidates(series, 0.75, 20, 8), "stock_id", "other_stock_id") == [(0, 1)]
+
+
+@pytest.mark.parametrize("band_bits", [3, 6])
+def test_every_pair_is_found_once_across_blocks_and_bands(spark, band_bits):
+    rng = np.random.default_rng(4)
+    moves = (np.tile(rng.standard_t(4, (50, 300)), (3, 1)) + 0.8 * rng.normal(size=(150, 300))).round(4)
+    moves[rng.random(moves.shape) < rng.choice([0, 0, 0, 0.01, 0.01, 0.2], (150, 1))] = np.nan
+    true = np.triu(pd.DataFrame(moves.T).corr(min_periods=200) >= 0.75, 1)
+    found = correlated_pairs(returns_of(spark, moves), band_bits=band_bits)
+    assert values(found, "stock_id", "other_stock_id") == list(zip(*np.nonzero(true)))

@@ -5,7 +5,7 @@ these rest on at most 29 earlier ones. Everything else can stay as it is stored,
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -66,41 +66,54 @@ def narrowed_to(rows: DataFrame, stocks: DataFrame) -> DataFrame:
 def bars_around(read: MonthReader, changes: DataFrame, today: date, *, versioned: bool) -> DataFrame:
     """The changed stocks' clean bars within their ``spans``, and enough on both sides for the windows.
 
-    For most stocks only the weeks around a change are staged. The whole history is read just for those
-    with too few bars there, such as new, halted or thinly traded ones. ``versioned`` says that the raw
-    rows may hold several versions of a bar.
+    For most stocks only the weeks around a change are staged. Those with too few bars there, such as new,
+    halted or thinly traded ones, also get the rest of their history on the side that falls short.
+    ``changed_until`` is the end of the last span that has begun by a bar's day. ``versioned`` says that the
+    raw rows may hold several versions of a bar.
     """
     day = F.col("trade_date")
+    changes = materialise(changes.withColumn("spans", _joined(F.sort_array("spans"))), "joined-spans")
+
+    def spans_where(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("spans", condition)
 
     def staged(months: list[int] | None, stocks: DataFrame, wanted: Column) -> DataFrame:
         rows = narrowed_to(read(months), stocks)
-        if versioned:
-            rows = newest_bars(salted_join(rows, stocks, ["symbol"], ["id"]).where(wanted))
-        else:
-            rows = rows.join(stocks, "symbol").where(wanted)
-        return valid_bars(rows, today).select(*FACT_KEY, *BAR_FIELDS, "spans")
-
-    def is_covered(span: Column) -> Column:
-        before = F.size(F.filter("days", lambda other: (other >= _start(span)) & (other < span["since"])))
-        after = F.size(F.filter("days", lambda other: (other > span["until"]) & (other <= _end(span))))
-        reaches_today = span["until"] >= today - timedelta(days=MARGIN_DAYS)
-        return (before >= LONG_WINDOW - 1) & ((after >= LONG_WINDOW - 1) | reaches_today)
-
-    is_near = F.exists("spans", lambda span: day.between(_start(span), _end(span)))
+        rows = salted_join(rows, stocks, ["symbol"], ["id"]) if versioned else rows.join(stocks, "symbol")
+        changed_until = F.array_max(spans_where(lambda span: span["since"] <= day)["until"])
+        rows = rows.where(wanted).withColumn("changed_until", changed_until)
+        bars = valid_bars(newest_bars(rows) if versioned else rows, today)
+        return bars.select(*FACT_KEY, *BAR_FIELDS, "changed_until")
+
+    def too_few(first: Column, last: Column) -> Column:
+        found = F.size(F.filter("days", lambda other: other.between(first, last)))
+        return F.isnull("days") | (found < LONG_WINDOW - 1)
+
+    def lacks_earlier(span: Column) -> Column:
+        return too_few(_start(span), F.date_sub(span["since"], 1))
+
+    def lacks_later(span: Column) -> Column:
+        return (_end(span) < today) & too_few(F.date_add(span["until"], 1), _end(span))
+
+    last_begun = F.array_max(spans_where(lambda span: _start(span) <= day))
+    is_near = F.coalesce(day <= _end(last_begun), F.lit(False))
     near = materialise(staged(_months_near(changes), changes, is_near), "near-bars")
-    found = near.groupBy("stock_id", "spans").agg(F.collect_list(day).alias("days"))
-    uncovered = changes.join(found.where(F.forall("spans", is_covered)), "stock_id", "left_anti")
-    return near.unionByName(staged(None, materialise(uncovered, "short-margins"), ~is_near))
+    found = changes.join(near.groupBy("stock_id").agg(F.collect_list(day).alias("days")), "stock_id", "left")
+    short = found.select(
+        *changes.columns,
+        F.array_max(spans_where(lacks_earlier)["since"]).alias("all_before"),
+        F.array_min(spans_where(lacks_later)["until"]).alias("all_after"),
+    )
+    short = materialise(short.dropna(how="all", subset=["all_before", "all_after"]), "short-margins")
+    is_needed = (day < F.col("all_before")) | (day > F.col("all_after"))
+    return near.unionByName(materialise(staged(None, short, is_needed & ~is_near), "far-bars"))
 
 
 def recomputed_metrics(bars: DataFrame) -> DataFrame:
     """Of the rows of ``bars_around``, those whose windows reach into a span, with a full build's metrics."""
     window_start = F.lag("trade_date", LONG_WINDOW - 1).over(by_stock())
-
-    def reaches(span: Column) -> Column:
-        return (F.col("trade_date") >= span["since"]) & F.coalesce(F.col("start") <= span["until"], F.lit(True))
-
-    return with_metrics(bars).withColumn("start", window_start).where(F.exists("spans", reaches)).drop("start")
+    reaches = F.coalesce("start", "changed_until") <= F.col("changed_until")
+    return with_metrics(bars).withColumn("start", window_start).where(reaches).drop("start")
 
 
 def metric_differences(read: MonthReader, recomputed: DataFrame, changes: DataFrame) -> DataFrame:
@@ -126,6 +139,17 @@ def metric_differences(read: MonthReader, recomputed: DataFrame, changes: DataFr
     )
 
 
+def _joined(spans: Column) -> Column:
+    """Ordered spans, joined where every bar between two of them is within a window of the first anyway."""
+
+    def is_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.datediff(later["since"], earlier["until"]) >= LONG_WINDOW, F.lit(True))
+
+    firsts = F.filter(spans, lambda span, place: is_apart(F.get(spans, place - 1), span))
+    lasts = F.filter(spans, lambda span, place: is_apart(span, F.get(spans, place + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("until", last["until"]))
+
+
 def _start(span: Column) -> Column:
     return F.date_sub(span["since"], MARGIN_DAYS)
 

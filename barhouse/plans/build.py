@@ -89,7 +89,7 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
         }
         unbuilt = _unbuilt_rows(warehouse, today)
         if unbuilt is None:
-            bars = clean_bars(raw, stocks, today)
+            bars = materialise(clean_bars(raw, stocks, today).select(*FACT_KEY, *BAR_FIELDS), "clean-bars")
             metrics = with_metrics(bars)
         else:
             changes = incremental.change_points(unbuilt, stocks, today)

@@ -49,6 +49,9 @@ class StoredTable:
     ``partition`` is an integer expression that never changes for a key. ``id_column`` names a
     surrogate id: rows written without one get distinct ids above all that were ever stored.
     ``guard`` is called before each commit, and refuses it by raising.
+
+    A write shuffles its rows into evenly sized files, unless they are ``arranged``: then they come from a
+    shuffle into tasks of a good size already, and each task writes a file to every partition it has rows of.
     """
 
     folder: Folder
@@ -133,6 +136,8 @@ class StoredTable:
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        arranged: bool = False,
         **notes: object,
     ) -> list[int]:
         """Rewrite the partitions that rows fall into as ``combine(stored, rows)``; return them.
@@ -141,7 +146,7 @@ class StoredTable:
         """
         head = self.head()
         touched = self.partitions_of(rows) if head.folders else []
-        return self._write(head, combine(self.read(touched, head), rows), touched, notes)
+        return self._write(head, combine(self.read(touched, head), rows), touched, notes, arranged)
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = (), **notes: object) -> None:
         """Insert new keys and overwrite stored ones, also with nulls. Nothing is deleted.
@@ -151,7 +156,7 @@ class StoredTable:
         if self.is_empty():
             self.append(rows, **notes)
         else:
-            self.merge(rows, lambda stored, new: self._overlay(stored, new, keep), **notes)
+            self.merge(rows, lambda stored, new: self._overlay(stored, new, keep), arranged=True, **notes)
 
     @property
     def _commits(self) -> Folder:
@@ -171,9 +176,11 @@ class StoredTable:
         if not self._commits.create_json(_commit_name(commit.version), content):
             raise ConcurrentWriteError(f"{self.folder.path} changed while it was being written")
 
-    def _write(self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict) -> list[int]:
+    def _write(
+        self, base: Commit, rows: DataFrame, replaced: Iterable[int], notes: dict, arranged: bool = False
+    ) -> list[int]:
         write, replaced, highest_id = uuid4().hex, set(replaced), self.highest_id()
-        files = self._laid_out(rows, highest_id).write.partitionBy(_PART)
+        files = self._laid_out(rows, highest_id, arranged).write.partitionBy(_PART)
         files.parquet((self.folder / "data" / write).path, compression=CODEC)
 
         written = self._written(write)
@@ -194,13 +201,11 @@ class StoredTable:
             rows = rows.withColumn(self.id_column, F.lit(None))
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _laid_out(self, rows: DataFrame, highest_id: int) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, highest_id: int, arranged: bool) -> DataFrame:
         """Evenly sized files, however large a partition is, sorted by key for row-group skipping."""
-        rows = self._conform(rows)
-        if self.partition is None:
-            rows = rows.withColumn(_PART, F.lit(0))
-        else:
-            rows = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+        rows = self._conform(rows).withColumn(_PART, F.lit(0) if self.partition is None else self.partition)
+        if self.partition is not None and not arranged:
+            rows = rows.hint("rebalance", _PART)
         rows = rows.sortWithinPartitions(_PART, *self.key)
         if self.id_column is None:
             return rows

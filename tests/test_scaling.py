@@ -1,8 +1,24 @@
 """What jobs read, shuffle and sort, where that decides whether they cope with large tables."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from barhouse import schemas
 from barhouse.operators import incremental
-from tests.support import TODAY, days_ago, frame, raw_row, stock, values
+from tests.support import TODAY, days_ago, frame, plan_of, raw_row, stock, values
+
+
+@pytest.fixture
+def plans_written(monkeypatch):
+    """Gives the plans of the frames written so far to paths that contain a text."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        written.append((path, plan_of(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda text: [plan for path, plan in written if text in path]
 
 
 def test_bars_added_to_an_old_history_do_not_restage_all_of_it(spark):
@@ -13,3 +29,12 @@ def test_bars_added_to_an_old_history_do_not_restage_all_of_it(spark):
     assert around.count() == 70 + incremental.MARGIN_DAYS
     assert not any(kind.startswith("array") for _, kind in around.dtypes)
     assert values(incremental.recomputed_metrics(around), "trade_date") == [days_ago(n) for n in range(169, 99, -1)]
+
+
+def test_an_upsert_shuffles_stored_and_new_rows_once_each(spark, warehouse, plans_written):
+    for close, ages in ((1, (0, 1, 40)), (2, (1, 2, 40))):
+        rows = [raw_row(age, "AAA", days_ago(age), close) for age in ages]
+        warehouse.raw.upsert(frame(spark, schemas.RAW_PRICES, rows).drop("id"))
+    assert plans_written("/raw/")[-1].count("Exchange") == 2
+    assert values(warehouse.raw.read(), "close") == [1, 2, 2, 2]
+    assert len(set(values(warehouse.raw.read(), "id"))) == 4

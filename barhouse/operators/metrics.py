@@ -51,12 +51,13 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
     return with_returns(bars).where(~is_extreme_move())
 
 
-def with_metrics(bars: DataFrame, stock: str = "stock_id") -> DataFrame:
+def with_metrics(bars: DataFrame, stock: str = "stock_id", tasks: int | None = None) -> DataFrame:
     """Adds the five metrics to clean bars. Windows count bars, not calendar days.
 
     Bars that come straight from their join with the stocks need no further shuffle if ``stock`` is the symbol.
+    ``tasks`` takes the place of the session's shuffle width.
     """
-    return _add_metrics(spread(bars, stock), stock)
+    return _add_metrics(bars.repartition(tasks, stock) if tasks else spread(bars, stock), stock)
 
 
 def latest_from_bars(bars: DataFrame, stock: str = "stock_id") -> DataFrame:

@@ -17,7 +17,7 @@ from barhouse.operators.metrics import with_metrics
 from barhouse.operators.staging import clean_bars, stage_bars
 from barhouse.plans.reports import RunFailed, RunSummary, StepListener, log_step
 from barhouse.schemas import BAR_FIELDS, FACT_KEY
-from barhouse.session import side_by_side
+from barhouse.session import side_by_side, tasks_for
 from barhouse.sources.scratch import materialise, temporary_scratch
 from barhouse.sources.warehouse import Warehouse
 
@@ -35,10 +35,19 @@ def publish_prices(warehouse: Warehouse, bars: DataFrame) -> datetime:
     return loaded_at
 
 
-def publish_metrics(warehouse: Warehouse, metrics: DataFrame, **notes: object) -> datetime:
-    """Upsert metrics; returns their ``computed_at``."""
+def publish_metrics(
+    warehouse: Warehouse, metrics: DataFrame, all_bars: DataFrame | None = None, **notes: object
+) -> datetime:
+    """Upsert metrics; returns their ``computed_at``.
+
+    A full build names ``all_bars`` that it made them from. They are then written by the tasks that compute them.
+    """
     computed_at = utc_now()
-    warehouse.metrics.upsert(metrics.withColumn("computed_at", F.lit(computed_at)), **notes)
+    stamped = metrics.withColumn("computed_at", F.lit(computed_at))
+    if all_bars is None:
+        warehouse.metrics.upsert(stamped, **notes)
+    else:
+        warehouse.metrics.supersede(stamped, all_bars, **notes)
     return computed_at
 
 
@@ -67,7 +76,8 @@ def build_models(warehouse: Warehouse, raw: DataFrame, stocks: DataFrame, today:
         profile = profiles.price_profile(warehouse.prices.read(), stocks, today)
         require_passing(expectations.price_expectations(profile))
 
-        computed_at = publish_metrics(warehouse, with_metrics(bars))
+        metrics = with_metrics(bars, tasks=tasks_for(warehouse.spark, bars.count()))
+        computed_at = publish_metrics(warehouse, metrics, bars)
         require_passing(expectations.metric_expectations(profiles.metric_profile(warehouse.metrics.read())))
         return computed_at
 
@@ -90,7 +100,7 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
         unbuilt = _unbuilt_rows(warehouse, today)
         if unbuilt is None:
             bars = materialise(clean_bars(raw, stocks, today).select(*FACT_KEY, *BAR_FIELDS), "clean-bars")
-            metrics = with_metrics(bars)
+            metrics = with_metrics(bars, tasks=tasks_for(warehouse.spark, bars.count()))
         else:
             changes = incremental.change_points(unbuilt, stocks, today)
             around = incremental.bars_around(warehouse.raw.read, changes, today, versioned=False)
@@ -99,7 +109,7 @@ def refresh_models(warehouse: Warehouse, today: date, on_step: StepListener = lo
 
         publish_prices(warehouse, bars)
         on_step("prices")
-        publish_metrics(warehouse, metrics, built_from=built_from)
+        publish_metrics(warehouse, metrics, bars if unbuilt is None else None, built_from=built_from)
         on_step("metrics")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A task sorts so many bars in about 100 MB, and fewer than the least are not worth a task.
+TASK_ROWS, _LEAST_TASK_ROWS = 500_000, 20_000
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts come from the deployment."""
@@ -39,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to bound the rows of each, and to keep the cores busy unless the rows are few."""
+    return max(1, ceil(rows / TASK_ROWS), min(rows // _LEAST_TASK_ROWS, spark.sparkContext.defaultParallelism))
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle by a key at full width, ahead of work that costs much more than its bytes suggest.
 

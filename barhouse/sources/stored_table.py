@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from barhouse.sources.files import Folder
 from barhouse.sources.inputs import single_row
-from barhouse.sources.scratch import CODEC
+from barhouse.sources.scratch import CODEC, materialise
 
 _PART = "part"
 # Writes that a partition may accumulate before they are compacted into one.
@@ -158,6 +158,21 @@ class StoredTable:
         else:
             self.merge(rows, lambda stored, new: self._overlay(stored, new, keep), arranged=True, **notes)
 
+    def supersede(self, rows: DataFrame, keys: DataFrame, **notes: object) -> None:
+        """An upsert of arranged rows that replace most stored ones and retain nothing of them, not even ids.
+
+        ``keys`` is a cheap source of just the rows' keys. Those are compared first, so the replaced rows need
+        not be shuffled, and the new ones never are.
+        """
+        head, key = self.head(), list(self.key)
+        touched = self.partitions_of(keys) if head.folders else []
+        if touched:
+            stored = self.read(touched, head)
+            staying = materialise(stored.select(key).join(keys, key, "left_anti"), "staying-keys")
+            kept = stored.join(staying, [stored[name].eqNullSafe(staying[name]) for name in key], "left_semi")
+            rows = self._conform(rows).unionByName(kept.hint("rebalance"))
+        self._write(head, rows, touched, notes, arranged=True)
+
     @property
     def _commits(self) -> Folder:
         return self.folder / "commits"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from barhouse import schemas
 from barhouse.operators import incremental
+from barhouse.plans.build import build_models
 from tests.support import TODAY, days_ago, frame, plan_of, raw_row, stock, values
 
 
@@ -38,3 +39,12 @@ def test_an_upsert_shuffles_stored_and_new_rows_once_each(spark, warehouse, plan
     assert plans_written("/raw/")[-1].count("Exchange") == 2
     assert values(warehouse.raw.read(), "close") == [1, 2, 2, 2]
     assert len(set(values(warehouse.raw.read(), "id"))) == 4
+
+
+def test_a_second_build_writes_metrics_where_it_computes_them_and_loses_no_row(spark, warehouse, plans_written):
+    stocks = frame(spark, schemas.STOCKS, [stock(1, "AAA")])
+    first = [raw_row(n, "AAA", days_ago(3 - n), 10 * n) for n in (1, 2, 3)]
+    for rows in (first, [*first, raw_row(4, "AAA", days_ago(1), None)]):
+        build_models(warehouse, frame(spark, schemas.RAW_PRICES, rows), stocks, TODAY)
+    assert values(warehouse.metrics.read(), "close", "daily_return") == [(10, None), (20, 100), (30, 200)]
+    assert [plan.index("Window") < plan.index("Exchange") for plan in plans_written("/metrics/")] == [True, True]

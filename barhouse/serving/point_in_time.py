@@ -18,6 +18,7 @@ from barhouse.operators.joins import salted_join
 from barhouse.operators.staging import is_valid_bar, stage_bars, symbol_ids
 from barhouse.schemas import FACT_KEY, LANDING_ORDER, PRICE
 from barhouse.serving.stocks import symbol_directory
+from barhouse.session import spread
 from barhouse.settings import LONG_WINDOW, SHORT_WINDOW
 from barhouse.sources.scratch import materialise
 
@@ -60,15 +61,19 @@ def _known_bars(calls: DataFrame, raw: DataFrame, stocks: DataFrame) -> DataFram
     version = F.struct(*LANDING_ORDER, F.when(is_valid_bar(date.max), F.col("close")).alias("close"))
     landed = salted_join(raw, symbol_ids(stocks), ["symbol"], ["id"])
     landed = landed.select(*FACT_KEY, utc_date("ingested_at").alias("day"), version.alias("version"))
-    in_reach = materialise(_bars_in_reach(calls.select("stock_id", "day").distinct(), landed), "bars-in-reach")
+    stock_days = materialise(calls.select("stock_id", "day").distinct(), "stock-days")
+    in_reach = materialise(_bars_in_reach(stock_days, landed, raw.count()), "bars-in-reach")
 
-    versions = salted_join(landed, in_reach, _BAR_ON_DAY, ["version"], "left_semi").unionByName(in_reach)
+    first_day, last_day = stock_days.agg(F.min("day"), F.max("day")).first()
+    meanwhile = landed.where(F.col("day").between(first_day, last_day))
+    versions = salted_join(meanwhile, in_reach, _BAR_ON_DAY, ["version"], "left_semi").unionByName(in_reach)
     readings = salted_join(calls, in_reach.drop("version"), ["stock_id", "day"], ["call_id"])
     moment = F.coalesce("requested_at", "version.ingested_at")
     in_order = Window.partitionBy(*_BAR_ON_DAY).orderBy(moment, F.isnotnull("call_id"), "version")
     current = F.last("version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    timeline = versions.unionByName(readings, allowMissingColumns=True)
     return (
-        versions.unionByName(readings, allowMissingColumns=True)
+        spread(timeline, *_BAR_ON_DAY, rows=in_reach.count() + calls.count() * LONG_WINDOW)
         .select("call_id", "trade_date", current["close"].alias("close"))
         .dropna()
         .groupBy("call_id")
@@ -76,16 +81,22 @@ def _known_bars(calls: DataFrame, raw: DataFrame, stocks: DataFrame) -> DataFram
     )
 
 
-def _bars_in_reach(stock_days: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per stock and ``day``, the bars not behind a full window of steady ones, with their morning's ``version``."""
-    daily = landed.groupBy(*FACT_KEY, F.col("day").alias("landed_on")).agg(
+def _bars_in_reach(stock_days: DataFrame, landed: DataFrame, landed_rows: int) -> DataFrame:
+    """Per stock and ``day``, the bars not behind a full window of steady ones, with their morning's ``version``.
+
+    A bar is repeated for each of its stock's days only after the shuffle, whose bytes thus understate the work.
+    """
+    days, stocks = stock_days.agg(F.count("*"), F.count_distinct("stock_id")).first()
+    landed = spread(landed.withColumnRenamed("day", "landed_on"), *FACT_KEY, "landed_on", rows=landed_rows)
+    daily = landed.groupBy(*FACT_KEY, "landed_on").agg(
         F.max("version").alias("last"), F.bool_and(F.isnotnull("version.close")).alias("all_valid")
     )
     is_earlier = F.col("landed_on") < F.col("day")
     is_steady = F.isnotnull("version.close") & F.col("stays_valid")
     newer = Window.partitionBy("stock_id", "day").orderBy(F.desc("trade_date"))
     return (
-        daily.join(stock_days, "stock_id")
+        spread(daily, "stock_id", rows=landed_rows * days // max(stocks, 1))
+        .join(stock_days, "stock_id")
         .where(F.greatest("landed_on", "trade_date") <= F.col("day"))
         .groupBy(*_BAR_ON_DAY)
         .agg(

@@ -48,12 +48,13 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, ceil(rows / TASK_ROWS), min(rows // _LEAST_TASK_ROWS, spark.sparkContext.defaultParallelism))
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
+def spread(frame: DataFrame, *key: str, rows: int = 0) -> DataFrame:
     """Shuffle by a key at full width, ahead of work that costs much more than its bytes suggest.
 
-    Adaptive execution sizes partitions by bytes alone, and leaves a stated width as it is.
+    Adaptive execution sizes partitions by bytes alone, and leaves a stated width as it is. Given the number
+    of ``rows`` that the work will handle, the shuffle is widened until they fit its tasks.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+    return frame.repartition(max(shuffle_partitions(frame.sparkSession), ceil(rows / TASK_ROWS)), *key)
 
 
 def in_numbered_groups(frame: DataFrame, number: str) -> GroupedData:

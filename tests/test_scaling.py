@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from barhouse import schemas, session
 from barhouse.operators import incremental, lineage
 from barhouse.plans.build import build_models
-from tests.support import TODAY, days_ago, frame, plan_of, raw_row, stock, values
+from barhouse.serving.point_in_time import quotes_as_seen
+from tests.support import NOON, TODAY, days_ago, frame, plan_of, raw_row, stock, values
 
 
 @pytest.fixture
@@ -71,3 +72,13 @@ def test_reversions_are_worked_out_in_bounded_tasks(spark, history):
     assert_sorts_only_in_tasks(plan_of(reverted), 12)
     expected = [(n, "5", n - 300) for n in range(500, 600)]
     assert values(reverted, "removed_id", "removed_batch_id", "restored_id") == expected
+
+
+def test_bars_meet_the_days_of_lookups_in_tasks_sized_for_their_product(spark, history, plans_written):
+    call = {"user_id": 7, "route": "detail", "symbol": "AAA"}
+    calls = [{"call_id": day, "requested_at": NOON.replace(day=day), **call} for day in (11, 12, 13)]
+    stocks = frame(spark, schemas.STOCKS, [stock(1, "AAA")])
+    quotes = quotes_as_seen(frame(spark, schemas.API_REQUESTS, calls), history, stocks, TODAY)
+    (plan,) = plans_written("/bars-in-reach")
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["36", "12"]
+    assert values(quotes, "seen_close", "verdict") == [(301, "confirmed")] * 3

@@ -97,7 +97,7 @@ def backfill_run(
     """A filled price table after reloading a range for the symbols that have range downloads."""
     warehouse = warehouse_with_history(spark, data_dir)
     refresh_models(warehouse, today)
-    before = warehouse.prices.read().select(*FACT_KEY, F.struct(*BAR_FIELDS).alias("before"))
+    prices, filled = warehouse.prices, warehouse.prices.head()
 
     downloads, stocks = read_inputs(spark, data_dir, "vendor_downloads", "stocks")
     ranged = downloads.where(F.col("run_mode") == "BACKFILL_RANGE").select("symbol").distinct()
@@ -111,8 +111,11 @@ def backfill_run(
             "unchanged": F.lit(True),
         }
     )
-    compared = warehouse.prices.read().join(before, list(FACT_KEY), "left")
-    return compared.select(*FACT_KEY, *BAR_FIELDS, change.alias("change"))
+    rewritten = {month for write in prices.commits_after(filled.version) for month in write.changed}
+    before = prices.read(rewritten, filled).select(*FACT_KEY, F.struct(*BAR_FIELDS).alias("before"))
+    compared = prices.read(rewritten).join(before, list(FACT_KEY), "left").withColumn("change", change)
+    untouched = prices.read(filled.folders.keys() - rewritten).withColumn("change", F.lit("unchanged"))
+    return compared.drop("before").unionByName(untouched).select(*FACT_KEY, *BAR_FIELDS, "change")
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:

@@ -1,6 +1,7 @@
 """What jobs read, shuffle and sort, where that decides whether they cope with large tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,8 +9,21 @@ from pyspark.sql import DataFrameWriter
 from barhouse import schemas, session
 from barhouse.operators import incremental, lineage
 from barhouse.plans.build import build_models
+from barhouse.queries.jobs import backfill_run
 from barhouse.serving.point_in_time import quotes_as_seen
-from tests.support import NOON, TODAY, days_ago, frame, plan_of, raw_row, stock, values
+from tests.support import (
+    NOON,
+    TODAY,
+    days_ago,
+    download,
+    frame,
+    plan_of,
+    raw_row,
+    response,
+    stock,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -82,3 +96,13 @@ def test_bars_meet_the_days_of_lookups_in_tasks_sized_for_their_product(spark, h
     (plan,) = plans_written("/bars-in-reach")
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["36", "12"]
     assert values(quotes, "seen_close", "verdict") == [(301, "confirmed")] * 3
+
+
+def test_a_backfill_compares_only_the_months_that_it_rewrote(spark, tmp_path):
+    raw = [raw_row(month, "AAA", date(2025, month, 5), 10) for month in (3, 4, 5, 11)]
+    body = response({date(2025, 11, 5): 11, date(2025, 11, 6): 12})
+    downloads = [download(1, "AAA", body, run_mode="BACKFILL_RANGE")]
+    tables = write_tables(tmp_path, stocks=[stock(1, "AAA")], raw_prices=raw, vendor_downloads=downloads)
+    prices = backfill_run(spark, tables)
+    assert re.findall(r"\((\d+) paths\)", plan_of(prices)) == ["1", "1", "3"]
+    assert values(prices, "close", "change") == [*[(10, "unchanged")] * 3, (11, "updated"), (12, "inserted")]

@@ -28,15 +28,13 @@ def replay(start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str],
     spark = tables[0][0].sparkSession
     with temporary_scratch(spark):
         feeds = [scratch_folder(spark, "replay") for _ in tables]
-        streams = []
-        for (table, time_column), feed in zip(tables, feeds):
-            dealt = table.withColumn("arrival", arrival_number(table, time_column, arrivals))
-            dealt.write.partitionBy("arrival").parquet((feed / "waiting").path)
-            streams.append(read_arrivals(feed / "inbox", table.schema))
+        streams = [read_arrivals(feed / "inbox", table.schema) for (table, _), feed in zip(tables, feeds)]
+        numbers = [arrival_number(table, time_column, arrivals) for table, time_column in tables]
         for arrival in range(arrivals):
-            for feed in feeds:
-                if f"arrival={arrival}" in (feed / "waiting").names():
-                    (feed / "waiting" / f"arrival={arrival}").move_to(feed / "inbox" / str(arrival))
+            for (table, _), number, feed in zip(tables, numbers, feeds):
+                # One write partitioned by arrival would have every task sort all that it scans.
+                table.where(number == arrival).write.parquet((feed / "waiting").path)
+                (feed / "waiting").move_to(feed / "inbox" / str(arrival))
             start(*streams).awaitTermination()
 
 

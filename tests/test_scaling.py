@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from barhouse.operators import incremental, lineage
 from barhouse.plans.build import build_models
 from barhouse.queries.jobs import backfill_run
 from barhouse.serving.point_in_time import quotes_as_seen
+from barhouse.sources.replay import replay
 from tests.support import (
     NOON,
     TODAY,
@@ -106,3 +108,9 @@ def test_a_backfill_compares_only_the_months_that_it_rewrote(spark, tmp_path):
     prices = backfill_run(spark, tables)
     assert re.findall(r"\((\d+) paths\)", plan_of(prices)) == ["1", "1", "3"]
     assert values(prices, "close", "change") == [*[(10, "unchanged")] * 3, (11, "updated"), (12, "inserted")]
+
+
+def test_arrivals_are_written_as_they_are_scanned(history, plans_written, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
+    replay(lambda _stream: SimpleNamespace(awaitTermination=lambda: None), (history, "ingested_at"))
+    assert ["Sort" in plan or "Exchange" in plan for plan in plans_written("/replay-")] == [False] * 3

@@ -1,13 +1,16 @@
 """Starting a Spark session and working with one. Library functions accept any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,9 +19,7 @@ SESSION_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams' state grows with history, so it is kept on disk and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,6 +39,18 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("barhouse").config(map=options).getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside the block keep their state on disk, unless the session says otherwise."""
+    if is_unset := spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, SESSION_SETTINGS[_STATE_STORE])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_STORE)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the deployment wants a shuffle to be spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

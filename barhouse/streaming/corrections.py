@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barhouse.functions.dates import month_number
 from barhouse.functions.numbers import percent_change, zero_if_null
 from barhouse.operators.staging import symbol_ids
 from barhouse.schemas import DATE, FACT_KEY, LANDING_ORDER, LONG, PRICE, RAW_KEY, TIMESTAMP, WIDE_PERCENT, table
+from barhouse.session import state_on_disk
 from barhouse.sources.change_table import ChangeTable
 from barhouse.sources.files import Folder
 from barhouse.sources.scratch import materialise
@@ -39,6 +41,11 @@ class CorrectionAlerts(StreamJob):
         self.watched = materialise(symbol_ids(stocks).join(watchers, "stock_id", "left"), "watchers")
         self.alerts = ChangeTable(folder / "alerts", ALERTS, FACT_KEY, month_number("trade_date"))
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """With a row for every bar ever seen, the state outgrows the heap on which Spark keeps it by default."""
+        with state_on_disk(self.folder.spark):
+            return super().start(*streams, every=every)
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         version = F.struct(*LANDING_ORDER, "close")
         bars = raw.where(F.col("close") > 0).groupBy(*RAW_KEY)

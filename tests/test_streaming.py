@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barhouse import schemas
 from barhouse.queries import streams
 from barhouse.sources import replay, stored_table
+from barhouse.sources.files import Folder
 from barhouse.streaming.corrections import CorrectionAlerts
 from barhouse.streaming.ingest import IngestStream
 from barhouse.streaming.landing_monitor import LandingMonitor
@@ -235,3 +236,14 @@ def test_one_arrival_touches_one_row_of_a_large_state(spark, folder, stocks, nam
     written = [(output.changes.folder / "data" / head.folders[part][-1]).path for part in head.changed]
     assert state.numRowsTotal >= 200 and state.numRowsUpdated <= 5
     assert spark.read.parquet(*written).count() == 1
+
+
+def test_alerts_keep_their_state_on_disk_in_a_session_that_chose_no_store(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(setting)
+    tables = frame(session, schemas.STOCKS, [stock(1, "AAA")]), frame(session, schemas.WATCHLIST, [])
+    job = CorrectionAlerts(Folder(session, str(tmp_path)), *tables)
+    (state,) = feeder(job, schemas.RAW_PRICES)([raw_row(n, "AAA", TODAY, n) for n in (1, 2)]).stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert values(job.alerts.read(), "revision_pct") == [100]
+    assert session.conf.get(setting, None) is None

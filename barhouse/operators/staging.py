@@ -54,13 +54,13 @@ def newest_bars(raw: DataFrame) -> DataFrame:
     return newest_per_key(raw, RAW_KEY, LANDING_ORDER)
 
 
-def compact_bars(raw: DataFrame) -> DataFrame:
+def compact_bars(raw: DataFrame, key: Sequence[str] = RAW_KEY) -> DataFrame:
     """The newest version of each bar, with the number of ``versions`` it replaces or is."""
-    values = [name for name in raw.columns if name not in RAW_KEY]
+    values = [name for name in raw.columns if name not in key]
     return (
-        raw.groupBy(*RAW_KEY)
+        raw.groupBy(*key)
         .agg(newest_row(values, LANDING_ORDER).alias("bar"), F.count("*").alias("versions"))
-        .select(*RAW_KEY, "bar.*", "versions")
+        .select(*key, "bar.*", "versions")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barhouse.functions.dates import month_number
 from barhouse.operators.joins import salted_join
 from barhouse.operators.lineage import reversions
-from barhouse.operators.staging import compact_bars, rejected_bars
+from barhouse.operators.staging import compact_bars, reduce_history, rejected_bars
 from barhouse.schemas import LONG, RAW_KEY, RAW_PRICES, extend
 from barhouse.sources.files import Folder
 from barhouse.sources.stored_table import StoredTable
@@ -24,7 +24,7 @@ def compact(raw: DataFrame, folder: Folder) -> StoredTable:
     """Store the newest version of each bar, with the number of versions it stands for."""
     schema = extend(RAW_PRICES, versions=LONG)
     table = StoredTable(folder, schema, RAW_KEY, month_number("trade_date"))
-    table.overwrite(compact_bars(raw))
+    table.overwrite(reduce_history(raw, compact_bars), arranged=True)
     return table
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from barhouse import schemas, session
 from barhouse.operators import incremental, lineage
 from barhouse.plans.build import build_models
+from barhouse.plans.maintenance import compact
 from barhouse.queries.jobs import backfill_run
 from barhouse.serving.point_in_time import quotes_as_seen
 from barhouse.sources.replay import replay
@@ -114,3 +115,17 @@ def test_arrivals_are_written_as_they_are_scanned(history, plans_written, monkey
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("a partitioned write sorts its rows"))
     replay(lambda _stream: SimpleNamespace(awaitTermination=lambda: None), (history, "ingested_at"))
     assert ["Sort" in plan or "Exchange" in plan for plan in plans_written("/replay-")] == [False] * 3
+
+
+def test_compaction_shuffles_once_into_bounded_tasks(history, folder, plans_written):
+    assert values(compact(history, folder).read(), "id", "versions") == [(n, 2) for n in range(300, 600)]
+    (plan,) = plans_written(folder.path)
+    assert plan.count("Exchange") == 1
+    assert_sorts_only_in_tasks(plan, 12)
+
+
+def test_a_bar_with_very_many_versions_is_reduced_ahead_of_its_shuffle(spark, history, folder, plans_written):
+    reloads = frame(spark, schemas.RAW_PRICES, [raw_row(n, "HOT", TODAY, 1) for n in range(600, 1000)])
+    compacted = compact(history.union(reloads), folder).read()
+    assert values(compacted, "id", "versions") == [*((n, 2) for n in range(300, 600)), (999, 400)]
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plans_written(folder.path)[0])

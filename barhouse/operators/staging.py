@@ -49,9 +49,9 @@ def reduce_history(raw: DataFrame, reduce: Callable[[DataFrame, Sequence[str]],
     return reduced.drop("_month")
 
 
-def newest_bars(raw: DataFrame) -> DataFrame:
+def newest_bars(raw: DataFrame, key: Sequence[str] = RAW_KEY) -> DataFrame:
     """The newest version of each bar, unvalidated."""
-    return newest_per_key(raw, RAW_KEY, LANDING_ORDER)
+    return newest_per_key(raw, key, LANDING_ORDER)
 
 
 def compact_bars(raw: DataFrame, key: Sequence[str] = RAW_KEY) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barhouse.operators.staging import newest_bars
+from barhouse.operators.staging import newest_bars, reduce_history
 from barhouse.plans.daily import run_daily
 from barhouse.plans.registration import register_stocks
 from barhouse.plans.reports import RunSummary
@@ -27,7 +27,7 @@ def import_history(warehouse: Warehouse, stocks: DataFrame, raw: DataFrame) -> N
     """Start a warehouse from existing stocks and the newest version of each bar landed so far."""
     with warehouse.exclusive():
         register_stocks(warehouse, stocks)
-        warehouse.raw.upsert(newest_bars(raw).drop("id"))
+        warehouse.raw.upsert(reduce_history(raw, newest_bars).drop("id"), arranged=True)
 
 
 def load_report(stocks: DataFrame, raw: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -156,13 +156,13 @@ class StoredTable:
         touched = self.partitions_of(rows) if head.folders else []
         return self._write(head, combine(self.read(touched, head), rows), touched, notes, arranged)
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), **notes: object) -> None:
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), *, arranged: bool = False, **notes: object) -> None:
         """Insert new keys and overwrite stored ones, also with nulls. Nothing is deleted.
 
         ``rows`` holds each key once. A stored row retains its id and the columns in ``keep``.
         """
         if self.is_empty():
-            self.append(rows, **notes)
+            self.append(rows, arranged=arranged, **notes)
         else:
             self.merge(rows, lambda stored, new: self._overlay(stored, new, keep), arranged=True, **notes)
 

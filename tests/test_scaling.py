@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from barhouse import schemas, session
 from barhouse.operators import incremental, lineage
+from barhouse.plans.bootstrap import import_history
 from barhouse.plans.build import build_models
 from barhouse.plans.maintenance import compact
 from barhouse.queries.jobs import backfill_run
@@ -129,3 +130,12 @@ def test_a_bar_with_very_many_versions_is_reduced_ahead_of_its_shuffle(spark, hi
     compacted = compact(history.union(reloads), folder).read()
     assert values(compacted, "id", "versions") == [*((n, 2) for n in range(300, 600)), (999, 400)]
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max_by", plans_written(folder.path)[0])
+
+
+def test_a_history_is_imported_with_one_shuffle_into_bounded_tasks(spark, history, warehouse, plans_written):
+    import_history(warehouse, frame(spark, schemas.STOCKS, [stock(1, "AAA")]), history)
+    assert values(warehouse.raw.read(), "close") == list(range(301, 601))
+    assert len(set(values(warehouse.raw.read(), "id"))) == 300
+    (plan,) = plans_written("/raw/")
+    assert plan.count("Exchange") == 1
+    assert_sorts_only_in_tasks(plan, 12)

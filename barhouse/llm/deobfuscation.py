@@ -4,31 +4,36 @@ The writer of "1d10t", "i d i o t" or "idiooot" has sent a word through a channe
 look-alikes, inserts separators and repeats letters. Every character seen therefore has a few readings,
 each at a cost, and a text is a lattice of them in which any space may be an inserted one. Viterbi decoding
 finds the path that is cheapest under the channel and a character language model of the corpus together.
+
+Most letters have one reading only. The lattice therefore advances by *steps*: a character in doubt or a break,
+with all the undoubted letters that follow it.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import (
     Words,
     chunk_slices,
     distinct,
+    in_helpings,
     offsets_of,
     prefer_small_batches,
     ranges,
     run_starts,
     runs,
+    scramble,
     text_function,
 )
 from barhouse.llm.columns import text_or_empty
@@ -62,30 +67,90 @@ SMOOTHING = 4.0
 MIN_SPACED_LETTERS = 3
 
 _SYMBOL_BITS = 12
+_STATE_BITS = (ORDER - 1) * _SYMBOL_BITS
 _BREAK, _END = ord(" "), ord("\n")
-# What follows a spelling: a space, a space between spaced-out letters, or the end of the text.
-_GAPS = " \t\n"
-# A stretch has two positions or more, so the numbers of those decoded together fit beside a state in 64 bits.
-_LATTICE_POSITIONS = 1 << 17
-_CACHE_BITS = 19
-_EDGE = rf"[^\pL\pM{''.join(LOOKALIKES)}]+"
-_LONG_RUN = re.compile(r"(.)\1{3,}")
+# What lies around spellings: a space, a space between spaced-out letters, the start of a text or its end.
+_GAPS = " \t\r\n"
+# The numbers of the steps or stretches that are decoded together fit beside a state in 64 bits.
+_LATTICE_STEPS = (1 << 15) - 1
+_LATTICE_NODES = 1 << 17
+# Array operations do not pay for fewer stretches than these, so the longest are decoded one after another.
+_LONGEST_STRETCHES = 48
+_GRAMS_AT_ONCE = 1 << 19
+_CACHE_BITS = 20
+_CACHE_ENTRY = np.dtype([("gram", np.int64), ("cost", float)])
+# Costs are multiples of this, so their sums are exact and do not depend on how a text is divided.
+_COST_UNIT = 2.0**-32
+_IN_SPELLING = rf"[\pL\pM{''.join(LOOKALIKES)}]"
 
 
 class _Arcs(NamedTuple):
-    """For each kind of position, its ``first`` arc and their ``number``. For each arc, what it reads and costs."""
+    """For each kind, its ``first`` arc and their ``number``. For each arc, what it reads and costs."""
 
     first: np.ndarray
     number: np.ndarray
     char: np.ndarray
     cost: np.ndarray
 
+    def of(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All arcs of several kinds in order, each with its kind's place among those."""
+        number = self.number[kind]
+        place = np.repeat(np.arange(len(kind)), number)
+        return place, np.arange(len(place)) + (self.first[kind] + number - np.cumsum(number))[place]
+
+
+class _Spelt(NamedTuple):
+    """Distinct spellings, each after a gap, with the ``offsets`` of their characters and their ``step_offsets``.
+
+    Each character has a ``kind`` and a ``plain`` reading, and perhaps ``opens`` a step.
+    """
+
+    offsets: np.ndarray
+    step_offsets: np.ndarray
+    kind: np.ndarray
+    plain: np.ndarray
+    is_letter: np.ndarray
+    opens: np.ndarray
+    gap_kinds: np.ndarray
+    arcs: _Arcs
+
+
+class _Lattice(NamedTuple):
+    """Each step's ``kind``, and the state that is ``certain`` after it or -1. A state is the last letters read.
+
+    Each arc has the symbols ``ahead`` whose cost depends on the state, the first in the lowest bits. It moves
+    the state's letters up by a ``factor`` and appends its ``tail``.
+    """
+
+    kind: np.ndarray
+    certain: np.ndarray
+    arcs: _Arcs
+    ahead: np.ndarray
+    factor: np.ndarray
+    tail: np.ndarray
+
+    def moves(self, step: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every way to take steps from states: which of them is left, by which arc, for which state."""
+        parent, arc = self.arcs.of(self.kind[step])
+        after = self.certain.take(step).take(parent)
+        unsure = np.flatnonzero(after < 0)
+        before, by = state.take(parent.take(unsure)), arc.take(unsure)
+        after[unsure] = _last(before * self.factor.take(by) | self.tail.take(by), ORDER - 1)
+        return parent, arc, after
+
+    def cost(self, surprise: Callable, state: np.ndarray, arc: np.ndarray) -> np.ndarray:
+        """What arcs cost from states, leaving out the letters that cost the same on all paths."""
+        return self.arcs.cost.take(arc) + _cost_ahead(surprise, state, self.ahead.take(arc))
+
 
 @dataclass(frozen=True, eq=False)
 class CharacterModel:
     """How often each letter follows up to four others within a word, in hashed tables of fixed size."""
 
     counts: np.ndarray
+    _recent: np.ndarray = field(
+        default_factory=lambda: np.zeros(1 << _CACHE_BITS, _CACHE_ENTRY), init=False, repr=False
+    )
 
     @classmethod
     def fit(cls, documents: DataFrame) -> CharacterModel:
@@ -101,7 +166,8 @@ class CharacterModel:
     def surprise(self, grams: np.ndarray) -> np.ndarray:
         """Minus the log probability of each gram's last symbol, each order smoothed by the next lower."""
         chance = np.full(len(grams), 1 / 64)
-        for gram, context in self.counts[_slots(grams)].min(axis=0):
+        for slots in _slots(grams):
+            gram, context = self.counts.take(slots).min(axis=0)
             chance = (np.minimum(gram, context) + SMOOTHING * chance) / (context + SMOOTHING)
         return -np.log(chance)
 
@@ -114,84 +180,206 @@ class CharacterModel:
         words = _spellings(texts)
         if not len(words.code):
             return words
-        kind, arcs, is_letter, spaces = _lattice(words)
-        read = self._cheapest_path(kind, arcs)
-        if with_fragments:
-            at, fragments = _fragments(read, spaces[read[spaces] == 0])
-            read, is_letter = np.append(read, fragments), np.append(is_letter, is_letter[at])
-        read, is_letter = read[read > 0], is_letter[read > 0]
-        start, length = runs((read > _BREAK) & ~is_letter)
-        alone = (read[start - 1] <= _BREAK) & (read.take(start + length, mode="wrap") <= _BREAK)
-        numbers = alone & (read[start] > _BREAK) & ~is_letter[start]
-        read[ranges(start[numbers], length[numbers])] = _BREAK
-        line, code, vocabulary = Words.of(pa.array(read.astype("<u4").tobytes().decode("utf-32-le").split("\n")))
-        return Words(words.row[run_starts(words.row)].take(line, mode="wrap"), code, vocabulary)
-
-    def _cheapest_path(self, kind: np.ndarray, arcs: _Arcs) -> np.ndarray:
-        """What is read at each position. Each distinct stretch in doubt is decoded once, with others of its length."""
-        read = arcs.char[arcs.first][kind]
-        start, length, state, original = _stretches(kind, read, (arcs.number == 1)[kind])
-        todo, surprise = distinct(original), _cached(self.surprise)
-        todo = todo[np.argsort(length[todo], kind="stable")]
-        for first, count in zip(*runs(offsets_of(length[todo])[:-1] // _LATTICE_POSITIONS)):
-            part = todo[first : first + count]
-            for at, char in _decode(surprise, kind, arcs, start[part], length[part], state[part]):
-                read[at] = char
-        copies = original != np.arange(len(original))
+        spelt, gap = _spelt(words.vocabulary), _gaps(words)
+        lattice, gap_at = _lattice(self._cost, spelt, words.code, gap)
+        plain = lattice.arcs.char[lattice.arcs.first][lattice.kind]
+        path = self._cheapest_path(lattice, plain)
+        return _words_read(words, spelt, gap, gap_at, path, np.flatnonzero(path != plain), with_fragments)
+
+    def _cheapest_path(self, lattice: _Lattice, plain: np.ndarray) -> np.ndarray:
+        """What is read at each step. A stretch in doubt is decoded with others of its length, or copied."""
+        start, length, state, original = _stretches(lattice.kind, plain, lattice.certain)
+        read, copies = plain.copy(), original != np.arange(len(original))
+        todo = np.flatnonzero(~copies)
+        todo = todo[np.argsort((-length[todo]).astype(np.min_scalar_type(-length.max())), kind="stable")]
+        longest, todo = todo[:_LONGEST_STRETCHES], todo[_LONGEST_STRETCHES:]
+        parts = np.split(todo, runs(offsets_of(length[todo])[:-1] // _LATTICE_STEPS)[0])
+        for decode, part in [(_decode_in_turn, longest), *((_decode_abreast, part) for part in parts)]:
+            for at, arc in decode(self._cost, lattice, start[part], length[part], state[part]):
+                read[at] = lattice.arcs.char[arc]
         read[ranges(start[copies], length[copies])] = read[ranges(start[original[copies]], length[copies])]
         return read
 
+    def _cost(self, grams: np.ndarray) -> np.ndarray:
+        """The surprise, computed only for grams that were not met lately. A break after a break is free."""
+        found = self._recent.take(_hash(grams, HASH_FACTORS[0], _CACHE_BITS))
+        cost, missing = found["cost"].copy(), np.flatnonzero(found["gram"] != grams)
+        if len(missing):
+            encoded = pa.array(grams[missing]).dictionary_encode()
+            cost[missing] = self._remember(encoded.dictionary.to_numpy()).take(encoded.indices)
+        return cost
+
+    def _remember(self, grams: np.ndarray) -> np.ndarray:
+        """The costs of grams that are not in their slots. Each takes its slot, whose holder moves next door."""
+        slot = _hash(grams, HASH_FACTORS[0], _CACHE_BITS)
+        entries, holders = self._recent.take(slot ^ 1), self._recent.take(slot)
+        new = np.flatnonzero(entries["gram"] != grams)
+        entries["gram"] = grams
+        entries["cost"][new] = np.rint(self.surprise(grams[new]) / _COST_UNIT) * _COST_UNIT * (grams[new] != 0)
+        held = np.flatnonzero(holders["gram"])
+        self._recent.put(slot[held] ^ 1, holders.take(held))
+        self._recent.put(slot, entries)
+        return entries["cost"]
+
+
+class SharedCharacterModel:
+    """A broadcast model, of fixed size. A worker builds it once, so what it has computed serves all its batches."""
+
+    def __init__(self, spark: SparkSession, model: CharacterModel):
+        self._shared = spark.sparkContext.broadcast({"counts": model.counts})
+
+    @property
+    def value(self) -> CharacterModel:
+        """The model, within a task."""
+        held = self._shared.value
+        if "model" not in held:
+            held["model"] = CharacterModel(held["counts"])
+        return held["model"]
+
 
 def with_restored_text(documents: DataFrame, model: CharacterModel) -> DataFrame:
     """Adds ``restored``: the decoded words of ``text`` in lower case, without numbers and punctuation."""
-    # The table has a fixed size.
-    shared = documents.sparkSession.sparkContext.broadcast(model.counts)
+    shared = SharedCharacterModel(documents.sparkSession, model)
 
     def restore(texts: pa.Array) -> pa.Array:
-        row, code, vocabulary = CharacterModel(shared.value).restore(texts)
+        row, code, vocabulary = shared.value.restore(texts)
         offsets = offsets_of(np.bincount(row, minlength=len(texts)))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.take(code)), " ")
 
     return documents.withColumn("restored", text_function(restore, "string")(text_or_empty()))
 
 
-def _decode(
-    surprise: Callable, kind: np.ndarray, arcs: _Arcs, start: np.ndarray, length: np.ndarray, state: np.ndarray
+def _decode_abreast(
+    surprise: Callable, lattice: _Lattice, start: np.ndarray, length: np.ndarray, state: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Exact Viterbi decoding of many stretches in step: positions, and what is read at them.
+    """Exact Viterbi decoding of many stretches side by side: steps, and the arcs taken at them.
 
-    A state is the last letters that were read. All paths through a stretch end in the same one.
+    The longest come first, so the paths that go on precede those that end. All paths through a stretch end in
+    the same state.
     """
-    symbols = _symbols(arcs.char).astype(np.int64)
-    alive = stretch = np.arange(len(start))
-    cost, steps = np.zeros(len(start)), []
-    while len(alive):
-        here = kind[start[stretch[alive]] + len(steps)]
-        parent, arc = np.repeat(alive, arcs.number[here]), ranges(arcs.first[here], arcs.number[here])
-        stretch, before, char = stretch[parent], state[parent], arcs.char[arc]
-        gram = before << _SYMBOL_BITS | symbols[arc]
-        silent = (char == 0) | (gram == 0)
-        cost = cost[parent] + arcs.cost[arc] + np.where(silent, 0, surprise(gram))
-        state = np.where(silent, before, _last(gram, ORDER - 1) * (char > _BREAK))
-        best = _cheapest_per_key(stretch << (ORDER - 1) * _SYMBOL_BITS | state, cost)
-        stretch, state, cost = stretch[best], state[best], cost[best]
-        steps.append((stretch.astype(np.int32), char[best], parent[best].astype(np.int32)))
-        alive = np.flatnonzero(length[stretch] > len(steps))
-
-    on_path = alive
+    stretch, cost, steps = np.arange(len(start)), np.zeros(len(start)), []
+    while len(stretch):
+        parent, arc, after = lattice.moves(start.take(stretch) + len(steps), state)
+        stretch, cost = stretch.take(parent), cost.take(parent) + lattice.cost(surprise, state.take(parent), arc)
+        best = _cheapest_per_key(stretch << _STATE_BITS | after, cost)
+        steps.append(np.array((arc.take(best), parent.take(best)), np.int32))
+        best = best[: len(best) - np.count_nonzero(length == len(steps))]
+        stretch, state, cost = stretch.take(best), after.take(best), cost.take(best)
+
+    on_path = stretch
     while steps:
-        stretch, char, parent = steps.pop()
-        on_path = np.concatenate((on_path, np.flatnonzero(length[stretch] == len(steps) + 1)))
-        yield start[stretch[on_path]] + len(steps), char[on_path]
-        on_path = parent[on_path]
+        arc, parent = steps.pop()
+        on_path = np.append(on_path, np.arange(len(arc) - np.count_nonzero(length == len(steps) + 1), len(arc)))
+        yield start[: len(on_path)] + len(steps), arc.take(on_path)
+        on_path = parent.take(on_path)
+
+
+def _decode_in_turn(
+    surprise: Callable, lattice: _Lattice, start: np.ndarray, length: np.ndarray, state: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for a few long stretches, as one chain. The moves of many steps are priced at once, then compared."""
+    at = ranges(start, length)
+    chain = lattice._replace(kind=lattice.kind[at], certain=lattice.certain[at])
+    chain.certain[np.cumsum(length)[:-1] - 1] = state[1:]
+    first, state, least, windows = 0, state[:1], [0.0], []
+    while first < len(at):
+        nodes = _nodes(chain, first, state)
+        step, state = nodes >> _STATE_BITS, _last(nodes, ORDER - 1)
+        inner = np.searchsorted(step, step[-1])
+        parent, arc, after = chain.moves(first + step[:inner], state[:inner])
+        child = np.searchsorted(nodes, (step[parent] + 1) << _STATE_BITS | after)
+        moves = zip(parent.tolist(), child.tolist(), chain.cost(surprise, state[parent], arc).tolist())
+        least, best = least + [inf] * (len(nodes) - len(least)), [0] * len(nodes)
+        for move, (source, target, cost) in enumerate(moves):
+            if least[source] + cost < least[target]:
+                least[target], best[target] = least[source] + cost, move
+        windows.append((at[first : first + step[-1]], inner, np.array((arc[best], parent[best]), np.int32)))
+        first, state, least = first + step[-1], state[inner:], least[inner:]
+        least = np.subtract(least, min(least)).tolist()
+
+    node = 0
+    for steps, inner, (arc, parent) in reversed(windows):
+        path = [inner + node]
+        for _ in steps:
+            path.append(parent[path[-1]])
+        node = path.pop()
+        yield steps, arc[path[::-1]]
+
+
+def _nodes(chain: _Lattice, first: int, state: np.ndarray) -> np.ndarray:
+    """The states that the steps from ``first`` on may meet, as sorted keys of step and state, as far as they fit.
+
+    The search also starts from a break before every step. It thus only has to go as deep as the model remembers.
+    """
+    steps = min(len(chain.kind) - first, _LATTICE_STEPS)
+    nodes = new = np.append(state, np.arange(1, steps) << _STATE_BITS)
+    while len(new := new[new >> _STATE_BITS < steps]):
+        step = new >> _STATE_BITS
+        parent, _, after = chain.moves(first + step, _last(new, ORDER - 1))
+        new = distinct((step[parent] + 1) << _STATE_BITS | after)
+        new = new[nodes.take(np.searchsorted(nodes, new), mode="clip") != new]
+        nodes = np.sort(np.append(nodes, new), kind="stable")
+        while len(nodes) > _LATTICE_NODES and steps > 1:
+            steps //= 2
+            nodes = nodes[nodes >> _STATE_BITS <= steps]
+    return nodes
+
+
+def _cost_ahead(surprise: Callable, state: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """What it costs to read the symbols ``ahead`` from each state. 0 is a break, and -1 is nothing."""
+    at = [np.flatnonzero(ahead >= 0)]
+    ahead = ahead.take(at[0])
+    grams = [state.take(at[0]) << _SYMBOL_BITS | _last(ahead, 1)]
+    while len(more := np.flatnonzero(ahead >= 1 << _SYMBOL_BITS)):
+        ahead = ahead.take(more) >> _SYMBOL_BITS
+        at.append(at[-1].take(more))
+        grams.append(_last(grams[-1].take(more), ORDER - 1) << _SYMBOL_BITS | _last(ahead, 1))
+    return np.bincount(np.concatenate(at), surprise(np.concatenate(grams)), len(state))
+
+
+def _words_read(
+    words: Words,
+    spelt: _Spelt,
+    gap: np.ndarray,
+    gap_at: np.ndarray,
+    path: np.ndarray,
+    altered: np.ndarray,
+    with_fragments: bool,
+) -> Words:
+    """The words along a path. A spelling of letters alone is its own word, unless it touches an ``altered`` step."""
+    row, code, vocabulary = words
+    size, steps = np.diff(spelt.offsets), np.diff(spelt.step_offsets)
+    letters = np.diff(offsets_of(spelt.is_letter)[spelt.offsets])
+    differs = ((letters == 0) | (letters != pc.utf8_length(vocabulary).to_numpy()))[code]
+    differs[np.searchsorted(gap_at, [altered - 1, altered], "right") - 1] = True
+    same, changed = np.flatnonzero(~differs), np.flatnonzero(differs)
+
+    size, steps = size[code[changed]], steps[code[changed]]
+    source, origin = ranges(spelt.offsets[code[changed]], size), np.repeat(changed, size)
+    read, is_letter = spelt.plain[source], spelt.is_letter[source]
+    read[spelt.opens[source]] = path[ranges(gap_at[changed], steps)]
+    if with_fragments:
+        spaces = offsets_of(size)[:-1][gap[changed] == _GAPS.index(" ")]
+        at, fragments = _fragments(read, spaces[read[spaces] == 0])
+        read, is_letter = np.append(read, fragments), np.append(is_letter, is_letter[at])
+        origin = np.append(origin, len(code) + origin[at])
+    breaks = np.flatnonzero(read == _BREAK)
+    is_word = np.logical_or.reduceat(is_letter, breaks)
+    built = _split(read[read > 0].astype("<u4").tobytes().decode("utf-32-le"), " ")[1:].filter(is_word)
+
+    used = np.bincount(code[same], minlength=len(vocabulary)) > 0
+    encoded = pa.concat_arrays([vocabulary.filter(used), built]).dictionary_encode()
+    codes = np.append((np.cumsum(used) - 1)[code[same]], encoded.indices.to_numpy()[used.sum() :])
+    origin = np.append(same, origin[breaks[is_word]])
+    order = np.argsort(origin, kind="stable")
+    return Words(row.take(origin[order], mode="wrap"), codes[order], encoded.dictionary)
 
 
 def _fragments(read: np.ndarray, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the words with ``removed`` spaces and of the texts' ends, and their reading with the spaces."""
-    breaks = np.append(-1, np.flatnonzero((read > 0) & (read <= _BREAK)))
+    """The positions of the words with ``removed`` spaces, each after its break, and their reading with the spaces."""
+    breaks = np.append(np.flatnonzero(read == _BREAK), len(read))
     word = distinct(np.searchsorted(breaks, removed))
-    rejoined = ranges(breaks[word - 1] + 1, breaks[word] - breaks[word - 1])
-    at = distinct(np.append(rejoined, np.flatnonzero(read == _END)))
+    at = ranges(breaks[word - 1], breaks[word] - breaks[word - 1])
     fragments = read[at]
     fragments[np.searchsorted(at, removed)] = _BREAK
     return at, fragments
@@ -219,33 +407,86 @@ def _readings(char: str, repeats: int, stretched: bool, inner: bool) -> list[tup
     return [(" ", TRUE_SYMBOL_COST if is_symbol else TRUE_BREAK_COST * inner), *others]
 
 
-def _lattice(words: Words) -> tuple[np.ndarray, _Arcs, np.ndarray, np.ndarray]:
-    """For the texts that have words: each position's kind, the kinds' arcs, and where letters and plain spaces are."""
-    row, code, vocabulary = words
-    chars = _code_points(_LONG_RUN.sub(r"\1\1\1", _as_lines(vocabulary)))
+def _spelt(vocabulary: pa.Array) -> _Spelt:
+    """The spellings' characters. Of more than three equal ones in a row, three are kept."""
+    chars = np.roll(_code_points(_as_lines(vocabulary)), 1)
+    second = (chars == np.roll(chars, 1)) & (chars != _END)
+    chars = chars[~(second & np.roll(second, 1) & np.roll(second, 2))]
     kind, arcs, is_letter = _kinds(chars)
-    ends = np.flatnonzero(chars == _END)
-    length = np.diff(ends, prepend=-1)[code]
-    source = ranges(ends[code] + 1 - length, length)
-
-    single = pc.match_substring_regex(vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[code]
-    _, run = runs(single, row)
-    spaced = single & np.roll(single, -1) & np.repeat(run >= MIN_SPACED_LETTERS, run)
-    gap = np.where(np.roll(run_starts(row), -1), _GAPS.index("\n"), spaced * _GAPS.index("\t"))
-    gap_at = np.cumsum(length) - 1
-    source[gap_at] = len(chars) + gap
-    return kind[source], arcs, is_letter[source], gap_at[gap == _GAPS.index(" ")]
+    kind, gap_kinds = np.split(kind, [len(chars)])
+    plain = arcs.char[arcs.first]
+    opens = ((arcs.number > 1) | (plain <= _BREAK)).take(kind)
+    offsets, step_offsets = (np.flatnonzero(np.append(part == _END, True)) for part in (chars, chars[opens]))
+    return _Spelt(offsets, step_offsets, kind, plain.take(kind), is_letter, opens, gap_kinds, arcs)
+
+
+def _gaps(words: Words) -> np.ndarray:
+    """Which of the gaps is before each word."""
+    single = pc.match_substring_regex(words.vocabulary, "^.!*$").to_numpy(zero_copy_only=False)[words.code]
+    _, run = runs(single, words.row)
+    spaced = single & np.roll(single, 1) & np.repeat(run >= MIN_SPACED_LETTERS, run)
+    return np.where(run_starts(words.row), _GAPS.index("\r"), spaced * _GAPS.index("\t"))
+
+
+def _lattice(surprise: Callable, spelt: _Spelt, code: np.ndarray, gap: np.ndarray) -> tuple[_Lattice, np.ndarray]:
+    """The steps of the texts that have words, and where among them each word's gap is."""
+    opener = np.flatnonzero(spelt.opens)
+    letters = np.diff(opener, append=len(spelt.opens)) - 1
+    known = np.minimum(letters, ORDER - 1)
+    heads = pa.array(_packed(spelt.plain, opener + 1, 1, known)).dictionary_encode()
+    tail = _packed(spelt.plain, opener + letters, -1, known)
+
+    is_last = np.roll(gap == _GAPS.index("\r"), -1)
+    steps = np.diff(spelt.step_offsets)[code] + is_last
+    source, offsets = ranges(spelt.step_offsets[code], steps), offsets_of(steps)
+    gap_at, end_at = offsets[:-1], offsets[1:][is_last] - 1
+    source[end_at] = 0
+    first = spelt.kind[opener][source]
+    first[gap_at], first[end_at] = spelt.gap_kinds[gap], spelt.gap_kinds[_GAPS.index("\n")]
+    head, tail = heads.indices.to_numpy().astype(np.int64)[source], tail[source]
+    head[end_at], tail[end_at] = len(heads.dictionary), 0
+    kinds = pa.array(head << 32 | first).dictionary_encode()
+    kind = kinds.indices.to_numpy().astype(np.int64)
+
+    head, first = np.divmod(kinds.dictionary.to_numpy(), 1 << 32)
+    head = np.append(heads.dictionary, 0)[head]
+    settles = (spelt.arcs.number[first] == 1) | (head != _last(head, ORDER - 2))
+    return _Lattice(kind, np.where(settles[kind], tail, -1), *_step_arcs(surprise, spelt.arcs, first, head)), gap_at
+
+
+def _step_arcs(surprise: Callable, arcs: _Arcs, first: np.ndarray, head: np.ndarray) -> tuple:
+    """A lattice's arcs, for steps with a character of kind ``first`` and then letters that begin with ``head``."""
+    step, arc = arcs.of(first)
+    char, head, number = arcs.char[arc], head[step], arcs.number[first]
+    is_break = (char > 0) & (char <= _BREAK)
+    letters = np.where(char > _BREAK, head << _SYMBOL_BITS | _symbols(char), head)
+    factor, tail = np.where(is_break, 0, 1), np.zeros(len(arc), np.int64)
+    cost = arcs.cost[arc] + _cost_ahead(surprise, tail, np.where(is_break, head, -1))
+    for place in range(ORDER):
+        symbol = _last(letters >> place * _SYMBOL_BITS, 1)
+        bits = (symbol > 0) * _SYMBOL_BITS
+        factor, tail = factor << bits, tail << bits | symbol
+    ahead = np.select([is_break, letters > 0], [0, letters], -1)
+    return _Arcs(offsets_of(number)[:-1], number, char, cost), ahead, factor, tail
+
+
+def _packed(chars: np.ndarray, start: np.ndarray, direction: int, count: np.ndarray) -> np.ndarray:
+    """The symbols of up to four characters from each start, the first in the lowest bits."""
+    packed = np.zeros(len(start), np.int64)
+    for place in reversed(range(ORDER - 1)):
+        packed = packed << _SYMBOL_BITS | _symbols(chars.take(start + direction * place, mode="clip"))
+    return _last(packed, count)
 
 
 def _kinds(chars: np.ndarray) -> tuple[np.ndarray, _Arcs, np.ndarray]:
-    """For the characters of spellings and then for the gaps: their kinds, those kinds' arcs, and which are letters."""
+    """The kinds of the spellings' characters and then of the gaps, those kinds' arcs, and which are letters."""
     is_letter = _holds(_is_letter, chars)
     in_word = is_letter | _holds(LOOKALIKES.__contains__, chars)
     second = chars == np.roll(chars, 1)
     third = second & np.roll(second, 1)
     stretched = third | np.roll(third, -1) | ((chars == _BREAK) & (np.roll(chars, 2) <= _BREAK))
     inner = np.roll(in_word, 1) & np.roll(in_word, -1)
-    traits = chars << 4 | (second + third.astype(int)) << 2 | stretched << 1 | inner
+    traits = chars << 4 | ((second + third.astype(np.uint8)) * 4 | stretched * np.uint8(2) | inner)
     kinds = pa.array(np.append(traits, _code_points(_GAPS) << 4)).dictionary_encode()
     arcs = [
         _readings(chr(kind >> 4), kind >> 2 & 3, bool(kind & 2), bool(kind & 1))
@@ -254,33 +495,31 @@ def _kinds(chars: np.ndarray) -> tuple[np.ndarray, _Arcs, np.ndarray]:
     kind, counts = kinds.indices.to_numpy(), np.array([len(options) for options in arcs])
     arc_char, arc_cost = zip(*((ord(char), cost) for options in arcs for char, cost in options))
     table = _Arcs(offsets_of(counts)[:-1], counts, np.array(arc_char, np.int32), np.array(arc_cost))
-    return kind, table, np.pad(is_letter, (0, len(_GAPS)))
+    return kind, table, is_letter
 
 
 def _stretches(kind: np.ndarray, plain: np.ndarray, certain: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The start, length and starting state of each stretch in doubt, and the first stretch that equals it.
+    """The start, length and starting state of each stretch in doubt, and the equal one that stands for it.
 
-    After a ``certain`` break, or as many certain characters as the model remembers, all paths are in one
+    After an undoubted break, or as many undoubted letters as the model remembers, all paths are in one ``certain``
     state. Decoding the stretches between such places apart thus gives the cheapest path of the whole text.
     """
-    forgotten = np.logical_and.reduce([np.roll(certain, back) for back in range(ORDER - 1)])
-    settled = forgotten | (certain & (plain <= _BREAK))
-    start = np.flatnonzero(~settled & np.roll(settled, 1))
-    length = np.flatnonzero(settled & ~np.roll(settled, 1)) + 1 - start
-    state = np.zeros(len(start), np.int64)
-    for back in range(ORDER - 1, 0, -1):
-        char = plain.take(start - back, mode="wrap")
-        state = (state << _SYMBOL_BITS | _symbols(char)) * (char > _BREAK)
-
-    buffers = offsets_of(length) * kind.itemsize, kind[~(settled & np.roll(settled, 1))]
-    contents = pa.Array.from_buffers(pa.large_binary(), len(start), [None, *map(pa.py_buffer, buffers)])
-    code = _codes(pa.array(_codes(contents) << 32 | _codes(pa.array(state))))
-    return start, length, state, np.flatnonzero(run_starts(np.maximum.accumulate(code)))[code]
-
-
-def _codes(values: pa.Array) -> np.ndarray:
-    """Numbers the distinct values in the order in which they first appear."""
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+    offsets = np.append(0, np.flatnonzero(certain >= 0) + 1)
+    in_doubt = plain[offsets[:-1]] != _END
+    start, length = offsets[:-1][in_doubt], np.diff(offsets)[in_doubt]
+    state, own, bits = certain[start - 1], np.arange(len(start)), len(start).bit_length() + 1
+
+    digest = np.diff(offsets_of(scramble(kind).view(np.int64))[offsets])[in_doubt] + state
+    slot, holder = _hash(digest, HASH_FACTORS[0], bits), np.empty(1 << bits, np.int32)
+    holder[slot] = own
+    original = holder[slot]
+    alike = np.flatnonzero(original != own)
+    other = original[alike]
+    alike = alike[(state[alike] == state[other]) & (length[alike] == length[other])]
+    unequal = kind[ranges(start[alike], length[alike])] != kind[ranges(start[original[alike]], length[alike])]
+    equal = alike[np.diff(offsets_of(unequal)[offsets_of(length[alike])]) == 0]
+    own[equal] = original[equal]
+    return start, length, state, own
 
 
 def _cheapest_per_key(key: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -299,68 +538,65 @@ def _cheapest_per_key(key: np.ndarray, cost: np.ndarray) -> np.ndarray:
 def _spellings(texts: pa.Array) -> Words:
     """Words in one case and normal form, without the punctuation at their ends."""
     words = Words.of(texts)
-    folded = unicodedata.normalize("NFKC", _as_lines(words.vocabulary)).casefold().split("\n")[:-1]
-    trimmed = pc.replace_substring_regex(pa.array(folded, pa.string()), f"^{_EDGE}|{_EDGE}$", "")
-    encoded = trimmed.dictionary_encode()
+    folded = unicodedata.normalize("NFKC", _as_lines(words.vocabulary)).casefold()
+    punctuation = pc.replace_substring_regex(_alphabet(_code_points(folded)), _IN_SPELLING, "").as_py()
+    encoded = pc.utf8_trim(_split(folded, "\n")[:-1], punctuation).dictionary_encode()
     return Words(words.row, encoded.indices.to_numpy()[words.code], encoded.dictionary)
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(HASH_FACTORS) << TABLE_BITS)
-    for texts in (batch["text"][part] for batch in batches for part in chunk_slices(batch["text"])):
-        words = _spellings(texts)
-        plain = _is_plain(words.vocabulary)
-        vocabulary, uses = words.vocabulary.filter(plain), np.bincount(words.code, minlength=len(plain))[plain]
-        weights = np.repeat(uses.astype(float), pc.utf8_length(vocabulary).to_numpy() + 1)
-        grams = pa.array(_grams(_code_points(_as_lines(vocabulary)))).dictionary_encode()
-        weights = np.bincount(grams.indices.to_numpy(), weights)
-        slots = _slots(grams.dictionary.to_numpy())
-        for role in np.ndindex(slots.shape[:-1]):
-            np.add.at(counts, slots[role], weights)
+    chunks = (batch["text"][part] for batch in batches for part in chunk_slices(batch["text"]))
+    for helping in in_helpings(map(_gram_uses, chunks), _GRAMS_AT_ONCE):
+        grams, uses = _totals(*helping.T)
+        for slots in _slots(grams):
+            for role in np.ndindex(slots.shape[:-1]):
+                np.add.at(counts, slots[role], uses)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"slot": used, "count": counts[used]})
 
 
+def _gram_uses(texts: pa.Array) -> np.ndarray:
+    """A row for each gram of the plainly written words: the gram, and how often it is used."""
+    words = _spellings(texts)
+    plain = _is_plain(words.vocabulary)
+    vocabulary, uses = words.vocabulary.filter(plain), np.bincount(words.code, minlength=len(plain))[plain]
+    weights = np.repeat(uses.astype(float), pc.utf8_length(vocabulary).to_numpy() + 1)
+    grams, uses = _totals(_grams(_code_points(_as_lines(vocabulary))), weights)
+    return np.column_stack((grams, uses.astype(np.int64)))
+
+
+def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), np.bincount(encoded.indices.to_numpy(), weights)
+
+
 def _is_plain(spellings: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(spellings, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
 
 
 def _grams(chars: np.ndarray) -> np.ndarray:
     """Each character's symbol after those of up to four letters before it in its word."""
-    grams = symbols = _symbols(chars)
+    grams = symbols = _symbols(chars).astype(np.int64)
     in_word = np.roll(symbols, 1) > 0
     for _ in range(ORDER - 1):
         grams = (np.roll(grams, 1) * in_word) << _SYMBOL_BITS | symbols
     return grams
 
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    """By table and by order from the lowest, where the counts of the grams and of their contexts are kept."""
-    orders = np.arange(1, ORDER + 1)[:, None]
-    tails = _last(grams, orders)
-    keys = np.stack((tails << 4 | 2 * orders, tails >> _SYMBOL_BITS << 4 | 2 * orders + 1), axis=1)
-    return np.stack([_hash(keys, factor, TABLE_BITS) + (n << TABLE_BITS) for n, factor in enumerate(HASH_FACTORS)])
-
-
-def _hash(values: np.ndarray, factor: int, bits: int) -> np.ndarray:
-    return (values.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - bits)).view(np.int64)
+def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each order from the lowest: by table, where the counts of the grams and of their contexts are kept."""
+    factors, tables = np.array(HASH_FACTORS, np.uint64), np.arange(len(HASH_FACTORS)) << TABLE_BITS
+    for order in range(1, ORDER + 1):
+        tails = _last(grams, order)
+        keys = np.array((tails << 4 | 2 * order, tails >> _SYMBOL_BITS << 4 | 2 * order + 1))
+        yield _hash(keys, factors[:, None, None], TABLE_BITS) + tables[:, None, None]
 
 
-def _cached(of_grams: Callable[[np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
-    """The same function, computed only for grams that it has not met lately."""
-    keys, values = np.full(1 << _CACHE_BITS, -1), np.zeros(1 << _CACHE_BITS)
-
-    def look_up(grams: np.ndarray) -> np.ndarray:
-        slot = _hash(grams, HASH_FACTORS[0], _CACHE_BITS)
-        found, missing = values[slot], np.flatnonzero(keys[slot] != grams)
-        if len(missing):
-            found[missing] = of_grams(grams[missing])
-            keys[slot[missing]] = grams[missing]
-            stored = missing[keys[slot[missing]] == grams[missing]]
-            values[slot[stored]] = found[stored]
-        return found
-
-    return look_up
+def _hash(values: np.ndarray, factor: int | np.ndarray, bits: int) -> np.ndarray:
+    hashes = values.view(np.uint64) * np.uint64(factor)
+    hashes >>= np.uint64(64 - bits)
+    return hashes.view(np.int64)
 
 
 def _last(grams: np.ndarray, symbols: int) -> np.ndarray:
@@ -377,13 +613,23 @@ def _is_letter(char: str) -> bool:
 
 
 def _holds(test, chars: np.ndarray) -> np.ndarray:
-    encoded = pa.array(chars).dictionary_encode()
-    return np.array([test(chr(char)) for char in encoded.dictionary.to_pylist()])[encoded.indices.to_numpy()]
+    table = np.zeros(chars.max() + 1, bool)
+    table[[ord(char) for char in _alphabet(chars) if test(char)]] = True
+    return table.take(chars)
+
+
+def _alphabet(chars: np.ndarray) -> str:
+    return "".join(map(chr, np.flatnonzero(np.bincount(chars))))
 
 
 def _as_lines(strings: pa.Array) -> str:
-    return "\n".join([*strings.to_numpy(zero_copy_only=False), ""])
+    lines = pa.concat_arrays([strings.cast(pa.string()), pa.array([""])])
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py()
+
+
+def _split(text: str, separator: str) -> pa.Array:
+    return pc.split_pattern(pa.array([text]), separator).flatten()
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barhouse.llm.arrays import chunk_slices, distinct, offsets_of, text_function
 from barhouse.llm.columns import text_or_empty
-from barhouse.llm.deobfuscation import CharacterModel
+from barhouse.llm.deobfuscation import CharacterModel, SharedCharacterModel
 from barhouse.sources.scratch import materialise
 
 MAX_TRAINING_ROWS = 100_000
@@ -75,11 +75,12 @@ class ToxicityModel:
     def score(self, spark: SparkSession) -> Column:
         """The chance that ``text`` is toxic, from the whole text and nothing else."""
         # The language model has a fixed size, and the markers come from the toxic training examples alone.
-        shared = spark.sparkContext.broadcast((self.letters.counts, self.markers, self.strengths, self.base))
+        letters = SharedCharacterModel(spark, self.letters)
+        shared = spark.sparkContext.broadcast((pa.array(self.markers, pa.string()), self.strengths, self.base))
 
         def score(texts: pa.Array) -> pa.Array:
-            counts, markers, strengths, base = shared.value
-            row, marker = _find(markers, texts, CharacterModel(counts))
+            markers, strengths, base = shared.value
+            row, marker = _find(markers, texts, letters.value)
             return pa.array(-np.expm1(-base - np.bincount(row, strengths[marker], len(texts))))
 
         return text_function(score, "double")(text_or_empty())
@@ -100,44 +101,51 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
 
 def _features(texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The texts' distinct restored words: each one's text, and the numbers of its features or -1.
+    """Each restored word's text and place in the vocabulary, and the vocabulary's features, null where absent.
 
     Features are a word with a closing space, and its stems that are shorter than the word. The parts of a
     rejoined word count as words too, so that a wrong join hides no insult.
     """
     row, code, words = letters.restore(texts, with_fragments=True)
-    row, code = _distinct_pairs(row, code)
     length = pc.utf8_length(words)
     stems = (pc.if_else(pc.greater(length, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in STEM_LENGTHS)
-    features = pa.concat_arrays([pc.binary_join_element_wise(words, "", " "), *stems]).dictionary_encode()
-    of_word = features.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(words))
-    return row, of_word[:, code], features.dictionary
+    return row, code, pa.concat_arrays([pc.binary_join_element_wise(words, "", " "), *stems])
+
+
+def _by_word(numbers: pa.Array) -> np.ndarray:
+    """The numbers given to a vocabulary's features, in a column for each word, with -1 for null."""
+    return numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
 
 
 def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(distinct(rows << 32 | codes), 1 << 32)
 
 
-def _find(markers: list[str], texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
+def _find(markers: pa.Array, texts: pa.Array, letters: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
     """In ascending order, a text's number and a marker's, for each of its distinct words with that marker."""
-    row, held, features = _features(texts, letters)
-    marker = np.append(pc.index_in(features, pa.array(markers, pa.string())).fill_null(-1), np.int32(-1))[held]
+    row, code, features = _features(texts, letters)
+    of_word = _by_word(pc.index_in(features, markers))
+    marked = np.flatnonzero((of_word >= 0).any(axis=0)[code])
+    row, code = _distinct_pairs(row[marked], code[marked])
+    marker = of_word[:, code]
     return np.divmod(np.sort(row[np.nonzero(marker >= 0)[1]] << 32 | marker[marker >= 0]), 1 << 32)
 
 
 def _tally(examples: pa.RecordBatch, letters: CharacterModel) -> pa.RecordBatch:
-    row, held, features = _features(examples["text"], letters)
+    row, code, features = _features(examples["text"], letters)
+    row, code = _distinct_pairs(row, code)
+    encoded = features.dictionary_encode()
+    held, features = _by_word(encoded.indices).take(code, axis=1), encoded.dictionary
     is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
     uses = np.bincount((2 * held + is_toxic[row])[held >= 0], minlength=2 * len(features))
     return pa.record_batch({"feature": features, "toxic": uses[1::2], "clean": uses[::2]})
 
 
 def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]) -> Column:
-    shared = spark.sparkContext.broadcast((letters.counts, markers))
+    shared, wanted = SharedCharacterModel(spark, letters), spark.sparkContext.broadcast(pa.array(markers, pa.string()))
 
     def find(texts: pa.Array) -> pa.Array:
-        counts, wanted = shared.value
-        row, marker = _find(wanted, texts, CharacterModel(counts))
+        row, marker = _find(wanted.value, texts, shared.value)
         return pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(texts))), marker)
 
     return text_function(find, "array<long>")(F.col("text"))
@@ -145,12 +153,12 @@ def _markers_in(spark: SparkSession, letters: CharacterModel, markers: list[str]
 
 def _feature_counts(examples: DataFrame, letters: CharacterModel) -> DataFrame:
     """How many distinct words of ``toxic`` and of ``clean`` examples have each ``feature``."""
-    shared = examples.sparkSession.sparkContext.broadcast(letters.counts)
+    shared = SharedCharacterModel(examples.sparkSession, letters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunk_slices(batch["text"]):
-                yield _tally(batch[part], CharacterModel(shared.value))
+                yield _tally(batch[part], shared.value)
 
     partial = examples.select("text", "toxic").mapInArrow(count, "feature string, toxic long, clean long")
     return partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from barhouse.llm import deobfuscation, queries
-from barhouse.llm.deobfuscation import with_restored_text
+from barhouse.llm.deobfuscation import CharacterModel, with_restored_text
 from barhouse.llm.toxicity import ToxicityModel, with_score, without_toxic
 from tests.llm.corpora import documents, numbered, odd_rows, prose, rows_of, with_clashing_columns
 
@@ -39,6 +39,24 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
+def words_of(letters, texts):
+    row, code, vocabulary = letters.restore(pa.array(texts), with_fragments=True)
+    return [vocabulary.take(code[row == n]).to_pylist() for n in range(len(texts))]
+
+
+@pytest.fixture
+def priced(monkeypatch):
+    """How many grams each call of ``surprise`` is given."""
+    calls, surprise = [], CharacterModel.surprise
+
+    def counted(self, grams):
+        calls.append(len(grams))
+        return surprise(self, grams)
+
+    monkeypatch.setattr(CharacterModel, "surprise", counted)
+    return calls
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(6)
@@ -94,6 +112,34 @@ def test_decoding_in_stretches_equals_decoding_whole_texts(model, monkeypatch):
     assert in_stretches == restored()
 
 
+def test_grams_are_not_priced_again_for_the_next_batch(model, priced):
+    letters, texts = CharacterModel(model.letters.counts), [prose(Random(11), 2000)]
+    words, at_first = words_of(letters, texts), sum(priced)
+    assert words_of(letters, texts) == words
+    assert sum(priced) - at_first < at_first / 20
+
+
+def test_a_long_table_of_numbers_is_priced_in_bulk(model, priced):
+    random = Random(12)
+    table = " ".join(str(random.randrange(10**6)) for _ in range(300))
+    (words,) = words_of(CharacterModel(model.letters.counts), [f"{table} bako z0gl1$t"])
+    assert "zoglist" in words
+    assert len(priced) < 20
+
+
+@pytest.mark.parametrize("nodes", [50, 100_000])
+def test_stretches_read_the_same_abreast_and_in_turn(model, monkeypatch, nodes):
+    random = Random(13)
+    pieces = [*DISGUISES, *prose(random, 30).split(), "a", "- - -", "1611", "$@!|+$@", "ba " * 30, "ko ba " * 9]
+    texts = [" ".join(random.choices(pieces, k=random.randint(0, 20))) for _ in range(30)]
+    monkeypatch.setattr(deobfuscation, "_LONGEST_STRETCHES", 0)
+    abreast = words_of(model.letters, texts)
+    monkeypatch.setattr(deobfuscation, "_LONGEST_STRETCHES", 100_000)
+    monkeypatch.setattr(deobfuscation, "_LATTICE_NODES", nodes)
+    assert words_of(model.letters, texts) == abreast
+    assert [words_of(model.letters, [text])[0] for text in texts] == abreast
+
+
 def test_a_word_that_is_joined_to_its_neighbour_still_counts(spark, model):
     of_fragment = ToxicityModel(model.letters, ["list "], np.array([5.0]), 0.0)
     kept = without_toxic(documents(spark, numbered(["", "bako zog list", "bako zoglist"])).coalesce(1), of_fragment)
